@@ -6,6 +6,8 @@ does not fit reads as null, and ``breaks_domain`` tells such a null from a missi
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,7 +33,7 @@ def matches(text: Column, pattern: str) -> Column:
 
 def strip_cr(text: Column) -> Column:
     """Remove the carriage returns that CRLF files leave at the end of a field."""
-    return F.when(text.endswith("\r"), F.rtrim(text, F.lit("\r"))).otherwise(text)
+    return F.rtrim(text, F.lit("\r"))
 
 
 def empty_to_null(text: Column) -> Column:
@@ -50,7 +52,10 @@ def is_blank(text: Column) -> Column:
 
 def parse_id(text: Column) -> Column:
     """Unsigned digits, with spaces around them or not, as a 64-bit number: ``007`` is 7."""
-    return F.when(matches(text, " *[0-9]+ *"), text.try_cast("bigint"))
+    number = text.try_cast("bigint")
+    # Most ids start with a digit and read as their number prints, which is quicker to see.
+    plain = (text >= "0") & (text < ":") & (number.cast("string") == text)
+    return F.when(plain | matches(text, " *[0-9]+ *"), number)
 
 
 def parse_zip(text: Column) -> Column:
@@ -105,12 +110,20 @@ _PARSERS = {
 }
 
 
+@cache
+def clean_field(field: Field) -> Column:
+    """The cleaned text of a field, from the staged column of its name."""
+    return clean_text(F.col(field.name))
+
+
+@cache
 def parse_field(field: Field) -> Column:
     """The typed value of a field, from the cleaned column of its name."""
     text = F.col(field.name)
     return text if field.domain is Domain.TEXT else _PARSERS[field.domain](text)
 
 
+@cache
 def breaks_domain(field: Field) -> Column:
     """Whether a field's cleaned text is present but does not fit its type or length. Never null.
 
@@ -120,7 +133,8 @@ def breaks_domain(field: Field) -> Column:
     text = F.col(field.name)
     if field.domain is Domain.TEXT:
         return text.isNotNull() & (F.length(text) > field.max_length)
-    unreadable = text.isNotNull() & parse_field(field).isNull()
+    # With the parse first, Spark shares it with the typed value instead of repeating it.
+    unreadable = parse_field(field).isNull() & text.isNotNull()
     if field.domain is Domain.PRICE:
         return unreadable & (undecorated_price(text) != "")
     if field.domain is Domain.DATE:

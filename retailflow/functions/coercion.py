@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ _RANGES = {
 }
 
 
+@cache
 def coerce_field(field: Field) -> Column:
     """A field's cleaned text, rewritten where needed so that it fits its domain.
 

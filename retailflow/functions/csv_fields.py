@@ -33,17 +33,11 @@ class CsvDialect:
             raise ValueError("null_marker must not hold a quote, comma or line end")
 
     def split(self, record: Column) -> Column:
-        """A record's fields as an array, still quoted. Stray quotes are kept as text."""
-        field = f"({self._quoted_pattern}|[^,]*+),"
-        quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(field), 1)
-        return F.when(record.contains(QUOTE), quoted).otherwise(F.split(record, ","))
-
-    def decode(self, field: Column) -> Column:
-        """The value of one element of ``split``."""
-        inner = F.substring(field, 2, F.length(field) - 2)
-        value = F.regexp_replace(inner, self._escaped_pattern, "$1")
-        enclosed = field.startswith(QUOTE) & field.endswith(QUOTE)
-        return F.when(enclosed, value).when(field != self.null_marker, field)
+        """A record's values as an array. Quotes that do not enclose a field are kept as text."""
+        pattern = F.lit(f"({self._quoted_pattern}|[^,]*+),")
+        quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), pattern, 1)
+        fields = F.when(record.contains(QUOTE), quoted).otherwise(F.split(record, ","))
+        return F.transform(fields, self._decode)
 
     def encode(self, values: Iterable[Column]) -> Column:
         """One record, with every value in quotes and nulls as the bare marker."""
@@ -60,6 +54,13 @@ class CsvDialect:
         """How many quotes in a line open or close a field, give or take pairs."""
         return F.regexp_count(F.regexp_replace(line, self._escaped_pattern, ""), F.lit(QUOTE))
 
+    def _decode(self, field: Column) -> Column:
+        inner = F.substring(field, 2, F.length(field) - 2)
+        unescaped = F.regexp_replace(inner, self._escaped_pattern, "$1")
+        value = F.when(inner.contains(self.escape), unescaped).otherwise(inner)
+        enclosed = field.startswith(QUOTE) & field.endswith(QUOTE)
+        return F.when(enclosed, value).when(field != self.null_marker, field)
+
     @property
     def _escape_pattern(self) -> str:
         return rf"\x{{{ord(self.escape):x}}}"

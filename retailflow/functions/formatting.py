@@ -42,13 +42,13 @@ def locality_line(city: str = "city", state: str = "state", zip_code: str = "zip
     return F.concat(city, F.lit(BEFORE_STATE), state, F.lit(BEFORE_ZIP), format_zip(zip_code))
 
 
-def text_or_empty(name: str) -> Column:
-    return F.coalesce(name, F.lit(""))
+def text_or_empty(text: Column | str) -> Column:
+    return F.coalesce(text, F.lit(""))
 
 
-def row_text(names: Iterable[str]) -> Column:
+def row_text(texts: Iterable[Column | str]) -> Column:
     """Several text columns on one line, separated by ``|``, with nulls as empty text."""
-    return F.concat_ws("|", *map(text_or_empty, names))
+    return F.concat_ws("|", *map(text_or_empty, texts))
 
 
 def comparable(name: str) -> Column:

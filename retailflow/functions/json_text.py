@@ -14,8 +14,7 @@ from retailflow.functions.formatting import text_or_empty
 
 def record(**fields: Column | str) -> Column:
     """A struct of columns, or columns given by name, under new names."""
-    columns = (F.col(value) if isinstance(value, str) else value for value in fields.values())
-    return F.struct(*(column.alias(key) for key, column in zip(fields, columns)))
+    return F.named_struct(*(part for key, value in fields.items() for part in (F.lit(key), value)))
 
 
 def json_object(**fields: Column | str) -> Column:
@@ -24,9 +23,9 @@ def json_object(**fields: Column | str) -> Column:
 
 
 def with_array(parent: Column, name: str) -> Column:
-    """Add an array as the last key of a JSON object that holds at least one key.
+    """Add an array as the last key of a JSON object whose last value is not itself an object.
 
     ``name`` is both the key and the column with the comma-separated elements; null gives ``[]``.
     """
-    unclosed = F.regexp_replace(parent, r"\}\z", "")
+    unclosed = F.rtrim(parent, F.lit("}"))
     return F.concat(unclosed, F.lit(f',"{name}":['), text_or_empty(name), F.lit("]}"))

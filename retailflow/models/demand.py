@@ -23,8 +23,8 @@ def monthly_demand(shop: Shop, cut_off: date) -> DataFrame:
     """``units`` and ``lines`` per product and ``month``, which counts from 0 at the cut-off's."""
     month = (F.year("datePlaced") - cut_off.year) * 12 + F.month("datePlaced") - cut_off.month
     return (
-        shop.lines.where("quantity > 0")
-        .join(shop.orders.where("datePlaced IS NOT NULL"), "order_id")
+        shop.lines_of(shop.orders.where("datePlaced IS NOT NULL"))
+        .where("quantity > 0")
         .groupBy("product_id", month.alias("month"))
         .agg(F.sum("quantity").alias("units"), F.count("*").alias("lines"))
     )

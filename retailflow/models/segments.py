@@ -67,9 +67,8 @@ class Segmentation:
             .agg(F.array(*map(F.mean, point)).alias("point"), F.count("*").alias("customers"))
             .select("point", "customers")
         )
-        k_means = KMeans(
-            k=segments, weightCol="customers", maxIter=MAX_ITERATIONS, tol=TOLERANCE, seed=SEED
-        )
+        k_means = KMeans(weightCol="customers", maxIter=MAX_ITERATIONS, tol=TOLERANCE, seed=SEED)
+        k_means.setK(min(segments, cells.count()))
         fitted = k_means.fit(cells.withColumn("features", array_to_vector("point")))
         centres = (centre.tolist() for centre in fitted.clusterCenters())
         return replace(scaling, centres=sorted(centres, key=lambda centre: centre[::-1]))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailflow.plans.fulfilment.waiting import days_to_ship
-from retailflow.session import in_parallel
+from retailflow.session import in_parallel, one_row
 from retailflow.shop import Shop
 from retailflow.workspace import materialize
 
@@ -53,6 +53,8 @@ def train(shipped: DataFrame, longest_usual_wait: float) -> PipelineModel:
     """Fit a ridge regression, on one weighted row per combination of traits."""
     wait = F.least("actual_days", F.lit(longest_usual_wait))
     cells = shipped.groupBy("traits").agg(F.mean(wait).alias("label"), F.count("*").alias("orders"))
+    # A row of almost no weight keeps the fit defined when no order has shipped yet.
+    cells = cells.union(one_row(cells.sparkSession, traits=["none"], label=0.0, orders=1e-6))
     encoder = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=MAX_TRAITS)
     regression = LinearRegression(weightCol="orders", regParam=RIDGE, solver="normal")
     return Pipeline(stages=[encoder, regression]).fit(materialize(cells))
@@ -71,9 +73,7 @@ def train_and_score(shop: Shop, cut_off: date, folder: str) -> tuple[DataFrame,
     orders = materialize(order_features(shop))
     shipped = orders.where((F.col("dateShipped") < cut_off) & F.col("actual_days").isNotNull())
     (quantiles,) = shipped.agg(F.percentile("actual_days", [0.5, USUAL_WAITS])).first()
-    if quantiles is None:
-        raise ValueError(f"no order shipped before {cut_off}, so there is nothing to learn from")
-    median, longest_usual_wait = quantiles
+    median, longest_usual_wait = quantiles or (0.0, 0.0)
 
     model = train(shipped, longest_usual_wait)
     predictions = predict(model, orders.where(F.col("datePlaced") >= cut_off))

@@ -42,10 +42,14 @@ class Baskets:
 
         Partners share at least ``min_shared`` baskets with it, and the lower id wins a tie.
         """
-        pairs = both_ways(self._pairs_met_in_narrow(min_shared), "item", "other")
-        if self._wide:
-            pairs = _greatest_count(pairs, self._wide.best_pairs(count, min_shared))
-        return first_per_group(pairs, ["item"], [F.desc("shared"), "other"], count)
+
+        def best(pairs: DataFrame) -> DataFrame:
+            return first_per_group(pairs, ["item"], [F.desc("shared"), "other"], count)
+
+        top = best(both_ways(self._pairs_met_in_narrow(min_shared), "item", "other"))
+        if not self._wide:
+            return top
+        return best(_greatest_count(top.drop("rank_no"), self._wide.best_pairs(count, min_shared)))
 
     def neighbour_counts(self) -> DataFrame:
         """Per ``item`` that has any, its ``neighbours``: the other items it shares a basket with."""

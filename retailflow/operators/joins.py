@@ -27,19 +27,33 @@ def both_ways(pairs: DataFrame, first: str, second: str) -> DataFrame:
     return mirrored.select(pairs.columns)
 
 
+def join_parent(rows: DataFrame, parents: DataFrame, *keys: str) -> DataFrame:
+    """Inner join of many rows to one parent per key, which keeps the many rows spread over tasks.
+
+    For a plain inner join Spark broadcasts the side with the smaller files. If that is the many
+    side, the task that holds a popular parent does the work of all its rows. The left side of a
+    left join is never broadcast, and the ``coalesce`` keeps Spark from making it inner again.
+    """
+    key = keys[0]
+    joined = rows.join(parents.selectExpr("*", f"{key} AS _parent"), list(keys), "left")
+    return joined.where(f"coalesce({key} = _parent, false)").drop("_parent")
+
+
 def lookup_join(
-    facts: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "inner"
+    rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join many rows to one row per key, in a form whose hot keys Spark can always split.
+    """Join many rows to few per key, in a form whose hot keys Spark can always split.
 
     Adaptive execution splits a skewed partition only if both sides were shuffled for this very join
     and nothing after it relies on that shuffle. An aggregation on the same key, before or after the
-    join, breaks that. Joining on the key together with its hash gives the join a shuffle of its own.
+    join, breaks that. Joining on the key and its hash gives the join a shuffle of its own.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    route = F.xxhash64(*keys)
-    routed = facts.withColumn("_route", route)
-    return routed.join(table.withColumn("_route", route), [*keys, "_route"], how).drop("_route")
+    route = f"xxhash64({', '.join(keys)}) AS _route"
+    rows, table = rows.selectExpr("*", route), table.selectExpr("*", route)
+    if how == "inner":
+        return join_parent(rows, table, *keys, "_route").drop("_route")
+    return rows.join(table, [*keys, "_route"], how).drop("_route")
 
 
 def tiled_join(

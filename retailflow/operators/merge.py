@@ -13,8 +13,8 @@ REMOVED = "removed"
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order_by: str) -> DataFrame:
     """Each key's row with the greatest ``order_by``, nulls included, reduced before the shuffle."""
-    values = (F.max_by(name, order_by).alias(name) for name in rows.columns if name not in key)
-    return rows.groupBy(*key).agg(*values).select(rows.columns)
+    values = (f"max_by({name}, {order_by}) AS {name}" for name in rows.columns if name not in key)
+    return rows.groupBy(*key).agg(*map(F.expr, values))
 
 
 def overlay(rows: DataFrame, patch: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -22,9 +22,9 @@ def overlay(rows: DataFrame, patch: DataFrame, key: Sequence[str]) -> DataFrame:
 
     ``patch`` holds each key once.
     """
-    kept = patch.where(~F.col(REMOVED)) if REMOVED in patch.columns else patch
-    untouched = rows.join(patch.select(*key), list(key), "left_anti")
-    return untouched.select(rows.columns).unionByName(kept.select(rows.columns))
+    kept = patch.where(f"NOT {REMOVED}") if REMOVED in patch.columns else patch
+    untouched = rows.join(patch, list(key), "left_anti")
+    return untouched.selectExpr(rows.columns).union(kept.selectExpr(rows.columns))
 
 
 def unseen(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -21,7 +21,7 @@ class Children:
     """Rows to be listed under the parent that ``key`` names.
 
     They are listed in ascending order of the integer id ``order_by``, each as its ``text``. Repeats
-    are kept and null texts skipped.
+    are kept and null texts skipped. ``few_per_parent`` is for the result of ``few_per_key``.
     """
 
     rows: DataFrame
@@ -29,6 +29,7 @@ class Children:
     order_by: str
     text: Column
     separator: str = ","
+    few_per_parent: bool = False
 
     def elements(self, name: str, **values: Column) -> DataFrame:
         others = (value.alias(column) for column, value in values.items())
@@ -45,9 +46,16 @@ def nest(parents: DataFrame, name: str, children: Children, **sums: Column) -> D
     limits that row to 2 GB. Where a parent can outgrow this, use ``nest_in_pages``.
     """
     key, order_by, separator = children.key, children.order_by, children.separator
-    elements = children.elements(name, **sums).withColumn("_run", F.shiftright(order_by, RUN_BITS))
-    runs = _join_texts(elements, [key, "_run"], order_by, name, separator, sums)
-    return parents.join(_join_texts(runs, [key], "_run", name, separator, sums), key, "left")
+    pieces = children.elements(name, **sums)
+    if not children.few_per_parent:
+        placed = pieces.withColumn("_run", F.shiftright(order_by, RUN_BITS))
+        pieces, order_by = _join_texts(placed, [key, "_run"], order_by, name, separator, sums), "_run"
+    return parents.join(_join_texts(pieces, [key], order_by, name, separator, sums), key, "left")
+
+
+def few_per_key(rows: DataFrame, key: str) -> bool:
+    """Whether no key has more rows than a run can hold. Counting is far cheaper than making runs."""
+    return rows.groupBy(key).count().where(F.col("count") > 1 << RUN_BITS).isEmpty()
 
 
 def nest_in_pages(parents: DataFrame, name: str, children: Children, page_size: int) -> DataFrame:
@@ -83,8 +91,9 @@ def _join_texts(
     separator: str,
     sums: Iterable[str] = (),
 ) -> DataFrame:
-    in_order = F.sort_array(F.collect_list(F.struct(order_by, name)))[name]
-    joined = F.when(F.count(name) > 0, F.concat_ws(separator, in_order))
+    in_order = f"sort_array(collect_list(struct({order_by}, {name}))).{name}"
+    texts = F.expr(f"IF(count({name}) > 0, {in_order}, NULL)")
+    totals = (F.sum(each).alias(each) for each in sums)
     # Collecting before the shuffle would save no bytes, so the rows are shuffled as they are.
     grouped = rows.repartition(*keys).groupBy(*keys)
-    return grouped.agg(joined.alias(name), *(F.sum(each).alias(each) for each in sums))
+    return grouped.agg(F.array_join(texts, separator).alias(name), *totals)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailflow.functions.formatting import buyer_label, text_or_empty
-from retailflow.operators.joins import lookup_join
+from retailflow.operators.joins import join_parent, lookup_join
 from retailflow.operators.merge import REMOVED
 from retailflow.operators.nesting import Children, nest, nest_in_pages
 from retailflow.plans.changes.lines import merge_line_changes, net_line_changes
@@ -96,8 +96,8 @@ def stale_rows(shop: Shop, changes: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def _buyers(shop: Shop) -> Children:
-    bought = shop.lines.join(shop.orders, "order_id").select("product_id", "customer_id").distinct()
-    listed = bought.join(_listed_customers(shop), "customer_id")
+    bought = shop.lines_of(shop.orders).select("product_id", "customer_id").distinct()
+    listed = join_parent(bought, _listed_customers(shop), "customer_id")
     return Children(listed, "product_id", "customer_id", F.col("label"), BUYER_SEPARATOR)
 
 
@@ -127,11 +127,10 @@ def _buyer_movements(shop: Shop, changes: DataFrame) -> DataFrame:
     standing = lookup_join(shop.lines, touched, "product_id", "left_semi").select(
         *ORDER_LINES.key, F.lit(1).alias("stored"), F.lit(1).alias("live")
     )
+    both = shop.replace(order_lines=standing.unionByName(moved), customers=_listed_customers(shop))
     stored, live = F.col("stored"), F.col("live")
     return (
-        standing.unionByName(moved)
-        .join(shop.orders.join(_listed_customers(shop), "customer_id"), "order_id")
-        .groupBy("product_id", "customer_id")
+        both.purchases.groupBy("product_id", "customer_id")
         .agg((F.sum(stored) > 0).alias("stored"), (F.sum(live) > 0).alias("live"))
         .groupBy("product_id")
         .agg(

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from retailflow.functions.formatting import format_zip, full_name, locality_line, street_line
 from retailflow.functions.json_text import json_object, record, with_array
 from retailflow.functions.money import line_amount
-from retailflow.operators.nesting import Children, nest, nest_in_pages
+from retailflow.operators.nesting import Children, few_per_key, nest, nest_in_pages
 from retailflow.shop import Shop
 
 
@@ -65,6 +65,12 @@ class Collection:
         return rows.select(identifier[1], *paging, document).toDF(self.key, *paging, "doc")
 
 
+def _orders_with_items(shop: Shop, item: Column, **sums: Column) -> DataFrame:
+    short_orders = few_per_key(shop.lines, "order_id")
+    items = Children(shop.items, "order_id", "product_id", item, few_per_parent=short_orders)
+    return nest(shop.orders, "items", items, **sums)
+
+
 def _products_with_customers(shop: Shop) -> Outline:
     """Every product, with one entry per line whose order has a customer, so buyers can repeat."""
     entry = json_object(CustomerID="customer_id", CustomerName=full_name())
@@ -80,8 +86,7 @@ def _products_with_customers(shop: Shop) -> Outline:
 def _customers_with_orders(shop: Shop) -> Outline:
     """Every customer with a known zip, with printed address, orders, their totals and items."""
     item = json_object(ProductID="product_id", Quantity="quantity", ProductName="name")
-    items = Children(shop.items, "order_id", "product_id", item)
-    orders = nest(shop.orders, "items", items, order_total=line_amount())
+    orders = _orders_with_items(shop, item, order_total=line_amount())
     order = json_object(
         order_id="order_id",
         order_total="order_total",
@@ -105,7 +110,7 @@ def _customers_with_orders(shop: Shop) -> Outline:
 def _zips_with_customers(shop: Shop) -> Outline:
     """Every zip, with its customers, their orders and the orders' items."""
     item = json_object(product_id="product_id", product_name="name", quantity="quantity")
-    orders = nest(shop.orders, "items", Children(shop.items, "order_id", "product_id", item))
+    orders = _orders_with_items(shop, item)
     order = json_object(order_id="order_id", datePlaced="datePlaced", dateShipped="dateShipped")
     history = Children(orders, "customer_id", "order_id", with_array(order, "items"))
     customers = nest(shop.customers, "orders", history)
@@ -146,7 +151,7 @@ def _products_with_orders(shop: Shop) -> Outline:
             "current_price": "currentPrice",
             "available_quantity": "availableQuantity",
         },
-        Children(shop.lines.join(shop.located_orders, "order_id"), "product_id", "order_id", order),
+        Children(shop.lines_of(shop.located_orders), "product_id", "order_id", order),
     )
 
 

@@ -79,6 +79,8 @@ def hot_products(units: DataFrame) -> DataFrame:
         units.select("product_id", lane.alias("lane"))
         .groupBy("lane")
         .agg(sketch.alias("sketch"), F.count("product_id").alias("units"))
+        # Without a grouping, Spark would try to merge in tasks that have no sketch, and fail.
+        .groupBy(F.lit(True))
         .agg(merged.alias("sketch"), F.sum("units").alias("total_units"))
         .select(F.inline(heaviest).alias("product_id", "unit_estimate"), "total_units")
         .where("product_id IS NOT NULL")

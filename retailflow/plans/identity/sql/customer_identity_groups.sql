@@ -1,6 +1,8 @@
 -- Each customer's group: the smallest id that a chain of shared traits reaches.
 WITH RECURSIVE people AS (
-    SELECT id, birthdate, nullif(lower(trim(COLUMNS('email|firstname|lastname'), ' ')), '')
+    SELECT id, birthdate, nullif(lower(trim(email, ' ')), '') AS email,
+        nullif(lower(trim(firstname, ' ')), '') AS firstname,
+        nullif(lower(trim(lastname, ' ')), '') AS lastname
     FROM shop_customers
 ), links AS (
     SELECT a.id, b.id AS other FROM people a JOIN people b USING (email)

@@ -19,8 +19,8 @@ MERGED_CUSTOMERS = CUSTOMERS.extended(change_kind="string")
 _DELIVERED = [name for name in CUSTOMERS.columns if name != "phone"]
 
 
-def append_orders(draft: Draft, raw_orders: DataFrame, customer_ids: DataFrame) -> None:
-    """Append the orders that keep the table's key and customer reference intact.
+def append_orders(draft: Draft, raw_orders: DataFrame, customer_ids: DataFrame) -> DataFrame:
+    """Append the orders that keep the table's key and customer reference intact, and return them.
 
     ``customer_ids`` is one column of the ids that orders may name. The other rows replace the
     orders quarantine, as ``missing_key``, ``existing_key``, ``repeated_key`` or ``orphan``.
@@ -39,11 +39,12 @@ def append_orders(draft: Draft, raw_orders: DataFrame, customer_ids: DataFrame)
         original = F.when(outcome.isNotNull(), F.col("original")).alias("original")
         judged = materialize(flagged.select(*ORDERS.columns, original, outcome.alias("outcome")))
         refused = judged.where("outcome IS NOT NULL").select("original.*", "outcome")
-        in_parallel(
+        appended, _ = in_parallel(
             draft.spark,
             lambda: draft.append(ORDERS, judged.where("outcome IS NULL")),
             lambda: draft.replace(ORDER_EXTRACT.quarantine, refused),
         )
+    return appended
 
 
 def upsert_customers(draft: Draft, raw_customers: DataFrame) -> None:

@@ -126,13 +126,13 @@ def append_orders(spark: SparkSession, data_dir: str, root: str | None = None) -
     Orders may name stored customers and those of the same delivery. Returns the whole table.
     """
     inputs = Inputs(spark, data_dir)
-    dataset = inputs.dataset(root, ORDERS, CUSTOMERS)
-    before, draft = dataset.current(), dataset.draft()
+    draft = inputs.dataset(root, ORDERS, CUSTOMERS).draft()
+    earlier = draft.read(ORDERS).withColumn("appended", F.lit(False))
     delivered = _typed(spark, data_dir, CUSTOMER_EXTRACT).select("id")
-    customer_ids = before.read(CUSTOMERS).select("id").union(delivered)
-    deliveries.append_orders(draft, inputs.raw(ORDER_EXTRACT), customer_ids)
-    appended = draft.publish().appended_since(before, ORDERS).withColumn("appended", F.lit(True))
-    return before.read(ORDERS).withColumn("appended", F.lit(False)).unionByName(appended)
+    customer_ids = draft.read(CUSTOMERS).select("id").union(delivered)
+    appended = deliveries.append_orders(draft, inputs.raw(ORDER_EXTRACT), customer_ids)
+    draft.publish()
+    return earlier.unionByName(appended.withColumn("appended", F.lit(True)))
 
 
 def upsert_customers(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -16,20 +16,24 @@ from collections.abc import Callable
 from functools import partial, reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailflow.functions.cleaning import breaks_domain
+from retailflow.functions.cleaning import breaks_domain, clean_text
 from retailflow.functions.coercion import coerce_field
+from retailflow.functions.csv_fields import PLAIN_CSV, CsvDialect
+from retailflow.functions.formatting import row_text
+from retailflow.functions.json_text import record
 from retailflow.operators.identifiers import assign_ids
 from retailflow.operators.integrity import flag_matches, repeated_keys
 from retailflow.operators.joins import union_all
 from retailflow.plans.loading import tables
-from retailflow.plans.quality.constraints import domain_violations
+from retailflow.plans.quality.constraints import per_extract
 from retailflow.schema import (
     CITIES,
     CUSTOMER_EXTRACT,
     EXTRACTS,
+    EXTRACTS_WITH_IDS,
     ORDER_EXTRACT,
     PRICE_HISTORY,
     PRODUCT_EXTRACT,
@@ -39,7 +43,8 @@ from retailflow.schema import (
     Table,
 )
 from retailflow.session import in_parallel
-from retailflow.sources.dataset import Draft, Snapshot
+from retailflow.sources.csv_extracts import read_extract_lines, stage_extract
+from retailflow.sources.dataset import Dataset, Draft, Snapshot
 from retailflow.workspace import materialize, temporary_tables
 
 COERCED_VALUES = Table(
@@ -50,6 +55,23 @@ COERCED_VALUES = Table(
 _SOUND = "outcome IS NULL"
 
 
+def rebuild_from_folder(
+    spark: SparkSession,
+    extract_folder: str,
+    root: str,
+    dialect: CsvDialect = PLAIN_CSV,
+    *,
+    coerce: bool = False,
+) -> Snapshot:
+    """Refresh the dataset at ``root`` from a folder of CSV files; see ``write_screened``."""
+    draft = Dataset(spark, root).draft(from_scratch=True)
+    with temporary_tables(spark):
+        lines = read_extract_lines(spark, extract_folder)
+        delivery = {extract: stage_extract(lines, extract, dialect) for extract in EXTRACTS}
+        write_screened(draft, delivery, coerce=coerce)
+    return draft.publish()
+
+
 def write_screened(draft: Draft, delivery: Delivery, *, coerce: bool = False) -> None:
     """Write the six typed tables from the loaded rows, and all other rows to the quarantines.
 
@@ -58,31 +80,31 @@ def write_screened(draft: Draft, delivery: Delivery, *, coerce: bool = False) ->
     """
     spark = draft.spark
 
-    def judged(extract: Extract) -> DataFrame:
-        return _judge_values(delivery[extract], extract, coerce)
-
-    def load_customers_and_orders() -> dict[Extract, DataFrame]:
-        customers = _settle(_judge_zips(_judge_keys(judged(CUSTOMER_EXTRACT))))
-        orders = _judge_reference(_judge_keys(judged(ORDER_EXTRACT)), "customer_id", customers)
-        return {CUSTOMER_EXTRACT: customers, ORDER_EXTRACT: _settle(orders)}
-
-    def write_side_tables() -> None:
-        draft.replace(PRICE_HISTORY, PRICE_HISTORY.empty(spark))
-        if coerce:
-            draft.replace(COERCED_VALUES, domain_violations(delivery, coerced_to=coerce_field))
+    def screen(extract: Extract) -> DataFrame:
+        rows = _judge_keys(materialize(_judge_values(texts[extract], extract)))
+        return materialize(_judge_zips(rows)) if extract is CUSTOMER_EXTRACT else rows
 
     with temporary_tables(spark):
-        screened, products, _ = in_parallel(
+        texts = {
+            extract: tables.cleaned(tables.with_original(raw, extract), extract)
+            for extract, raw in delivery.items()
+        }
+        if coerce:
+            texts = _coerce(draft, texts)
+        customers, products, orders, _ = in_parallel(
+            spark,
+            *(partial(screen, extract) for extract in EXTRACTS_WITH_IDS),
+            lambda: draft.replace(PRICE_HISTORY, PRICE_HISTORY.empty(spark)),
+        )
+        orders = materialize(_judge_customers_of(orders, _given_ids(customers)))
+        in_parallel(
             spark,
-            load_customers_and_orders,
-            lambda: _settle(_judge_keys(judged(PRODUCT_EXTRACT))),
-            write_side_tables,
+            *_unit_writes(draft, texts[UNIT_EXTRACT], _given_ids(orders), _given_ids(products)),
+            *_writes(draft, ORDER_EXTRACT, orders),
+            *_writes(draft, CUSTOMER_EXTRACT, customers),
+            *_writes(draft, PRODUCT_EXTRACT, products),
+            lambda: draft.replace(CITIES, tables.distinct_cities(customers.where(_SOUND))),
         )
-        units = _judge_reference(judged(UNIT_EXTRACT), "order_id", screened[ORDER_EXTRACT])
-        units = _judge_reference(units, "product_id", products)
-        screened = {UNIT_EXTRACT: units, PRODUCT_EXTRACT: products, **screened}
-        writes = (write for each in screened.items() for write in _writes(draft, *each))
-        in_parallel(spark, *writes)
 
 
 def outcome_counts(snapshot: Snapshot) -> DataFrame:
@@ -117,60 +139,102 @@ def coercion_counts(snapshot: Snapshot) -> DataFrame:
     )
 
 
-def _judge_values(raw: DataFrame, extract: Extract, coerce: bool) -> DataFrame:
+def _coerce(draft: Draft, texts: Delivery) -> Delivery:
+    """The cleaned extracts with every value forced to fit. Lists those that had to be changed."""
+
+    def coerced(extract: Extract) -> DataFrame:
+        forced = {field.name: coerce_field(field) for field in extract.fields}
+        return materialize(texts[extract].withColumns(forced))
+
+    def changed_values(rows: DataFrame, extract: Extract) -> DataFrame:
+        values = (
+            record(
+                column_name=F.lit(field.name),
+                bad_value=f"original.{field.name}",
+                problem=F.lit(field.domain.value),
+                coerced_to=field.name,
+            )
+            for field in extract.fields
+        )
+        listed = rows.select(F.inline(F.array(*values)))
+        listed = listed.withColumn("bad_value", clean_text(F.col("bad_value")))
+        return listed.where("NOT bad_value <=> coerced_to")
+
+    fitted = in_parallel(draft.spark, *(partial(coerced, extract) for extract in texts))
+    texts = dict(zip(texts, fitted, strict=True))
+    draft.replace(COERCED_VALUES, per_extract(texts, changed_values))
+    return texts
+
+
+def _judge_values(clean: DataFrame, extract: Extract) -> DataFrame:
     """Typed rows with their ``original`` and an ``outcome``, which is null while they are sound."""
-    clean = tables.cleaned(tables.with_original(raw, extract), extract)
-    if coerce:
-        clean = clean.withColumns({field.name: coerce_field(field) for field in extract.fields})
-    outcome = F.when(reduce(or_, map(breaks_domain, extract.fields)), "bad_value")
-    if extract is UNIT_EXTRACT:
-        incomplete = reduce(or_, (F.col(name).isNull() for name in extract.names))
-        outcome = F.when(incomplete, "incomplete").otherwise(outcome)
-        return tables.parsed(clean, extract, "original", outcome.alias("outcome"))
-    request = tables.id_request(extract)
-    return tables.parsed(clean, extract, "original", outcome.alias("outcome"), *request)
+    outcome = F.when(reduce(or_, map(breaks_domain, extract.fields)), "bad_value").alias("outcome")
+    return tables.parsed(clean, extract, "original", outcome, tables.lacks_id(extract))
 
 
 def _judge_keys(rows: DataFrame) -> DataFrame:
     repeated = repeated_keys(rows.where(_SOUND), "id").select("id")
-    return _reject(flag_matches(rows, "id", repeated, "found"), F.col("found"), "repeated_key")
+    return _reject(flag_matches(rows, "id", repeated, "found"), "found", "repeated_key")
 
 
 def _judge_zips(customers: DataFrame) -> DataFrame:
     disputed = repeated_keys(tables.distinct_cities(customers.where(_SOUND)), "zip").select("zip")
     # There are at most 100,000 zips.
     flagged = flag_matches(customers, "zip", F.broadcast(disputed), "found")
-    return _reject(flagged, F.col("found"), "zip_conflict")
+    return _reject(flagged, "found", "zip_conflict")
 
 
-def _judge_reference(rows: DataFrame, column: str, parents: DataFrame) -> DataFrame:
-    flagged = flag_matches(rows, column, parents.where(_SOUND).select("id"), "found")
-    return _reject(flagged, F.col(column).isNotNull() & ~F.col("found"), "orphan")
+def _judge_customers_of(orders: DataFrame, customer_ids: DataFrame) -> DataFrame:
+    flagged = flag_matches(orders, "customer_id", customer_ids, "found")
+    return _reject(flagged, "customer_id IS NOT NULL AND NOT found", "orphan")
 
 
-def _reject(flagged: DataFrame, condition: Column, outcome: str) -> DataFrame:
-    first_outcome = F.coalesce("outcome", F.when(condition, outcome))
+def _reject(flagged: DataFrame, condition: str, outcome: str) -> DataFrame:
+    first_outcome = F.coalesce("outcome", F.when(F.expr(condition), outcome))
     return flagged.withColumn("outcome", first_outcome).drop("found")
 
 
-def _settle(rows: DataFrame) -> DataFrame:
-    """Store judged rows, without the text that only rejected and unnumbered rows still need."""
-    needs_text = F.col("outcome").isNotNull() | F.col("is_generated")
-    texts = {name: F.when(needs_text, F.col(name)) for name in ("original", "details")}
-    return materialize(rows.withColumns(texts))
+def _given_ids(judged: DataFrame) -> DataFrame:
+    return judged.where(_SOUND).select("id").dropna()
+
+
+def _writes(draft: Draft, extract: Extract, judged: DataFrame) -> list[Callable[[], None]]:
+    def write_loaded() -> None:
+        # Rejected rows use up their numbers too, so that ids do not depend on other rows' outcomes.
+        details = row_text(clean_text(F.col(f"original.{name}")) for name in extract.names[1:])
+        order = [details, F.xxhash64("original")]
+        numbered = assign_ids(judged, "id", order, missing=F.col("is_generated"))
+        draft.replace(extract.target, numbered.where(_SOUND))
+
+    def write_rejected() -> None:
+        rejected = judged.where("outcome IS NOT NULL").select("original.*", "outcome")
+        draft.replace(extract.quarantine, rejected)
+
+    return [write_loaded, write_rejected]
+
 
+def _unit_writes(
+    draft: Draft, clean: DataFrame, order_ids: DataFrame, product_ids: DataFrame
+) -> list[Callable[[], None]]:
+    """Units are by far the largest extract, so they are read twice rather than stored in between."""
+    incomplete = F.expr("oid IS NULL OR pid IS NULL AS incomplete")
+    units = tables.parsed(clean, UNIT_EXTRACT, "original", incomplete)
 
-def _writes(draft: Draft, extract: Extract, rows: DataFrame) -> list[Callable[[], None]]:
     def write_loaded() -> None:
-        if extract is UNIT_EXTRACT:
-            draft.replace(extract.target, tables.count_units(rows.where(_SOUND)))
-        else:
-            # Rejected rows use up their numbers too, so mending one later moves no other row's id.
-            numbered = assign_ids(rows, "id", ["details", "original"], F.col("is_generated"))
-            draft.replace(extract.target, numbered.where(_SOUND))
-
-    rejected = rows.where(F.col("outcome").isNotNull()).select("original.*", "outcome")
-    writes = [write_loaded, partial(draft.replace, extract.quarantine, rejected)]
-    if extract is CUSTOMER_EXTRACT:
-        writes.append(partial(draft.replace, CITIES, tables.distinct_cities(rows.where(_SOUND))))
-    return writes
+        lines = tables.count_units(units)
+        draft.replace(UNIT_EXTRACT.target, with_parents(lines).where("has_order AND has_product"))
+
+    def write_rejected() -> None:
+        outcome = (
+            F.when(F.col("incomplete"), "incomplete")
+            .when(F.expr("order_id IS NULL OR product_id IS NULL"), "bad_value")
+            .otherwise("orphan")
+        )
+        rejected = with_parents(units).where("NOT (has_order AND has_product)")
+        draft.replace(UNIT_EXTRACT.quarantine, rejected.select("original.*", outcome.alias("outcome")))
+
+    def with_parents(rows: DataFrame) -> DataFrame:
+        flagged = flag_matches(rows, "order_id", order_ids, "has_order")
+        return flag_matches(flagged, "product_id", product_ids, "has_product")
+
+    return [write_loaded, write_rejected]

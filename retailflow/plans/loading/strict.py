@@ -14,16 +14,13 @@ from retailflow.operators.identifiers import assign_ids
 from retailflow.operators.integrity import missing_parents, repeated_keys
 from retailflow.operators.joins import union_all
 from retailflow.plans.loading.tables import cleaned, count_units, distinct_cities, parsed
-from retailflow.plans.quality.constraints import domain_violations
+from retailflow.plans.quality.constraints import domain_violations, table_violations
 from retailflow.schema import (
     CITIES,
     CUSTOMER_EXTRACT,
-    CUSTOMERS,
     EXTRACTS,
-    ORDER_LINES,
-    ORDERS,
     PRICE_HISTORY,
-    PRODUCTS,
+    SHOP_TABLES,
     TYPED_TABLES,
     UNIT_EXTRACT,
     Delivery,
@@ -34,14 +31,6 @@ from retailflow.sources.csv_extracts import ORIGIN, read_extract_lines, stage_ex
 from retailflow.sources.dataset import Dataset, Draft
 from retailflow.workspace import materialize, temporary_tables, write_table
 
-# Child table, its referring column, and the parent table. Customers cannot miss their city, since
-# the cities are taken from them.
-_REFERENCES = (
-    (ORDERS, "customer_id", CUSTOMERS),
-    (ORDER_LINES, "order_id", ORDERS),
-    (ORDER_LINES, "product_id", PRODUCTS),
-)
-
 
 @dataclass(frozen=True)
 class RebuildReport:
@@ -109,22 +98,13 @@ def _load(draft: Draft, lines: DataFrame, extract: Extract, dialect: CsvDialect)
 
 
 def _violations(draft: Draft, delivery: Delivery) -> DataFrame:
-    def listed(rows: DataFrame, problem: Column, location: Column, value: str) -> DataFrame:
-        text = F.col(value).cast("string").alias("value")
-        return rows.select(problem.alias("problem"), location.alias("location"), text, "row_count")
-
-    unfit = domain_violations(delivery)
-    unfit = unfit.groupBy(unfit.columns).agg(F.count("*").alias("row_count"))
-    field = F.concat_ws(".", "source_table", "column_name")
-    found = [listed(unfit, F.col("problem"), field, "bad_value")]
-    for table in (CITIES, CUSTOMERS, PRODUCTS, ORDERS):
-        (key,) = table.key
-        repeats = repeated_keys(draft.read(table), key)
-        found.append(listed(repeats, F.lit("repeated_key"), F.lit(f"{table.name}.{key}"), key))
-    for child, column, parent in _REFERENCES:
-        orphans = missing_parents(draft.read(child), column, draft.read(parent), "id")
-        found.append(listed(orphans, F.lit("orphan"), F.lit(f"{child.name}.{column}"), column))
-    return union_all(found)
+    location = F.concat_ws(".", "source_table", "column_name").alias("location")
+    unfit = (
+        domain_violations(delivery)
+        .groupBy("problem", location, F.col("bad_value").alias("value"))
+        .agg(F.count("*").alias("row_count"))
+    )
+    return unfit.unionByName(table_violations(SHOP_TABLES, draft.read))
 
 
 def _table_sizes(draft: Draft) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retailflow.functions.cleaning import clean_text, parse_field
+from retailflow.functions.cleaning import clean_field, parse_field
 from retailflow.functions.formatting import row_text
 from retailflow.operators.identifiers import assign_ids
 from retailflow.operators.integrity import flag_matches, repeated_keys
@@ -14,7 +14,7 @@ from retailflow.schema import CITIES, ORDER_LINES, Extract
 
 def cleaned(raw: DataFrame, extract: Extract) -> DataFrame:
     """The staged rows with every field cleaned. Other columns stay as they are."""
-    return raw.withColumns({name: clean_text(F.col(name)) for name in extract.names})
+    return raw.withColumns({field.name: clean_field(field) for field in extract.fields})
 
 
 def parsed(clean: DataFrame, extract: Extract, *keep: Column | str) -> DataFrame:
@@ -62,17 +62,17 @@ def cities_ignoring_case(customers: DataFrame) -> DataFrame:
     )
 
 
-def id_request(extract: Extract) -> list[Column]:
-    """From cleaned fields: whether the row needs an id, and the text that new ids are ordered by."""
-    id_field, *others = extract.names
-    return [F.col(id_field).isNull().alias("is_generated"), row_text(others).alias("details")]
+def lacks_id(extract: Extract) -> Column:
+    """``is_generated``: whether a cleaned row came without any id, so that it is given one."""
+    return F.col(extract.names[0]).isNull().alias("is_generated")
 
 
 def complete_ids(raw: DataFrame, extract: Extract) -> DataFrame:
     """Each row's ``id``, given or generated, with its other fields as ``details``.
 
-    Rows whose id is present but unreadable are left out.
+    New ids follow the order of the details. Rows whose id is present but unreadable are left out.
     """
-    rows = typed_rows(raw, extract, *id_request(extract)).select("id", "is_generated", "details")
-    usable = rows.where(F.col("is_generated") | F.col("id").isNotNull())
-    return assign_ids(usable, "id", ["details"], missing=F.col("is_generated"))
+    details = row_text(extract.names[1:]).alias("details")
+    rows = typed_rows(raw, extract, lacks_id(extract), details)
+    rows = rows.select("id", "is_generated", "details")
+    return assign_ids(rows, "id", ["details"], missing=F.col("is_generated")).dropna(subset=["id"])

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from retailflow.functions.cleaning import is_blank
 from retailflow.functions.money import as_money, line_amount, total
-from retailflow.operators.joins import lookup_join
+from retailflow.operators.joins import join_parent, lookup_join
 from retailflow.operators.merge import latest_per_key
 from retailflow.operators.ordered import over_groups, row_number, running_max, running_sum
 from retailflow.plans.changes.lines import requested_inserts
@@ -41,8 +41,8 @@ def inserts_at_price_in_force(shop: Shop, changes: DataFrame, updates: DataFrame
 
     price_then = F.when(F.col("then").isNull(), F.col("old_price")).otherwise(F.col("then.price"))
     return (
-        in_force.where("seq IS NOT NULL")
-        .join(_old_and_new_prices(shop, updates), "product_id")
+        lookup_join(in_force, _old_and_new_prices(shop, updates), "product_id")
+        .where("seq IS NOT NULL")
         .withColumn("price_then", price_then)
         .select(
             "seq",
@@ -90,7 +90,7 @@ def repriced_orders(shop: Shop, updates: DataFrame) -> DataFrame:
     """The orders whose total moves with the updates, since totals always use the current price."""
     old_total, new_total = F.col("old_total"), F.col("new_total")
     return (
-        shop.lines.join(_old_and_new_prices(shop, updates), "product_id")
+        lookup_join(shop.lines, _old_and_new_prices(shop, updates), "product_id")
         .groupBy("order_id")
         .agg(
             total(line_amount("old_price")).alias("old_total"),
@@ -117,7 +117,7 @@ def promotion_targets(shop: Shop, updates: DataFrame) -> DataFrame:
     reachable = shop.customers.where(~is_blank(F.col("email"))).select("customer_id", "email")
     candidates = materialize(
         lookup_join(shop.lines, offers, "product_id")
-        .join(shop.orders, "order_id")
+        .transform(join_parent, shop.orders, "order_id")
         .groupBy("product_id", "old_price", "new_price", "customer_id")
         .agg(F.count("*").alias("order_count"), F.max("datePlaced").alias("last_ordered"))
         .join(reachable, "customer_id")

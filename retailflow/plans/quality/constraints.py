@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailflow.functions.cleaning import breaks_domain
 from retailflow.functions.formatting import row_text
+from retailflow.functions.json_text import record
 from retailflow.operators.integrity import missing_parents, missing_values, repeated_keys
 from retailflow.operators.joins import union_all
 from retailflow.plans.loading.tables import cleaned, distinct_cities, typed_rows
@@ -17,9 +18,11 @@ from retailflow.schema import (
     CUSTOMERS,
     EXTRACTS,
     EXTRACTS_WITH_IDS,
+    REFERENCES,
     Delivery,
     Extract,
     Field,
+    Table,
 )
 from retailflow.shop import Shop
 
@@ -32,18 +35,12 @@ def per_extract(delivery: Delivery, check: Callable[[DataFrame, Extract], DataFr
     )
 
 
-def domain_violations(delivery: Delivery, **details: Callable[[Field], Column]) -> DataFrame:
-    """One row per field that does not fit its type or length, found in a single pass.
-
-    ``details`` add text columns, each computed from the offending field.
-    """
+def domain_violations(delivery: Delivery) -> DataFrame:
+    """One row per field that does not fit its type or length, found in a single pass."""
 
     def finding(field: Field) -> Column:
-        described = F.struct(
-            F.lit(field.name).alias("column_name"),
-            F.col(field.name).alias("bad_value"),
-            F.lit(field.domain.value).alias("problem"),
-            *(detail(field).alias(name) for name, detail in details.items()),
+        described = record(
+            column_name=F.lit(field.name), bad_value=field.name, problem=F.lit(field.domain.value)
         )
         return F.when(breaks_domain(field), described)
 
@@ -100,3 +97,29 @@ def foreign_key_violations(delivery: Delivery, shop: Shop, product_updates: Data
         )
         for name, missing in relationships.items()
     )
+
+
+def table_violations(tables: Sequence[Table], read: Callable[[Table], DataFrame]) -> DataFrame:
+    """The repeated keys and broken references among typed tables.
+
+    Each row has a ``problem``, its ``location``, the offending ``value`` and its ``row_count``.
+    """
+
+    def listed(rows: DataFrame, problem: str, table: Table, *columns: str) -> DataFrame:
+        return rows.select(
+            F.lit(problem).alias("problem"),
+            F.lit(f"{table.name}.{','.join(columns)}").alias("location"),
+            F.concat_ws(",", *columns).alias("value"),
+            "row_count",
+        )
+
+    found = [
+        listed(repeated_keys(read(table), *table.key), "repeated_key", table, *table.key)
+        for table in tables
+    ]
+    found += [
+        listed(missing_parents(read(child), name, read(parent), *parent.key), "orphan", child, name)
+        for child, name, parent in REFERENCES
+        if child in tables
+    ]
+    return union_all(found)

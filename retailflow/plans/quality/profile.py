@@ -11,6 +11,7 @@ from retailflow.functions.cleaning import clean_text, date_shape, parse_date, st
 from retailflow.operators.joins import union_all
 from retailflow.plans.quality.constraints import per_extract
 from retailflow.schema import Delivery, Domain, Extract
+from retailflow.session import one_row
 
 
 def column_profiles(delivery: Delivery) -> DataFrame:
@@ -21,9 +22,8 @@ def column_profiles(delivery: Delivery) -> DataFrame:
 
     def cells(raw: DataFrame, extract: Extract) -> DataFrame:
         # A cell of weight 0 per column keeps the columns of an empty extract in the profile.
-        placeholder = extract.staged.conform(raw.sparkSession.range(0, 1, 1, 1).select())
         weighted = raw.withColumn("weight", F.lit(1)).unionByName(
-            placeholder.withColumn("weight", F.lit(0))
+            one_row(raw.sparkSession, weight=0), allowMissingColumns=True
         )
         return weighted.unpivot("weight", extract.names, "column_name", "value")
 

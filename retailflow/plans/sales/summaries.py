@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from retailflow.functions.formatting import format_zip
 from retailflow.functions.money import as_money, line_amount, total
-from retailflow.operators.joins import lookup_join
+from retailflow.operators.joins import join_parent, lookup_join
 from retailflow.operators.ordered import first_per_group, over_groups, running_sum
 from retailflow.plans.sales.totals import order_totals
+from retailflow.session import one_row
 from retailflow.shop import Shop
 from retailflow.workspace import materialize
 
@@ -25,7 +26,7 @@ def customer_values(shop: Shop) -> DataFrame:
         F.max("datePlaced").alias("last_order"),
     )
     buying = (
-        shop.items.join(shop.orders, "order_id")
+        join_parent(shop.items, shop.orders, "order_id")
         .groupBy("customer_id")
         .agg(
             F.count_distinct("product_id").alias("product_count"),
@@ -47,7 +48,7 @@ def product_purchases(shop: Shop) -> DataFrame:
     known = shop.customers.select("customer_id", F.col("customer_id").alias("buyer"))
     buyer, order_count = F.col("buyer"), F.col("order_count")
     sold = (
-        shop.lines.join(shop.orders.join(known, "customer_id", "left"), "order_id")
+        shop.lines_of(shop.orders.join(known, "customer_id", "left"))
         .groupBy("product_id", buyer)
         .agg(
             F.count("*").alias("order_count"),
@@ -99,7 +100,7 @@ def regional_revenue(shop: Shop) -> DataFrame:
     level = F.col("region_level")
     at_every_level = by_zip.withColumn("region_level", F.explode(F.lit(["all", *REGION_LEVELS])))
     # The overall row is there even if nothing was ordered.
-    overall = by_zip.sparkSession.range(0, 1, 1, 1).select(F.lit("all").alias("region_level"))
+    overall = one_row(by_zip.sparkSession, region_level="all")
     place = (
         F.when(level.isin(*REGION_LEVELS[depth:]), F.col(name)).alias(name)
         for depth, name in enumerate(REGION_LEVELS)
@@ -120,8 +121,8 @@ def top_products_by_state(shop: Shop, count: int) -> DataFrame:
     """Each state's ``count`` products with the highest revenue; the lower id wins a tie."""
     places = shop.located_orders.where("state IS NOT NULL").select("order_id", "state")
     sold = (
-        shop.lines.where("quantity IS NOT NULL")
-        .join(places, "order_id")
+        shop.lines_of(places)
+        .where("quantity IS NOT NULL")
         .groupBy("state", "product_id")
         .agg(F.sum("quantity").alias("units"))
         .join(shop.products.where("currentPrice IS NOT NULL"), "product_id")

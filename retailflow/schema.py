@@ -6,8 +6,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from enum import Enum
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 
 @dataclass(frozen=True)
@@ -29,12 +28,13 @@ class Table:
     def conform(self, rows: DataFrame) -> DataFrame:
         """Pick this table's columns by name and cast them; columns ``rows`` lacks are null."""
         present = {name.lower() for name in rows.columns}
-
-        def typed(name: str) -> Column:
-            value = F.col(name) if name.lower() in present else F.lit(None)
-            return value.cast(self.columns[name]).alias(name)
-
-        return rows.select(*map(typed, self.columns))
+        sources = (f"`{name}`" if name.lower() in present else "NULL" for name in self.columns)
+        return rows.selectExpr(
+            *(
+                f"CAST({source} AS {data_type}) AS `{name}`"
+                for source, (name, data_type) in zip(sources, self.columns.items(), strict=True)
+            )
+        )
 
     def empty(self, spark: SparkSession) -> DataFrame:
         return self.conform(spark.range(0).limit(0))
@@ -86,6 +86,15 @@ PRICE_HISTORY = Table(
 SHOP_TABLES = (CITIES, CUSTOMERS, PRODUCTS, ORDERS, ORDER_LINES)
 TYPED_TABLES = (*SHOP_TABLES, PRICE_HISTORY)
 
+# Every reference between the typed tables: the child, its column, and the parent whose key it holds.
+REFERENCES = (
+    (CUSTOMERS, "zip", CITIES),
+    (ORDERS, "customer_id", CUSTOMERS),
+    (ORDER_LINES, "order_id", ORDERS),
+    (ORDER_LINES, "product_id", PRODUCTS),
+    (PRICE_HISTORY, "product_id", PRODUCTS),
+)
+
 # In both feeds ``seq`` gives the true order of the changes, and rows with one ``seq`` are copies.
 LINE_CHANGES = Table(
     "line_changes",

@@ -8,7 +8,8 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 T = TypeVar("T")
 
@@ -17,6 +18,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
+    # A streaming batch compiles more distinct stages than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python line of every column costs more than many a small job does.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -31,6 +36,11 @@ def task_count(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
+def one_row(spark: SparkSession, **values: object) -> DataFrame:
+    """A single row of constants, built without starting a Python worker."""
+    return spark.range(0, 1, 1, 1).select(*(F.lit(values[name]).alias(name) for name in values))
+
+
 def in_parallel(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent actions at once, so that one's last tasks do not leave the cluster idle.
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from retailflow.operators.joins import join_parent
 from retailflow.schema import CITIES, CUSTOMERS, ORDER_LINES, ORDERS, PRODUCTS, Table
 
 
@@ -59,24 +61,29 @@ class Shop:
     @property
     def items(self) -> DataFrame:
         """Lines whose product exists, with the product's columns."""
-        return self.lines.join(self.products, "product_id")
+        return join_parent(self.lines, self.products, "product_id")
 
     @property
     def located_customers(self) -> DataFrame:
         """Customers whose zip is known, with its city and state."""
-        return self.customers.join(self.cities, "zip")
+        # There are at most 100,000 zips.
+        return self.customers.join(F.broadcast(self.cities), "zip")
 
     @property
     def customer_orders(self) -> DataFrame:
         """Orders whose customer exists, with the customer's columns."""
-        return self.orders.join(self.customers, "customer_id")
+        return join_parent(self.orders, self.customers, "customer_id")
 
     @property
     def located_orders(self) -> DataFrame:
         """Orders whose customer exists and has a known zip, with customer and place."""
-        return self.orders.join(self.located_customers, "customer_id")
+        return join_parent(self.orders, self.located_customers, "customer_id")
 
     @property
     def purchases(self) -> DataFrame:
         """Lines whose order and customer exist, with the columns of both."""
-        return self.lines.join(self.customer_orders, "order_id")
+        return self.lines_of(self.customer_orders)
+
+    def lines_of(self, orders: DataFrame) -> DataFrame:
+        """The lines of these orders, with the orders' columns."""
+        return join_parent(self.lines, orders, "order_id")

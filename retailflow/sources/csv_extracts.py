@@ -49,12 +49,8 @@ def bind_fields(
     keep: Sequence[str] = (),
 ) -> DataFrame:
     """Name an array of fields by position. Missing and empty ones are null; extra ones are cut."""
-    split = records.select(*keep, fields.alias("fields"))
-    decoded = split.select(
-        *keep,
-        *(dialect.decode(F.get("fields", index)).alias(name) for index, name in enumerate(names)),
-    )
-    return decoded.withColumns({name: empty_to_null(F.col(name)) for name in names})
+    values = (f"nullif(get(fields, {index}), '') AS {name}" for index, name in enumerate(names))
+    return records.select(*keep, fields.alias("fields")).selectExpr(*keep, *values)
 
 
 def _records(lines: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from retailflow.operators.joins import union_all
 from retailflow.operators.merge import REMOVED, latest_per_key, overlay
 from retailflow.schema import Table
+from retailflow.session import one_row
 from retailflow.shop import Shop
 from retailflow.sources.filesystem import Location
 
@@ -110,11 +111,6 @@ class Snapshot:
             parts = [part for part in parts if part.endswith(wanted)]
         return self._patched(table, parts).where(_is_among(column, values))
 
-    def appended_since(self, earlier: Snapshot, table: Table) -> DataFrame:
-        """The rows appended to a table after an earlier version."""
-        known = set(earlier._folders(table).parts)
-        return self._scan(table, [part for part in self._folders(table).parts if part not in known])
-
     def _folders(self, table: Table) -> _Folders:
         if table not in self:
             raise LookupError(f"{self.dataset.root.path} has no table {table.name}")
@@ -122,7 +118,7 @@ class Snapshot:
 
     def _partitions_of(self, table: Table, column: str, values: Collection) -> tuple[str, ...]:
         given = F.array(*map(F.lit, values)).cast(f"array<{table.columns[column]}>")
-        rows = self.spark.range(0, 1, 1, 1).select(F.explode(given).alias(column))
+        rows = one_row(self.spark).select(F.explode(given).alias(column))
         names = rows.select(_partition_name(self._folders(table).partition_by)).collect()
         return tuple(f"/{_PARTITION}={name}" for (name,) in names)
 
@@ -131,7 +127,7 @@ class Snapshot:
             return table.empty(self.spark)
         root = self.dataset.root.path
         paths = [f"{root}/{each}" if each.startswith("tables/") else each for each in folders]
-        return self.spark.read.schema(table.ddl).parquet(*paths).select(*table.columns)
+        return self.spark.read.schema(table.ddl).parquet(*paths)
 
     def _patched(self, table: Table, parts: Sequence[str]) -> DataFrame:
         stored = self._scan(table, parts)
@@ -166,7 +162,11 @@ class Draft(Snapshot):
         ``partition_by`` is a SQL expression over one column that gives a number or a date. Each of
         its values gets a folder, with files sorted by the table's key, for ``lookup`` to choose from.
         """
-        parts = self._write(table, rows, partition_by)
+        if partition_by:
+            parts = self._write(table, rows, partition_by)
+        else:
+            parts = [self._new_folder(table)]
+            table.conform(rows).write.parquet(f"{self.dataset.root.path}/{parts[0]}")
         self._tables[table.name] = _Folders(parts, partition_by=partition_by)
 
     def replace_partitions(self, table: Table, rows: DataFrame, values: Collection) -> None:
@@ -183,7 +183,10 @@ class Draft(Snapshot):
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows with new keys by column name, creating the table if need be. Returns them."""
         folders = self._tables.get(table.name, _Folders())
-        parts = self._unless_empty(table, self._write(table, rows, folders.partition_by))
+        if folders.patches:
+            # An earlier patch may have deleted one of these keys, and would hide a new part's row.
+            return self.upsert(table, rows).drop(REMOVED)
+        parts = self._write(table, rows, folders.partition_by)
         self._tables[table.name] = replace(folders, parts=folders.parts + parts)
         return self._scan(table, parts)
 
@@ -196,7 +199,7 @@ class Draft(Snapshot):
         folders = self._tables.get(table.name, _Folders())
         if REMOVED not in rows.columns:
             rows = rows.withColumn(REMOVED, F.lit(False))
-        patch = self._unless_empty(table, self._write(_patch_of(table), rows))
+        patch = self._write(_patch_of(table), rows)
         self._tables[table.name] = replace(folders, patches=folders.patches + patch)
         if len(folders.patches + patch) > MAX_PATCHES:
             self.replace(table, self.read(table), folders.partition_by)
@@ -222,37 +225,28 @@ class Draft(Snapshot):
         self._written = []
 
     def _write(self, table: Table, rows: DataFrame, partition_by: str | None = None) -> list[str]:
-        folder = f"tables/{table.name}/{uuid.uuid4().hex}"
-        self._written.append(folder)
+        """Write one folder per partition and return these; without rows there are none."""
+        rows = table.conform(rows).withColumn(_PARTITION, _partition_name(partition_by))
+        if partition_by:
+            # Unlike repartitioning, rebalancing lets several tasks write a large partition.
+            rows = rows.hint("rebalance", _PARTITION).sortWithinPartitions(_PARTITION, *table.key)
+        folder = self._new_folder(table)
         target = self.dataset.root / folder
-        if partition_by is None:
-            table.conform(rows).write.parquet(target.path)
-            return [folder]
-        # Unlike repartitioning, rebalancing lets several tasks write a large partition.
-        (
-            table.conform(rows)
-            .withColumn(_PARTITION, _partition_name(partition_by))
-            .hint("rebalance", _PARTITION)
-            .sortWithinPartitions(_PARTITION, *table.key)
-            .write.partitionBy(_PARTITION)
-            .parquet(target.path)
-        )
+        rows.write.parquet(target.path, partitionBy=_PARTITION)
         return [f"{folder}/{name}" for name in target.names()]
 
-    def _unless_empty(self, table: Table, written: list[str]) -> list[str]:
-        if not self._scan(table, written).isEmpty():
-            return written
-        for folder in written:
-            (self.dataset.root / folder).remove()
-        return []
+    def _new_folder(self, table: Table) -> str:
+        folder = f"tables/{table.name}/{uuid.uuid4().hex}"
+        self._written.append(folder)
+        return folder
 
 
 def _patch_of(table: Table) -> Table:
     return table.extended(**{REMOVED: "boolean"})
 
 
-def _partition_name(partition_by: str) -> Column:
-    return F.coalesce(F.expr(partition_by).cast("string"), F.lit("none"))
+def _partition_name(partition_by: str | None) -> Column:
+    return F.expr(f"coalesce(CAST({partition_by} AS string), 'none')" if partition_by else "'all'")
 
 
 def _is_among(column: str, values: Collection) -> Column:

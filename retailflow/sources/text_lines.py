@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from retailflow.operators.joins import join_parent
 from retailflow.workspace import materialize
 
 
@@ -32,4 +33,5 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
         .select(*split, (F.sum("lines").over(so_far) - F.col("last_position")).alias("shift"))
     )
     line_no = F.col("position") + F.col("shift")
-    return scanned.join(shifts, split).select("file_name", line_no.alias("line_no"), "line_text")
+    shifted = join_parent(scanned, shifts, *split)
+    return shifted.select("file_name", line_no.alias("line_no"), "line_text")

@@ -6,6 +6,8 @@ row is ever too late, so no watermark could bound that state.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -47,23 +49,23 @@ def maintain_price_history(
     return keep_current(dataset, "price_history", updates, apply_product_updates, trigger)
 
 
-def maintain_order_totals(
+def maintain_report_and_history(
     dataset: Dataset, changes: DataFrame, updates: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
-    """Keep the stored order totals current from both feeds.
+    """Do the work of the two queries above as one, since a dataset takes one writer at a time."""
 
-    One query reads both, so that the dataset has a single writer and the feeds resume together.
-    """
-    both = changes.withColumn("is_change", F.lit(True)).unionByName(
-        updates.withColumn("is_change", F.lit(False)), allowMissingColumns=True
-    )
+    def apply_both(draft: Draft, line_changes: DataFrame, product_updates: DataFrame) -> None:
+        apply_line_changes(draft, line_changes)
+        apply_product_updates(draft, product_updates)
+
+    return _follow_both(dataset, "report_and_history", changes, updates, apply_both, trigger)
 
-    def apply_batch(draft: Draft, batch: DataFrame) -> None:
-        line_changes = LINE_CHANGES.conform(batch.where("is_change"))
-        product_updates = PRODUCT_UPDATES.conform(batch.where("NOT is_change"))
-        apply_changes_to_totals(draft, line_changes, product_updates)
 
-    return keep_current(dataset, "order_totals", both, apply_batch, trigger)
+def maintain_order_totals(
+    dataset: Dataset, changes: DataFrame, updates: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP
+) -> StreamingQuery:
+    """Keep the order lines, the products and the stored order totals current from both feeds."""
+    return _follow_both(dataset, "order_totals", changes, updates, apply_changes_to_totals, trigger)
 
 
 def maintain_line_activity(
@@ -73,6 +75,26 @@ def maintain_line_activity(
     return keep_current(dataset, "line_activity", changes, _count_activity, trigger)
 
 
+def _follow_both(
+    dataset: Dataset,
+    name: str,
+    changes: DataFrame,
+    updates: DataFrame,
+    apply_both: Callable[[Draft, DataFrame, DataFrame], None],
+    trigger: Trigger,
+) -> StreamingQuery:
+    """One query over both feeds, so that they are published together and resume together."""
+    both = changes.withColumn("is_change", F.lit(True)).unionByName(
+        updates.withColumn("is_change", F.lit(False)), allowMissingColumns=True
+    )
+
+    def apply_batch(draft: Draft, batch: DataFrame) -> None:
+        line_changes = LINE_CHANGES.conform(batch.where("is_change"))
+        apply_both(draft, line_changes, PRODUCT_UPDATES.conform(batch.where("NOT is_change")))
+
+    return keep_current(dataset, name, both, apply_batch, trigger)
+
+
 def _count_activity(draft: Draft, batch: DataFrame) -> None:
     countable = batch.where(F.col("op").isin(INSERT, DELETE)).dropna(subset=["product_id"])
     fresh = draft.append(

@@ -8,6 +8,7 @@ from pathlib import Path
 import duckdb
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 DUCKDB_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
@@ -17,6 +18,18 @@ def rows_of(frame: DataFrame) -> Counter:
     return Counter(map(tuple, frame.collect()))
 
 
+def final_plan(frame: DataFrame) -> str:
+    """The physical plan that Spark settles on while it runs the query."""
+    frame.collect()
+    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def largest_task_share(frame: DataFrame) -> float:
+    """The share of the rows that the busiest task of the last stage produces."""
+    tasks = Counter(row.task for row in frame.withColumn("task", F.spark_partition_id()).collect())
+    return max(tasks.values()) / tasks.total()
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB session with one view per table of the folder."""
     connection = duckdb.connect()
@@ -46,3 +59,8 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
         for row in actual:
             for value, wanted in zip(row, by_key[exact_part(row)], strict=True):
                 assert value == wanted or value == pytest.approx(wanted, rel=1e-9), row
+
+
+def run_sql(sql: str, data_dir: str) -> list[tuple]:
+    with connect(data_dir) as connection:
+        return connection.sql(sql).fetchall()
