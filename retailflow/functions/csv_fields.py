@@ -52,7 +52,9 @@ class CsvDialect:
 
     def count_quotes(self, line: Column) -> Column:
         """How many quotes in a line open or close a field, give or take pairs."""
-        return F.regexp_count(F.regexp_replace(line, self._escaped_pattern, ""), F.lit(QUOTE))
+        for escaped in (self.escape * 2, self.escape + QUOTE):
+            line = F.replace(line, F.lit(escaped))
+        return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(QUOTE)))
 
     def _decode(self, field: Column) -> Column:
         inner = F.substring(field, 2, F.length(field) - 2)

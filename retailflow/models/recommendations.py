@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,7 +39,7 @@ class Recommender:
     neighbours: DataFrame
     """Per ``product_id``, the chance (``weight``) that an order with it holds ``suggested`` too."""
     popularity: DataFrame
-    """Every ``product_id`` and its ``place`` by number of buyers; best sellers have places up to 0."""
+    """Every ``product_id`` and its ``place`` by buyers, from 1 after the best sellers."""
 
     @classmethod
     def train(cls, bought: DataFrame, folder: str) -> Recommender:
@@ -65,18 +65,24 @@ class Recommender:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Recommender:
-        return cls(*(spark.read.parquet(f"{folder}/{name}") for name in ("neighbours", "popularity")))
+        return cls(*(spark.read.parquet(f"{folder}/{table.name}") for table in fields(cls)))
 
     def most_popular(self, owned: DataFrame, count: int) -> DataFrame:
         """Per customer, the ``count`` most bought products that are neither owned nor best sellers.
 
-        ``owned`` has distinct rows of ``customer_id`` and ``product_id``. Whoever owns ``n``
-        products finds these among the first ``count + n`` places.
+        ``owned`` has distinct rows of ``customer_id`` and ``product_id``. Each owned product that
+        comes before a customer's ``count``-th new one pushes the search on by one place.
         """
-        places = F.explode(F.sequence(F.lit(1), F.col("count") + count)).alias("place")
-        tried = owned.groupBy("customer_id").count().select("customer_id", places)
-        new = lookup_join(tried, self.popularity, "place").join(owned, _PAIR, "left_anti")
-        return first_per_group(new, ["customer_id"], ["place"], count)
+        placed = lookup_join(owned, self.popularity.where("place > 0"), "product_id")
+        placed = placed.select("customer_id", "place")
+        numbered = over_groups(placed, ["customer_id"], ["place"], number=row_number())
+        in_the_way = materialize(numbered.where(F.col("place") - F.col("number") < count))
+
+        first_places = F.explode(F.sequence(F.lit(1), F.lit(count)))
+        tried = owned.select("customer_id").distinct().withColumn("place", first_places)
+        tried = tried.union(in_the_way.select("customer_id", F.col("number") + count))
+        free = tried.join(in_the_way, ["customer_id", "place"], "left_anti")
+        return lookup_join(free, self.popularity, "place")
 
     def recommend(self, owned: DataFrame, fallback: DataFrame, count: int) -> DataFrame:
         """Per customer, the ``count`` best new products, with ``rank_no`` and ``score``.
@@ -90,9 +96,9 @@ class Recommender:
         weight = F.col("weight").cast("decimal(8,7)")
         scored = (
             suggested.select("customer_id", F.col("suggested").alias("product_id"), weight)
-            .unionByName(fallback.select(*_PAIR, "rank_no"), allowMissingColumns=True)
+            .unionByName(fallback, allowMissingColumns=True)
             .groupBy(_PAIR)
-            .agg(F.coalesce(F.sum("weight"), -F.min("rank_no")).cast("double").alias("score"))
+            .agg(F.coalesce(F.sum("weight"), -F.min("place")).cast("double").alias("score"))
             .join(owned, _PAIR, "left_anti")
         )
         best = first_per_group(scored, ["customer_id"], [F.desc("score"), "product_id"], count)

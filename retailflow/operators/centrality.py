@@ -2,53 +2,55 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retailflow.operators.joins import lookup_join
+from retailflow.operators.joins import broadcast_if_few, lookup_join
 from retailflow.workspace import materialize
 
 DAMPING = 0.85
-ITERATIONS_PER_CHECKPOINT = 3
+ITERATIONS_PER_CHECKPOINT = 4
 
 
 def basket_pagerank(members: DataFrame, iterations: int, damping: float = DAMPING) -> DataFrame:
     """Each linked ``item``'s ``score`` after a fixed number of iterations. Scores add up to 1.
 
-    ``members`` has distinct rows of ``basket`` and ``item``. Two items are linked with the number of
-    their shared baskets as weight. Instead of following links, an item puts an equal share of its
-    score into a pool for each of its baskets, and gets back what the others put in. An iteration
-    thus takes time in proportion to the rows of ``members``, however wide a basket is.
+    ``members`` has distinct rows of ``basket`` and ``item``. Two items are linked with the number
+    of their shared baskets as weight. Instead of following links, an item puts an equal share of
+    its score into a pool for each of its baskets, and gets back what the others put in. An
+    iteration thus takes time in proportion to the rows of ``members``, however wide a basket is.
+    """
+    pools = materialize(_pools(members))
+    own = F.col("own")
+    item_count, pool_count = pools.agg(F.count_if(own), F.sum(1 / (F.col("links") + 1))).first()
+    even_score = 1 / max(item_count, 1)
+
+    def scored(rows: DataFrame, score: Column) -> DataFrame:
+        share = score / F.sum("links")
+        return rows.groupBy("item").agg(score.alias("score"), share.alias("share"))
+
+    new_score = (1 - damping) * even_score + damping * F.sum(F.col("pooled") * F.col("weight"))
+    scores = scored(pools, F.lit(even_score))
+    for iteration in range(iterations if item_count else 0):
+        if iteration and iteration % ITERATIONS_PER_CHECKPOINT == 0:
+            scores = materialize(scores)
+        offered = lookup_join(pools, broadcast_if_few(scores, item_count), "item")
+        pooled = offered.groupBy("pool", own).agg(F.sum("share").alias("pooled"))
+        received = lookup_join(pools, broadcast_if_few(pooled, pool_count), ["pool", "own"])
+        scores = scored(received, new_score)
+    return scores.select("item", "score")
+
+
+def _pools(members: DataFrame) -> DataFrame:
+    """Each item's pools: what it draws from them (``weight``) and to how many items they link it.
+
+    An item must not get its own shares back, so it also has a pool of its ``own`` from which it
+    draws the negative of them.
     """
     widths = members.groupBy("basket").agg(F.count("*").alias("width")).where("width > 1")
     shared = lookup_join(members, widths, "basket")
-    items = materialize(
-        shared.groupBy("item").agg(
-            F.count("*").alias("baskets"), F.sum(F.col("width") - 1).alias("link_weight")
-        )
+    basket_pools = shared.selectExpr(
+        "item", "basket AS pool", "false AS own", "1 AS weight", "width - 1 AS links"
     )
-    # An item must not get its own shares back: a pool of its own, with negative weight, cancels them.
-    own_pools = items.selectExpr("item", "item AS pool", "true AS own", "-baskets AS weight", "0")
-    basket_pools = shared.selectExpr("item", "basket", "false", "1", "width - 1")
-    pools = materialize(own_pools.union(basket_pools).toDF("item", "pool", "own", "weight", "links"))
-
-    even_score = 1 / max(items.count(), 1)
-    scores = items.select("item", "link_weight", F.lit(even_score).alias("score"))
-    for iteration in range(1, iterations + 1):
-        pooled = (
-            lookup_join(pools, scores, "item")
-            .groupBy("pool", "own")
-            .agg(F.sum(F.col("score") / F.col("link_weight")).alias("pooled"))
-        )
-        received = F.sum(F.col("pooled") * F.col("weight"))
-        scores = (
-            lookup_join(pools, pooled, ["pool", "own"])
-            .groupBy("item")
-            .agg(
-                F.sum("links").alias("link_weight"),
-                ((1 - damping) * even_score + damping * received).alias("score"),
-            )
-        )
-        if iteration % ITERATIONS_PER_CHECKPOINT == 0:
-            scores = materialize(scores)
-    return scores.select("item", "score")
+    own_pools = shared.groupBy("item").count().selectExpr("item", "item", "true", "-count", "0")
+    return basket_pools.union(own_pools)

@@ -13,6 +13,8 @@ from retailflow.session import task_count
 ROWS_PER_TILE = 512
 # At most this many keys are tiled, which bounds the broadcast list of them.
 MAX_TILED_KEYS = 10_000
+# Rows of a few numbers each: some 30 MB.
+MAX_BROADCAST_ROWS = 500_000
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -27,6 +29,11 @@ def both_ways(pairs: DataFrame, first: str, second: str) -> DataFrame:
     return mirrored.select(pairs.columns)
 
 
+def broadcast_if_few(rows: DataFrame, row_count: int) -> DataFrame:
+    """Mark narrow rows of a known count for broadcast if they are few; Spark shuffles any others."""
+    return F.broadcast(rows) if row_count <= MAX_BROADCAST_ROWS else rows
+
+
 def join_parent(rows: DataFrame, parents: DataFrame, *keys: str) -> DataFrame:
     """Inner join of many rows to one parent per key, which keeps the many rows spread over tasks.
 

@@ -49,7 +49,8 @@ def nest(parents: DataFrame, name: str, children: Children, **sums: Column) -> D
     pieces = children.elements(name, **sums)
     if not children.few_per_parent:
         placed = pieces.withColumn("_run", F.shiftright(order_by, RUN_BITS))
-        pieces, order_by = _join_texts(placed, [key, "_run"], order_by, name, separator, sums), "_run"
+        pieces = _join_texts(placed, [key, "_run"], order_by, name, separator, sums)
+        order_by = "_run"
     return parents.join(_join_texts(pieces, [key], order_by, name, separator, sums), key, "left")
 
 

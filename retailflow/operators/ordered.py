@@ -58,10 +58,10 @@ def running_sum(value: Column | str) -> Measure:
     )
 
 
-def running_max(value: Column | str) -> Measure:
-    """The greatest non-null value up to and including each row."""
+def max_before(value: Column | str) -> Measure:
+    """The greatest non-null value in all the rows before."""
     return Measure(
-        within=lambda window: F.max(value).over(_so_far(window)),
+        within=lambda window: F.max(value).over(_before(window)),
         summary=lambda _: F.max(value),
         carry=lambda greatest, blocks: F.max(greatest).over(_before(blocks)),
         combine=F.greatest,
@@ -101,7 +101,7 @@ def over_groups(
     if cuts:
         # At most two rows per cut, and the number of cuts follows the task count, not the data.
         carries = F.broadcast(_carries(blocked, keys, list(order), measures))
-        result = result.withColumn("_place", F.struct(*keys, _BLOCK)).join(carries, "_place", "left")
+        result = result.join(carries, F.struct(*keys, _BLOCK) == F.col("_place"), "left")
     else:
         result = result.withColumns({f"_carry_{name}": F.lit(None) for name in measures})
     return result.select(
@@ -173,10 +173,11 @@ def _carries(
         .agg(*(each.summary(F.struct(*order)).alias(name) for name, each in measures.items()))
     )
     blocks = Window.partitionBy(_SPLIT, *keys).orderBy(_BLOCK)
-    return summaries.select(
-        F.struct(*keys, _BLOCK).alias("_place"),
-        *(each.carry(F.col(name), blocks).alias(f"_carry_{name}") for name, each in measures.items()),
+    carried = (
+        measure.carry(F.col(name), blocks).alias(f"_carry_{name}")
+        for name, measure in measures.items()
     )
+    return summaries.select(F.struct(*keys, _BLOCK).alias("_place"), *carried)
 
 
 def _neighbour(

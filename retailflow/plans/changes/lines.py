@@ -44,17 +44,13 @@ def net_line_changes(shop: Shop, changes: DataFrame) -> DataFrame:
     Besides the columns of ``TRACKED_LINES`` it says whether a line ``was_stored`` and whether it is
     ``removed``. Changes that the lines already reflect give no row.
     """
-    stored = (
-        TRACKED_LINES.conform(shop.lines)
-        .join(changes, _LINE, "left_semi")
-        .select(*_LINE, F.coalesce("inserted_seq", F.lit(_BEFORE_ALL_CHANGES)).alias("stored_seq"))
-    )
-    stored_seq, inserted_seq, deleted_seq = map(F.col, ("stored_seq", "inserted_seq", "deleted_seq"))
+    stored_seq = F.col("stored_seq")
+    inserted_seq, deleted_seq = F.col("inserted_seq"), F.col("deleted_seq")
     displaced = (deleted_seq >= stored_seq) | (inserted_seq < stored_seq)
     added = stored_seq.isNull() & inserted_seq.isNotNull()
     return (
         _last_delete_and_next_insert(shop, changes)
-        .join(stored, _LINE, "left")
+        .join(_stored_lines(shop, changes), _LINE, "left")
         .where(displaced | added)
         .select(
             *TRACKED_LINES.columns,
@@ -90,8 +86,7 @@ def judge_line_changes(shop: Shop, changes: DataFrame) -> DataFrame:
     ``duplicate`` (the line is there already) and ``no_such_line``.
     """
     is_insert = F.col("op") == INSERT
-    stored = shop.lines.join(changes, _LINE, "left_semi").select(*_LINE, F.lit(True).alias("stored"))
-    flagged = lookup_join(changes.distinct(), stored, _LINE, "left")
+    flagged = lookup_join(changes.distinct(), _stored_lines(shop, changes), _LINE, "left")
     flagged = flag_matches(flagged, "order_id", shop.orders.select("order_id"), "has_order")
     flagged = flag_matches(flagged, "product_id", shop.products.select("product_id"), "has_product")
     fault = (
@@ -100,20 +95,27 @@ def judge_line_changes(shop: Shop, changes: DataFrame) -> DataFrame:
         .when(is_insert & ~F.col("has_order"), "unknown_order")
         .when(is_insert & ~F.col("has_product"), "unknown_product")
     )
-    checked = materialize(flagged.select(*changes.columns, "stored", fault.alias("verdict")))
+    checked = materialize(flagged.select(*changes.columns, "stored_seq", fault.alias("verdict")))
 
     # Applied or not, a sound insert leaves its line present and a sound delete leaves it absent.
-    present = previous(is_insert, first=F.col("stored").isNotNull())
+    present = previous(is_insert, first=F.col("stored_seq").isNotNull())
     sound = over_groups(checked.where("verdict IS NULL"), _LINE, ["seq"], present=present)
     verdict = (
         F.when(is_insert != F.col("present"), "applied")
         .when(is_insert, "duplicate")
         .otherwise("no_such_line")
     )
-    faulty = checked.where("verdict IS NOT NULL").drop("stored")
+    faulty = checked.where("verdict IS NOT NULL").drop("stored_seq")
     return faulty.unionByName(sound.select(*changes.columns, verdict.alias("verdict")))
 
 
+def _stored_lines(shop: Shop, changes: DataFrame) -> DataFrame:
+    """The lines that the changes name, each with the ``stored_seq`` since which it is there."""
+    named = TRACKED_LINES.conform(shop.lines).join(changes.select(_LINE).distinct(), _LINE, "semi")
+    since = F.coalesce("inserted_seq", F.lit(_BEFORE_ALL_CHANGES))
+    return named.select(*_LINE, since.alias("stored_seq"))
+
+
 def _last_delete_and_next_insert(shop: Shop, changes: DataFrame) -> DataFrame:
     deletes = changes.where(F.col("op") == DELETE).dropna(subset=_LINE)
     inserts = (

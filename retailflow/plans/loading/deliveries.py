@@ -12,9 +12,6 @@ from retailflow.session import in_parallel
 from retailflow.sources.dataset import Draft
 from retailflow.workspace import materialize, temporary_tables
 
-# ``change_kind`` says what the last merge that changed a customer did; it is null if none has.
-MERGED_CUSTOMERS = CUSTOMERS.extended(change_kind="string")
-
 # The extract has no phone numbers, so a merge neither compares nor changes them.
 _DELIVERED = [name for name in CUSTOMERS.columns if name != "phone"]
 
@@ -47,18 +44,19 @@ def append_orders(draft: Draft, raw_orders: DataFrame, customer_ids: DataFrame)
     return appended
 
 
-def upsert_customers(draft: Draft, raw_customers: DataFrame) -> None:
+def upsert_customers(draft: Draft, raw_customers: DataFrame) -> DataFrame:
     """Insert new customers and update changed ones by id. Nobody is deleted.
 
     Rows without an id (``missing_key``) and all rows of an id that disagree (``conflicting_rows``)
-    replace the customers quarantine.
+    replace the customers quarantine. Returns the ``id`` and ``change_kind`` of those written.
     """
     rows = typed_rows(with_original(raw_customers, CUSTOMER_EXTRACT), CUSTOMER_EXTRACT, "original")
+    stored = draft.read(CUSTOMERS)
     with temporary_tables(draft.spark):
         versions = materialize(rows.select(_DELIVERED).distinct())
         conflicts = repeated_keys(versions, "id").select("id")
         agreed = flag_matches(versions, "id", conflicts, "conflicts").where("NOT conflicts")
-        changed = _changed_customers(draft.read(CUSTOMERS), agreed.dropna(subset=["id"]))
+        changed = _changed_customers(stored, agreed.dropna(subset=["id"]))
 
         outcome = F.when(F.col("id").isNull(), "missing_key").otherwise("conflicting_rows")
         ignored = (
@@ -66,16 +64,16 @@ def upsert_customers(draft: Draft, raw_customers: DataFrame) -> None:
             .where("id IS NULL OR conflicts")
             .select("original.*", outcome.alias("outcome"))
         )
-        in_parallel(
+        written, _ = in_parallel(
             draft.spark,
-            lambda: draft.upsert(MERGED_CUSTOMERS, changed),
+            lambda: draft.upsert(CUSTOMERS, changed),
             lambda: draft.replace(CUSTOMER_EXTRACT.quarantine, ignored),
         )
+    kind = F.when(F.col("known"), "updated").otherwise("inserted").alias("change_kind")
+    return flag_matches(written, "id", stored.select("id"), "known").select("id", kind)
 
 
 def _changed_customers(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     values = F.struct(*_DELIVERED)
     before = stored.select("id", "phone", values.alias("before"))
-    kind = F.when(F.col("before").isNull(), "inserted").otherwise("updated")
-    differing = delivered.join(before, "id", "left").where(~values.eqNullSafe(F.col("before")))
-    return differing.withColumn("change_kind", kind)
+    return delivered.join(before, "id", "left").where(~values.eqNullSafe(F.col("before")))

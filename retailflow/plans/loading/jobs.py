@@ -139,8 +139,9 @@ def upsert_customers(spark: SparkSession, data_dir: str, root: str | None = None
     """Merge the customer extract into the customers table, and return the merged table."""
     inputs = Inputs(spark, data_dir)
     draft = inputs.dataset(root, CUSTOMERS).draft()
-    deliveries.upsert_customers(draft, inputs.raw(CUSTOMER_EXTRACT))
-    return draft.publish().read(deliveries.MERGED_CUSTOMERS).fillna({"change_kind": "unchanged"})
+    changes = deliveries.upsert_customers(draft, inputs.raw(CUSTOMER_EXTRACT))
+    merged = draft.publish().read(CUSTOMERS)
+    return merged.join(changes, "id", "left").fillna({"change_kind": "unchanged"})
 
 
 def _typed(spark: SparkSession, data_dir: str, extract: Extract) -> DataFrame:

@@ -16,7 +16,7 @@ from retailflow.functions.cleaning import is_blank
 from retailflow.functions.money import as_money, line_amount, total
 from retailflow.operators.joins import join_parent, lookup_join
 from retailflow.operators.merge import latest_per_key
-from retailflow.operators.ordered import over_groups, row_number, running_max, running_sum
+from retailflow.operators.ordered import max_before, over_groups, row_number, running_sum
 from retailflow.plans.changes.lines import requested_inserts
 from retailflow.plans.changes.products import products_before_and_after
 from retailflow.plans.pricing.history import price_changes
@@ -37,7 +37,7 @@ def inserts_at_price_in_force(shop: Shop, changes: DataFrame, updates: DataFrame
     inserts = requested_inserts(changes).select("product_id", "ts", "seq", "quantity")
     # Prices have no ``seq`` of their own here, which sorts them before inserts of the same moment.
     timeline = materialize(inserts.unionByName(prices, allowMissingColumns=True))
-    in_force = over_groups(timeline, ["product_id"], ["ts", "seq"], then=running_max("update"))
+    in_force = over_groups(timeline, ["product_id"], ["ts", "seq"], then=max_before("update"))
 
     price_then = F.when(F.col("then").isNull(), F.col("old_price")).otherwise(F.col("then.price"))
     return (

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,8 +47,9 @@ def price_changes(shop: Shop, updates: DataFrame) -> DataFrame:
 def apply_product_updates(draft: Draft, updates: DataFrame) -> DataFrame:
     """Update the stored products and append their price changes to the price history.
 
-    Returns the updated products. The new log rows continue the log's ids in ``seq`` order. Updates
-    that a product has already taken are skipped, so none is logged twice.
+    Returns the updated products. The new log rows continue the log's ids in ``seq`` order, and get
+    the current time if their update has none. Updates that a product has already taken are skipped,
+    so none is logged twice.
     """
     before = tracked_shop(draft)
     logged = draft.read_or_empty(PRICE_HISTORY)
@@ -54,7 +57,9 @@ def apply_product_updates(draft: Draft, updates: DataFrame) -> DataFrame:
     def append_to_log() -> None:
         changes = materialize(price_changes(before, updates))
         numbered = over_groups(changes, [], ["seq"], id=row_number())
-        draft.append(PRICE_HISTORY, numbered.withColumn("id", id_after(logged, "id", F.col("id"))))
+        now = F.lit(f"{datetime.now(timezone.utc):%Y-%m-%d %H:%M:%S}").cast("timestamp_ntz")
+        completed = {"id": id_after(logged, "id", F.col("id")), "ts": F.coalesce("ts", now)}
+        draft.append(PRICE_HISTORY, numbered.withColumns(completed))
 
     with temporary_tables(draft.spark):
         updated, _ = in_parallel(

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailflow.functions.cleaning import empty_to_null, is_blank, strip_cr
+from retailflow.functions.cleaning import is_blank, strip_cr
 from retailflow.functions.csv_fields import PLAIN_CSV, CsvDialect
 from retailflow.schema import CSV_LINES, EXTRACTS, Extract
 from retailflow.sources.text_lines import read_lines

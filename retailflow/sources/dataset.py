@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
@@ -26,8 +27,10 @@ from retailflow.session import one_row
 from retailflow.shop import Shop
 from retailflow.sources.filesystem import Location
 
-# A table with more patches than this is written out whole again, which keeps reads cheap.
+# More patches than this are merged into one, which keeps reads cheap.
 MAX_PATCHES = 16
+# Merged patches that hold more than this share of a table's rows are folded into the table.
+MAX_PATCHED_SHARE = 0.25
 
 _PARTITION = "partition"
 
@@ -50,8 +53,13 @@ class Dataset:
 
     def current(self) -> Snapshot:
         """The last published version; version 0, without tables, if there is none."""
-        published = (self.root / "versions").names()
-        return self.at(int(published[-1].removesuffix(".json")) if published else 0)
+        # Versions are consecutive, so a few probes find the last among a stream's many thousands.
+        beyond = 1
+        while self.version_file(beyond).exists():
+            beyond *= 2
+        unknown = range(beyond // 2 + 1, beyond)
+        found = bisect_left(unknown, True, key=lambda each: not self.version_file(each).exists())
+        return self.at(beyond // 2 + found)
 
     def at(self, version: int) -> Snapshot:
         if version == 0:
@@ -131,13 +139,16 @@ class Snapshot:
 
     def _patched(self, table: Table, parts: Sequence[str]) -> DataFrame:
         stored = self._scan(table, parts)
-        patches = [
-            self._scan(_patch_of(table), [folder]).withColumn("patch_no", F.lit(number))
-            for number, folder in enumerate(self._folders(table).patches)
-        ]
-        if len(patches) > 1:
-            patches = [latest_per_key(union_all(patches), table.key, "patch_no")]
-        return overlay(stored, patches[0], table.key) if patches else stored
+        if not self._folders(table).patches:
+            return stored
+        return overlay(stored, self._merged_patches(table), table.key)
+
+    def _merged_patches(self, table: Table) -> DataFrame:
+        patches = [self._scan(_patch_of(table), [each]) for each in self._folders(table).patches]
+        if len(patches) == 1:
+            return patches[0]
+        numbered = (rows.withColumn("_patch", F.lit(number)) for number, rows in enumerate(patches))
+        return latest_per_key(union_all(numbered), table.key, "_patch")
 
 
 class Draft(Snapshot):
@@ -160,7 +171,7 @@ class Draft(Snapshot):
         """Make ``rows`` the whole table.
 
         ``partition_by`` is a SQL expression over one column that gives a number or a date. Each of
-        its values gets a folder, with files sorted by the table's key, for ``lookup`` to choose from.
+        its values gets a folder of files sorted by the table's key, for ``lookup`` to choose from.
         """
         if partition_by:
             parts = self._write(table, rows, partition_by)
@@ -202,9 +213,13 @@ class Draft(Snapshot):
         patch = self._write(_patch_of(table), rows)
         self._tables[table.name] = replace(folders, patches=folders.patches + patch)
         if len(folders.patches + patch) > MAX_PATCHES:
-            self.replace(table, self.read(table), folders.partition_by)
+            self._merge_patches(table)
         return self._scan(_patch_of(table), patch)
 
+    def compact(self, table: Table) -> None:
+        """Write a table out whole, in place of its many parts and patches. Its rows stay equal."""
+        self.replace(table, self.read(table), self._folders(table).partition_by)
+
     def publish(self) -> Snapshot:
         """Make all writes visible at once. A draft that changes nothing adds no version.
 
@@ -224,6 +239,14 @@ class Draft(Snapshot):
             (self.dataset.root / folder).remove()
         self._written = []
 
+    def _merge_patches(self, table: Table) -> None:
+        folders = self._folders(table)
+        merged = self._write(_patch_of(table), self._merged_patches(table))
+        self._tables[table.name] = replace(folders, patches=merged)
+        patched, stored = (self._scan(table, each).count() for each in (merged, folders.parts))
+        if patched > stored * MAX_PATCHED_SHARE:
+            self.compact(table)
+
     def _write(self, table: Table, rows: DataFrame, partition_by: str | None = None) -> list[str]:
         """Write one folder per partition and return these; without rows there are none."""
         rows = table.conform(rows).withColumn(_PARTITION, _partition_name(partition_by))

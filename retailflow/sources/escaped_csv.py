@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 
 from retailflow.functions.cleaning import clean_text, is_blank, strip_cr
 from retailflow.functions.csv_fields import BACKSLASH_CSV, CsvDialect
-from retailflow.operators.ordered import over_groups, running_max, running_sum
+from retailflow.operators.ordered import max_before, over_groups, running_sum
 from retailflow.schema import Table
 from retailflow.sources.csv_extracts import bind_fields
 from retailflow.sources.text_lines import read_lines
-from retailflow.workspace import materialize
 
 # The low 33 bits of ``monotonically_increasing_id`` count the rows of a partition.
 _ROW_IN_PARTITION = (1 << 33) - 1
@@ -45,18 +44,20 @@ def read_escaped_csv(
 
 
 def _whole_records(lines: DataFrame, dialect: CsvDialect) -> DataFrame:
-    """Join lines into records: a line starts one if its file has no quote open before it."""
-    counted = lines.withColumn("quotes", dialect.count_quotes(F.col("line_text")))
-    summed = over_groups(counted, ["file_name"], ["line_no"], quotes_so_far=running_sum("quotes"))
-    starts_record = (F.col("quotes_so_far") - F.col("quotes")) % 2 == 0
-    is_whole = starts_record & (F.col("quotes") % 2 == 0)
-    summed = materialize(summed)
-
-    first_line = running_max(F.when(starts_record, F.col("line_no")))
-    pieces = over_groups(summed.where(~is_whole), ["file_name"], ["line_no"], first_line=first_line)
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
-    rejoined = pieces.groupBy("file_name", "first_line").agg(
-        F.concat_ws("\n", in_order).alias("record")
+    """Join lines into records.
+
+    A line with an odd number of quotes opens or closes a field that spans lines. After an odd
+    number of such lines, a line therefore continues the record that the last of them began.
+    """
+    line_no, toggles = F.col("line_no"), F.col("toggles")
+    scanned = over_groups(
+        lines.withColumn("toggles", dialect.count_quotes(F.col("line_text")) % 2),
+        ["file_name"],
+        [line_no],
+        toggles_so_far=running_sum(toggles),
+        last_toggle=max_before(F.when(toggles == 1, line_no)),
     )
-    whole = summed.where(is_whole).select(F.col("line_text").alias("record"))
-    return whole.unionByName(rejoined.select("record"))
+    continues = (F.col("toggles_so_far") - toggles) % 2 == 1
+    first_line = F.when(continues, F.col("last_toggle")).otherwise(line_no)
+    in_order = F.sort_array(F.collect_list(F.struct(line_no, "line_text")))["line_text"]
+    return scanned.groupBy("file_name", first_line).agg(F.concat_ws("\n", in_order).alias("record"))

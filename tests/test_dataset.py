@@ -68,20 +68,31 @@ def test_empty_changes_add_no_version(spark, dataset):
     assert draft.publish().version == dataset.current().version == first.version
 
 
-@pytest.mark.parametrize("partition_by", [None, "id % 3"])
-def test_upserts_and_deletes_through_a_compaction(spark, dataset, monkeypatch, partition_by):
+@pytest.mark.parametrize(("size", "partition_by"), [(4, None), (4, "id % 3"), (50, None)])
+def test_upserts_and_deletes_as_patches_pile_up(spark, dataset, monkeypatch, size, partition_by):
     monkeypatch.setattr(dataset_module, "MAX_PATCHES", 2)
-    expected = {1: "a", 2: "b", 3: "c"}
-    publish(dataset, notes(spark, *expected.items()), partition_by)
-    for key, note, removed in [(1, None, True), (1, "back", False), (2, None, False), (3, "", True)]:
+    expected = dict.fromkeys(range(size), "old")
+    first = publish(dataset, notes(spark, *expected.items()), partition_by)
+    for change in [(1, None, True), (1, "back", False), (2, None, False), (3, "", True)]:
         draft = dataset.draft()
-        draft.upsert(NOTES, table_frame(spark, NOTES.extended(removed="boolean"), [(key, note, removed)]))
+        draft.upsert(NOTES, table_frame(spark, NOTES.extended(removed="boolean"), [change]))
         draft.publish()
+        key, note, removed = change
         expected[key] = note
         if removed:
             del expected[key]
         assert sorted(dataset.current().read(NOTES).collect()) == sorted(expected.items())
     assert dataset.current().lookup(NOTES, "id", [1, 3]).collect() == [(1, "back")]
+    rewritten = set(first.read(NOTES).inputFiles()).isdisjoint(draft.read(NOTES).inputFiles())
+    assert rewritten == (size == 4)
+
+
+def test_the_last_of_many_versions_is_found(dataset):
+    for number in range(1, 20):
+        draft = dataset.draft()
+        draft.marks["number"] = number
+        draft.publish()
+        assert (dataset.current().version, dataset.current().marks) == (number, {"number": number})
 
 
 def test_a_deleted_key_can_be_appended_again(spark, dataset):

@@ -32,7 +32,7 @@ def test_measures_equal_plain_windows(events, keys):
         ["shelf", -F.col("seq")],
         number=ordered.row_number(),
         total=ordered.running_sum(value),
-        greatest=ordered.running_max(value),
+        greatest=ordered.max_before(value),
         before=ordered.previous(value, first=F.lit(-1)),
         after=ordered.following(value),
     )
@@ -41,7 +41,7 @@ def test_measures_equal_plain_windows(events, keys):
         "*",
         F.row_number().over(window),
         F.coalesce(F.sum(value).over(window), F.lit(0)),
-        F.max(value).over(window),
+        F.max(value).over(window.rowsBetween(Window.unboundedPreceding, -1)),
         F.lag(value, default=-1).over(window),
         F.lead(value).over(window),
     )
