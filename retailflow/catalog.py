@@ -1,4 +1,4 @@
-"""Finding the jobs: the functions of the ``jobs`` modules that take a session and an input folder."""
+"""Finding the jobs: the functions in ``jobs`` modules that take a session and an input folder."""
 
 from __future__ import annotations
 
@@ -13,8 +13,8 @@ import retailflow
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    packages = pkgutil.walk_packages(retailflow.__path__, f"{retailflow.__name__}.")
-    modules = (importlib.import_module(each.name) for each in packages if each.name.endswith(".jobs"))
+    found = pkgutil.walk_packages(retailflow.__path__, f"{retailflow.__name__}.")
+    modules = (importlib.import_module(each.name) for each in found if each.name.endswith(".jobs"))
     return {
         name: function
         for module in modules

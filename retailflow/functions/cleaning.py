@@ -51,11 +51,14 @@ def is_blank(text: Column) -> Column:
 
 
 def parse_id(text: Column) -> Column:
-    """Unsigned digits, with spaces around them or not, as a 64-bit number: ``007`` is 7."""
+    """Unsigned digits, with spaces around them or not, as a 64-bit number: ``007`` is 7.
+
+    This one also takes text that has not been cleaned.
+    """
     number = text.try_cast("bigint")
     # Most ids start with a digit and read as their number prints, which is quicker to see.
     plain = (text >= "0") & (text < ":") & (number.cast("string") == text)
-    return F.when(plain | matches(text, " *[0-9]+ *"), number)
+    return F.when(plain | matches(text, " *[0-9]+ *\r*"), number)
 
 
 def parse_zip(text: Column) -> Column:
@@ -96,7 +99,9 @@ def date_shape(text: Column) -> Column:
 
 def parse_date(text: Column) -> Column:
     """A real day of the years 1 to 9999 in one of the three shapes, with nothing around it."""
-    year_first = F.regexp_replace(text, r"\A(..?)[/-](..?)[/-](....)\z", "$3-$1-$2")
+    month_and_day = F.replace(F.substring(text, 1, F.length(text) - 5), F.lit("/"), F.lit("-"))
+    reordered = F.concat_ws("-", F.substring(text, -4, 4), month_and_day)
+    year_first = F.when(F.instr(text, "-") == 5, text).otherwise(reordered)
     # Only the year has four digits, so this rules out the year 0 and both placeholders.
     return F.when(has_date_shape(text) & ~text.contains("0000"), year_first.try_cast("date"))
 

@@ -34,7 +34,7 @@ def seasonal_factors(history: DataFrame) -> list[float]:
     """For ``month % 12``, how busy the shop is against an average month; 1 where it is unknown."""
     recent = history.where(F.col("month") >= -SEASON_MONTHS)
     lines = dict(recent.groupBy("month").agg(F.sum("lines")).collect())
-    seasons = ([count for month, count in lines.items() if month % 12 == each] for each in range(12))
+    seasons = ([lines[month] for month in lines if month % 12 == season] for season in range(12))
     return [fmean(counts) / fmean(lines.values()) if counts else 1.0 for counts in seasons]
 
 

@@ -30,7 +30,8 @@ def recommend_products(
     """Learn which products, beyond the best sellers, to promote to each customer."""
     folder = folder or new_folder(spark, "recommendations")
     shop = Inputs(spark, data_dir).shop
-    return _report(folder, *recommendations.train_and_score(shop, cut_off, count, f"{folder}/model"))
+    scored = recommendations.train_and_score(shop, cut_off, count, f"{folder}/model")
+    return _report(folder, *scored)
 
 
 def segment_customers(

@@ -21,7 +21,7 @@ FEATURES = ("recency_days", "order_count", "spend")
 # customers. Its iterations then cost the same for any number of customers.
 GRID_STEPS = 20
 MAX_ITERATIONS = 100
-TOLERANCE = 0.005
+TOLERANCE = 0.01
 SEED = 7
 
 
@@ -55,7 +55,7 @@ class Segmentation:
     def train(cls, customers: DataFrame, segments: int) -> Segmentation:
         """Find up to ``segments`` centres, numbered from the lowest spending to the highest."""
         logs = [F.log1p(name) for name in FEATURES]
-        spreads = (F.when(F.min(log) < F.max(log), F.stddev_pop(log)).otherwise(0.0) for log in logs)
+        spreads = (F.when(F.min(log) < F.max(log), F.stddev_pop(log)).otherwise(0) for log in logs)
         means, deviations = customers.agg(F.array(*map(F.mean, logs)), F.array(*spreads)).first()
         scaling = cls(means, deviations, [[0.0] * len(FEATURES)])
         if not any(deviations):

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retailflow.operators.joins import broadcast_if_few, lookup_join
+from retailflow.operators.joins import counted_join, lookup_join
+from retailflow.session import in_parallel
 from retailflow.workspace import materialize
 
 DAMPING = 0.85
-ITERATIONS_PER_CHECKPOINT = 4
 
 
 def basket_pagerank(members: DataFrame, iterations: int, damping: float = DAMPING) -> DataFrame:
@@ -20,37 +20,24 @@ def basket_pagerank(members: DataFrame, iterations: int, damping: float = DAMPIN
     its score into a pool for each of its baskets, and gets back what the others put in. An
     iteration thus takes time in proportion to the rows of ``members``, however wide a basket is.
     """
-    pools = materialize(_pools(members))
-    own = F.col("own")
-    item_count, pool_count = pools.agg(F.count_if(own), F.sum(1 / (F.col("links") + 1))).first()
-    even_score = 1 / max(item_count, 1)
-
-    def scored(rows: DataFrame, score: Column) -> DataFrame:
-        share = score / F.sum("links")
-        return rows.groupBy("item").agg(score.alias("score"), share.alias("share"))
-
-    new_score = (1 - damping) * even_score + damping * F.sum(F.col("pooled") * F.col("weight"))
-    scores = scored(pools, F.lit(even_score))
-    for iteration in range(iterations if item_count else 0):
-        if iteration and iteration % ITERATIONS_PER_CHECKPOINT == 0:
-            scores = materialize(scores)
-        offered = lookup_join(pools, broadcast_if_few(scores, item_count), "item")
-        pooled = offered.groupBy("pool", own).agg(F.sum("share").alias("pooled"))
-        received = lookup_join(pools, broadcast_if_few(pooled, pool_count), ["pool", "own"])
-        scores = scored(received, new_score)
-    return scores.select("item", "score")
-
-
-def _pools(members: DataFrame) -> DataFrame:
-    """Each item's pools: what it draws from them (``weight``) and to how many items they link it.
-
-    An item must not get its own shares back, so it also has a pool of its ``own`` from which it
-    draws the negative of them.
-    """
     widths = members.groupBy("basket").agg(F.count("*").alias("width")).where("width > 1")
-    shared = lookup_join(members, widths, "basket")
-    basket_pools = shared.selectExpr(
-        "item", "basket AS pool", "false AS own", "1 AS weight", "width - 1 AS links"
+    linked = materialize(lookup_join(members, widths, "basket"))
+    items = materialize(
+        linked.groupBy("item").agg(
+            F.count("*").alias("baskets"), F.sum(F.col("width") - 1).alias("link_weight")
+        )
     )
-    own_pools = shared.groupBy("item").count().selectExpr("item", "item", "true", "-count", "0")
-    return basket_pools.union(own_pools)
+    item_count, basket_count = in_parallel(members.sparkSession, items.count, widths.count)
+
+    even_score = 1 / max(item_count, 1)
+    share = F.col("score") / F.col("link_weight")
+    from_others = F.col("drawn") - F.col("baskets") * share
+    new_score = ((1 - damping) * even_score + damping * from_others).alias("score")
+    pooled, drawn = F.sum(share).alias("pooled"), F.sum("pooled").alias("drawn")
+
+    scores = items.withColumn("score", F.lit(even_score))
+    for _ in range(iterations):
+        pools = counted_join(linked, scores, "item", item_count).groupBy("basket").agg(pooled)
+        draws = counted_join(linked, pools, "basket", basket_count).groupBy("item").agg(drawn)
+        scores = materialize(draws.join(scores, "item").select(*items.columns, new_score))
+    return scores.select("item", "score")

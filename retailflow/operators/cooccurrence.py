@@ -35,7 +35,9 @@ class Baskets:
     def frequent_pairs(self, min_shared: int) -> DataFrame:
         """``item`` < ``other`` and ``shared``, for all pairs in at least ``min_shared`` baskets."""
         pairs = self._pairs_met_in_narrow(min_shared)
-        return _greatest_count(pairs, self._wide.frequent_pairs(min_shared)) if self._wide else pairs
+        if not self._wide:
+            return pairs
+        return _greatest_count(pairs, self._wide.frequent_pairs(min_shared))
 
     def top_partners(self, count: int, min_shared: int) -> DataFrame:
         """Each ``item``'s ``count`` most frequent partners (``other``, ``shared``, ``rank_no``).
@@ -52,7 +54,7 @@ class Baskets:
         return best(_greatest_count(top.drop("rank_no"), self._wide.best_pairs(count, min_shared)))
 
     def neighbour_counts(self) -> DataFrame:
-        """Per ``item`` that has any, its ``neighbours``: the other items it shares a basket with."""
+        """Per ``item`` that has any, its ``neighbours``: the items it shares a basket with."""
         pairs = self._narrow_pairs().select("item", "other").distinct()
         if self._wide:
             pairs = self._wide.add_overlap(pairs).where("wide_shared = 0")

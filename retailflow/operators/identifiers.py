@@ -29,6 +29,6 @@ def assign_ids(
 
 
 def id_after(rows: DataFrame, id_column: str, number: Column) -> Column:
-    """The id that lies ``number`` above the largest one in ``rows``, or above 0 if there is none."""
+    """The id ``number`` above the largest one in ``rows``, or above 0 if there is none."""
     largest = rows.agg(F.coalesce(F.max(id_column), F.lit(0))).scalar()
     return F.coalesce(F.try_add(largest, number), F.raise_error(f"{id_column} would pass 2^63-1"))

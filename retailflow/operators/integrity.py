@@ -2,31 +2,42 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailflow.operators.joins import lookup_join
 
 
+def any_null(names: Iterable[str]) -> Column:
+    return F.expr(" OR ".join(f"{name} IS NULL" for name in names))
+
+
+def rows_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The ``row_count`` of every key without a null in it."""
+    # Filtering on the count, not on the key, keeps Spark from parsing a key's text a second time.
+    counted = rows.groupBy(*key).agg(F.count_if(~any_null(key)).alias("row_count"))
+    return counted.where("row_count > 0")
+
+
 def repeated_keys(rows: DataFrame, *key: str) -> DataFrame:
     """The complete keys that more than one row holds, with ``row_count``."""
-    counted = rows.dropna(subset=key).groupBy(*key).agg(F.count("*").alias("row_count"))
-    return counted.where(F.col("row_count") > 1)
+    return rows_per_key(rows, key).where("row_count > 1")
 
 
 def missing_parents(
     children: DataFrame, reference: str, parents: DataFrame, key: str
 ) -> DataFrame:
     """The values of ``reference`` that no parent holds, with ``row_count``. Null is legal."""
-    used = children.dropna(subset=[reference]).groupBy(reference)
     held = parents.select(F.col(key).alias(reference)).distinct()
-    return used.agg(F.count("*").alias("row_count")).join(held, reference, "left_anti")
+    return rows_per_key(children, [reference]).join(held, reference, "left_anti")
 
 
 def missing_values(rows: DataFrame, *required: str) -> DataFrame:
     """Each row once for every required column in which it is null, named in ``column_name``."""
-    lacking = F.array(*(F.when(F.col(name).isNull(), name) for name in required))
-    incomplete = rows.where(F.coalesce(*(F.when(F.col(name).isNull(), True) for name in required)))
+    lacking = F.array(*(F.when(F.isnull(name), name) for name in required))
+    incomplete = rows.where(any_null(required))
     return incomplete.withColumn("column_name", F.explode(lacking)).dropna(subset=["column_name"])
 
 

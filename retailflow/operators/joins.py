@@ -29,11 +29,6 @@ def both_ways(pairs: DataFrame, first: str, second: str) -> DataFrame:
     return mirrored.select(pairs.columns)
 
 
-def broadcast_if_few(rows: DataFrame, row_count: int) -> DataFrame:
-    """Mark narrow rows of a known count for broadcast if they are few; Spark shuffles any others."""
-    return F.broadcast(rows) if row_count <= MAX_BROADCAST_ROWS else rows
-
-
 def join_parent(rows: DataFrame, parents: DataFrame, *keys: str) -> DataFrame:
     """Inner join of many rows to one parent per key, which keeps the many rows spread over tasks.
 
@@ -63,6 +58,13 @@ def lookup_join(
     return rows.join(table, [*keys, "_route"], how).drop("_route")
 
 
+def counted_join(rows: DataFrame, table: DataFrame, key: str, table_rows: int) -> DataFrame:
+    """An inner ``lookup_join`` to narrow rows of a known count, broadcast if they are few."""
+    if table_rows <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(table), key)
+    return lookup_join(rows, table, key)
+
+
 def tiled_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_tile: int = ROWS_PER_TILE
 ) -> DataFrame:

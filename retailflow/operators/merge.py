@@ -37,7 +37,7 @@ def unseen(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def add_to_totals(increments: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The new totals of the keys in ``increments``: every other column is added to the stored one."""
+    """The new totals of the keys in ``increments``, whose other columns add to the stored ones."""
     touched = stored.join(increments, list(key), "left_semi")
     sums = (F.sum(name).alias(name) for name in stored.columns if name not in key)
     return increments.unionByName(touched).groupBy(*key).agg(*sums)

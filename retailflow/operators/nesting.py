@@ -55,7 +55,7 @@ def nest(parents: DataFrame, name: str, children: Children, **sums: Column) -> D
 
 
 def few_per_key(rows: DataFrame, key: str) -> bool:
-    """Whether no key has more rows than a run can hold. Counting is far cheaper than making runs."""
+    """Whether no key has more rows than a run holds. Counting is far cheaper than making runs."""
     return rows.groupBy(key).count().where(F.col("count") > 1 << RUN_BITS).isEmpty()
 
 

@@ -21,7 +21,6 @@ BLOCKS_PER_TASK = 2
 SAMPLES_PER_BLOCK = 16
 
 _BLOCK = "_block"
-_SPLIT = "_split"
 
 
 @dataclass(frozen=True)
@@ -93,23 +92,27 @@ def over_groups(
     }
     placed = rows.withColumns(order)
     cuts = _choose_cuts(placed, keys, list(order))
-    blocked = _assign_blocks(placed, keys, list(order), cuts)
-
+    if not cuts:
+        window = Window.partitionBy(*keys).orderBy(*order)
+        results = (each.combine(each.within(window), F.lit(None)) for each in measures.values())
+        return placed.select(*rows.columns, *results).toDF(*rows.columns, *measures)
+
+    cut_groups = ", ".join(sorted({str(cut.group) for cut in cuts}))
+    is_cut = F.expr(f"{_group_hash(keys)} IN ({cut_groups})")
+    blocked = placed.withColumn(_BLOCK, F.when(is_cut, _block_of(placed, [*keys, *order], cuts)))
     window = Window.partitionBy(*keys, _BLOCK).orderBy(*order)
-    local = {f"_within_{name}": measure.within(window) for name, measure in measures.items()}
-    result = blocked.repartition(*keys, _BLOCK).withColumns(local)
-    if cuts:
-        # At most two rows per cut, and the number of cuts follows the task count, not the data.
-        carries = F.broadcast(_carries(blocked, keys, list(order), measures))
-        result = result.join(carries, F.struct(*keys, _BLOCK) == F.col("_place"), "left")
-    else:
-        result = result.withColumns({f"_carry_{name}": F.lit(None) for name in measures})
-    return result.select(
-        *rows.columns,
-        *(
-            measure.combine(F.col(f"_within_{name}"), F.col(f"_carry_{name}")).alias(name)
-            for name, measure in measures.items()
-        ),
+    within = {f"_within_{name}": each.within(window) for name, each in measures.items()}
+    # At most two rows per cut, and the number of cuts follows the task count, not the data.
+    carries = F.broadcast(_carries(blocked.where(is_cut), keys, list(order), measures))
+    results = (
+        each.combine(F.col(f"_within_{name}"), F.col(f"_carry_{name}")).alias(name)
+        for name, each in measures.items()
+    )
+    return (
+        blocked.repartition(*keys, _BLOCK)
+        .withColumns(within)
+        .join(carries, F.struct(*keys, _BLOCK) == F.col("_place"), "left")
+        .select(*rows.columns, *results)
     )
 
 
@@ -129,13 +132,14 @@ def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: list[str]) -> list
     slots = task_count(rows.sparkSession) * BLOCKS_PER_TASK * SAMPLES_PER_BLOCK
     position = [*keys, *order]
     # Keeping the row with the least hash in each slot samples evenly without knowing the row count.
-    draw = F.xxhash64(*position)
+    draw = f"xxhash64({', '.join(position)})"
     sample = (
-        rows.groupBy(F.pmod(draw, F.lit(slots)))
-        .agg(*(F.min_by(name, draw).alias(name) for name in position))
+        rows.groupBy(F.expr(f"pmod({draw}, {slots})"))
+        .agg(*(F.expr(f"min_by({name}, {draw}) AS {name}") for name in position))
         .orderBy(*position)
         .limit(slots)
-        .select(_group_hash(keys).alias("group"), F.to_json(F.struct(*position)).alias("position"))
+        .select(F.expr(_group_hash(keys)), F.to_json(F.struct(*position)))
+        .toDF("group", "position")
         .collect()
     )
     return [
@@ -145,34 +149,31 @@ def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: list[str]) -> list
     ]
 
 
-def _assign_blocks(
-    rows: DataFrame, keys: Sequence[str], order: list[str], cuts: list[Row]
-) -> DataFrame:
-    """Number each row's block by counting, with a binary search, the cuts at or before it."""
-    position = F.struct(*keys, *order)
+def _block_of(rows: DataFrame, columns: list[str], cuts: list[Row]) -> Column:
+    """The number of cuts at or before a row, found by binary search."""
+    position = F.struct(*columns)
     bounds = F.from_json(
         F.lit(f"[{','.join(cut.position for cut in cuts)}]"),
         rows.select(F.array(position)).schema[0].dataType,
     )
-    block = F.col(_BLOCK)
-    rows = rows.withColumn(_BLOCK, F.lit(0))
-    for power in reversed(range(len(cuts).bit_length())):
-        step = 1 << power
-        passed = F.get(bounds, block + (step - 1)) <= position
-        rows = rows.withColumn(_BLOCK, F.when(passed, block + step).otherwise(block))
-    split = _group_hash(keys).isin(list({cut.group for cut in cuts})) if keys else block >= 0
-    return rows.withColumn(_SPLIT, split)
+
+    def advance(passed: Column, step: Column) -> Column:
+        tried = passed + step
+        return F.when(F.try_element_at(bounds, tried) <= position, tried).otherwise(passed)
+
+    # A loop inside one expression: Spark would inline a chain of columns to exponential size.
+    steps = [1 << power for power in reversed(range(len(cuts).bit_length()))]
+    return F.aggregate(F.lit(steps), F.lit(0), advance)
 
 
 def _carries(
     blocked: DataFrame, keys: Sequence[str], order: list[str], measures: dict[str, Measure]
 ) -> DataFrame:
-    summaries = (
-        blocked.where(_SPLIT)
-        .groupBy(_SPLIT, *keys, _BLOCK)
-        .agg(*(each.summary(F.struct(*order)).alias(name) for name, each in measures.items()))
+    summaries = blocked.groupBy(*keys, _BLOCK).agg(
+        *(each.summary(F.struct(*order)).alias(name) for name, each in measures.items())
     )
-    blocks = Window.partitionBy(_SPLIT, *keys).orderBy(_BLOCK)
+    # Without keys all summaries form one small group; naming it spares a warning from Spark.
+    blocks = Window.partitionBy(*keys or [F.col(_BLOCK) >= 0]).orderBy(_BLOCK)
     carried = (
         measure.carry(F.col(name), blocks).alias(f"_carry_{name}")
         for name, measure in measures.items()
@@ -198,8 +199,8 @@ def _neighbour(
     )
 
 
-def _group_hash(keys: Sequence[str]) -> Column:
-    return F.xxhash64(F.lit(0), *keys)
+def _group_hash(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(['0', *keys])})"
 
 
 def _so_far(window: WindowSpec) -> WindowSpec:

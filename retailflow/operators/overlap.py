@@ -42,7 +42,7 @@ class Threshold:
 def overlapping_sets(members: DataFrame, threshold: Threshold) -> DataFrame:
     """Every pair of different sets that reaches the threshold, once.
 
-    The columns are ``small`` and ``large`` (the ids), ``small_size``, ``large_size`` and ``shared``.
+    The columns are the ids ``small`` and ``large``, ``small_size``, ``large_size`` and ``shared``.
     ``members`` is read several times.
     """
     prefixes = _prefixes(members, threshold)

@@ -95,9 +95,11 @@ class WideBaskets:
         """``class``, ``other`` (one of ``items``) and the number of wide baskets they share."""
         different = overlapping_sets(self._sets, Threshold(min_shared, min_shared))
         different = both_ways(different.select("small", "large", "shared"), "small", "large")
-        same = self._classes.where(F.col("baskets") >= min_shared).select("item", "class", "baskets")
-        related = materialize(different.union(same).toDF("class", "related", "shared"))
-        return tiled_join(items.selectExpr("item AS other", "class AS related"), related, ["related"])
+        same = self._classes.select("item", "class", "baskets")
+        related = different.union(same).toDF("class", "related", "shared")
+        related = materialize(related.where(F.col("shared") >= min_shared))
+        others = items.selectExpr("item AS other", "class AS related")
+        return tiled_join(others, related, ["related"])
 
     def _for_every_twin(self, partners: DataFrame) -> DataFrame:
         pairs = tiled_join(self._items.select("item", "class"), partners, ["class"])

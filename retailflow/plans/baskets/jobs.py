@@ -13,7 +13,7 @@ from retailflow.sources.inputs import Inputs
 def bought_together(
     spark: SparkSession, data_dir: str, partners: int = 5, min_shared_orders: int = 2
 ) -> DataFrame:
-    """For each product, list the products most often in the same order, with confidence and lift."""
+    """For each product, list those most often in the same order, with confidence and lift."""
     return affinity.bought_together(Inputs(spark, data_dir).shop.lines, partners, min_shared_orders)
 
 

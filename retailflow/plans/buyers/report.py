@@ -77,7 +77,7 @@ def apply_line_changes(draft: Draft, changes: DataFrame) -> DataFrame:
 
 
 def stale_rows(shop: Shop, changes: DataFrame, updates: DataFrame) -> DataFrame:
-    """The products whose name or buyers in a report of ``shop`` are out of date after both feeds."""
+    """The products whose name or buyers in a report of ``shop`` are outdated after both feeds."""
     compared = products_before_and_after(shop, updates).join(
         _buyer_movements(shop, changes), "product_id", "left"
     )

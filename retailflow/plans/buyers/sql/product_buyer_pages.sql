@@ -3,7 +3,8 @@
 WITH numbered AS (
     SELECT *, (row_number() OVER (PARTITION BY product_id ORDER BY customer_id) + 999) // 1000 AS n
     FROM (
-        SELECT DISTINCT product_id, customer_id, label FROM shop_order_lines NATURAL JOIN order_buyers
+        SELECT DISTINCT product_id, customer_id, label
+        FROM shop_order_lines NATURAL JOIN order_buyers
     )
 )
 SELECT id AS productID, coalesce(n, 1)::INTEGER AS page,

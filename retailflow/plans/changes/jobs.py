@@ -27,7 +27,7 @@ def merge_product_updates(spark: SparkSession, data_dir: str, root: str | None =
 
 
 def validate_line_changes(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Tell for each line change whether it would be applied, and quarantine those that would not."""
+    """Tell for each line change whether it would be applied, and quarantine the others."""
     inputs = Inputs(spark, data_dir)
     draft = inputs.dataset(root, ORDER_LINES, ORDERS, PRODUCTS).draft()
     judged = materialize(lines.judge_line_changes(draft.shop, inputs.read(LINE_CHANGES)))

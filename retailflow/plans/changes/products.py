@@ -36,7 +36,7 @@ def pending_updates(shop: Shop, updates: DataFrame) -> DataFrame:
 
 
 def products_before_and_after(shop: Shop, updates: DataFrame) -> DataFrame:
-    """Every product as it is, with its ``new_name``, ``new_price`` and ``new_stock`` once updated."""
+    """Every product, with the ``new_name``, ``new_price`` and ``new_stock`` it ends up with."""
     latest = latest_per_key(updates, ["product_id"], "seq").select(
         "product_id", "seq", *(F.col(source).alias(f"new_{source}") for source in _SET_BY.values())
     )

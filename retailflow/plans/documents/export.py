@@ -14,7 +14,7 @@ from retailflow.plans.changes.lines import net_line_changes
 from retailflow.plans.changes.products import products_before_and_after
 from retailflow.plans.documents.builders import COLLECTIONS, CUSTOMER_DOCUMENTS, Collection
 from retailflow.plans.sales.totals import orders_reached
-from retailflow.schema import ORDER_LINES
+from retailflow.schema import ORDER_LINES, SHOP_TABLES
 from retailflow.session import in_parallel
 from retailflow.shop import Shop
 from retailflow.sources.dataset import Dataset
@@ -38,7 +38,10 @@ def export_dataset(
     request = {"dataset": dataset.root.absolute(), "page_size": page_size}
     source_file = folder / SOURCE_FILE
     if not source_file.exists():
-        source_file.create_text(json.dumps({**request, "version": dataset.current().version}))
+        current = dataset.current()
+        if not all(table in current for table in SHOP_TABLES):
+            raise LookupError(f"{root} does not hold all the typed tables")
+        source_file.create_text(json.dumps({**request, "version": current.version}))
     source = json.loads(source_file.read_text())
     version = source.pop("version")
     if source != request:

@@ -2,7 +2,8 @@
 -- uses: printed_customers
 WITH entries AS (
     SELECT product_id AS id,
-        list({'CustomerID': customer_id, 'CustomerName': customer_name} ORDER BY customer_id) AS listed
+        list({'CustomerID': customer_id, 'CustomerName': customer_name}
+            ORDER BY customer_id) AS listed
     FROM shop_order_lines
     JOIN shop_orders o ON o.id = order_id
     JOIN printed_customers USING (customer_id)

@@ -27,4 +27,5 @@ def approx_order_total_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 
 def approx_hot_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spot the products that dominate an extract of sold units, before loading it."""
-    return sketches.hot_products(typed_rows(Inputs(spark, data_dir).raw(UNIT_EXTRACT), UNIT_EXTRACT))
+    units = typed_rows(Inputs(spark, data_dir).raw(UNIT_EXTRACT), UNIT_EXTRACT)
+    return sketches.hot_products(units)

@@ -66,6 +66,6 @@ def _links(customers: DataFrame) -> DataFrame:
         F.when(email != "", F.array(email)),
         F.when(has_person, F.array(first, last, F.col("birthdate").cast("string"))),
     )
-    traits = customers.select(F.col("customer_id").alias("a"), F.explode(both).alias("trait")).dropna()
+    traits = customers.select("customer_id", F.explode(both)).toDF("a", "trait").dropna()
     firsts = traits.groupBy("trait").agg(F.min("a").alias("b"), F.count("*").alias("holders"))
     return lookup_join(traits, firsts.where("holders > 1"), "trait")

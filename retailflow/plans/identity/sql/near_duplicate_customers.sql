@@ -1,4 +1,4 @@
--- The pairs in one zip whose names, between a common start and end, differ in one code point at most.
+-- The pairs in one zip whose names are equal after their first difference, if they have one.
 WITH people AS (
     SELECT id, zip, birthdate, lower(trim(firstname, ' ') || ' ' || trim(lastname, ' ')) AS name
     FROM shop_customers

@@ -22,7 +22,7 @@ def append_orders(draft: Draft, raw_orders: DataFrame, customer_ids: DataFrame)
     ``customer_ids`` is one column of the ids that orders may name. The other rows replace the
     orders quarantine, as ``missing_key``, ``existing_key``, ``repeated_key`` or ``orphan``.
     """
-    rows = typed_rows(with_original(raw_orders, ORDER_EXTRACT), ORDER_EXTRACT, "original")
+    rows = typed_rows(with_original(raw_orders, ORDER_EXTRACT), ORDER_EXTRACT)
     flagged = flag_matches(rows, "id", draft.read(ORDERS).select("id"), "stored")
     flagged = flag_matches(flagged, "id", repeated_keys(rows, "id").select("id"), "repeated")
     flagged = flag_matches(flagged, "customer_id", customer_ids.distinct(), "known")
@@ -50,7 +50,7 @@ def upsert_customers(draft: Draft, raw_customers: DataFrame) -> DataFrame:
     Rows without an id (``missing_key``) and all rows of an id that disagree (``conflicting_rows``)
     replace the customers quarantine. Returns the ``id`` and ``change_kind`` of those written.
     """
-    rows = typed_rows(with_original(raw_customers, CUSTOMER_EXTRACT), CUSTOMER_EXTRACT, "original")
+    rows = typed_rows(with_original(raw_customers, CUSTOMER_EXTRACT), CUSTOMER_EXTRACT)
     stored = draft.read(CUSTOMERS)
     with temporary_tables(draft.spark):
         versions = materialize(rows.select(_DELIVERED).distinct())

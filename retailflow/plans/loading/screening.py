@@ -23,12 +23,10 @@ from retailflow.functions.cleaning import breaks_domain, clean_text
 from retailflow.functions.coercion import coerce_field
 from retailflow.functions.csv_fields import PLAIN_CSV, CsvDialect
 from retailflow.functions.formatting import row_text
-from retailflow.functions.json_text import record
 from retailflow.operators.identifiers import assign_ids
-from retailflow.operators.integrity import flag_matches, repeated_keys
-from retailflow.operators.joins import union_all
+from retailflow.operators.integrity import any_null, flag_matches, repeated_keys
 from retailflow.plans.loading import tables
-from retailflow.plans.quality.constraints import per_extract
+from retailflow.plans.quality.constraints import describe_value, per_extract
 from retailflow.schema import (
     CITIES,
     CUSTOMER_EXTRACT,
@@ -85,10 +83,7 @@ def write_screened(draft: Draft, delivery: Delivery, *, coerce: bool = False) ->
         return materialize(_judge_zips(rows)) if extract is CUSTOMER_EXTRACT else rows
 
     with temporary_tables(spark):
-        texts = {
-            extract: tables.cleaned(tables.with_original(raw, extract), extract)
-            for extract, raw in delivery.items()
-        }
+        texts = {extract: tables.with_original(raw, extract) for extract, raw in delivery.items()}
         if coerce:
             texts = _coerce(draft, texts)
         customers, products, orders, _ = in_parallel(
@@ -109,13 +104,14 @@ def write_screened(draft: Draft, delivery: Delivery, *, coerce: bool = False) ->
 
 def outcome_counts(snapshot: Snapshot) -> DataFrame:
     """How many staged rows of each extract had each outcome, counted from the stored tables."""
-    counts = []
-    for extract in EXTRACTS:
+
+    def outcomes(quarantine: DataFrame, extract: Extract) -> DataFrame:
         weight = F.col("quantity") if extract is UNIT_EXTRACT else F.lit(1)
         loaded = snapshot.read(extract.target).select(F.lit("loaded"), weight)
-        set_aside = snapshot.read(extract.quarantine).select("outcome", F.lit(1).alias("weight"))
-        counts.append(set_aside.union(loaded).withColumn("source_table", F.lit(extract.staged.name)))
-    grouped = union_all(counts).groupBy("source_table", "outcome")
+        return quarantine.select("outcome", F.lit(1).alias("weight")).union(loaded)
+
+    quarantines = {extract: snapshot.read(extract.quarantine) for extract in EXTRACTS}
+    grouped = per_extract(quarantines, outcomes).groupBy("source_table", "outcome")
     return grouped.agg(F.sum("weight").alias("row_count"))
 
 
@@ -140,20 +136,15 @@ def coercion_counts(snapshot: Snapshot) -> DataFrame:
 
 
 def _coerce(draft: Draft, texts: Delivery) -> Delivery:
-    """The cleaned extracts with every value forced to fit. Lists those that had to be changed."""
+    """The extracts with every value forced to fit. Lists those that had to be changed."""
 
     def coerced(extract: Extract) -> DataFrame:
         forced = {field.name: coerce_field(field) for field in extract.fields}
-        return materialize(texts[extract].withColumns(forced))
+        return materialize(tables.cleaned(texts[extract], extract).withColumns(forced))
 
     def changed_values(rows: DataFrame, extract: Extract) -> DataFrame:
         values = (
-            record(
-                column_name=F.lit(field.name),
-                bad_value=f"original.{field.name}",
-                problem=F.lit(field.domain.value),
-                coerced_to=field.name,
-            )
+            describe_value(field, bad_value=f"original.{field.name}", coerced_to=field.name)
             for field in extract.fields
         )
         listed = rows.select(F.inline(F.array(*values)))
@@ -166,9 +157,10 @@ def _coerce(draft: Draft, texts: Delivery) -> Delivery:
     return texts
 
 
-def _judge_values(clean: DataFrame, extract: Extract) -> DataFrame:
+def _judge_values(texts: DataFrame, extract: Extract) -> DataFrame:
     """Typed rows with their ``original`` and an ``outcome``, which is null while they are sound."""
     outcome = F.when(reduce(or_, map(breaks_domain, extract.fields)), "bad_value").alias("outcome")
+    clean = tables.cleaned(texts, extract)
     return tables.parsed(clean, extract, "original", outcome, tables.lacks_id(extract))
 
 
@@ -214,11 +206,14 @@ def _writes(draft: Draft, extract: Extract, judged: DataFrame) -> list[Callable[
 
 
 def _unit_writes(
-    draft: Draft, clean: DataFrame, order_ids: DataFrame, product_ids: DataFrame
+    draft: Draft, texts: DataFrame, order_ids: DataFrame, product_ids: DataFrame
 ) -> list[Callable[[], None]]:
-    """Units are by far the largest extract, so they are read twice rather than stored in between."""
-    incomplete = F.expr("oid IS NULL OR pid IS NULL AS incomplete")
-    units = tables.parsed(clean, UNIT_EXTRACT, "original", incomplete)
+    """Units are by far the largest extract, so they are read twice rather than stored first."""
+    units = tables.typed_rows(texts, UNIT_EXTRACT)
+
+    def with_parents(rows: DataFrame) -> DataFrame:
+        flagged = flag_matches(rows, "order_id", order_ids, "has_order")
+        return flag_matches(flagged, "product_id", product_ids, "has_product")
 
     def write_loaded() -> None:
         lines = tables.count_units(units)
@@ -226,15 +221,12 @@ def _unit_writes(
 
     def write_rejected() -> None:
         outcome = (
-            F.when(F.col("incomplete"), "incomplete")
-            .when(F.expr("order_id IS NULL OR product_id IS NULL"), "bad_value")
+            F.when(any_null(UNIT_EXTRACT.names), "incomplete")
+            .when(any_null(UNIT_EXTRACT.target.key), "bad_value")
             .otherwise("orphan")
         )
         rejected = with_parents(units).where("NOT (has_order AND has_product)")
-        draft.replace(UNIT_EXTRACT.quarantine, rejected.select("original.*", outcome.alias("outcome")))
-
-    def with_parents(rows: DataFrame) -> DataFrame:
-        flagged = flag_matches(rows, "order_id", order_ids, "has_order")
-        return flag_matches(flagged, "product_id", product_ids, "has_product")
+        clean = tables.cleaned(rejected.select("*", "original.*"), UNIT_EXTRACT)
+        draft.replace(UNIT_EXTRACT.quarantine, clean.select("original.*", outcome.alias("outcome")))
 
     return [write_loaded, write_rejected]

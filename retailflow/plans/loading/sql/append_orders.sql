@@ -6,4 +6,5 @@ FROM shop_orders
 UNION ALL
 SELECT *, true
 FROM (FROM load_orders QUALIFY count(id) OVER (PARTITION BY id) = 1)
-WHERE id NOT IN (SELECT id FROM shop_orders) AND (customer_id IS NULL OR customer_id IN (FROM known))
+WHERE id NOT IN (SELECT id FROM shop_orders)
+    AND (customer_id IS NULL OR customer_id IN (FROM known))

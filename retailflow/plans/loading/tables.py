@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from retailflow.functions.cleaning import clean_field, parse_field
 from retailflow.functions.formatting import row_text
 from retailflow.operators.identifiers import assign_ids
-from retailflow.operators.integrity import flag_matches, repeated_keys
-from retailflow.schema import CITIES, ORDER_LINES, Extract
+from retailflow.operators.integrity import flag_matches, repeated_keys, rows_per_key
+from retailflow.schema import CITIES, ORDER_LINES, Domain, Extract
 
 
 def cleaned(raw: DataFrame, extract: Extract) -> DataFrame:
@@ -22,9 +22,15 @@ def parsed(clean: DataFrame, extract: Extract, *keep: Column | str) -> DataFrame
     return clean.select(*(parse_field(each).alias(each.target) for each in extract.fields), *keep)
 
 
-def typed_rows(raw: DataFrame, extract: Extract, *keep: Column | str) -> DataFrame:
-    """One typed row per staged row. Unreadable values are null; text is never cut."""
-    return parsed(cleaned(raw, extract), extract, *keep)
+def typed_rows(raw: DataFrame, extract: Extract) -> DataFrame:
+    """One typed row per staged row. Unreadable values are null; text is never cut.
+
+    Columns that are no fields of the extract are passed on.
+    """
+    # Spark repeats an id's whole expression in the filters it derives from joins, so keep it short.
+    others = (field for field in extract.fields if field.domain is not Domain.ID)
+    clean = raw.withColumns({field.name: clean_field(field) for field in others})
+    return parsed(clean, extract, *(name for name in raw.columns if name not in extract.names))
 
 
 def with_original(raw: DataFrame, extract: Extract) -> DataFrame:
@@ -39,10 +45,8 @@ def distinct_cities(customers: DataFrame) -> DataFrame:
 
 def count_units(units: DataFrame) -> DataFrame:
     """Order lines from typed rows of single units; units that lack either id are dropped."""
-    # Filtering on the count, not on the ids, keeps Spark from parsing each id a second time.
-    complete = F.when(F.col("order_id").isNotNull(), F.col("product_id"))
-    counted = units.groupBy(*ORDER_LINES.key).agg(F.count(complete).alias("quantity"))
-    return ORDER_LINES.conform(counted.where("quantity > 0"))
+    counted = rows_per_key(units, ORDER_LINES.key)
+    return ORDER_LINES.conform(counted.withColumnRenamed("row_count", "quantity"))
 
 
 def cities_ignoring_case(customers: DataFrame) -> DataFrame:
@@ -64,7 +68,7 @@ def cities_ignoring_case(customers: DataFrame) -> DataFrame:
 
 def lacks_id(extract: Extract) -> Column:
     """``is_generated``: whether a cleaned row came without any id, so that it is given one."""
-    return F.col(extract.names[0]).isNull().alias("is_generated")
+    return F.isnull(extract.names[0]).alias("is_generated")
 
 
 def complete_ids(raw: DataFrame, extract: Extract) -> DataFrame:
@@ -73,6 +77,6 @@ def complete_ids(raw: DataFrame, extract: Extract) -> DataFrame:
     New ids follow the order of the details. Rows whose id is present but unreadable are left out.
     """
     details = row_text(extract.names[1:]).alias("details")
-    rows = typed_rows(raw, extract, lacks_id(extract), details)
+    rows = parsed(cleaned(raw, extract), extract, lacks_id(extract), details)
     rows = rows.select("id", "is_generated", "details")
     return assign_ids(rows, "id", ["details"], missing=F.col("is_generated")).dropna(subset=["id"])

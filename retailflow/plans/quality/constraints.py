@@ -35,18 +35,28 @@ def per_extract(delivery: Delivery, check: Callable[[DataFrame, Extract], DataFr
     )
 
 
+def describe_value(field: Field, **columns: Column | str) -> Column:
+    """A struct that reports a field's value as unfit. ``columns`` add to it or take precedence."""
+    described = {
+        "column_name": F.lit(field.name),
+        "bad_value": field.name,
+        "problem": F.lit(field.domain.value),
+    }
+    return record(**described | columns)
+
+
 def domain_violations(delivery: Delivery) -> DataFrame:
     """One row per field that does not fit its type or length, found in a single pass."""
 
-    def finding(field: Field) -> Column:
-        described = record(
-            column_name=F.lit(field.name), bad_value=field.name, problem=F.lit(field.domain.value)
-        )
-        return F.when(breaks_domain(field), described)
-
     def check(raw: DataFrame, extract: Extract) -> DataFrame:
-        findings = F.explode(F.array(*map(finding, extract.fields))).alias("finding")
-        return cleaned(raw, extract).select(findings).dropna().select("finding.*")
+        flags = {f"{field.name}_unfit": breaks_domain(field) for field in extract.fields}
+        findings = (
+            F.when(F.col(flag), describe_value(field))
+            for flag, field in zip(flags, extract.fields, strict=True)
+        )
+        if_any = F.when(F.expr(" OR ".join(flags)), F.array(*findings))
+        flagged = cleaned(raw, extract).withColumns(flags)
+        return flagged.select(F.explode(if_any).alias("finding")).dropna().select("finding.*")
 
     return per_extract(delivery, check)
 

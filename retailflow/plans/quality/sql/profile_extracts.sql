@@ -22,7 +22,8 @@ SELECT source_table, column_name,
     count(*) FILTER (cell <> body) AS cr_count,
     count(*) FILTER (body = '') AS empty_count,
     count(*) FILTER (regexp_full_match(body, ' +')) AS blank_count,
-    count(*) FILTER (regexp_matches(body, '^ | $') AND regexp_matches(body, '[^ ]')) AS padded_count,
+    count(*) FILTER (regexp_matches(body, '^ | $') AND regexp_matches(body, '[^ ]'))
+        AS padded_count,
     count(DISTINCT nullif(body, '')) AS distinct_count,
     max(length(body))::INTEGER AS max_length
 FROM layout LEFT JOIN texts USING (source_table, column_name)

@@ -86,7 +86,7 @@ PRICE_HISTORY = Table(
 SHOP_TABLES = (CITIES, CUSTOMERS, PRODUCTS, ORDERS, ORDER_LINES)
 TYPED_TABLES = (*SHOP_TABLES, PRICE_HISTORY)
 
-# Every reference between the typed tables: the child, its column, and the parent whose key it holds.
+# Every reference between the typed tables: the child, its column and the parent.
 REFERENCES = (
     (CUSTOMERS, "zip", CITIES),
     (ORDERS, "customer_id", CUSTOMERS),

@@ -20,9 +20,15 @@ def read_extract_lines(spark: SparkSession, folder: str) -> DataFrame:
     """A folder of CSV files in the layout of ``CSV_LINES``.
 
     A file's kind is the word its name starts with, as in ``orders.csv`` or ``orders_0007.csv.gz``.
+    Raises ``FileNotFoundError`` if a kind has no file, rather than let its table be emptied.
     """
     kind = F.lower(F.regexp_extract("file_name", r"\A[A-Za-z]*", 0))
-    return CSV_LINES.conform(read_lines(spark, folder).withColumn("kind", kind))
+    lines = CSV_LINES.conform(read_lines(spark, folder).withColumn("kind", kind))
+    expected = {extract.kind for extract in EXTRACTS}
+    kinds = lines.where("line_no = 1").select("kind").where(F.col("kind").isin(expected)).distinct()
+    if lacking := expected - {row.kind for row in kinds.collect()}:
+        raise FileNotFoundError(f"{folder} has no file of {', '.join(sorted(lacking))}")
+    return lines
 
 
 def stage_extract(lines: DataFrame, extract: Extract, dialect: CsvDialect = PLAIN_CSV) -> DataFrame:

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from retailflow.operators.integrity import flag_matches
+from retailflow.operators.integrity import any_null, flag_matches
 from retailflow.operators.merge import add_to_totals, unseen
 from retailflow.plans.loading.tables import count_units, typed_rows, with_original
 from retailflow.schema import ORDER_EXTRACT, ORDER_LINES, ORDERS, UNIT_EXTRACT, Extract, Table
 from retailflow.session import in_parallel
 from retailflow.sources.dataset import Dataset, Draft
 from retailflow.streaming.runner import UNTIL_CAUGHT_UP, Trigger, keep_current
+from retailflow.workspace import materialize
 
 # Unlike the orders table, this keeps every differing row of an id, and orders of unknown customers.
 ARRIVED_ORDERS = Table(
@@ -25,12 +26,15 @@ def ingest_units(
 ) -> StreamingQuery:
     """Add arriving units to the quantities of the order lines; quarantine those that lack an id."""
 
-    def apply_batch(draft: Draft, units: DataFrame) -> None:
+    def add_units(draft: Draft, units: DataFrame) -> None:
+        arrived = materialize(count_units(typed_rows(units, UNIT_EXTRACT)))
         stored = draft.read_or_empty(ORDER_LINES)
-        lines = add_to_totals(count_units(typed_rows(units, UNIT_EXTRACT)), stored, ORDER_LINES.key)
+        draft.upsert(ORDER_LINES, add_to_totals(arrived, stored, ORDER_LINES.key))
+
+    def apply_batch(draft: Draft, units: DataFrame) -> None:
         in_parallel(
             draft.spark,
-            lambda: draft.upsert(ORDER_LINES, lines),
+            lambda: add_units(draft, units),
             lambda: _quarantine_keyless(draft, units, UNIT_EXTRACT),
         )
 
@@ -64,6 +68,6 @@ def ingest_orders(
 
 
 def _quarantine_keyless(draft: Draft, raw: DataFrame, extract: Extract) -> None:
-    rows = typed_rows(with_original(raw, extract), extract, "original")
-    keyless = rows.where(" OR ".join(f"{name} IS NULL" for name in extract.target.key))
+    rows = typed_rows(with_original(raw, extract), extract)
+    keyless = rows.where(any_null(extract.target.key))
     draft.append(extract.quarantine, keyless.selectExpr("original.*", "'missing_key' AS outcome"))

@@ -87,13 +87,18 @@ def orders_ingest_stream(spark: SparkSession, data_dir: str, root: str | None =
     """Clean arriving order extracts, drop repeats and flag the orders of unknown customers."""
     inputs = Inputs(spark, data_dir)
     customers = typed_rows(inputs.raw(CUSTOMER_EXTRACT), CUSTOMER_EXTRACT)
-    query = partial(ingest.ingest_orders, customer_ids=materialize(customers.select("id").distinct()))
+    customer_ids = materialize(customers.select("id").distinct())
+    query = partial(ingest.ingest_orders, customer_ids=customer_ids)
     final = _replay(inputs, inputs.dataset(root), query, ARRIVAL_ORDER, ORDER_EXTRACT.staged)
     return final.read_or_empty(ingest.ARRIVED_ORDERS)
 
 
 def _replay(
-    inputs: Inputs, dataset: Dataset, query: Callable[..., StreamingQuery], order: str, *feeds: Table
+    inputs: Inputs,
+    dataset: Dataset,
+    query: Callable[..., StreamingQuery],
+    order: str,
+    *feeds: Table,
 ) -> Snapshot:
     replay(dataset, [Archive(feed, inputs.read(feed), order) for feed in feeds], query, DELIVERIES)
     return dataset.current()

@@ -71,7 +71,7 @@ def maintain_order_totals(
 def maintain_line_activity(
     dataset: Dataset, changes: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
-    """Keep hourly counts of inserts and deletes per product. A late change corrects its own hour."""
+    """Keep hourly counts of inserts and deletes per product. Late changes correct their hour."""
     return keep_current(dataset, "line_activity", changes, _count_activity, trigger)
 
 

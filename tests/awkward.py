@@ -11,19 +11,18 @@ from decimal import Decimal
 from random import Random
 
 NAMES = [None, "", " ", "Ana", " ana ", "ANA", "Anna", "Åsa", "åsa", "A😀a", "Bo", "Bob", "a|b"]
-TEXTS = [*NAMES, 'a "b", c}', "\\N", "NULL", "tab\t\x01\x1f\x7f/", "x\r\ny\\", " ￿", "é" * 40]
+HARD_TO_QUOTE = ['a "b", c}', "\\N", "NULL", "tab\t\x01\x1f\x7f/", "x\r\ny\\", "\u2028\uffff"]
+TEXTS = [*NAMES, *HARD_TO_QUOTE, "é" * 40]
 ID_TEXTS = [None, "", "\r", " ", "-1", "+5", "1.0", "7x", "\t8", "9\n", "٣", "0", str(2**63)]
-DATE_TEXTS = [
-    *(None, "", "0000-00-00", "00/00/0000", "00-00-0000", "0000-01-01", "2021-02-30", "13/1/2020"),
-    *("2024-2-29", "02/29/2024\r", "7-4-1999", "0001-01-01", "1582-10-10", "12/31/9999"),
-    *(" 2024-01-05", "2024-01-05\n", "2024-01-05 10:00", "1/2-2020", "24-1-5", "soon"),
-]
-PRICE_TEXTS = [
-    *(None, "", "$", ",$", "$ ", "$1,200.50", " 7. ", ".99", "+4", "-$3.005", "-0.001", "1e2"),
-    *("9999.994", "9999.995", "4.2549999999999999999999999999999999999999999", "1 2", ".", "9" * 50),
-]
+NO_DAYS = ["0000-00-00", "00/00/0000", "00-00-0000", "0000-01-01", "2021-02-30", "13/1/2020"]
+REAL_DAYS = ["2024-2-29", "02/29/2024\r", "7-4-1999", "0001-01-01", "1582-10-10", "12/31/9999"]
+OTHER_SHAPES = [" 2024-01-05", "2024-01-05\n", "2024-01-05 10:00", "1/2-2020", "24-1-5", "soon"]
+DATE_TEXTS = [None, "", *NO_DAYS, *REAL_DAYS, *OTHER_SHAPES]
+AMOUNTS = ["$1,200.50", " 7. ", ".99", "+4", "-$3.005", "-0.001", "9999.994", "4.254" + "9" * 40]
+PRICE_TEXTS = [None, "", "$", ",$", "$ ", *AMOUNTS, "1e2", "9999.995", "1 2", ".", "9" * 50]
 COUNT_TEXTS = [None, "", "5", " -3 ", "+7\r", "3.5", "1,200", "2147483647", "-2147483649", "-"]
 ZIP_TEXTS = [None, "", "0", "99999", "100000", "02134-1234", " 501 ", "0000501\r", "73301"]
+EMAILS = [" None@Till.invalid", None, " ", *(f"{number}@example.com" for number in range(300))]
 PRICES = [None, *map(Decimal, ("0.00", "-1.50", "4.25", "4.50", "9999.99", "12.00"))]
 QUANTITIES = [None, 0, -2, 1, 1, 2, 3, 2**31 - 1]
 
@@ -65,7 +64,7 @@ def _extracts(random: Random) -> dict[str, list[tuple]]:
     orders = [
         (spelled(number), spelled(_hot(random, list(range(1, 160)))), *dates)
         for number in range(1, 301)
-        for dates in [(rarely(DATE_TEXTS, "1/5/2024"), pick(DATE_TEXTS[8:]))]
+        for dates in [(rarely(DATE_TEXTS, "1/5/2024"), pick(REAL_DAYS + OTHER_SHAPES))]
     ]
     units = [
         (spelled(random.randint(1, 310)), spelled(_hot(random, list(range(1, 45)))))
@@ -88,7 +87,8 @@ def _csv_lines(random: Random, extracts: dict[str, list[tuple]]) -> list[tuple]:
     lines = [("notes.txt", "notes", 2, "not,an,extract"), ("Orders.csv", "Orders", 2, "1,2,,")]
     for table, rows in extracts.items():
         kind = table.removeprefix("raw_")
-        texts = [",".join(map(field, row)) + random.choice(["", "", "\r", ",extra"]) for row in rows]
+        endings = ["", "", "\r", ",extra"]
+        texts = [",".join(map(field, row)) + random.choice(endings) for row in rows]
         texts = ["5,6", "", "  \r", "977", *texts]
         lines += [(f"{kind}.csv", kind, number, text) for number, text in enumerate(texts, 1)]
     return random.sample(lines, len(lines))
@@ -106,7 +106,7 @@ def _shop_and_feeds(random: Random) -> dict[str, list[tuple]]:
         return pick([None, *[date(2023, 6, 1) + timedelta(random.randrange(570))] * 9])
 
     def customer(number: int) -> tuple:
-        email = _hot(random, [" None@Till.invalid", None, " ", *(f"{n}@example.com" for n in range(300))])
+        email = _hot(random, EMAILS)
         birthdate = pick([None, date(1, 1, 1), date(1990, 3, 7), date(1985, 12, 25)])
         addresses = pick(TEXTS), pick(TEXTS), pick([None, "555-0100"])
         zip_code = _hot(random, [*zips[:-1], None, Decimal(404)])
@@ -115,7 +115,8 @@ def _shop_and_feeds(random: Random) -> dict[str, list[tuple]]:
     def order(number: int) -> tuple:
         placed = day()
         shipped = placed + timedelta(random.randint(-1, 9)) if placed else day()
-        return number, placed, pick([None, shipped, shipped]), _hot(random, [*customer_ids, None, 5])
+        customer_id = _hot(random, [*customer_ids, *[None, 5] * 5])
+        return number, placed, pick([None, shipped, shipped]), customer_id
 
     def moment() -> datetime:
         # Two of these hours do not exist on the clocks of some time zones.
@@ -138,7 +139,7 @@ def _shop_and_feeds(random: Random) -> dict[str, list[tuple]]:
         for _ in range(400)
     ]
     return {
-        "cities": [(each, pick([None, "Åby", "Boston"]), pick([None, "MA", "ma"])) for each in zips],
+        "cities": [(n, pick([None, "Åby", "Boston"]), pick([None, "MA", "ma"])) for n in zips],
         "customers": [customer(number) for number in customer_ids],
         "products": [(n, pick(TEXTS), pick(PRICES), pick([*QUANTITIES, 40])) for n in product_ids],
         "orders": [order(number) for number in order_ids],

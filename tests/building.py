@@ -21,7 +21,8 @@ ARROW_TYPES = {
     "decimal(5,0)": pa.decimal128(5, 0),
     "decimal(6,2)": pa.decimal128(6, 2),
 }
-INPUT_TABLES = (*SHOP_TABLES, *(e.staged for e in EXTRACTS), CSV_LINES, LINE_CHANGES, PRODUCT_UPDATES)
+STAGED_TABLES = [extract.staged for extract in EXTRACTS]
+INPUT_TABLES = (*SHOP_TABLES, *STAGED_TABLES, CSV_LINES, LINE_CHANGES, PRODUCT_UPDATES)
 
 
 def arrow_table(table: Table, rows: Iterable[tuple]) -> pa.Table:

@@ -76,7 +76,8 @@ def test_frequent_sets(members, contents):
 
 def test_baskets_with_billions_of_pairs_are_never_expanded(spark):
     items = 60_000
-    members = spark.range(items).selectExpr("explode(array(1L, 2 + id % 2)) AS basket", "id AS item")
+    whole_and_half = "explode(array(1L, 2 + id % 2)) AS basket"
+    members = spark.range(items).selectExpr(whole_and_half, "id AS item")
     baskets = Baskets(members)
     assert baskets.neighbour_counts().where(f"neighbours = {items - 1}").count() == items
     top = baskets.top_partners(2, 2).where("item IN (2, 59999)").select("item", "other")

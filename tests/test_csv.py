@@ -44,10 +44,20 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, configure, tmp_pa
     assert sorted(read_lines(spark, str(tmp_path)).collect()) == expected
 
 
+def test_a_delivery_must_have_every_kind_of_file(spark, tmp_path):
+    for name in ("orders.csv", "orderlines.csv", "notes.txt"):
+        (tmp_path / name).write_text("header\n")
+    with pytest.raises(FileNotFoundError, match="customers, products"):
+        read_extract_lines(spark, str(tmp_path))
+
+
 def test_no_malformed_line_stops_or_shifts_the_read(spark, tmp_path):
-    lines = ["7,7", '"open,1', 'a"b,2', "," * 30_000, '"' * 20_001, "\uffff,3", " \r", "4", '"5","6"\r']
+    malformed = ['"open,1', 'a"b,2', "," * 30_000, '"' * 20_001]
+    lines = ["7,7", *malformed, "\uffff,3", " \r", "4", '"5","6"\r']
     (tmp_path / "OrderLines_01.csv").write_bytes("\n".join(lines).encode())
     (tmp_path / "orders.csv").write_text("header\n8,8,,\n")
+    for name in ("customers.csv", "products.csv"):
+        (tmp_path / name).write_text("header\n")
     staged = stage_extract(read_extract_lines(spark, str(tmp_path)), UNIT_EXTRACT)
     fields = {row.line_no: (row.oid, row.pid) for row in staged.collect()}
     assert sorted(fields) == [2, 3, 4, 5, 6, 8, 9]
@@ -65,7 +75,8 @@ def test_records_with_line_breaks_survive_file_splits(spark, configure, tmp_path
     rows = table_frame(spark, PAIRS, [(a, b) for a in values for b in values] * 2)
     write_escaped_csv(rows.repartition(2), str(tmp_path / "files"), dialect)
     configure({"spark.sql.files.maxPartitionBytes": "100"})
-    assert rows_of(read_escaped_csv(spark, str(tmp_path / "files"), PAIRS, dialect)) == rows_of(rows)
+    staged = read_escaped_csv(spark, str(tmp_path / "files"), PAIRS, dialect)
+    assert rows_of(staged) == rows_of(rows)
 
 
 def test_written_files_have_one_header_and_a_bare_null_marker(spark, tmp_path):

@@ -117,7 +117,8 @@ def test_lookup_opens_only_the_partitions_it_needs(spark, dataset):
 def test_partitions_are_replaced_alone(spark, dataset):
     publish(dataset, notes(spark, (1, "old"), (2, "old"), (3, "old"), (None, "old")), "id")
     draft = dataset.draft()
-    draft.replace_partitions(NOTES, notes(spark, (1, "new"), (2, "new"), (None, "new")), [1, 3, None])
+    newer = notes(spark, (1, "new"), (2, "new"), (None, "new"))
+    draft.replace_partitions(NOTES, newer, [1, 3, None])
     assert dict(draft.read(NOTES).collect()) == {1: "new", 2: "old", None: "new"}
     assert draft.lookup(NOTES, "id", [None]).collect() == [(None, "new")]
 

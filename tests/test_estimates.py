@@ -72,7 +72,7 @@ def test_hot_products(spark, data_dir):
 
 
 def test_hot_products_among_far_more_products_than_the_sketch_tracks(spark):
-    product = "CASE WHEN id % 1000 < 40 THEN id % 1000 WHEN id % 2500 < 90 THEN id % 2500 ELSE id END"
+    product = "if(id % 1000 < 40, id % 1000, if(id % 2500 < 90, id % 2500, id))"
     units = spark.range(0, 400_000, 1, 20).selectExpr(f"{product} AS product_id")
     exact = Counter(dict(units.groupBy("product_id").count().collect()))
     assert len(exact) > 20 * sketches.TRACKED_PRODUCTS

@@ -31,7 +31,15 @@ def test_a_failed_write_leaves_nothing_behind(spark, tmp_path):
     assert [path for path in tmp_path.iterdir() if not path.name.startswith(".")] == []
 
 
-def test_a_stopped_export_is_finished_from_the_same_version(spark, awkward_dir, tmp_path, monkeypatch):
+def test_exporting_a_missing_dataset_does_not_claim_the_folder(spark, tmp_path):
+    with pytest.raises(LookupError):
+        export.export_dataset(spark, str(tmp_path / "nowhere"), str(tmp_path / "export"))
+    assert not (tmp_path / "export").exists()
+
+
+def test_a_stopped_export_is_finished_from_the_same_version(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
     dataset = Inputs(spark, awkward_dir).dataset(str(tmp_path / "dataset"), *SHOP_TABLES)
     arguments = spark, dataset.root.path, str(tmp_path / "export")
 
@@ -73,7 +81,8 @@ def test_pages_and_nested_rows_hold_the_same_as_whole_documents(spark, awkward_d
 
     shop = Inputs(spark, awkward_dir).shop
     as_text = F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("doc")
-    whole = {next(iter(doc.values())): doc for doc in parsed(collection.nested(shop).select(as_text))}
+    documents = parsed(collection.nested(shop).select(as_text))
+    whole = {next(iter(document.values())): document for document in documents}
     rejoined = {}
     for page in parsed(collection.pages(shop, 7).orderBy("page")):
         del page["page"], page["page_count"]

@@ -15,8 +15,9 @@ def test_components_of_long_chains_stars_and_cycles(spark):
     star = [(2000, leaf) for leaf in range(2001, 2500)]
     cycle = [(-1, 2**62), (2**62, -9), (-9, -1), (-1, -9)]
     edges = [*pairwise(ascending), *pairwise(shuffled), *star, *cycle, (5000, 5000)]
+    labels = connected_components(frame(spark, edges, a="bigint", b="bigint"))
     groups = defaultdict(list)
-    for node, component in connected_components(frame(spark, edges, a="bigint", b="bigint")).collect():
+    for node, component in labels.collect():
         groups[component].append(node)
     expected = [[-9, -1, 2**62], ascending, sorted(shuffled), list(range(2000, 2500))]
     assert sorted(map(sorted, groups.values())) == expected
@@ -26,8 +27,8 @@ def test_components_of_long_chains_stars_and_cycles(spark):
 def test_one_edit_counts_code_points_and_stays_within_a_group(spark):
     words = ["", "a", "ab", "ba", "aab", "a😀b", "abc"]
     texts = frame(spark, [(1, word) for word in words] + [(2, "b")], shelf="int", word="string")
-    found = sorted((row.word, row.other) for row in within_one_edit(texts, ["shelf"], "word").collect())
-    assert found == [
+    found = within_one_edit(texts, ["shelf"], "word").select("word", "other")
+    assert sorted(found.collect()) == [
         ("", "a"),
         ("a", "ab"),
         ("a", "ba"),

@@ -41,7 +41,8 @@ def test_coercion_repairs_exactly_the_values_that_do_not_fit(spark, awkward_dir,
 
 def test_orders_are_appended_once_and_the_rest_quarantined(spark, awkward_dir, dataset):
     first = jobs.append_orders(spark, awkward_dir, dataset.root.path)
-    refused = Counter(row.outcome for row in dataset.current().read(ORDER_EXTRACT.quarantine).collect())
+    quarantine = dataset.current().read(ORDER_EXTRACT.quarantine)
+    refused = Counter(row.outcome for row in quarantine.collect())
     assert set(refused) >= {"missing_key", "existing_key", "repeated_key"}
     delivered = Inputs(spark, awkward_dir).raw(ORDER_EXTRACT).count()
     assert first.where("appended").count() + refused.total() == delivered

@@ -13,7 +13,14 @@ from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import functions as F
 
 from retailflow.equivalent_sql import equivalent_sql
-from retailflow.models import demand, jobs, recommendations, repeat_purchase, segments, shipping_days
+from retailflow.models import (
+    demand,
+    jobs,
+    recommendations,
+    repeat_purchase,
+    segments,
+    shipping_days,
+)
 from retailflow.sources.inputs import Inputs
 from tests.building import write_inputs
 from tests.comparison import assert_matches_sql, rows_of, run_sql
@@ -77,7 +84,7 @@ def test_segments_are_compact_and_reusable(spark, sample_dir, tmp_path):
 
 @pytest.mark.parametrize("kinds", [1, 2])
 def test_segments_of_fewer_distinct_customers_than_segments(spark, kinds):
-    customers = spark.range(9).selectExpr(f"id % {kinds} AS recency_days", "3 AS order_count", "0.1 AS spend")
+    customers = spark.range(9).selectExpr(f"id % {kinds}", "3", "0.1").toDF(*segments.FEATURES)
     assigned = segments.Segmentation.train(customers, 5).assign(customers)
     assert len(set(assigned.collect())) == assigned.select("segment").distinct().count() == kinds
 
@@ -95,8 +102,8 @@ def test_shipping_days_beat_the_median(spark, sample_dir, tmp_path):
 
 def test_shipping_days_ignore_later_shipments(spark, awkward_dir, tmp_path):
     shop = Inputs(spark, awkward_dir).shop
-    shipped = F.col("dateShipped")
-    blind = shop.replace(orders=shop.orders.withColumn("dateShipped", F.when(shipped < JULY, shipped)))
+    shipped_by_july = F.when(F.col("dateShipped") < JULY, F.col("dateShipped"))
+    blind = shop.replace(orders=shop.orders.withColumn("dateShipped", shipped_by_july))
     full, _ = shipping_days.train_and_score(shop, JULY, str(tmp_path / "full"))
     past, _ = shipping_days.train_and_score(blind, JULY, str(tmp_path / "past"))
     assert_matches_sql(full.drop("predicted_days"), equivalent_sql("held_out_waits"), awkward_dir)

@@ -16,8 +16,9 @@ from tests.comparison import final_plan, largest_task_share, rows_of
 def events(spark):
     random = Random(3)
     keys = ["hot"] * 6 + [None] * 3 + list("abc")
+    pick = random.choice
     rows = [
-        (random.choice(keys), random.choice([None, "x", "é", "z"]), n, random.choice([None, n % 17]))
+        (pick(keys), pick([None, "x", "é", "z"]), n, pick([None, n % 17]))
         for n in random.sample(range(-3000, 3000), 4000)
     ]
     return frame(spark, rows, key="string", shelf="string", seq="bigint", value="int")
@@ -55,6 +56,13 @@ def test_a_group_with_half_the_rows_is_spread_over_tasks(events, configure, keys
     assert largest_task_share(numbered) < 1 / 3
 
 
+def test_thousands_of_cuts_as_on_a_large_cluster(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "2000"})
+    rows = spark.range(0, 100_000, 1, 2)
+    numbered = ordered.over_groups(rows, [], ["id"], number=ordered.row_number())
+    assert numbered.where("number = id + 1").count() == 100_000
+
+
 def test_first_per_group_is_limited_before_the_shuffle(events):
     first = ordered.first_per_group(events, ["key"], ["seq"], 2)
     assert "2, Partial" in final_plan(first)

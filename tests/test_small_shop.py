@@ -63,7 +63,7 @@ def extracts_with(folder: Path, line_end: str = "\n", **extra_lines: list[str])
 
 def test_loaded_tables(shop):
     tables = shop.current()
-    assert sorted(tables.read(CITIES).collect()) == [(2134, "Boston", "MA"), (73301, "Austin", "TX")]
+    assert set(tables.read(CITIES).collect()) == {(2134, "Boston", "MA"), (73301, "Austin", "TX")}
     assert sorted(tables.read(ORDER_LINES).collect())[:3] == [(100, 1, 2), (100, 2, 1), (101, 1, 1)]
     assert tables.read(PRICE_HISTORY).isEmpty()
     assert main(["check", shop.root.path]) == 0
@@ -106,7 +106,10 @@ def test_following_both_feeds(shop, tmp_path):
     write_parquet(
         tmp_path / "updates/1.parquet",
         PRODUCT_UPDATES,
-        [(seq, id, "New", price and Decimal(price), 0, NOON) for seq, (id, price) in enumerate(prices)],
+        [
+            (seq, product, "New name", price and Decimal(price), 0, NOON)
+            for seq, (product, price) in enumerate(prices)
+        ],
     )
     main(["follow", shop.root.path, str(tmp_path / "changes"), str(tmp_path / "updates")])
 
@@ -130,7 +133,8 @@ FAULTY_LINES = {
 
 def test_a_faulty_delivery_is_reported_and_changes_nothing(spark, shop, tmp_path):
     version = shop.current().version
-    report = rebuild_from_folder(spark, extracts_with(tmp_path / "in", **FAULTY_LINES), shop.root.path)
+    extracts = extracts_with(tmp_path / "in", **FAULTY_LINES)
+    report = rebuild_from_folder(spark, extracts, shop.root.path)
     assert not report.published
     assert sorted(report.violations.collect()) == [
         ("bad_date", "raw_orders.ordered", "2021-02-30", 1),
