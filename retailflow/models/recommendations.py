@@ -28,7 +28,7 @@ _PAIR = ["customer_id", "product_id"]
 
 def purchases(shop: Shop) -> DataFrame:
     """The dated lines whose product, order and customer exist."""
-    known = shop.purchases.join(shop.products.select("product_id"), "product_id")
+    known = shop.purchases.join(shop.products, "product_id", "left_semi")
     return known.select(*_PAIR, "order_id", "datePlaced").dropna()
 
 

@@ -20,8 +20,8 @@ RUN_BITS = 13
 class Children:
     """Rows to be listed under the parent that ``key`` names.
 
-    They are listed in ascending order of the integer id ``order_by``, each as its ``text``. Repeats
-    are kept and null texts skipped. ``few_per_parent`` is for the result of ``few_per_key``.
+    They are listed in ascending order of the integer id ``order_by``, each as its ``text``, which
+    is never null.
     """
 
     rows: DataFrame
@@ -29,11 +29,10 @@ class Children:
     order_by: str
     text: Column
     separator: str = ","
+    distinct: bool = False
+    """Whether a child that occurs several times is listed only once."""
     few_per_parent: bool = False
-
-    def elements(self, name: str, **values: Column) -> DataFrame:
-        others = (value.alias(column) for column, value in values.items())
-        return self.rows.select(self.key, self.order_by, self.text.alias(name), *others)
+    """What ``few_per_key`` has found, if it was asked."""
 
 
 def nest(parents: DataFrame, name: str, children: Children, **sums: Column) -> DataFrame:
@@ -45,13 +44,14 @@ def nest(parents: DataFrame, name: str, children: Children, **sums: Column) -> D
     the one task that has to produce the parent's row only strings the finished runs together. Spark
     limits that row to 2 GB. Where a parent can outgrow this, use ``nest_in_pages``.
     """
-    key, order_by, separator = children.key, children.order_by, children.separator
-    pieces = children.elements(name, **sums)
-    if not children.few_per_parent:
-        placed = pieces.withColumn("_run", F.shiftright(order_by, RUN_BITS))
-        pieces = _join_texts(placed, [key, "_run"], order_by, name, separator, sums)
-        order_by = "_run"
-    return parents.join(_join_texts(pieces, [key], order_by, name, separator, sums), key, "left")
+    key, separator = children.key, children.separator
+    pieces = _elements(children, **sums)
+    if children.distinct or not children.few_per_parent:
+        placed = pieces.withColumn("_run", F.shiftright("_place", RUN_BITS))
+        runs = _join_texts(placed, [key, "_run"], separator, sums, children.distinct)
+        pieces = runs.withColumnRenamed("_run", "_place")
+    lists = _join_texts(pieces, [key], separator, sums).withColumnRenamed("_text", name)
+    return parents.join(lists, key, "left")
 
 
 def few_per_key(rows: DataFrame, key: str) -> bool:
@@ -71,11 +71,11 @@ def nest_in_pages(parents: DataFrame, name: str, children: Children, page_size:
     def page_of(number: Column) -> Column:
         return F.ceil(number / page_size).cast("int")
 
-    key, order_by = children.key, children.order_by
-    elements = materialize(children.elements(name))
-    numbered = over_groups(elements, [key], [order_by], _number=row_number())
+    key, elements = children.key, _elements(children)
+    elements = materialize(elements.distinct() if children.distinct else elements)
+    numbered = over_groups(elements, [key], ["_place"], _number=row_number())
     paged = numbered.withColumn("page", page_of(F.col("_number")))
-    pages = _join_texts(paged, [key, "page"], order_by, name, children.separator)
+    pages = _join_texts(paged, [key, "page"], children.separator).withColumnRenamed("_text", name)
 
     counts = elements.groupBy(key).agg(page_of(F.count("*")).alias("page_count"))
     heads = parents.join(counts, key, "left")
@@ -84,17 +84,21 @@ def nest_in_pages(parents: DataFrame, name: str, children: Children, page_size:
     return lookup_join(pages, heads, key).unionByName(childless, allowMissingColumns=True)
 
 
+def _elements(children: Children, **sums: Column) -> DataFrame:
+    elements = children.rows.select(children.key, children.order_by, children.text, *sums.values())
+    return elements.toDF(children.key, "_place", "_text", *sums)
+
+
 def _join_texts(
-    rows: DataFrame,
+    pieces: DataFrame,
     keys: Sequence[str],
-    order_by: str,
-    name: str,
     separator: str,
     sums: Iterable[str] = (),
+    distinct: bool = False,
 ) -> DataFrame:
-    in_order = f"sort_array(collect_list(struct({order_by}, {name}))).{name}"
-    texts = F.expr(f"IF(count({name}) > 0, {in_order}, NULL)")
+    # Collecting before the shuffle saves bytes only if it drops repeats.
+    grouped = (pieces if distinct else pieces.repartition(*keys)).groupBy(*keys)
+    collect = F.collect_set if distinct else F.collect_list
+    in_order = F.sort_array(collect(F.expr("struct(_place, _text)")))["_text"]
     totals = (F.sum(each).alias(each) for each in sums)
-    # Collecting before the shuffle would save no bytes, so the rows are shuffled as they are.
-    grouped = rows.repartition(*keys).groupBy(*keys)
-    return grouped.agg(F.array_join(texts, separator).alias(name), *totals)
+    return grouped.agg(F.array_join(in_order, separator).alias("_text"), *totals)

@@ -92,13 +92,13 @@ def over_groups(
     }
     placed = rows.withColumns(order)
     cuts = _choose_cuts(placed, keys, list(order))
-    if not cuts:
+    if keys and not cuts:
         window = Window.partitionBy(*keys).orderBy(*order)
         results = (each.combine(each.within(window), F.lit(None)) for each in measures.values())
         return placed.select(*rows.columns, *results).toDF(*rows.columns, *measures)
 
     cut_groups = ", ".join(sorted({str(cut.group) for cut in cuts}))
-    is_cut = F.expr(f"{_group_hash(keys)} IN ({cut_groups})")
+    is_cut = F.expr(f"{_group_hash(keys)} IN ({cut_groups})" if keys else "true")
     blocked = placed.withColumn(_BLOCK, F.when(is_cut, _block_of(placed, [*keys, *order], cuts)))
     window = Window.partitionBy(*keys, _BLOCK).orderBy(*order)
     within = {f"_within_{name}": each.within(window) for name, each in measures.items()}
@@ -111,7 +111,7 @@ def over_groups(
     return (
         blocked.repartition(*keys, _BLOCK)
         .withColumns(within)
-        .join(carries, F.struct(*keys, _BLOCK) == F.col("_place"), "left")
+        .join(carries, F.struct(*keys, _BLOCK) == F.col("_carried_to"), "left")
         .select(*rows.columns, *results)
     )
 
@@ -162,7 +162,7 @@ def _block_of(rows: DataFrame, columns: list[str], cuts: list[Row]) -> Column:
         return F.when(F.try_element_at(bounds, tried) <= position, tried).otherwise(passed)
 
     # A loop inside one expression: Spark would inline a chain of columns to exponential size.
-    steps = [1 << power for power in reversed(range(len(cuts).bit_length()))]
+    steps = [1 << power for power in reversed(range(len(cuts).bit_length() or 1))]
     return F.aggregate(F.lit(steps), F.lit(0), advance)
 
 
@@ -178,7 +178,7 @@ def _carries(
         measure.carry(F.col(name), blocks).alias(f"_carry_{name}")
         for name, measure in measures.items()
     )
-    return summaries.select(F.struct(*keys, _BLOCK).alias("_place"), *carried)
+    return summaries.select(F.struct(*keys, _BLOCK).alias("_carried_to"), *carried)
 
 
 def _neighbour(

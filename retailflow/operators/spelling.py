@@ -22,8 +22,9 @@ def within_one_edit(texts: DataFrame, keys: Sequence[str], text: str) -> DataFra
     forms = texts.withColumn("place", F.explode(F.sequence(F.lit(0), F.length(text)))).select(
         *keys, F.xxhash64(shortened).alias("form"), text
     )
+    # Spark's size estimate does not see that there are many forms per text, so it might broadcast.
     return (
-        forms.join(forms.withColumnRenamed(text, "other"), [*keys, "form"])
+        forms.join(forms.withColumnRenamed(text, "other").hint("merge"), [*keys, "form"])
         .where((F.col(text) < F.col("other")) & (F.levenshtein(text, "other") == 1))
         .select(*keys, text, "other")
         .distinct()

@@ -62,7 +62,7 @@ def copurchase_rank(lines: DataFrame, iterations: int) -> DataFrame:
 def similar_audiences(shop: Shop, min_buyers: int, min_similarity: Fraction) -> DataFrame:
     """All pairs of products whose shared buyers are that share or more of all their buyers."""
     buyers = shop.purchases.selectExpr("product_id AS set_id", "customer_id AS element").distinct()
-    buyers = buyers.join(shop.products.selectExpr("product_id AS set_id"), "set_id")
+    buyers = buyers.join(shop.products.selectExpr("product_id AS set_id"), "set_id", "left_semi")
     threshold = Threshold(min_size=min_buyers, jaccard=min_similarity)
     either = F.col("small_size") + F.col("large_size") - F.col("shared")
     return overlapping_sets(materialize(buyers), threshold).select(

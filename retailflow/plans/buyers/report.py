@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailflow.functions.formatting import buyer_label, text_or_empty
-from retailflow.operators.joins import join_parent, lookup_join
+from retailflow.operators.joins import lookup_join
 from retailflow.operators.merge import REMOVED
 from retailflow.operators.nesting import Children, nest, nest_in_pages
 from retailflow.plans.changes.lines import merge_line_changes, net_line_changes
@@ -46,7 +46,7 @@ def register_buyers_view(shop: Shop, name: str = BUYERS_REPORT.name) -> DataFram
     """Name the live report, in product order, as a view that replaces any earlier one."""
     report = buyers_report(shop).orderBy("productID")
     report.createOrReplaceTempView(name)
-    return report.sparkSession.table(name)
+    return report
 
 
 def store_report(draft: Draft, buckets: int | None = None) -> None:
@@ -96,9 +96,8 @@ def stale_rows(shop: Shop, changes: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def _buyers(shop: Shop) -> Children:
-    bought = shop.lines_of(shop.orders).select("product_id", "customer_id").distinct()
-    listed = join_parent(bought, _listed_customers(shop), "customer_id")
-    return Children(listed, "product_id", "customer_id", F.col("label"), BUYER_SEPARATOR)
+    bought, label = shop.replace(customers=_listed_customers(shop)).purchases, F.col("label")
+    return Children(bought, "product_id", "customer_id", label, BUYER_SEPARATOR, distinct=True)
 
 
 def _listed_customers(shop: Shop) -> DataFrame:

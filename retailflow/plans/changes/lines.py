@@ -121,7 +121,7 @@ def _last_delete_and_next_insert(shop: Shop, changes: DataFrame) -> DataFrame:
     inserts = (
         changes.where(F.col("op") == INSERT)
         .join(shop.orders.select("order_id"), "order_id")
-        .join(shop.products.select("product_id"), "product_id")
+        .transform(lookup_join, shop.products, "product_id", "left_semi")
     )
     last_deletes = deletes.groupBy(_LINE).agg(F.max("seq").alias("deleted_seq"))
     seq, deleted_seq = F.col("seq"), F.col("deleted_seq")

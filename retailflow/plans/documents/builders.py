@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from retailflow.functions.formatting import format_zip, full_name, locality_line, street_line
 from retailflow.functions.json_text import json_object, record, with_array
 from retailflow.functions.money import line_amount
-from retailflow.operators.joins import join_parent
 from retailflow.operators.nesting import Children, few_per_key, nest, nest_in_pages
 from retailflow.shop import Shop
 
@@ -75,13 +74,11 @@ def _orders_with_items(shop: Shop, item: Column, **sums: Column) -> DataFrame:
 def _products_with_customers(shop: Shop) -> Outline:
     """Every product, with one entry per line whose order has a customer, so buyers can repeat."""
     entry = json_object(CustomerID="customer_id", CustomerName=full_name())
-    bought = shop.lines_of(shop.orders).groupBy("product_id", "customer_id").count()
-    buyers = join_parent(bought, shop.customers.withColumn("entry", entry), "customer_id")
-    repeated = F.concat("entry", F.repeat(F.concat(F.lit(","), "entry"), F.col("count") - 1))
+    purchases = shop.replace(customers=shop.customers.withColumn("entry", entry)).purchases
     return Outline(
         shop.products,
         {"ProductID": "product_id", "currentPrice": "currentPrice", "productName": "name"},
-        Children(buyers, "product_id", "customer_id", repeated),
+        Children(purchases, "product_id", "customer_id", F.col("entry")),
     )
 
 

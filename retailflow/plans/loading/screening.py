@@ -19,7 +19,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailflow.functions.cleaning import breaks_domain, clean_text
+from retailflow.functions.cleaning import breaks_domain, clean_field, clean_text
 from retailflow.functions.coercion import coerce_field
 from retailflow.functions.csv_fields import PLAIN_CSV, CsvDialect
 from retailflow.functions.formatting import row_text
@@ -209,7 +209,8 @@ def _unit_writes(
     draft: Draft, texts: DataFrame, order_ids: DataFrame, product_ids: DataFrame
 ) -> list[Callable[[], None]]:
     """Units are by far the largest extract, so they are read twice rather than stored first."""
-    units = tables.typed_rows(texts, UNIT_EXTRACT)
+    incomplete = reduce(or_, (clean_field(field).isNull() for field in UNIT_EXTRACT.fields))
+    units = tables.typed_rows(texts.withColumn("incomplete", incomplete), UNIT_EXTRACT)
 
     def with_parents(rows: DataFrame) -> DataFrame:
         flagged = flag_matches(rows, "order_id", order_ids, "has_order")
@@ -221,12 +222,12 @@ def _unit_writes(
 
     def write_rejected() -> None:
         outcome = (
-            F.when(any_null(UNIT_EXTRACT.names), "incomplete")
+            F.when(F.col("incomplete"), "incomplete")
             .when(any_null(UNIT_EXTRACT.target.key), "bad_value")
             .otherwise("orphan")
         )
         rejected = with_parents(units).where("NOT (has_order AND has_product)")
-        clean = tables.cleaned(rejected.select("*", "original.*"), UNIT_EXTRACT)
-        draft.replace(UNIT_EXTRACT.quarantine, clean.select("original.*", outcome.alias("outcome")))
+        judged = rejected.select("original.*", outcome.alias("outcome"))
+        draft.replace(UNIT_EXTRACT.quarantine, judged)
 
     return [write_loaded, write_rejected]

@@ -229,8 +229,13 @@ class Draft(Snapshot):
             return self._base
         tables = {name: asdict(folders) for name, folders in sorted(self._tables.items())}
         listing = json.dumps({"tables": tables, "marks": self.marks}, indent=1)
-        self.dataset.version_file(self.version).create_text(listing)
-        self._written = []
+        # Only a lost race proves that the version is not ours, and its folders safe to discard.
+        written, self._written = self._written, []
+        try:
+            self.dataset.version_file(self.version).create_text(listing)
+        except FileExistsError:
+            self._written = written
+            raise
         return Snapshot(self.dataset, self.version, dict(self._tables), dict(self.marks))
 
     def discard(self) -> None:

@@ -53,7 +53,7 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
 
     ours, theirs = Counter(map(exact_part, actual)), Counter(map(exact_part, expected))
     surplus, missing = list(ours - theirs), list(theirs - ours)
-    assert not surplus and not missing, f"surplus {surplus[:3]}, missing {missing[:3]}"
+    assert not surplus and not missing, f"{data_dir}: surplus {surplus[:3]}, missing {missing[:3]}"
     if "double" in types:
         by_key = {exact_part(row): row for row in expected}
         for row in actual:

@@ -1,9 +1,12 @@
 """Every job whose result SQL can state is compared with that statement, run by DuckDB."""
 
+from functools import partial
+
 import pytest
 
 from retailflow.catalog import all_jobs
 from retailflow.equivalent_sql import equivalent_sql, statement_names
+from retailflow.session import in_parallel
 from tests.building import write_inputs
 from tests.comparison import assert_matches_sql
 
@@ -16,25 +19,21 @@ SAME_RESULT_AS = {
 STATED = [name for name in all_jobs() if SAME_RESULT_AS.get(name, name) in statement_names()]
 
 
-def check(spark, name, data_dir):
-    sql = equivalent_sql(SAME_RESULT_AS.get(name, name))
-    assert_matches_sql(all_jobs()[name](spark, data_dir), sql, data_dir)
+@pytest.fixture(scope="module")
+def empty_dir(tmp_path_factory):
+    return write_inputs(tmp_path_factory.mktemp("empty"))
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_sample_tables(spark, sample_dir, name):
-    check(spark, name, sample_dir("sf0.001"))
-
+def test_on_sample_awkward_and_empty_tables(spark, sample_dir, awkward_dir, empty_dir, name):
+    def check(data_dir):
+        sql = equivalent_sql(SAME_RESULT_AS.get(name, name))
+        assert_matches_sql(all_jobs()[name](spark, data_dir), sql, data_dir)
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_awkward_tables(spark, awkward_dir, name):
-    check(spark, name, awkward_dir)
+    folders = sample_dir("sf0.001"), awkward_dir, empty_dir
+    in_parallel(spark, *(partial(check, folder) for folder in folders))
 
 
-@pytest.mark.parametrize("name", all_jobs())
-def test_on_empty_tables(spark, tmp_path, name):
-    data_dir = write_inputs(tmp_path)
-    if name in STATED:
-        check(spark, name, data_dir)
-    else:
-        assert all_jobs()[name](spark, data_dir).collect() == []
+@pytest.mark.parametrize("name", [name for name in all_jobs() if name not in STATED])
+def test_other_jobs_on_empty_tables(spark, empty_dir, name):
+    assert all_jobs()[name](spark, empty_dir).collect() == []
