@@ -18,7 +18,7 @@ from retailflow.plans.quality.constraints import table_violations
 from retailflow.schema import LINE_CHANGES, PRODUCT_UPDATES, TYPED_TABLES
 from retailflow.session import build_session
 from retailflow.sources.dataset import Dataset
-from retailflow.streaming.maintenance import maintain_report_and_history
+from retailflow.streaming.maintenance import follow_feeds
 from retailflow.streaming.runner import UNTIL_CAUGHT_UP, read_inbox
 
 SHOWN_ROWS = 50
@@ -70,7 +70,7 @@ def lookup(arguments: argparse.Namespace) -> None:
 def follow(arguments: argparse.Namespace) -> None:
     """Keep lines, products, stored report and price history current from two folders of feeds."""
     dataset = _dataset(arguments)
-    maintain_report_and_history(
+    follow_feeds(
         dataset,
         read_inbox(dataset.spark, arguments.line_changes, LINE_CHANGES),
         read_inbox(dataset.spark, arguments.product_updates, PRODUCT_UPDATES),

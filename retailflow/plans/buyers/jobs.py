@@ -11,6 +11,7 @@ from retailflow.operators.integrity import flag_matches
 from retailflow.plans.buyers import report
 from retailflow.plans.buyers.report import BUYERS_REPORT, REPORT_SOURCES
 from retailflow.plans.changes.lines import DELETE, INSERT
+from retailflow.plans.changes.upkeep import apply_feeds
 from retailflow.plans.loading.screening import write_screened
 from retailflow.schema import LINE_CHANGES, PRODUCT_UPDATES
 from retailflow.sources.dataset import Dataset
@@ -95,5 +96,6 @@ def dataset_with_report(inputs: Inputs, root: str | None) -> Dataset:
 
 def _report_after(inputs: Inputs, root: str | None, op: str) -> DataFrame:
     draft = dataset_with_report(inputs, root).draft()
-    refreshed = report.apply_line_changes(draft, inputs.read(LINE_CHANGES).where(F.col("op") == op))
+    changed_lines = apply_feeds(draft, inputs.read(LINE_CHANGES).where(F.col("op") == op))
+    refreshed = changed_lines.select("product_id").distinct()
     return flag_matches(draft.publish().read(BUYERS_REPORT), "productID", refreshed, "refreshed")

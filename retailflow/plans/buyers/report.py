@@ -11,7 +11,7 @@ from retailflow.functions.formatting import buyer_label, text_or_empty
 from retailflow.operators.joins import lookup_join
 from retailflow.operators.merge import REMOVED
 from retailflow.operators.nesting import Children, nest, nest_in_pages
-from retailflow.plans.changes.lines import merge_line_changes, net_line_changes
+from retailflow.plans.changes.lines import net_line_changes
 from retailflow.plans.changes.products import products_before_and_after
 from retailflow.schema import CUSTOMERS, ORDER_LINES, ORDERS, PRODUCTS, Table
 from retailflow.shop import Shop
@@ -60,20 +60,20 @@ def look_up(snapshot: Snapshot, product_ids: Collection[int]) -> DataFrame:
     return snapshot.lookup(BUYERS_REPORT, "productID", product_ids)
 
 
-def apply_line_changes(draft: Draft, changes: DataFrame) -> DataFrame:
-    """Change the order lines, and recompute the stored buyers of the products whose lines changed.
+def refresh_report(draft: Draft, changed_lines: DataFrame) -> None:
+    """Recompute the stored buyers of the products whose lines have changed.
 
-    Returns those products' ids. A list is rebuilt from the remaining lines rather than edited,
-    because a buyer may have the product in another order too. Product names stay as stored.
+    A list is rebuilt from the remaining lines rather than edited, because a buyer may have the
+    product in another order too. Product names stay as stored.
     """
-    touched = merge_line_changes(draft, changes).select("product_id").distinct()
+    touched = changed_lines.select("product_id").distinct()
     shop = draft.shop
     stored = draft.read(BUYERS_REPORT).toDF("product_id", "name", "customers").drop("customers")
     narrowed = shop.replace(
         products=stored.join(touched, "product_id", "left_semi"),
         order_lines=lookup_join(shop.lines, touched, "product_id", "left_semi"),
     )
-    return draft.upsert(BUYERS_REPORT, buyers_report(narrowed)).select("productID")
+    draft.upsert(BUYERS_REPORT, buyers_report(narrowed))
 
 
 def stale_rows(shop: Shop, changes: DataFrame, updates: DataFrame) -> DataFrame:

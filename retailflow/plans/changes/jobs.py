@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from retailflow.plans.changes import lines, products
+from retailflow.plans.changes.upkeep import apply_feeds
 from retailflow.schema import LINE_CHANGES, ORDER_LINES, ORDERS, PRODUCT_UPDATES, PRODUCTS
 from retailflow.sources.inputs import Inputs
 from retailflow.workspace import materialize
@@ -14,7 +15,7 @@ def merge_line_changes(spark: SparkSession, data_dir: str, root: str | None = No
     """Merge the feed of line inserts and deletes into the order lines, and return these."""
     inputs = Inputs(spark, data_dir)
     draft = inputs.dataset(root, ORDER_LINES, ORDERS, PRODUCTS).draft()
-    lines.merge_line_changes(draft, inputs.read(LINE_CHANGES))
+    apply_feeds(draft, line_changes=inputs.read(LINE_CHANGES))
     return draft.publish().read(lines.TRACKED_LINES)
 
 
@@ -22,7 +23,7 @@ def merge_product_updates(spark: SparkSession, data_dir: str, root: str | None =
     """Merge the feed of product updates into the products, and return these."""
     inputs = Inputs(spark, data_dir)
     draft = inputs.dataset(root, PRODUCTS).draft()
-    products.merge_product_updates(draft, inputs.read(PRODUCT_UPDATES))
+    apply_feeds(draft, product_updates=inputs.read(PRODUCT_UPDATES))
     return draft.publish().read(products.TRACKED_PRODUCTS).fillna({"update_count": 0})
 
 

@@ -60,3 +60,10 @@ def merge_product_updates(draft: Draft, updates: DataFrame) -> DataFrame:
         )
     )
     return draft.upsert(TRACKED_PRODUCTS, merged)
+
+
+def repriced(before: Shop, updated: DataFrame) -> DataFrame:
+    """The ``product_id`` of those updated products whose price is not what it was before."""
+    after = updated.selectExpr("id AS product_id", "currentPrice AS new_price")
+    compared = after.join(before.products, "product_id")
+    return compared.where("NOT currentPrice <=> new_price").select("product_id")

@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 
 from retailflow.operators.identifiers import id_after
 from retailflow.operators.ordered import following, over_groups, previous, row_number
-from retailflow.plans.changes.products import merge_product_updates, pending_updates, tracked_shop
+from retailflow.plans.changes.products import pending_updates
 from retailflow.schema import PRICE_HISTORY, Table
-from retailflow.session import in_parallel
 from retailflow.shop import Shop
 from retailflow.sources.dataset import Draft
-from retailflow.workspace import materialize, temporary_tables
+from retailflow.workspace import materialize
 
 PRICE_PERIODS = Table(
     "price_periods",
@@ -44,28 +43,17 @@ def price_changes(shop: Shop, updates: DataFrame) -> DataFrame:
     return price_steps(shop, updates).where(F.col("oldPrice") != F.col("newPrice"))
 
 
-def apply_product_updates(draft: Draft, updates: DataFrame) -> DataFrame:
-    """Update the stored products and append their price changes to the price history.
+def log_price_changes(draft: Draft, before: Shop, updates: DataFrame) -> None:
+    """Append to the price history the changes that updates make to the products of ``before``.
 
-    Returns the updated products. The new log rows continue the log's ids in ``seq`` order, and get
-    the current time if their update has none. Updates that a product has already taken are skipped,
-    so none is logged twice.
+    The new rows continue the log's ids in ``seq`` order, and get the current time if their update
+    has none. Updates that a product has already taken are skipped, so none is logged twice.
     """
-    before = tracked_shop(draft)
-    logged = draft.read_or_empty(PRICE_HISTORY)
-
-    def append_to_log() -> None:
-        changes = materialize(price_changes(before, updates))
-        numbered = over_groups(changes, [], ["seq"], id=row_number())
-        now = F.lit(f"{datetime.now(timezone.utc):%Y-%m-%d %H:%M:%S}").cast("timestamp_ntz")
-        completed = {"id": id_after(logged, "id", F.col("id")), "ts": F.coalesce("ts", now)}
-        draft.append(PRICE_HISTORY, numbered.withColumns(completed))
-
-    with temporary_tables(draft.spark):
-        updated, _ = in_parallel(
-            draft.spark, lambda: merge_product_updates(draft, updates), append_to_log
-        )
-    return updated
+    changes = materialize(price_changes(before, updates))
+    numbered = over_groups(changes, [], ["seq"], id=row_number())
+    now = F.lit(f"{datetime.now(timezone.utc):%Y-%m-%d %H:%M:%S}").cast("timestamp_ntz")
+    next_id = id_after(draft.read(PRICE_HISTORY), "id", F.col("id"))
+    draft.append(PRICE_HISTORY, numbered.withColumns({"id": next_id, "ts": F.coalesce("ts", now)}))
 
 
 def price_periods(shop: Shop, updates: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from retailflow.plans.changes.upkeep import apply_feeds
 from retailflow.plans.pricing import effects, history
 from retailflow.schema import LINE_CHANGES, PRICE_HISTORY, PRODUCT_UPDATES, PRODUCTS
 from retailflow.sources.inputs import Inputs
@@ -14,7 +15,8 @@ def price_history(spark: SparkSession, data_dir: str, root: str | None = None) -
     """Apply the product updates, append each real price change to the log, and return the log."""
     inputs = Inputs(spark, data_dir)
     draft = inputs.dataset(root, PRODUCTS).draft()
-    history.apply_product_updates(draft, inputs.read(PRODUCT_UPDATES))
+    draft.create(PRICE_HISTORY)
+    apply_feeds(draft, product_updates=inputs.read(PRODUCT_UPDATES))
     return draft.publish().read(PRICE_HISTORY)
 
 

@@ -7,10 +7,7 @@ from pyspark.sql import functions as F
 
 from retailflow.functions.money import line_amount, total
 from retailflow.operators.joins import lookup_join
-from retailflow.plans.changes.lines import merge_line_changes
-from retailflow.plans.changes.products import merge_product_updates
-from retailflow.schema import PRODUCTS, Table
-from retailflow.session import in_parallel
+from retailflow.schema import Table
 from retailflow.shop import Shop
 from retailflow.sources.dataset import Draft
 from retailflow.workspace import materialize
@@ -37,19 +34,8 @@ def order_totals(shop: Shop) -> DataFrame:
     return shop.orders.join(summed, "order_id", "left").fillna(0, ["item_count", "unpriced_items"])
 
 
-def apply_changes_to_totals(draft: Draft, changes: DataFrame, updates: DataFrame) -> None:
-    """Apply both feeds, and recompute the stored totals of the orders that they reach."""
-    prices_before = draft.read(PRODUCTS).select("id", F.col("currentPrice").alias("before"))
-    changed_lines, updated_products = in_parallel(
-        draft.spark,
-        lambda: merge_line_changes(draft, changes),
-        lambda: merge_product_updates(draft, updates),
-    )
-    repriced = (
-        updated_products.join(prices_before, "id")
-        .where(~F.col("currentPrice").eqNullSafe(F.col("before")))
-        .select(F.col("id").alias("product_id"))
-    )
+def refresh_totals(draft: Draft, changed_lines: DataFrame, repriced: DataFrame) -> None:
+    """Recompute the stored totals of the orders with a changed line or a repriced product."""
     shop = draft.shop
     reached = orders_reached(shop, changed_lines, repriced)
     narrowed = shop.replace(

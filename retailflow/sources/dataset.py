@@ -163,6 +163,10 @@ class Draft(Snapshot):
         self._base = base
         self._written: list[str] = []
 
+    def create(self, table: Table) -> None:
+        """Start a table without rows, unless it exists."""
+        self._tables.setdefault(table.name, _Folders())
+
     def link(self, table: Table, path: str) -> None:
         """Start a table from Parquet files that lie elsewhere, without copying or changing them."""
         self._tables[table.name] = _Folders([Location(self.spark, path).absolute()])

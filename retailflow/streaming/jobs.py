@@ -30,7 +30,8 @@ from retailflow.schema import (
 )
 from retailflow.sources.dataset import Dataset, Snapshot
 from retailflow.sources.inputs import Inputs
-from retailflow.streaming import ingest, maintenance
+from retailflow.streaming import ingest
+from retailflow.streaming.maintenance import LINE_ACTIVITY, follow_feeds, maintain_line_activity
 from retailflow.streaming.replay import ARRIVAL_ORDER, SEQ_ORDER, Archive, replay
 from retailflow.workspace import materialize
 
@@ -41,16 +42,21 @@ def buyers_stream(spark: SparkSession, data_dir: str, root: str | None = None) -
     """Keep the stored buyers report current as line inserts and deletes arrive, late or again."""
     inputs = Inputs(spark, data_dir)
     dataset = dataset_with_report(inputs, root)
-    query = maintenance.maintain_buyers_report
-    return _replay(inputs, dataset, query, ARRIVAL_ORDER, LINE_CHANGES).read(BUYERS_REPORT)
+    return _replay(inputs, dataset, follow_feeds, ARRIVAL_ORDER, LINE_CHANGES).read(BUYERS_REPORT)
 
 
 def price_history_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Append to the price history as product updates arrive."""
     inputs = Inputs(spark, data_dir)
     dataset = inputs.dataset(root, PRODUCTS)
-    query = maintenance.maintain_price_history
-    return _replay(inputs, dataset, query, SEQ_ORDER, PRODUCT_UPDATES).read_or_empty(PRICE_HISTORY)
+    draft = dataset.draft()
+    draft.create(PRICE_HISTORY)
+    draft.publish()
+
+    def follow_updates(target: Dataset, updates: DataFrame) -> StreamingQuery:
+        return follow_feeds(target, product_updates=updates)
+
+    return _replay(inputs, dataset, follow_updates, SEQ_ORDER, PRODUCT_UPDATES).read(PRICE_HISTORY)
 
 
 def order_totals_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -61,16 +67,16 @@ def order_totals_stream(spark: SparkSession, data_dir: str, root: str | None = N
     if ORDER_TOTALS not in draft:
         draft.replace(ORDER_TOTALS, order_totals(draft.shop))
         draft.publish()
-    query, feeds = maintenance.maintain_order_totals, (LINE_CHANGES, PRODUCT_UPDATES)
-    return _replay(inputs, dataset, query, SEQ_ORDER, *feeds).read(ORDER_TOTALS)
+    feeds = LINE_CHANGES, PRODUCT_UPDATES
+    return _replay(inputs, dataset, follow_feeds, SEQ_ORDER, *feeds).read(ORDER_TOTALS)
 
 
 def line_activity_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Count inserted and deleted lines per product and hour as changes arrive, late or again."""
     inputs = Inputs(spark, data_dir)
-    query = maintenance.maintain_line_activity
-    final = _replay(inputs, inputs.dataset(root), query, ARRIVAL_ORDER, LINE_CHANGES)
-    return final.read_or_empty(maintenance.LINE_ACTIVITY)
+    dataset = inputs.dataset(root)
+    final = _replay(inputs, dataset, maintain_line_activity, ARRIVAL_ORDER, LINE_CHANGES)
+    return final.read_or_empty(LINE_ACTIVITY)
 
 
 def order_lines_ingest_stream(

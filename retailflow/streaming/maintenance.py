@@ -6,17 +6,15 @@ row is ever too late, so no watermark could bound that state.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from retailflow.operators.merge import add_to_totals, unseen
-from retailflow.plans.buyers.report import apply_line_changes
 from retailflow.plans.changes.lines import DELETE, INSERT
-from retailflow.plans.pricing.history import apply_product_updates
-from retailflow.plans.sales.totals import apply_changes_to_totals
+from retailflow.plans.changes.upkeep import apply_feeds
 from retailflow.schema import LINE_CHANGES, PRODUCT_UPDATES, Table
 from retailflow.sources.dataset import Dataset, Draft
 from retailflow.streaming.runner import UNTIL_CAUGHT_UP, Trigger, keep_current
@@ -35,64 +33,40 @@ LINE_ACTIVITY = Table(
 )
 
 
-def maintain_buyers_report(
-    dataset: Dataset, changes: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP
-) -> StreamingQuery:
-    """Keep the order lines and the stored buyers report current. Changes may come in any order."""
-    return keep_current(dataset, "buyers_report", changes, apply_line_changes, trigger)
-
-
-def maintain_price_history(
-    dataset: Dataset, updates: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP
-) -> StreamingQuery:
-    """Keep the products current and log their price changes. Batches must follow ``seq`` order."""
-    return keep_current(dataset, "price_history", updates, apply_product_updates, trigger)
-
-
-def maintain_report_and_history(
-    dataset: Dataset, changes: DataFrame, updates: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP
+def follow_feeds(
+    dataset: Dataset,
+    line_changes: DataFrame | None = None,
+    product_updates: DataFrame | None = None,
+    trigger: Trigger = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
-    """Do the work of the two queries above as one, since a dataset takes one writer at a time."""
+    """Pass every batch of either feed or both to ``apply_feeds``.
+
+    Two feeds are read by one query, so that the dataset has one writer and they resume together.
+    """
+    given = (LINE_CHANGES, line_changes), (PRODUCT_UPDATES, product_updates)
+    feeds = [(table, stream) for table, stream in given if stream is not None]
+    if not feeds:
+        raise ValueError("there is no feed to follow")
+    merged = reduce(
+        partial(DataFrame.unionByName, allowMissingColumns=True),
+        (stream.withColumn("feed", F.lit(table.name)) for table, stream in feeds),
+    )
 
-    def apply_both(draft: Draft, line_changes: DataFrame, product_updates: DataFrame) -> None:
-        apply_line_changes(draft, line_changes)
-        apply_product_updates(draft, product_updates)
+    def apply_batch(draft: Draft, batch: DataFrame) -> None:
+        def rows_of(table: Table) -> DataFrame:
+            return table.conform(batch.where(F.col("feed") == table.name))
 
-    return _follow_both(dataset, "report_and_history", changes, updates, apply_both, trigger)
+        apply_feeds(draft, **{table.name: rows_of(table) for table, _ in feeds})
 
-
-def maintain_order_totals(
-    dataset: Dataset, changes: DataFrame, updates: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP
-) -> StreamingQuery:
-    """Keep the order lines, the products and the stored order totals current from both feeds."""
-    return _follow_both(dataset, "order_totals", changes, updates, apply_changes_to_totals, trigger)
+    name = "_and_".join(table.name for table, _ in feeds)
+    return keep_current(dataset, name, merged, apply_batch, trigger)
 
 
 def maintain_line_activity(
-    dataset: Dataset, changes: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP
+    dataset: Dataset, line_changes: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
     """Keep hourly counts of inserts and deletes per product. Late changes correct their hour."""
-    return keep_current(dataset, "line_activity", changes, _count_activity, trigger)
-
-
-def _follow_both(
-    dataset: Dataset,
-    name: str,
-    changes: DataFrame,
-    updates: DataFrame,
-    apply_both: Callable[[Draft, DataFrame, DataFrame], None],
-    trigger: Trigger,
-) -> StreamingQuery:
-    """One query over both feeds, so that they are published together and resume together."""
-    both = changes.withColumn("is_change", F.lit(True)).unionByName(
-        updates.withColumn("is_change", F.lit(False)), allowMissingColumns=True
-    )
-
-    def apply_batch(draft: Draft, batch: DataFrame) -> None:
-        line_changes = LINE_CHANGES.conform(batch.where("is_change"))
-        apply_both(draft, line_changes, PRODUCT_UPDATES.conform(batch.where("NOT is_change")))
-
-    return keep_current(dataset, name, both, apply_batch, trigger)
+    return keep_current(dataset, "line_activity", line_changes, _count_activity, trigger)
 
 
 def _count_activity(draft: Draft, batch: DataFrame) -> None:

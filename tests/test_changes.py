@@ -5,12 +5,28 @@ from itertools import product
 
 import pytest
 
-from retailflow.plans.buyers.jobs import buyers_after_delete, buyers_after_insert
+from retailflow.equivalent_sql import equivalent_sql
+from retailflow.plans.buyers.jobs import (
+    buyers_after_delete,
+    buyers_after_insert,
+    dataset_with_report,
+)
+from retailflow.plans.buyers.report import BUYERS_REPORT
 from retailflow.plans.changes import jobs, lines
+from retailflow.plans.changes.upkeep import apply_feeds
 from retailflow.plans.pricing.jobs import price_history
-from retailflow.schema import LINE_CHANGES, ORDER_LINES, ORDERS, PRODUCTS
+from retailflow.plans.sales.totals import ORDER_TOTALS, order_totals
+from retailflow.schema import (
+    LINE_CHANGES,
+    ORDER_LINES,
+    ORDERS,
+    PRICE_HISTORY,
+    PRODUCT_UPDATES,
+    PRODUCTS,
+)
 from retailflow.sources.inputs import Inputs
 from tests.building import table_frame, write_inputs
+from tests.comparison import assert_matches_sql
 
 NOON = datetime(2025, 1, 1, 12)
 
@@ -61,6 +77,22 @@ def test_lines_match_a_replay_however_the_changes_arrive(spark, histories, tmp_p
     assert sorted(dataset.current().read(lines.TRACKED_LINES).collect()) == final_lines
 
 
+def test_overlapping_batches_keep_every_derived_table_current(spark, awkward_dir, tmp_path):
+    inputs = Inputs(spark, awkward_dir)
+    draft = dataset_with_report(inputs, str(tmp_path)).draft()
+    draft.replace(ORDER_TOTALS, order_totals(draft.shop))
+    draft.create(PRICE_HISTORY)
+    updates = inputs.read(PRODUCT_UPDATES)
+    apply_feeds(draft, product_updates=updates.where("seq < 1e11"))
+    apply_feeds(draft, inputs.read(LINE_CHANGES), updates)
+    for table, statement in [
+        (BUYERS_REPORT, "buyers_stream"),
+        (ORDER_TOTALS, "order_totals_stream"),
+        (PRICE_HISTORY, "price_history"),
+    ]:
+        assert_matches_sql(draft.read(table), equivalent_sql(statement), awkward_dir)
+
+
 def test_refused_changes_are_quarantined(spark, awkward_dir, dataset):
     verdicts = jobs.validate_line_changes(spark, awkward_dir, dataset.root.path).collect()
     refused = dataset.current().read(lines.REFUSED_LINE_CHANGES).collect()
