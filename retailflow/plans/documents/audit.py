@@ -6,7 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailflow.operators.integrity import flag_matches
-from retailflow.plans.documents.builders import Collection
+from retailflow.operators.joins import union_all
+from retailflow.operators.ordered import first_per_group
+from retailflow.plans.documents.builders import (
+    CUSTOMER_DOCUMENTS,
+    PRODUCT_DOCUMENTS,
+    PRODUCT_ORDER_DOCUMENTS,
+    REGION_DOCUMENTS,
+    Collection,
+)
 from retailflow.plans.sales.totals import order_totals
 from retailflow.shop import Shop
 from retailflow.sources.json_lines import read_json_lines
@@ -59,3 +67,35 @@ def orders_missing_from_exports(shop: Shop) -> DataFrame:
         .select("order_id", "customer_id", reason.alias("reason"), "item_count", "order_total")
         .where("reason IS NOT NULL")
     )
+
+
+def largest_documents(shop: Shop, count: int) -> DataFrame:
+    """Each collection's ``count`` documents with the most ``nested_objects``, at any depth.
+
+    Only counts are shuffled and no document is built, so this works where an export would not, and
+    tells beforehand whether one needs pages. An object takes about 100 bytes.
+    """
+    item_counts = shop.items.groupBy("order_id").count()
+    orders = shop.orders.join(item_counts, "order_id", "left")
+    histories = orders.groupBy("customer_id").agg(F.expr("sum(1 + ifnull(count, 0)) AS objects"))
+    customers = shop.located_customers.join(histories, "customer_id", "left").fillna({"objects": 0})
+    sold = shop.replace(order_lines=shop.items)
+    counted = {
+        PRODUCT_DOCUMENTS: sold.purchases.selectExpr("product_id", "1"),
+        CUSTOMER_DOCUMENTS: customers.selectExpr("customer_id", "objects"),
+        REGION_DOCUMENTS: customers.selectExpr("bigint(zip)", "1 + objects"),
+        # Each of these entries is an order with its customer inside.
+        PRODUCT_ORDER_DOCUMENTS: sold.lines_of(shop.located_orders).selectExpr("product_id", "2"),
+    }
+    sizes = (
+        union_all(
+            rows.toDF("document_key", "objects").withColumn("collection_name", F.lit(each.name))
+            for each, rows in counted.items()
+        )
+        .groupBy("collection_name", "document_key")
+        .agg(F.sum("objects").alias("nested_objects"))
+        .where("nested_objects > 0")
+    )
+    by_size = [F.desc("nested_objects"), "document_key"]
+    largest = first_per_group(sizes, ["collection_name"], by_size, count)
+    return largest.select("collection_name", "rank_no", "document_key", "nested_objects")

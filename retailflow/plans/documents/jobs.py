@@ -105,6 +105,11 @@ def orders_missing_from_exports(spark: SparkSession, data_dir: str) -> DataFrame
     return audit.orders_missing_from_exports(Inputs(spark, data_dir).shop)
 
 
+def largest_documents(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
+    """Find each collection's largest documents without building any, to see if pages are needed."""
+    return audit.largest_documents(Inputs(spark, data_dir).shop, count)
+
+
 def _export(documents: DataFrame, folder: str | None) -> DataFrame:
     spark = documents.sparkSession
     folder = folder or new_folder(spark, "export")

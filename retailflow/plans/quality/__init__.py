@@ -1 +1 @@
-"""What is wrong with a delivery: constraint checks and column profiles."""
+"""What is wrong with a delivery or the tables: constraint checks and column profiles."""

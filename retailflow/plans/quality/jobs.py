@@ -1,10 +1,10 @@
-"""Jobs that check and profile a delivery. They write nothing."""
+"""Jobs that check and profile a delivery or the typed tables. They write nothing."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from retailflow.plans.quality import constraints, profile
+from retailflow.plans.quality import audit, constraints, profile
 from retailflow.schema import CUSTOMER_EXTRACT, EXTRACTS_WITH_IDS, ORDER_EXTRACT, PRODUCT_UPDATES
 from retailflow.sources.inputs import Inputs
 
@@ -39,3 +39,8 @@ def profile_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
 def date_format_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how the extracts write their dates, and how many of them a load turns into nulls."""
     return profile.date_shapes(Inputs(spark, data_dir).delivery(CUSTOMER_EXTRACT, ORDER_EXTRACT))
+
+
+def audit_shop_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the rows of the typed tables that break a constraint or hold an implausible value."""
+    return audit.table_problems(Inputs(spark, data_dir).shop)

@@ -1,6 +1,7 @@
 """Applying feeds: against a row-by-row replay, in any batches, and more than once."""
 
-from datetime import datetime
+from datetime import datetime, timedelta, timezone
+from decimal import Decimal
 from itertools import product
 
 import pytest
@@ -93,6 +94,16 @@ def test_overlapping_batches_keep_every_derived_table_current(spark, awkward_dir
         assert_matches_sql(draft.read(table), equivalent_sql(statement), awkward_dir)
 
 
+def test_an_update_without_a_time_is_logged_at_the_current_time(spark, dataset):
+    draft = dataset.draft()
+    draft.replace(PRODUCTS, table_frame(spark, PRODUCTS, [(1, "Mug", Decimal(4), 0)]))
+    draft.create(PRICE_HISTORY)
+    untimed = table_frame(spark, PRODUCT_UPDATES, [(1, 1, "Mug", Decimal(5), 0, None)])
+    apply_feeds(draft, product_updates=untimed)
+    logged_at = draft.read(PRICE_HISTORY).first().ts.replace(tzinfo=timezone.utc)
+    assert timedelta(0) <= datetime.now(timezone.utc) - logged_at < timedelta(minutes=10)
+
+
 def test_refused_changes_are_quarantined(spark, awkward_dir, dataset):
     verdicts = jobs.validate_line_changes(spark, awkward_dir, dataset.root.path).collect()
     refused = dataset.current().read(lines.REFUSED_LINE_CHANGES).collect()
