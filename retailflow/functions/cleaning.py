@@ -6,8 +6,10 @@ does not fit reads as null, and ``breaks_domain`` tells such a null from a missi
 
 from __future__ import annotations
 
-from functools import cache
+from collections.abc import Callable
+from functools import lru_cache, wraps
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -115,20 +117,26 @@ _PARSERS = {
 }
 
 
-@cache
+def built_once(build: Callable[[Field], Column]) -> Callable[[Field], Column]:
+    """Reuse a field's expression within one Spark context; building it takes many JVM calls."""
+    cached = lru_cache(lambda field, _context: build(field))
+    return wraps(build)(lambda field: cached(field, SparkContext.getOrCreate()))
+
+
+@built_once
 def clean_field(field: Field) -> Column:
     """The cleaned text of a field, from the staged column of its name."""
     return clean_text(F.col(field.name))
 
 
-@cache
+@built_once
 def parse_field(field: Field) -> Column:
     """The typed value of a field, from the cleaned column of its name."""
     text = F.col(field.name)
     return text if field.domain is Domain.TEXT else _PARSERS[field.domain](text)
 
 
-@cache
+@built_once
 def breaks_domain(field: Field) -> Column:
     """Whether a field's cleaned text is present but does not fit its type or length. Never null.
 

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from functools import cache
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from retailflow.functions.cleaning import DECIMAL_NUMBER, breaks_domain, undecorated_price
+from retailflow.functions.cleaning import (
+    DECIMAL_NUMBER,
+    breaks_domain,
+    built_once,
+    undecorated_price,
+)
 from retailflow.schema import Domain, Field
 
 # Least value, greatest value and type of each numeric domain.
@@ -18,7 +21,7 @@ _RANGES = {
 }
 
 
-@cache
+@built_once
 def coerce_field(field: Field) -> Column:
     """A field's cleaned text, rewritten where needed so that it fits its domain.
 

@@ -119,7 +119,7 @@ def _shop_and_feeds(random: Random) -> dict[str, list[tuple]]:
         return number, placed, pick([None, shipped, shipped]), customer_id
 
     def moment() -> datetime:
-        # Two of these hours do not exist on the clocks of some time zones.
+        # One of these hours does not exist in the time zone of the tests' session.
         return datetime(2025, 3, 8, 2) + timedelta(minutes=30 * random.randrange(120))
 
     def feed(rows: list[tuple]) -> list[tuple]:
