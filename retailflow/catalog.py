@@ -9,11 +9,15 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-import retailflow
+from retailflow import models, plans, streaming
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    found = pkgutil.walk_packages(retailflow.__path__, f"{retailflow.__name__}.")
+    found = (
+        module
+        for package in (models, plans, streaming)
+        for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
+    )
     modules = (importlib.import_module(each.name) for each in found if each.name.endswith(".jobs"))
     return {
         name: function

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailflow.operators.joins import lookup_join
-from retailflow.workspace import materialize
+from retailflow.workspace import discard, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,11 +17,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     of any length takes a logarithmic number of steps, and no component is ever gathered.
     """
     edges = materialize(edges.where("a <> b").select("a", "b"))
-    labels = edges.limit(0).toDF("node", "component")
     steps = []
     while not edges.isEmpty():
         steps.append(materialize(_choose_leaders(edges, seed=len(steps))))
-        edges = materialize(_contract(edges, steps[-1]))
+        spent, edges = edges, materialize(_contract(edges, steps[-1]))
+        discard(spent)
+    labels = (steps.pop() if steps else edges).toDF("node", "component")
     for leaders in reversed(steps):
         later = lookup_join(leaders, labels.toDF("leader", "component"), "leader", "left")
         labels = later.select("node", F.coalesce("component", "leader").alias("component"))

@@ -60,11 +60,14 @@ class Location:
             stream.close()
 
     def create_text(self, text: str) -> None:
+        self.create(text.encode())
+
+    def create(self, content: bytes) -> None:
         """Create this file so that it appears whole or not at all. Fails if it exists."""
         pending = self.hidden_sibling()
         stream = self._files.create(pending._hadoop_path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         pending.move_to(self)

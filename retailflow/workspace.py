@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,7 @@ from retailflow.sources.filesystem import Location
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
+_materialized: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -42,7 +44,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     scope = _temporary_folder.get()
     path = f"{scope}/{uuid.uuid4().hex}" if scope else new_folder(rows.sparkSession, "step")
-    return write_table(rows, path)
+    table = write_table(rows, path)
+    _materialized[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove tables that ``materialize`` returned, once nothing will read them again."""
+    for table in tables:
+        Location(table.sparkSession, _materialized.pop(table)).remove()
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
