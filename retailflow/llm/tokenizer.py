@@ -21,6 +21,10 @@ WHITE_SPACE = (
 )
 # A word with the white space before it, or the white space that ends a text.
 _WORD = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
+# Most words are a space and Latin-1 letters, perhaps with one mark after them.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_MARKS = ".,;:!?"
+_PLAIN_WORD = re.compile(f"( [{_LETTERS}]+)([{_MARKS}]?)")
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -29,9 +33,9 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
 
 
 class WordMemo(dict, Generic[T]):
-    """Remembers what ``compute`` gave for short words, within some 80 MB; starts anew when full."""
+    """Remembers what ``compute`` gave for short words, in some 150 MB; starts anew when full."""
 
-    ENTRIES = 500_000
+    ENTRIES = 1_000_000
     LONGEST_WORD = 32
 
     def __init__(self, compute: Callable[[str], T]):
@@ -59,6 +63,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_words = _splits_after_words(self._tokenizer)
+        self._spelling = _plain_spelling(self._tokenizer) if self._by_words else None
         largest_id = max(end_id, *self._tokenizer.get_vocab().values())
         self.dtype = np.dtype("<u2" if largest_id < 1 << 16 else "<u4")
         self.end = np.array([end_id], self.dtype).tobytes()
@@ -75,12 +80,24 @@ class Encoder:
         return self._tokenizer.decode(ids, skip_special_tokens=False)
 
     def _encode_at_once(self, text: str) -> bytes:
-        ids = self._tokenizer.encode(text, add_special_tokens=False).ids
-        return np.array(ids, self.dtype).tobytes()
+        return np.array(_ids(self._tokenizer, text), self.dtype).tobytes()
 
     @cached_property
     def _words(self) -> WordMemo[bytes]:
-        return WordMemo(self._encode_at_once)
+        tokenize, spelling, dtype = self._tokenizer.model.tokenize, self._spelling, self.dtype
+
+        def encode_word(word: str) -> bytes:
+            plain = spelling and _PLAIN_WORD.fullmatch(word)
+            if not plain:
+                return self._encode_at_once(word)
+            if plain[2]:
+                return memo[plain[1]] + memo[plain[2]]
+            # Normalizing and splitting a word take the library far longer than its merges do.
+            tokens = tokenize(word.translate(spelling))
+            return np.array([token.id for token in tokens], dtype).tobytes()
+
+        memo = WordMemo(encode_word)
+        return memo
 
     @cached_property
     def _tokens(self) -> dict[int, str]:
@@ -102,5 +119,28 @@ def _splits_after_words(tokenizer: Tokenizer) -> bool:
     spans = (span for _, span in tokenizer.pre_tokenizer.pre_tokenize_str(text))
     if any(cuts.intersection(range(start + 1, end)) for start, end in spans):
         return False
-    whole, *parts = (tokenizer.encode(each, add_special_tokens=False) for each in [text, *words])
-    return whole.ids == [number for part in parts for number in part.ids]
+    return _ids(tokenizer, text) == [number for word in words for number in _ids(tokenizer, word)]
+
+
+def _plain_spelling(tokenizer: Tokenizer) -> list[str] | None:
+    """What each character of a plain word has become when the word reaches the tokenizer's model.
+
+    None unless such a word arrives there in one piece, and apart from the mark after it.
+    """
+
+    def pieces(text: str) -> list[str]:
+        normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+
+    spelling = ["".join(pieces(chr(code))) for code in range(256)]
+    word = " " + "".join(f"{letter}a{letter}A" for letter in _LETTERS)
+    whole = word.translate(spelling)
+    added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+    if any(set(content) <= set(word + _MARKS) for content in added):
+        return None
+    is_apart = all(pieces(word + mark) == [whole, *pieces(mark)] for mark in ["", *_MARKS])
+    return spelling if is_apart else None
+
+
+def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
+    return tokenizer.encode(text, add_special_tokens=False).ids

@@ -19,6 +19,7 @@ from tests.llm.corpus import ODD_ROWS, docs_frame, library_ids, library_tokenize
 FRAGMENTS = [
     *" \n\t\xa0\x1c\x85\N{IDEOGRAPHIC SPACE}.'!7eΣİ語🙂\N{COMBINING ACUTE ACCENT}",
     *["  ", "\r\n", " the", " a ", "ing ", "'s", "'ll ", "<|endoftext|>", "<|startoftext|>", "<|"],
+    *[" Éaß", " µª", " ÿ,", "?"],
 ]
 tricky_texts = st.lists(st.sampled_from(FRAGMENTS), min_size=60, max_size=200).map("".join)
 
