@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import string
 from collections.abc import Callable
 from functools import cached_property
 from itertools import accumulate, product
@@ -21,10 +22,10 @@ WHITE_SPACE = (
 )
 # A word with the white space before it, or the white space that ends a text.
 _WORD = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
-# Most words are a space and Latin-1 letters, perhaps with one mark after them.
+# Most words are Latin-1 letters after a space or line feed, up to the end or a mark or digit.
 _LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
-_MARKS = ".,;:!?"
-_PLAIN_WORD = re.compile(f"( [{_LETTERS}]+)([{_MARKS}]?)")
+_MARKS = string.punctuation + string.digits
+_PLAIN_WORD = re.compile(f"(\n(?! ))?( ?[{_LETTERS}]+)([{re.escape(_MARKS)}].*)?")
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -90,8 +91,8 @@ class Encoder:
             plain = spelling and _PLAIN_WORD.fullmatch(word)
             if not plain:
                 return self._encode_at_once(word)
-            if plain[2]:
-                return memo[plain[1]] + memo[plain[2]]
+            if plain[2] != word:
+                return b"".join([memo[part] for part in plain.groups() if part])
             # Normalizing and splitting a word take the library far longer than its merges do.
             tokens = tokenize(word.translate(spelling))
             return np.array([token.id for token in tokens], dtype).tobytes()
@@ -125,7 +126,7 @@ def _splits_after_words(tokenizer: Tokenizer) -> bool:
 def _plain_spelling(tokenizer: Tokenizer) -> list[str] | None:
     """What each character of a plain word has become when the word reaches the tokenizer's model.
 
-    None unless such a word arrives there in one piece, and apart from the mark after it.
+    None unless such a word arrives there in one piece, and apart from what is around it.
     """
 
     def pieces(text: str) -> list[str]:
@@ -133,12 +134,16 @@ def _plain_spelling(tokenizer: Tokenizer) -> list[str] | None:
         return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
 
     spelling = ["".join(pieces(chr(code))) for code in range(256)]
-    word = " " + "".join(f"{letter}a{letter}A" for letter in _LETTERS)
-    whole = word.translate(spelling)
-    added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
-    if any(set(content) <= set(word + _MARKS) for content in added):
+    added = tokenizer.get_added_tokens_decoder().values()
+    if any(token.single_word or token.content[0] not in _MARKS for token in added):
         return None
-    is_apart = all(pieces(word + mark) == [whole, *pieces(mark)] for mark in ["", *_MARKS])
+    letters = "".join(f"{letter}a{letter}A" for letter in _LETTERS)
+    trials = [("", letters, ""), ("", f" {letters}", ""), ("\n", letters, "")]
+    trials += [("", " it", mark + more) for mark in _MARKS for more in ("", "s")]
+    is_apart = all(
+        pieces(before + word + after) == [*pieces(before), word.translate(spelling), *pieces(after)]
+        for before, word, after in trials
+    )
     return spelling if is_apart else None
 
 
