@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from retailflow.llm.corpus import doc_id, doc_text
 from retailflow.llm.tasks import flat_map, map_partitions
 from retailflow.llm.tokenizer import Encoder
-from retailflow.session import task_count
 
 ID_TYPE = np.dtype("<u4")
 
@@ -73,9 +72,9 @@ def pack_documents(
     """Give every id of every document, and an ``end_id`` after it, a place in a sequence.
 
     A document is cut into full windows and one rest, so one that fits a window is never cut. The
-    rests are dealt by hash into pools of about ``docs_per_pool``. Spark sorts each pool by
-    decreasing length, ties by ``doc_id``, and the packer streams over it, holding no ids. The
-    result does not depend on how the input is partitioned, so a retried task repeats it.
+    pieces are dealt by hash into pools, one for every ``docs_per_pool`` documents. A task sorts its
+    pool by decreasing length, ties by ``doc_id``, and the packer streams over it, holding no ids.
+    The result does not depend on the cluster or the input's partitions, so a retry repeats it.
 
     Returns per piece: ``doc_id``, ``start`` (the document's ids before it), ``length``,
     ``doc_tokens``, ``ids`` (little-endian unsigned 32-bit), ``sequence_id`` (unique, with gaps) and
@@ -83,12 +82,9 @@ def pack_documents(
     """
     if window < 1:
         raise ValueError("window must be at least 1")
-    spark = docs.sparkSession
-    encoder = spark.sparkContext.broadcast(Encoder(tokenizer_file, end_id))
+    encoder = docs.sparkSession.sparkContext.broadcast(Encoder(tokenizer_file, end_id))
     narrow = encoder.value.dtype
     pools = max(1, ceil(docs.count() / docs_per_pool))
-    # Full windows need no partners, so they also go to the tasks that have no pool.
-    lanes = max(pools, task_count(spark))
 
     def cut(identifier: int | None, text: str) -> Iterator[tuple]:
         ids = np.frombuffer(encoder.value.encode(text) + encoder.value.end, narrow)
@@ -97,19 +93,19 @@ def pack_documents(
             yield identifier, start, len(piece), len(ids), piece.tobytes()
 
     def place(pieces: Iterator[tuple]) -> Iterator[tuple]:
-        for lane, members in groupby(pieces, itemgetter(0)):
+        for pool, members in groupby(pieces, itemgetter(0)):
             packer = BestFit(window)
             for _, identifier, start, length, doc_tokens, ids in members:
                 number, offset = packer.place(length)
                 wide = np.frombuffer(ids, narrow).astype(ID_TYPE).tobytes()
-                yield identifier, start, length, doc_tokens, wide, number * lanes + lane, offset
+                yield identifier, start, length, doc_tokens, wide, number * pools + pool, offset
 
-    choices = F.when(F.col("length") == window, lanes).otherwise(pools)
+    pool = F.pmod(F.xxhash64("doc_id", "start", "ids"), F.lit(pools)).cast("int").alias("pool")
     ordered = (
         flat_map(docs.select(doc_id(), doc_text()), cut, _PIECE)
-        .select(F.pmod(F.xxhash64("doc_id", "start", "ids"), choices).alias("lane"), "*")
-        .repartition("lane")
-        .sortWithinPartitions("lane", F.desc("length"), "doc_id", "start", "doc_tokens", "ids")
+        .select(pool, "*")
+        .repartitionById(pools, "pool")
+        .sortWithinPartitions("pool", F.desc("length"), "doc_id", "start", "doc_tokens", "ids")
     )
     return map_partitions(ordered, place, f"{_PIECE}, sequence_id bigint, offset bigint")
 
