@@ -1,22 +1,21 @@
 """Monthly demand per product: its typical level times the shop's seasonal pattern.
 
 The level is a median, so that one bulk order does not raise the forecasts for months to come.
+All history counts, and a month's weight halves with every ``half_life`` months of age.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date
-from statistics import fmean
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailflow.shop import Shop
 from retailflow.workspace import materialize
 
-# How many months before the cut-off a product's level and the seasonal pattern are taken from.
-LEVEL_MONTHS = 18
-SEASON_MONTHS = 36
+HALF_LIFE_MONTHS = 12
 
 
 def monthly_demand(shop: Shop, cut_off: date) -> DataFrame:
@@ -30,24 +29,41 @@ def monthly_demand(shop: Shop, cut_off: date) -> DataFrame:
     )
 
 
-def seasonal_factors(history: DataFrame) -> list[float]:
+def seasonal_factors(history: DataFrame, half_life: float) -> list[float]:
     """For ``month % 12``, how busy the shop is against an average month; 1 where it is unknown."""
-    recent = history.where(F.col("month") >= -SEASON_MONTHS)
-    lines = dict(recent.groupBy("month").agg(F.sum("lines")).collect())
-    seasons = ([lines[month] for month in lines if month % 12 == season] for season in range(12))
-    return [fmean(counts) / fmean(lines.values()) if counts else 1.0 for counts in seasons]
+    lines = dict(history.groupBy("month").agg(F.sum("lines")).collect())
 
+    def mean(months: Collection[int]) -> float:
+        # Ages count in whole years here, so that no season is more recent than another.
+        latest = max(months) // 12
+        weights = {month: 0.5 ** (12 * (latest - month // 12) / half_life) for month in months}
+        return sum(lines[month] * weights[month] for month in months) / sum(weights.values())
 
-def forecast(products: DataFrame, history: DataFrame, months: int) -> DataFrame:
+    seasons = ([month for month in lines if month % 12 == season] for season in range(12))
+    return [mean(months) / mean(lines) if months else 1.0 for months in seasons]
+
+
+def forecast(products: DataFrame, history: DataFrame, months: int, half_life: float) -> DataFrame:
     """``forecast_units`` per product for the ``months`` from 0 on, from the demand before them."""
-    factor = F.lit(seasonal_factors(history))[F.pmod("month", F.lit(12))]
-    adjusted = F.when(F.col("month") >= -LEVEL_MONTHS, F.col("units") / factor)
+    factor = F.lit(seasonal_factors(history, half_life))[F.pmod("month", F.lit(12))]
+    decay = 0.5 ** (1 / half_life)
+
+    def weighted(units: Column, weight: Column) -> Column:
+        return F.struct(units.alias("units"), weight.alias("weight"))
+
+    def descend(reached: Column, month: Column) -> Column:
+        further = weighted(month["units"], reached["weight"] + month["weight"])
+        return F.when(reached["weight"] < F.col("half"), further).otherwise(reached)
+
     # Months without sales count as 0, from the product's first sale on.
-    span = F.least(-F.min("month"), F.lit(LEVEL_MONTHS))
-    idle = F.array_repeat(F.lit(0.0), (span - F.count(adjusted)).cast("int"))
-    ascending = F.sort_array(F.concat(F.collect_list(adjusted), idle))
-    median = (ascending[F.shiftright(span - 1, 1)] + ascending[F.shiftright(span, 1)]) / 2
-    levels = history.groupBy("product_id").agg(median.alias("level"))
+    half = (1 - F.pow(decay, -F.min("month"))) / (1 - decay) / 2
+    sales = F.collect_list(weighted(F.col("units") / factor, F.pow(decay, -1 - F.col("month"))))
+    middle = F.aggregate("descending", weighted(F.lit(0.0), F.lit(0.0)), descend)
+    levels = (
+        history.groupBy("product_id")
+        .agg(F.sort_array(sales, asc=False).alias("descending"), half.alias("half"))
+        .withColumn("level", F.when(middle["weight"] >= F.col("half"), middle["units"]))
+    )
     return (
         products.join(levels, "product_id", "left")
         .withColumn("month", F.explode(F.lit(list(range(months)))))
@@ -56,13 +72,15 @@ def forecast(products: DataFrame, history: DataFrame, months: int) -> DataFrame:
     )
 
 
-def train_and_score(shop: Shop, cut_off: date, months: int) -> tuple[DataFrame, dict[str, float]]:
+def train_and_score(
+    shop: Shop, cut_off: date, months: int, half_life: float = HALF_LIFE_MONTHS
+) -> tuple[DataFrame, dict[str, float]]:
     """Forecast from the cut-off's month on. The baseline repeats the last month before it."""
     demand = materialize(monthly_demand(shop, cut_off))
     actual = demand.selectExpr("product_id", "month", "units AS actual_units")
     last_month = demand.where("month = -1").selectExpr("product_id", "units AS baseline_units")
     compared = materialize(
-        forecast(shop.products, demand.where("month < 0"), months)
+        forecast(shop.products, demand.where("month < 0"), months, half_life)
         .join(last_month, "product_id", "left")
         .join(actual.where("month >= 0"), ["product_id", "month"], "left")
         .fillna(0)

@@ -26,11 +26,15 @@ def recommend_products(
     folder: str | None = None,
     cut_off: date = date(2024, 7, 1),
     count: int = 10,
+    neighbours: int = recommendations.NEIGHBOURS,
 ) -> DataFrame:
-    """Learn which products, beyond the best sellers, to promote to each customer."""
+    """Learn which products, beyond the best sellers, to promote to each customer.
+
+    ``neighbours`` is the model's size: the promotable partners that it keeps for each product.
+    """
     folder = folder or new_folder(spark, "recommendations")
     shop = Inputs(spark, data_dir).shop
-    scored = recommendations.train_and_score(shop, cut_off, count, f"{folder}/model")
+    scored = recommendations.train_and_score(shop, cut_off, count, f"{folder}/model", neighbours)
     return _report(folder, *scored)
 
 
@@ -45,12 +49,23 @@ def segment_customers(
 
 
 def predict_shipping_days(
-    spark: SparkSession, data_dir: str, folder: str | None = None, cut_off: date = date(2024, 7, 1)
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    cut_off: date = date(2024, 7, 1),
+    largest_size: int = shipping_days.LARGEST_SIZE,
+    usual_waits: float = shipping_days.USUAL_WAITS,
 ) -> DataFrame:
-    """Learn how long orders take to ship, and predict it for those placed from the cut-off on."""
+    """Learn how long orders take to ship, and predict it for those placed from the cut-off on.
+
+    Orders of ``largest_size`` lines or more share one effect of size. The few orders that get stuck
+    for weeks would drag the fit away from the typical wait, so waits above the quantile
+    ``usual_waits`` are trained on as if they were at it; 1 turns that off.
+    """
     folder = folder or new_folder(spark, "shipping-days")
-    shop = Inputs(spark, data_dir).shop
-    return _report(folder, *shipping_days.train_and_score(shop, cut_off, f"{folder}/model"))
+    shop, model = Inputs(spark, data_dir).shop, f"{folder}/model"
+    scored = shipping_days.train_and_score(shop, cut_off, model, largest_size, usual_waits)
+    return _report(folder, *scored)
 
 
 def predict_repeat_purchase(
@@ -68,10 +83,15 @@ def forecast_product_demand(
     folder: str | None = None,
     cut_off: date = date(2024, 10, 1),
     months: int = 3,
+    half_life: float = demand.HALF_LIFE_MONTHS,
 ) -> DataFrame:
-    """Forecast each product's units for the months from the cut-off on, for stock planning."""
+    """Forecast each product's units for the months from the cut-off on, for stock planning.
+
+    Every earlier month counts, with half the weight for each ``half_life`` months of its age.
+    """
     folder = folder or new_folder(spark, "demand")
-    return _report(folder, *demand.train_and_score(Inputs(spark, data_dir).shop, cut_off, months))
+    shop = Inputs(spark, data_dir).shop
+    return _report(folder, *demand.train_and_score(shop, cut_off, months, half_life))
 
 
 def _report(folder: str, predictions: DataFrame, metrics: dict[str, float]) -> DataFrame:

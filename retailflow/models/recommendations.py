@@ -17,8 +17,8 @@ from retailflow.workspace import materialize, write_table
 
 # The products with the most buyers need no promotion.
 BEST_SELLERS = 10
-# The model's size: the partners it keeps per product, and the evidence it asks of each.
 NEIGHBOURS = 10
+# The evidence that the model asks of a partner.
 MIN_SHARED_ORDERS = 2
 # Added to a product's orders, so that a few coincidences on a rare product count for less.
 SHRINKAGE = 5
@@ -42,18 +42,14 @@ class Recommender:
     """Every ``product_id`` and its ``place`` by buyers, from 1 after the best sellers."""
 
     @classmethod
-    def train(cls, bought: DataFrame, folder: str) -> Recommender:
-        """Learn from these purchases and store the model in ``folder``."""
-
-        def learn_neighbours() -> DataFrame:
-            members = bought.selectExpr("order_id AS basket", "product_id AS item")
-            top = Baskets(members).top_partners(NEIGHBOURS, MIN_SHARED_ORDERS)
-            weighted = top.join(members.groupBy("item").count(), "item").select(
-                F.col("item").alias("product_id"),
-                F.col("other").alias("suggested"),
-                (F.col("shared") / (F.col("count") + SHRINKAGE)).alias("weight"),
-            )
-            return write_table(weighted, f"{folder}/neighbours")
+    def train(cls, bought: DataFrame, folder: str, neighbours: int = NEIGHBOURS) -> Recommender:
+        """Learn each product's best promotable ``neighbours``, and store the model in ``folder``."""
+        members = bought.selectExpr("order_id AS basket", "product_id AS item")
+
+        def learn_partners() -> DataFrame:
+            # Enough that ``neighbours`` are left even if every best seller is among them.
+            top = Baskets(members).top_partners(neighbours + BEST_SELLERS, MIN_SHARED_ORDERS)
+            return materialize(top.drop("rank_no"))
 
         def learn_popularity() -> DataFrame:
             buyers = materialize(bought.select(_PAIR).distinct().groupBy("product_id").count())
@@ -61,7 +57,16 @@ class Recommender:
             placed = ranked.select("product_id", (F.col("rank") - BEST_SELLERS).alias("place"))
             return write_table(placed, f"{folder}/popularity")
 
-        return cls(*in_parallel(bought.sparkSession, learn_neighbours, learn_popularity))
+        partners, popularity = in_parallel(bought.sparkSession, learn_partners, learn_popularity)
+        best_sellers = F.broadcast(popularity.where("place <= 0").selectExpr("product_id AS other"))
+        promotable = partners.join(best_sellers, "other", "left_anti")
+        kept = first_per_group(promotable, ["item"], [F.desc("shared"), "other"], neighbours)
+        weighted = kept.join(members.groupBy("item").count(), "item").select(
+            F.col("item").alias("product_id"),
+            F.col("other").alias("suggested"),
+            (F.col("shared") / (F.col("count") + SHRINKAGE)).alias("weight"),
+        )
+        return cls(write_table(weighted, f"{folder}/neighbours"), popularity)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Recommender:
@@ -90,8 +95,7 @@ class Recommender:
         Where the customer's purchases suggest too few, those of ``fallback`` (see ``most_popular``)
         follow, with negative scores.
         """
-        promotable = self.popularity.where("place > 0").selectExpr("product_id AS suggested")
-        suggested = lookup_join(owned, self.neighbours.join(promotable, "suggested"), "product_id")
+        suggested = lookup_join(owned, self.neighbours, "product_id")
         # Decimal sums do not depend on the order of the rows, and so neither do ties.
         weight = F.col("weight").cast("decimal(8,7)")
         scored = (
@@ -106,7 +110,7 @@ class Recommender:
 
 
 def train_and_score(
-    shop: Shop, cut_off: date, count: int, folder: str
+    shop: Shop, cut_off: date, count: int, folder: str, neighbours: int = NEIGHBOURS
 ) -> tuple[DataFrame, dict[str, float]]:
     """Recommendations from before the cut-off, and how many were bought from the cut-off on."""
     bought = materialize(purchases(shop))
@@ -115,7 +119,7 @@ def train_and_score(
     spark = bought.sparkSession
     model, owned = in_parallel(
         spark,
-        lambda: Recommender.train(earlier, folder),
+        lambda: Recommender.train(earlier, folder, neighbours),
         lambda: materialize(earlier.select(_PAIR).distinct()),
     )
     baseline = materialize(model.most_popular(owned, count))

@@ -15,24 +15,19 @@ from retailflow.session import in_parallel, one_row
 from retailflow.shop import Shop
 from retailflow.workspace import materialize
 
-# Orders with more lines than this are of one size.
 LARGEST_SIZE = 10
-# The few orders that get stuck for weeks would drag a least-squares fit away from the typical wait,
-# so waits above this quantile are trained on as if they were at it.
 USUAL_WAITS = 0.98
-# The model has one effect per trait, for this many of the most frequent traits at most.
-MAX_TRAITS = 1024
 RIDGE = 0.01
 
 
-def order_features(shop: Shop) -> DataFrame:
+def order_features(shop: Shop, largest_size: int = LARGEST_SIZE) -> DataFrame:
     """Every dated order with what is known when it is placed, and its wait as ``actual_days``."""
     places = shop.located_customers.select("customer_id", "state")
     traits = {
         "state": F.col("state"),
         "weekday": F.dayofweek("datePlaced"),
         "month": F.month("datePlaced"),
-        "size": F.least(F.coalesce("count", F.lit(0)), F.lit(LARGEST_SIZE)),
+        "size": F.least(F.coalesce("count", F.lit(0)), F.lit(largest_size)),
     }
     named = (F.concat_ws("=", F.lit(name), value.cast("string")) for name, value in traits.items())
     return (
@@ -54,10 +49,12 @@ def train(shipped: DataFrame, longest_usual_wait: float) -> PipelineModel:
     wait = F.least("actual_days", F.lit(longest_usual_wait))
     cells = shipped.groupBy("traits").agg(F.mean(wait).alias("label"), F.count("*").alias("orders"))
     # A row of almost no weight keeps the fit defined when no order has shipped yet.
-    cells = cells.union(one_row(cells.sparkSession, traits=["none"], label=0.0, orders=1e-6))
-    encoder = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=MAX_TRAITS)
-    regression = LinearRegression(weightCol="orders", regParam=RIDGE, solver="normal")
-    return Pipeline(stages=[encoder, regression]).fit(materialize(cells))
+    filler = one_row(cells.sparkSession, traits=["none"], label=0.0, orders=1e-6)
+    cells = materialize(cells.union(filler))
+    traits = cells.select(F.explode("traits")).distinct().count()
+    encoder = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=traits)
+    regression = LinearRegression(weightCol="orders", regParam=RIDGE)
+    return Pipeline(stages=[encoder, regression]).fit(cells)
 
 
 def predict(model: PipelineModel, orders: DataFrame) -> DataFrame:
@@ -65,14 +62,20 @@ def predict(model: PipelineModel, orders: DataFrame) -> DataFrame:
     return model.transform(orders).select("order_id", predicted, "actual_days")
 
 
-def train_and_score(shop: Shop, cut_off: date, folder: str) -> tuple[DataFrame, dict[str, float]]:
+def train_and_score(
+    shop: Shop,
+    cut_off: date,
+    folder: str,
+    largest_size: int = LARGEST_SIZE,
+    usual_waits: float = USUAL_WAITS,
+) -> tuple[DataFrame, dict[str, float]]:
     """Learn from orders shipped before the cut-off and predict those placed from it on.
 
     The model is stored in ``folder``. The baseline always predicts the median wait.
     """
-    orders = materialize(order_features(shop))
+    orders = materialize(order_features(shop, largest_size))
     shipped = orders.where((F.col("dateShipped") < cut_off) & F.col("actual_days").isNotNull())
-    (quantiles,) = shipped.agg(F.percentile("actual_days", [0.5, USUAL_WAITS])).first()
+    (quantiles,) = shipped.agg(F.percentile("actual_days", [0.5, usual_waits])).first()
     median, longest_usual_wait = quantiles or (0.0, 0.0)
 
     model = train(shipped, longest_usual_wait)

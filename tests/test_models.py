@@ -22,7 +22,7 @@ from retailflow.models import (
     shipping_days,
 )
 from retailflow.sources.inputs import Inputs
-from tests.building import write_inputs
+from tests.building import frame, write_inputs
 from tests.comparison import assert_matches_sql, rows_of, run_sql
 
 JULY, OCTOBER = date(2024, 7, 1), date(2024, 10, 1)
@@ -65,6 +65,9 @@ def test_recommendations(spark, sample_dir, awkward_dir, tmp_path, tables):
 
     model = recommendations.Recommender.load(spark, str(tmp_path / "model"))
     assert model.popularity.count() == len(buyers)
+    neighbours = model.neighbours.collect()
+    assert {row.suggested for row in neighbours} <= set(promotable)
+    assert max(Counter(row.product_id for row in neighbours).values()) == recommendations.NEIGHBOURS
 
 
 def test_segments_are_compact_and_reusable(spark, sample_dir, tmp_path):
@@ -148,6 +151,19 @@ def test_forecasts_ignore_later_orders(spark, awkward_dir):
     assert rows_of(full.drop("actual_units")) == rows_of(past.drop("actual_units"))
 
 
+def test_forecasts_weigh_all_of_a_long_history_by_age(spark):
+    months = [(1, month, 10 if month >= -24 else 50, 1) for month in range(-120, 0)]
+    history = frame(spark, months, product_id="bigint", month="int", units="int", lines="int")
+    products = history.select("product_id").distinct()
+    for half_life, level in (12, 10), (600, 50):
+        assert demand.forecast(products, history, 1, half_life).collect() == [(1, 0, level)]
+
+
+def test_the_shipping_model_keeps_every_trait(spark):
+    shipped = spark.range(1100).selectExpr("array(string(id)) AS traits", "id % 7 AS actual_days")
+    assert set(shipping_days.train(shipped, 9).stages[0].vocabulary) > set(map(str, range(1100)))
+
+
 def test_segment_features(spark, awkward_dir):
     features = segments.customer_features(Inputs(spark, awkward_dir).shop)
     assert_matches_sql(features, equivalent_sql("segment_features"), awkward_dir)
