@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from retailflow.operators.joins import counted_join, lookup_join
 from retailflow.session import in_parallel
-from retailflow.workspace import materialize
+from retailflow.workspace import discard, materialize
 
 DAMPING = 0.85
 
@@ -35,9 +35,12 @@ def basket_pagerank(members: DataFrame, iterations: int, damping: float = DAMPIN
     new_score = ((1 - damping) * even_score + damping * from_others).alias("score")
     pooled, drawn = F.sum(share).alias("pooled"), F.sum("pooled").alias("drawn")
 
-    scores = items.withColumn("score", F.lit(even_score))
+    scores, spent = items.withColumn("score", F.lit(even_score)), items
     for _ in range(iterations):
         pools = counted_join(linked, scores, "item", item_count).groupBy("basket").agg(pooled)
         draws = counted_join(linked, pools, "basket", basket_count).groupBy("item").agg(drawn)
         scores = materialize(draws.join(scores, "item").select(*items.columns, new_score))
+        discard(spent)
+        spent = scores
+    discard(linked)
     return scores.select("item", "score")

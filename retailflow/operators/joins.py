@@ -9,10 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailflow.session import task_count
+from retailflow.workspace import materialize
 
 ROWS_PER_TILE = 512
-# At most this many keys are tiled, which bounds the broadcast list of them.
-MAX_TILED_KEYS = 10_000
 # Rows of a few numbers each: some 30 MB.
 MAX_BROADCAST_ROWS = 500_000
 
@@ -65,6 +64,19 @@ def counted_join(rows: DataFrame, table: DataFrame, key: str, table_rows: int) -
     return lookup_join(rows, table, key)
 
 
+def having_keys(rows: DataFrame, keys: DataFrame, at_most: int) -> DataFrame:
+    """The rows that agree with one of ``at_most`` keys. If these are few, no row is shuffled."""
+    if at_most <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(keys), keys.columns, "left_semi").select(rows.columns)
+    return lookup_join(rows, keys.distinct(), keys.columns, "left_semi").select(rows.columns)
+
+
+def with_children(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
+    """Left join of parents to their children. Spark cannot split a plain one on a hot parent."""
+    childless = parents.join(children.select(key).distinct(), key, "left_anti")
+    return lookup_join(children, parents, key).unionByName(childless, allowMissingColumns=True)
+
+
 def tiled_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_tile: int = ROWS_PER_TILE
 ) -> DataFrame:
@@ -75,13 +87,9 @@ def tiled_join(
     """
     keys = list(keys)
     tasks = task_count(left.sparkSession)
-    crowded = F.broadcast(
-        left.groupBy(keys)
-        .agg(F.ceil(F.count("*") / rows_per_tile).alias("_tiles"))
-        .where(F.col("_tiles") > 1)
-        .orderBy(F.desc("_tiles"), *keys)
-        .limit(MAX_TILED_KEYS)
-    )
+    needed = F.ceil(F.count("*") / rows_per_tile).alias("_tiles")
+    # Stored, so that Spark knows its size and broadcasts it only if it is small.
+    crowded = materialize(left.groupBy(keys).agg(needed).where("_tiles > 1"))
     tiles = F.least(F.coalesce("_tiles", F.lit(1)), F.lit(4 * tasks))
     one_tile = F.pmod(F.xxhash64(*left.columns), tiles)
     every_tile = F.explode(F.sequence(F.lit(0), tiles - 1))

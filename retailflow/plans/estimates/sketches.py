@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retailflow.functions.money import as_money
+from retailflow.operators.joins import lookup_join
 from retailflow.plans.sales.totals import order_totals
 from retailflow.schema import Table
 from retailflow.session import task_count
 from retailflow.shop import Shop
+from retailflow.workspace import materialize
 
 BUYER_SKETCHES = Table(
     "buyer_sketches", {"product_id": "bigint", "order_year": "int", "buyers": "binary"}
@@ -46,21 +47,23 @@ def estimate_buyers(shop: Shop, sketches: DataFrame) -> DataFrame:
 
 def order_total_quantiles(shop: Shop) -> DataFrame:
     """Per state, the exact number of orders with a total, and estimated quantiles of the totals."""
-    # The sketch holds doubles, which keep whole cents exact up to 2 ** 53.
-    cents = (F.col("order_total") * 100).cast("double")
-    quantiles = F.percentile_approx(cents, list(QUANTILES.values()), QUANTILE_ACCURACY)
+    priced = order_totals(shop).where("order_total IS NOT NULL")
+    # As a struct, a null state joins too.
+    totals = materialize(
+        priced.join(shop.located_customers, "customer_id").select(
+            F.struct("state").alias("place"), "order_total"
+        )
+    )
+    # The sketch holds doubles, so a second pass finds the exact total behind each estimate.
+    rounded = F.col("order_total").cast("double")
+    quantiles = F.percentile_approx(rounded, list(QUANTILES.values()), QUANTILE_ACCURACY)
+    estimates = totals.groupBy("place").agg(quantiles.alias("estimates"))
     amounts = (
-        as_money(F.col("cents")[index].cast("decimal(32,0)") / 100).alias(name)
+        F.min(F.when(rounded == F.col("estimates")[index], F.col("order_total"))).alias(name)
         for index, name in enumerate(QUANTILES)
     )
-    return (
-        order_totals(shop)
-        .where("order_total IS NOT NULL")
-        .join(shop.located_customers, "customer_id")
-        .groupBy("state")
-        .agg(F.count("*").alias("order_count"), quantiles.alias("cents"))
-        .select("state", "order_count", *amounts)
-    )
+    by_state = lookup_join(totals, estimates, "place").groupBy(F.col("place.state").alias("state"))
+    return by_state.agg(F.count("*").alias("order_count"), *amounts)
 
 
 def hot_products(units: DataFrame) -> DataFrame:

@@ -2,12 +2,14 @@
 
 from bisect import bisect_left, bisect_right
 from collections import Counter
+from decimal import Decimal
 
 import pytest
 
 from retailflow.equivalent_sql import equivalent_sql
 from retailflow.plans.estimates import jobs, sketches
 from retailflow.sources.inputs import Inputs
+from tests.building import write_inputs
 from tests.comparison import run_sql
 
 
@@ -56,6 +58,19 @@ def test_quantiles_are_real_totals_near_their_rank(spark, data_dir):
             assert first - slack <= share * row.order_count <= last + slack
 
 
+def test_a_total_beyond_the_precision_of_doubles_comes_back_exactly(spark, tmp_path):
+    data_dir = write_inputs(
+        tmp_path,
+        cities=[(Decimal(1), None, None)],
+        customers=[(1, *[None] * 7, Decimal(1))],
+        products=[(number, None, Decimal("9999.99"), 0) for number in range(5)],
+        orders=[(1, None, None, 1)],
+        order_lines=[(1, number, 2**31 - 1) for number in range(5)],
+    )
+    total = Decimal("107374074975817.65")
+    assert jobs.approx_order_total_quantiles(spark, data_dir).collect() == [(None, 1, *[total] * 3)]
+
+
 def check_hot_products(rows, units: Counter):
     total = units.total()
     assert {row.total_units for row in rows} == {total}
