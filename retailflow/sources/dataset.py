@@ -12,15 +12,16 @@ job that stops half way leaves the previous version current. One job writes at a
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from bisect import bisect_left
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailflow.operators.joins import union_all
+from retailflow.operators.joins import having_keys, union_all
 from retailflow.operators.merge import REMOVED, latest_per_key, overlay
 from retailflow.schema import Table
 from retailflow.session import one_row
@@ -31,10 +32,32 @@ from retailflow.sources.filesystem import Location
 MAX_PATCHES = 16
 # Merged patches that hold more than this share of a table's rows are folded into the table.
 MAX_PATCHED_SHARE = 0.25
+# This many appends are merged into one, and so are this many of those, and so on.
+MAX_APPENDS = 8
+MIN_BUCKETS = 16
+# Ids that share all but their lowest bits were given out at about the same time.
+RANGE_BITS = 16
+
+Marks = dict[str, int | str]
 
 _PARTITION = "partition"
 
 
+def hash_buckets(spark: SparkSession, column: str, buckets: int | None = None) -> str:
+    """A ``partition_by`` that spreads a column's values evenly, by default over a folder per core."""
+    buckets = buckets or max(MIN_BUCKETS, spark.sparkContext.defaultParallelism)
+    return f"pmod(xxhash64({column}), {buckets})"
+
+
+def range_buckets(spark: SparkSession, column: str) -> str:
+    """Like ``hash_buckets``, with neighbouring ids together: recent ones lie in few folders."""
+    return hash_buckets(spark, f"shiftright({column}, {RANGE_BITS})")
+
+
+def _whole(rows: DataFrame) -> DataFrame:
+    return rows
+
+
 @dataclass(frozen=True)
 class _Folders:
     """Where one table lies: its parts, and patches whose rows override them by key."""
@@ -45,11 +68,15 @@ class _Folders:
 
 
 class Dataset:
-    """All versions of the tables under one root folder."""
+    """All versions of the tables under one root folder.
+
+    ``listeners`` are called with every version that is published through this object.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = Location(spark, root)
+        self.listeners: list[Callable[[Snapshot], object]] = []
 
     def current(self) -> Snapshot:
         """The last published version; version 0, without tables, if there is none."""
@@ -83,9 +110,7 @@ class Snapshot:
     stream has applied.
     """
 
-    def __init__(
-        self, dataset: Dataset, version: int, tables: dict[str, _Folders], marks: dict[str, int]
-    ):
+    def __init__(self, dataset: Dataset, version: int, tables: dict[str, _Folders], marks: Marks):
         self.dataset = dataset
         self.spark = dataset.spark
         self.version = version
@@ -119,6 +144,24 @@ class Snapshot:
             parts = [part for part in parts if part.endswith(wanted)]
         return self._patched(table, parts).where(_is_among(column, values))
 
+    def matching(self, table: Table, keys: DataFrame, at_most: int | None = None) -> DataFrame:
+        """The rows that agree with a row of ``keys``, whose columns are some of the table's key.
+
+        If the table is partitioned on one of them, only the partitions of these keys are opened.
+        ``at_most`` bounds their number, and spares counting them. A missing table has no rows.
+        """
+        folders = self._tables.get(table.name, _Folders())
+        if not folders.parts and not folders.patches:
+            return table.empty(self.spark)
+        parts = folders.parts
+        if set(re.findall(r"\w+", folders.partition_by or "")) & set(keys.columns):
+            sizes = dict(keys.groupBy(_partition_name(folders.partition_by)).count().collect())
+            parts = [part for part in parts if part.rpartition("=")[2] in sizes]
+            at_most = sum(sizes.values())
+        elif at_most is None:
+            at_most = keys.count()
+        return self._patched(table, parts, lambda rows: having_keys(rows, keys, at_most))
+
     def _folders(self, table: Table) -> _Folders:
         if table not in self:
             raise LookupError(f"{self.dataset.root.path} has no table {table.name}")
@@ -137,18 +180,18 @@ class Snapshot:
         paths = [f"{root}/{each}" if each.startswith("tables/") else each for each in folders]
         return self.spark.read.schema(table.ddl).parquet(*paths)
 
-    def _patched(self, table: Table, parts: Sequence[str]) -> DataFrame:
-        stored = self._scan(table, parts)
+    def _patched(self, table: Table, parts: Sequence[str], narrow: Callable = _whole) -> DataFrame:
+        stored = narrow(self._scan(table, parts))
         if not self._folders(table).patches:
             return stored
-        return overlay(stored, self._merged_patches(table), table.key)
+        return overlay(stored, self._merged_patches(table, narrow), table.key)
 
-    def _merged_patches(self, table: Table) -> DataFrame:
+    def _merged_patches(self, table: Table, narrow: Callable = _whole) -> DataFrame:
         patches = [self._scan(_patch_of(table), [each]) for each in self._folders(table).patches]
         if len(patches) == 1:
-            return patches[0]
+            return narrow(patches[0])
         numbered = (rows.withColumn("_patch", F.lit(number)) for number, rows in enumerate(patches))
-        return latest_per_key(union_all(numbered), table.key, "_patch")
+        return latest_per_key(narrow(union_all(numbered)), table.key, "_patch")
 
 
 class Draft(Snapshot):
@@ -163,9 +206,14 @@ class Draft(Snapshot):
         self._base = base
         self._written: list[str] = []
 
-    def create(self, table: Table) -> None:
-        """Start a table without rows, unless it exists."""
-        self._tables.setdefault(table.name, _Folders())
+    def create(self, table: Table, partition_by: str | None = None) -> None:
+        """Start a table without rows, unless it exists. See ``replace`` for ``partition_by``.
+
+        An existing table that has no partitions yet is written out once in these.
+        """
+        folders = self._tables.setdefault(table.name, _Folders(partition_by=partition_by))
+        if partition_by and not folders.partition_by:
+            self.replace(table, self.read(table), partition_by)
 
     def link(self, table: Table, path: str) -> None:
         """Start a table from Parquet files that lie elsewhere, without copying or changing them."""
@@ -201,9 +249,7 @@ class Draft(Snapshot):
         if folders.patches:
             # An earlier patch may have deleted one of these keys, and would hide a new part's row.
             return self.upsert(table, rows).drop(REMOVED)
-        parts = self._write(table, rows, folders.partition_by)
-        self._tables[table.name] = replace(folders, parts=folders.parts + parts)
-        return self._scan(table, parts)
+        return self._scan(table, self._add_part(table, rows, merges=0))
 
     def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
         """Insert or replace rows by key, and delete those whose ``removed`` column is true.
@@ -248,6 +294,22 @@ class Draft(Snapshot):
             (self.dataset.root / folder).remove()
         self._written = []
 
+    def _add_part(self, table: Table, rows: DataFrame, merges: int) -> list[str]:
+        """Append rows that have been merged that often, and merge their peers if they are many.
+
+        So a table's folders, and the times a row is rewritten, follow the logarithm of its appends.
+        """
+        folders, suffix = self._tables.get(table.name, _Folders()), f"-merges{merges}"
+        added = self._write(table, rows, folders.partition_by, suffix)
+        parts = folders.parts + added
+        peers = [part for part in parts if f"{suffix}/{_PARTITION}=" in part]
+        if len({part.rpartition("/")[0] for part in peers}) < MAX_APPENDS:
+            self._tables[table.name] = replace(folders, parts=parts)
+        else:
+            self._tables[table.name] = replace(folders, parts=sorted(set(parts) - set(peers)))
+            self._add_part(table, self._scan(table, peers), merges + 1)
+        return added
+
     def _merge_patches(self, table: Table) -> None:
         folders = self._folders(table)
         merged = self._write(_patch_of(table), self._merged_patches(table))
@@ -256,19 +318,21 @@ class Draft(Snapshot):
         if patched > stored * MAX_PATCHED_SHARE:
             self.compact(table)
 
-    def _write(self, table: Table, rows: DataFrame, partition_by: str | None = None) -> list[str]:
+    def _write(
+        self, table: Table, rows: DataFrame, partition_by: str | None = None, suffix: str = ""
+    ) -> list[str]:
         """Write one folder per partition and return these; without rows there are none."""
         rows = table.conform(rows).withColumn(_PARTITION, _partition_name(partition_by))
         if partition_by:
             # Unlike repartitioning, rebalancing lets several tasks write a large partition.
             rows = rows.hint("rebalance", _PARTITION).sortWithinPartitions(_PARTITION, *table.key)
-        folder = self._new_folder(table)
+        folder = self._new_folder(table, suffix)
         target = self.dataset.root / folder
         rows.write.parquet(target.path, partitionBy=_PARTITION)
         return [f"{folder}/{name}" for name in target.names()]
 
-    def _new_folder(self, table: Table) -> str:
-        folder = f"tables/{table.name}/{uuid.uuid4().hex}"
+    def _new_folder(self, table: Table, suffix: str = "") -> str:
+        folder = f"tables/{table.name}/{uuid.uuid4().hex}{suffix}"
         self._written.append(folder)
         return folder
 

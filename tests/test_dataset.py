@@ -114,6 +114,25 @@ def test_lookup_opens_only_the_partitions_it_needs(spark, dataset):
     assert stored.lookup(NOTES, "id", []).isEmpty()
 
 
+def test_matching_opens_few_files_and_sees_patches(spark, dataset):
+    draft = dataset.draft()
+    draft.replace(NOTES, spark.range(100), "id % 10")
+    draft.upsert(NOTES, notes(spark, (13, "new"), (14, "new")))
+    found = draft.matching(NOTES, frame(spark, [(13,), (23,), (23,), (None,)], id="bigint"))
+    assert sorted(found.collect()) == [(13, "new"), (23, None)]
+    assert len([name for name in found.inputFiles() if "=all/" not in name]) == 1
+
+
+def test_the_folders_of_many_appends_stay_few(spark, dataset, monkeypatch):
+    monkeypatch.setattr(dataset_module, "MAX_APPENDS", 3)
+    draft, folders = dataset.draft(), []
+    for number in range(10):
+        draft.append(NOTES, spark.range(number, number + 1, 1, 1))
+        folders.append(len({Path(name).parent for name in draft.read(NOTES).inputFiles()}))
+    assert folders == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
+    assert sorted(row.id for row in draft.read(NOTES).collect()) == list(range(10))
+
+
 def test_partitions_are_replaced_alone(spark, dataset):
     publish(dataset, notes(spark, (1, "old"), (2, "old"), (3, "old"), (None, "old")), "id")
     draft = dataset.draft()
@@ -144,6 +163,15 @@ def test_temporary_tables_are_removed_also_when_other_threads_wrote_them(spark):
     assert kept.count() == 3
 
 
+def test_only_materialized_tables_can_be_discarded(spark, tmp_path):
+    spent = workspace.materialize(spark.range(3))
+    files = [Path(urlparse(each).path) for each in spent.inputFiles()]
+    workspace.discard(spent)
+    assert not any(file.exists() for file in files)
+    with pytest.raises(KeyError):
+        workspace.discard(workspace.write_table(spark.range(3), str(tmp_path / "own")))
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
