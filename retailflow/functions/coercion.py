@@ -26,14 +26,14 @@ def coerce_field(field: Field) -> Column:
     """A field's cleaned text, rewritten where needed so that it fits its domain.
 
     Text is cut to length. A number is read from the start of the text, or is 0, and is then rounded
-    and held to its range. An impossible date becomes missing. So does an id without usable leading
-    digits, because making one up would tie the row to an unrelated customer, order or product.
+    and held to its range. An impossible date becomes missing. So does an id that is not a whole
+    number all through, because a part of it would name an unrelated customer, order or product.
     """
     text = F.col(field.name)
     if field.domain is Domain.TEXT:
         forced = F.substring(text, 1, field.max_length)
     elif field.domain is Domain.ID:
-        forced = F.regexp_extract(text, r"\A\s*\+?([0-9]+)", 1).try_cast("bigint")
+        forced = F.regexp_extract(text, r"\A\s*\+?([0-9]+)(\.0*)?\s*\z", 1).try_cast("bigint")
     elif field.domain is Domain.DATE:
         forced = F.lit(None)
     else:

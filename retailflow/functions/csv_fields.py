@@ -56,6 +56,11 @@ class CsvDialect:
             line = F.replace(line, F.lit(escaped))
         return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(QUOTE)))
 
+    def is_well_formed(self, record: Column) -> Column:
+        """Whether every quote of a record encloses a field, or is escaped inside one."""
+        field = f'(?:{self._quoted_pattern}|[^",]*+)'
+        return record.rlike(rf"\A{field}(?:,{field})*+\r*\z")
+
     def _decode(self, field: Column) -> Column:
         inner = F.substring(field, 2, F.length(field) - 2)
         unescaped = F.regexp_replace(inner, self._escaped_pattern, "$1")

@@ -1,4 +1,8 @@
-"""Adding a further delivery to existing tables instead of rebuilding them."""
+"""Adding a further delivery to existing tables instead of rebuilding them.
+
+Refused rows are added to the extract's quarantine under the name of their ``delivery``, which is a
+fingerprint of its rows. A delivery that comes again adds nothing there.
+"""
 
 from __future__ import annotations
 
@@ -7,7 +11,7 @@ from pyspark.sql import functions as F
 
 from retailflow.operators.integrity import flag_matches, repeated_keys
 from retailflow.plans.loading.tables import typed_rows, with_original
-from retailflow.schema import CUSTOMER_EXTRACT, CUSTOMERS, ORDER_EXTRACT, ORDERS
+from retailflow.schema import CUSTOMER_EXTRACT, CUSTOMERS, ORDER_EXTRACT, ORDERS, Extract, Table
 from retailflow.session import in_parallel
 from retailflow.sources.dataset import Draft
 from retailflow.workspace import materialize, temporary_tables
@@ -16,11 +20,16 @@ from retailflow.workspace import materialize, temporary_tables
 _DELIVERED = [name for name in CUSTOMERS.columns if name != "phone"]
 
 
+def refusals(extract: Extract) -> Table:
+    """An extract's quarantine with each row's ``delivery``; that is null for a rebuild's rows."""
+    return extract.quarantine.extended(delivery="string")
+
+
 def append_orders(draft: Draft, raw_orders: DataFrame, customer_ids: DataFrame) -> DataFrame:
     """Append the orders that keep the table's key and customer reference intact, and return them.
 
-    ``customer_ids`` is one column of the ids that orders may name. The other rows replace the
-    orders quarantine, as ``missing_key``, ``existing_key``, ``repeated_key`` or ``orphan``.
+    ``customer_ids`` is one column of the ids that orders may name. The other rows are
+    refused as ``missing_key``, ``existing_key``, ``repeated_key`` or ``orphan``.
     """
     rows = typed_rows(with_original(raw_orders, ORDER_EXTRACT), ORDER_EXTRACT)
     flagged = flag_matches(rows, "id", draft.read(ORDERS).select("id"), "stored")
@@ -39,7 +48,7 @@ def append_orders(draft: Draft, raw_orders: DataFrame, customer_ids: DataFrame)
         appended, _ = in_parallel(
             draft.spark,
             lambda: draft.append(ORDERS, judged.where("outcome IS NULL")),
-            lambda: draft.replace(ORDER_EXTRACT.quarantine, refused),
+            lambda: _quarantine(draft, ORDER_EXTRACT, raw_orders, refused),
         )
     return appended
 
@@ -48,7 +57,7 @@ def upsert_customers(draft: Draft, raw_customers: DataFrame) -> DataFrame:
     """Insert new customers and update changed ones by id. Nobody is deleted.
 
     Rows without an id (``missing_key``) and all rows of an id that disagree (``conflicting_rows``)
-    replace the customers quarantine. Returns the ``id`` and ``change_kind`` of those written.
+    are refused. Returns the ``id`` and ``change_kind`` of those written.
     """
     rows = typed_rows(with_original(raw_customers, CUSTOMER_EXTRACT), CUSTOMER_EXTRACT)
     stored = draft.read(CUSTOMERS)
@@ -67,12 +76,20 @@ def upsert_customers(draft: Draft, raw_customers: DataFrame) -> DataFrame:
         written, _ = in_parallel(
             draft.spark,
             lambda: draft.upsert(CUSTOMERS, changed),
-            lambda: draft.replace(CUSTOMER_EXTRACT.quarantine, ignored),
+            lambda: _quarantine(draft, CUSTOMER_EXTRACT, raw_customers, ignored),
         )
     kind = F.when(F.col("known"), "updated").otherwise("inserted").alias("change_kind")
     return flag_matches(written, "id", stored.select("id"), "known").select("id", kind)
 
 
+def _quarantine(draft: Draft, extract: Extract, raw: DataFrame, refused: DataFrame) -> None:
+    row_hash = F.xxhash64(F.to_json(F.struct(*extract.names))).cast("decimal(38,0)")
+    delivery = f"{int(raw.agg(F.sum(row_hash)).first()[0] or 0) % 2**64:016x}"
+    if (mark := f"{extract.kind}:delivery:{delivery}") not in draft.marks:
+        draft.append(refusals(extract), refused.withColumn("delivery", F.lit(delivery)))
+        draft.marks[mark] = draft.version
+
+
 def _changed_customers(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     values = F.struct(*_DELIVERED)
     before = stored.select("id", "phone", values.alias("before"))

@@ -7,7 +7,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailflow.functions.csv_fields import BACKSLASH_CSV, CsvDialect
+from retailflow.functions.csv_fields import BACKSLASH_CSV, PLAIN_CSV, CsvDialect
+from retailflow.functions.formatting import format_zip, row_text
 from retailflow.operators.joins import union_all
 from retailflow.plans.loading import deliveries, screening, strict, tables
 from retailflow.schema import (
@@ -21,6 +22,7 @@ from retailflow.schema import (
     ORDERS,
     PRODUCT_EXTRACT,
     PRODUCTS,
+    SHOP_TABLES,
     UNIT_EXTRACT,
     Extract,
     Table,
@@ -120,6 +122,29 @@ def rebuild_with_coercion(spark: SparkSession, data_dir: str, root: str | None =
     return screening.coercion_counts(draft.publish())
 
 
+def rebuild_from_multiline_csv(
+    spark: SparkSession, data_dir: str, root: str | None = None, folder: str | None = None
+) -> DataFrame:
+    """Write the extracts as CSV files with quoted line breaks, and refresh all tables from these.
+
+    Faulty records are quarantined. Returns every published row as one text, to compare loads by.
+    """
+    inputs, folder = Inputs(spark, data_dir), folder or new_folder(spark, "extracts")
+    writes = (
+        partial(write_escaped_csv, raw, f"{folder}/{extract.kind}", PLAIN_CSV)
+        for extract, raw in inputs.delivery().items()
+    )
+    in_parallel(spark, *writes)
+    published = screening.rebuild_from_folder(spark, folder, inputs.dataset(root).root.path)
+
+    def listed(table: Table) -> DataFrame:
+        values = (format_zip() if name == "zip" else F.col(name) for name in table.columns)
+        text = row_text(value.cast("string") for value in values).alias("row_text")
+        return published.read(table).select(F.lit(table.name).alias("table_name"), text)
+
+    return union_all(map(listed, SHOP_TABLES))
+
+
 def append_orders(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Append the order extract to the orders table, refusing rows that break key or reference.
 

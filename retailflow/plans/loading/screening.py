@@ -8,6 +8,8 @@ Every staged row gets the first outcome that fits:
 ``zip_conflict``  the remaining customers give this zip more than one city and state
 ``orphan``        it refers to an id that no loaded row came with
 ``loaded``        anything else
+
+A row with a coerced value never displaces one that came sound: it alone loses their conflict.
 """
 
 from __future__ import annotations
@@ -24,7 +26,8 @@ from retailflow.functions.coercion import coerce_field
 from retailflow.functions.csv_fields import PLAIN_CSV, CsvDialect
 from retailflow.functions.formatting import row_text
 from retailflow.operators.identifiers import assign_ids
-from retailflow.operators.integrity import any_null, flag_matches, repeated_keys
+from retailflow.operators.integrity import any_null, flag_matches
+from retailflow.operators.joins import lookup_join
 from retailflow.plans.loading import tables
 from retailflow.plans.quality.constraints import describe_value, per_extract
 from retailflow.schema import (
@@ -60,11 +63,12 @@ def rebuild_from_folder(
     dialect: CsvDialect = PLAIN_CSV,
     *,
     coerce: bool = False,
+    multiline: bool = True,
 ) -> Snapshot:
     """Refresh the dataset at ``root`` from a folder of CSV files; see ``write_screened``."""
     draft = Dataset(spark, root).draft(from_scratch=True)
     with temporary_tables(spark):
-        lines = read_extract_lines(spark, extract_folder)
+        lines = read_extract_lines(spark, extract_folder, dialect, multiline=multiline)
         delivery = {extract: stage_extract(lines, extract, dialect) for extract in EXTRACTS}
         write_screened(draft, delivery, coerce=coerce)
     return draft.publish()
@@ -86,6 +90,8 @@ def write_screened(draft: Draft, delivery: Delivery, *, coerce: bool = False) ->
         texts = {extract: tables.with_original(raw, extract) for extract, raw in delivery.items()}
         if coerce:
             texts = _coerce(draft, texts)
+        else:
+            texts = {each: rows.withColumn("coerced", F.lit(False)) for each, rows in texts.items()}
         customers, products, orders, _ = in_parallel(
             spark,
             *(partial(screen, extract) for extract in EXTRACTS_WITH_IDS),
@@ -140,7 +146,8 @@ def _coerce(draft: Draft, texts: Delivery) -> Delivery:
 
     def coerced(extract: Extract) -> DataFrame:
         forced = {field.name: coerce_field(field) for field in extract.fields}
-        return materialize(tables.cleaned(texts[extract], extract).withColumns(forced))
+        clean = tables.cleaned(texts[extract], extract)
+        return materialize(clean.withColumns({**forced, "coerced": _has_bad_value(extract)}))
 
     def changed_values(rows: DataFrame, extract: Extract) -> DataFrame:
         values = (
@@ -157,23 +164,41 @@ def _coerce(draft: Draft, texts: Delivery) -> Delivery:
     return texts
 
 
+def _has_bad_value(extract: Extract) -> Column:
+    return reduce(or_, map(breaks_domain, extract.fields))
+
+
 def _judge_values(texts: DataFrame, extract: Extract) -> DataFrame:
     """Typed rows with their ``original`` and an ``outcome``, which is null while they are sound."""
-    outcome = F.when(reduce(or_, map(breaks_domain, extract.fields)), "bad_value").alias("outcome")
+    outcome = F.when(_has_bad_value(extract), "bad_value").alias("outcome")
     clean = tables.cleaned(texts, extract)
-    return tables.parsed(clean, extract, "original", outcome, tables.lacks_id(extract))
+    return tables.parsed(clean, extract, "original", "coerced", outcome, tables.lacks_id(extract))
 
 
 def _judge_keys(rows: DataFrame) -> DataFrame:
-    repeated = repeated_keys(rows.where(_SOUND), "id").select("id")
-    return _reject(flag_matches(rows, "id", repeated, "found"), "found", "repeated_key")
+    repeated = (
+        rows.where(_SOUND)
+        .groupBy("id")
+        .agg(F.count("id").alias("claims"), F.count_if(~F.col("coerced")).alias("found"))
+        .where("claims > 1")
+    )
+    flagged = lookup_join(rows, repeated.drop("claims"), "id", "left")
+    return _reject(flagged, "if(coerced, found IS NOT NULL, found > 1)", "repeated_key")
 
 
 def _judge_zips(customers: DataFrame) -> DataFrame:
-    disputed = repeated_keys(tables.distinct_cities(customers.where(_SOUND)), "zip").select("zip")
+    place = F.struct("city", "state")
+    agreed = F.when(F.min(place) == F.max(place), F.min(place))
+    places = (
+        customers.where(_SOUND)
+        .groupBy("zip", "coerced")
+        .agg(agreed.alias("agreed"))
+        .groupBy("zip")
+        .agg(F.min_by("agreed", "coerced").alias("found"))
+    )
     # There are at most 100,000 zips.
-    flagged = flag_matches(customers, "zip", F.broadcast(disputed), "found")
-    return _reject(flagged, "found", "zip_conflict")
+    flagged = customers.join(F.broadcast(places), "zip", "left")
+    return _reject(flagged, "zip IS NOT NULL AND NOT found <=> struct(city, state)", "zip_conflict")
 
 
 def _judge_customers_of(orders: DataFrame, customer_ids: DataFrame) -> DataFrame:

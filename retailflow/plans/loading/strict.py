@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -12,12 +13,13 @@ from pyspark.sql import functions as F
 from retailflow.functions.csv_fields import PLAIN_CSV, CsvDialect
 from retailflow.operators.identifiers import assign_ids
 from retailflow.operators.joins import union_all
-from retailflow.plans.loading.tables import cleaned, count_units, distinct_cities, parsed
-from retailflow.plans.quality.constraints import domain_violations, table_violations
+from retailflow.plans.loading.tables import count_units, distinct_cities
+from retailflow.plans.quality.constraints import listed_faults, table_violations, typed_with_faults
 from retailflow.schema import (
     CITIES,
     CUSTOMER_EXTRACT,
     EXTRACTS,
+    ORDER_LINES,
     PRICE_HISTORY,
     SHOP_TABLES,
     TYPED_TABLES,
@@ -43,21 +45,30 @@ class RebuildReport:
 
 
 def rebuild_from_folder(
-    spark: SparkSession, extract_folder: str, root: str, dialect: CsvDialect = PLAIN_CSV
+    spark: SparkSession,
+    extract_folder: str,
+    root: str,
+    dialect: CsvDialect = PLAIN_CSV,
+    *,
+    multiline: bool = True,
 ) -> RebuildReport:
     """Refresh the dataset at ``root`` from a folder of CSV files; see ``rebuild_from_lines``."""
     with temporary_tables(spark):
-        lines = read_extract_lines(spark, extract_folder)
+        lines = read_extract_lines(spark, extract_folder, dialect, multiline=multiline)
         return rebuild_from_lines(lines, Dataset(spark, root), dialect)
 
 
 def rebuild_from_lines(
-    lines: DataFrame, dataset: Dataset, dialect: CsvDialect = PLAIN_CSV
+    lines: DataFrame,
+    dataset: Dataset,
+    dialect: CsvDialect = PLAIN_CSV,
+    derive: Callable[[Draft], None] | None = None,
 ) -> RebuildReport:
     """Replace the whole dataset by the six tables that these CSV lines give, or by nothing.
 
     Missing ids are generated in file and line order. If a value does not fit its type or length, a
-    key repeats or a reference is broken, the previous version stays current.
+    key repeats or a reference is broken, the previous version stays current. Otherwise ``derive``
+    may add tables, to be published together with the six.
     """
     spark = dataset.spark
     draft = dataset.draft(from_scratch=True)
@@ -77,6 +88,8 @@ def rebuild_from_lines(
             )
         sound = violations.isEmpty()
         if sound:
+            if derive:
+                derive(draft)
             draft.publish()
         return RebuildReport(sound, sizes, violations)
     finally:
@@ -84,26 +97,26 @@ def rebuild_from_lines(
 
 
 def _load(draft: Draft, lines: DataFrame, extract: Extract, dialect: CsvDialect) -> DataFrame:
-    """Write the tables of one extract, and return its staged text for the checks."""
-    staged = materialize(cleaned(stage_extract(lines, extract, dialect), extract))
-    rows = parsed(staged, extract, *ORIGIN)
+    """Write the tables of one extract, and return its typed rows with their faults."""
+    origin = () if extract is UNIT_EXTRACT else ORIGIN
+    rows = materialize(typed_with_faults(stage_extract(lines, extract, dialect), extract, *origin))
     if extract is UNIT_EXTRACT:
         draft.replace(extract.target, count_units(rows))
     else:
         draft.replace(extract.target, assign_ids(rows, "id", ORIGIN))
     if extract is CUSTOMER_EXTRACT:
         draft.replace(CITIES, distinct_cities(rows))
-    return staged
+    return rows
 
 
 def _violations(draft: Draft, delivery: Delivery) -> DataFrame:
     location = F.concat_ws(".", "source_table", "column_name").alias("location")
     unfit = (
-        domain_violations(delivery)
+        listed_faults(delivery)
         .groupBy("problem", location, F.col("bad_value").alias("value"))
         .agg(F.count("*").alias("row_count"))
     )
-    return unfit.unionByName(table_violations(SHOP_TABLES, draft.read))
+    return unfit.unionByName(table_violations(SHOP_TABLES, draft.read, unique=[ORDER_LINES]))
 
 
 def _table_sizes(draft: Draft) -> DataFrame:

@@ -12,7 +12,7 @@ from retailflow.functions.formatting import row_text
 from retailflow.functions.json_text import record
 from retailflow.operators.integrity import missing_parents, missing_values, repeated_keys
 from retailflow.operators.joins import union_all
-from retailflow.plans.loading.tables import cleaned, distinct_cities, typed_rows
+from retailflow.plans.loading.tables import cleaned, distinct_cities, parsed, typed_rows
 from retailflow.schema import (
     CITIES,
     CUSTOMERS,
@@ -45,20 +45,33 @@ def describe_value(field: Field, **columns: Column | str) -> Column:
     return record(**described | columns)
 
 
-def domain_violations(delivery: Delivery) -> DataFrame:
-    """One row per field that does not fit its type or length, found in a single pass."""
+def typed_with_faults(raw: DataFrame, extract: Extract, *keep: str) -> DataFrame:
+    """Typed rows, followed by ``keep`` and by ``faults``, which is null if every field fits."""
+    flags = {f"{field.name}_unfit": field for field in extract.fields}
+    checks = (breaks_domain(field).alias(flag) for flag, field in flags.items())
+    text = F.struct(*extract.names).alias("text")
+    findings = (
+        F.when(F.col(flag), describe_value(field, bad_value=f"text.{field.name}"))
+        for flag, field in flags.items()
+    )
+    if_any = F.when(F.expr(" OR ".join(flags)), F.array(*findings))
+    rows = parsed(cleaned(raw, extract), extract, *keep, text, *checks)
+    return rows.withColumn("faults", if_any).drop("text", *flags)
 
-    def check(raw: DataFrame, extract: Extract) -> DataFrame:
-        flags = {f"{field.name}_unfit": breaks_domain(field) for field in extract.fields}
-        findings = (
-            F.when(F.col(flag), describe_value(field))
-            for flag, field in zip(flags, extract.fields, strict=True)
-        )
-        if_any = F.when(F.expr(" OR ".join(flags)), F.array(*findings))
-        flagged = cleaned(raw, extract).withColumns(flags)
-        return flagged.select(F.explode(if_any).alias("finding")).dropna().select("finding.*")
 
-    return per_extract(delivery, check)
+def listed_faults(checked: Delivery) -> DataFrame:
+    """One row per fault in rows from ``typed_with_faults``."""
+
+    def listed(rows: DataFrame, _: Extract) -> DataFrame:
+        # For a plain column, Spark would add a filter that evaluates every check once more.
+        return rows.select(F.inline(F.array_compact("faults")))
+
+    return per_extract(checked, listed)
+
+
+def domain_violations(delivery: Delivery) -> DataFrame:
+    """One row per field that does not fit its type or length, found in a single pass."""
+    return listed_faults({each: typed_with_faults(raw, each) for each, raw in delivery.items()})
 
 
 def required_value_violations(delivery: Delivery) -> DataFrame:
@@ -109,8 +122,10 @@ def foreign_key_violations(delivery: Delivery, shop: Shop, product_updates: Data
     )
 
 
-def table_violations(tables: Sequence[Table], read: Callable[[Table], DataFrame]) -> DataFrame:
-    """The repeated keys and broken references among typed tables.
+def table_violations(
+    tables: Sequence[Table], read: Callable[[Table], DataFrame], unique: Sequence[Table] = ()
+) -> DataFrame:
+    """The broken references among typed tables, and the repeated keys of those not known ``unique``.
 
     Each row has a ``problem``, its ``location``, the offending ``value`` and its ``row_count``.
     """
@@ -126,6 +141,7 @@ def table_violations(tables: Sequence[Table], read: Callable[[Table], DataFrame]
     found = [
         listed(repeated_keys(read(table), *table.key), "repeated_key", table, *table.key)
         for table in tables
+        if table not in unique
     ]
     found += [
         listed(missing_parents(read(child), name, read(parent), *parent.key), "orphan", child, name)

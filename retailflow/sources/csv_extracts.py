@@ -1,40 +1,65 @@
-"""Staging CSV extracts: one record per line, fields bound by position and kept as text."""
+"""Staging CSV extracts: fields bound by position and kept as text."""
 
 from __future__ import annotations
 
+import logging
+import re
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailflow.functions.cleaning import is_blank, strip_cr
 from retailflow.functions.csv_fields import PLAIN_CSV, CsvDialect
+from retailflow.operators.joins import union_all
 from retailflow.schema import CSV_LINES, EXTRACTS, Extract
+from retailflow.session import in_parallel
+from retailflow.sources.csv_records import has_odd_quotes, whole_records
+from retailflow.sources.filesystem import Location
 from retailflow.sources.text_lines import read_lines
 
 # The columns that say where a staged row came from.
 ORIGIN = ("file_name", "line_no")
 
+logger = logging.getLogger(__name__)
 
-def read_extract_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder of CSV files in the layout of ``CSV_LINES``.
 
-    A file's kind is the word its name starts with, as in ``orders.csv`` or ``orders_0007.csv.gz``.
-    Raises ``FileNotFoundError`` if a kind has no file, rather than let its table be emptied.
+def read_extract_lines(
+    spark: SparkSession, folder: str, dialect: CsvDialect = PLAIN_CSV, *, multiline: bool = False
+) -> DataFrame:
+    """A folder of CSV files in the layout of ``CSV_LINES``. Each kind is read and stored alone.
+
+    The kind of a file, or of a subfolder of files, is the word its name starts with, as in
+    ``orders.csv`` or ``orders_0007.csv.gz``. Raises ``FileNotFoundError`` if a kind has not even a
+    header, rather than let its table be emptied.
+
+    With ``multiline`` a record ends only outside quotes. Without it every line is a record, and one
+    with an unbalanced quote is warned of.
     """
-    kind = F.lower(F.regexp_extract("file_name", r"\A[A-Za-z]*", 0))
-    lines = CSV_LINES.conform(read_lines(spark, folder).withColumn("kind", kind))
-    expected = {extract.kind for extract in EXTRACTS}
-    kinds = lines.where("line_no = 1").select("kind").where(F.col("kind").isin(expected)).distinct()
-    if lacking := expected - {row.kind for row in kinds.collect()}:
-        raise FileNotFoundError(f"{folder} has no file of {', '.join(sorted(lacking))}")
-    return lines
+    names = Location(spark, folder).names()
+
+    def read(kind: str) -> DataFrame | None:
+        own = [f"{folder}/{name}" for name in names if re.match(f"(?i){kind}(?![a-z])", name)]
+        if not own or (lines := read_lines(spark, *own)).isEmpty():
+            return None
+        if multiline:
+            lines = whole_records(lines, dialect)
+        elif odd := lines.where(has_odd_quotes(dialect)).select(*ORIGIN).first():
+            logger.warning("%s has an unbalanced quote on line %d; a record may be split", *odd)
+        return CSV_LINES.conform(lines.withColumn("kind", F.lit(kind)))
+
+    kinds = sorted(extract.kind for extract in EXTRACTS)
+    found = in_parallel(spark, *(partial(read, kind) for kind in kinds))
+    if lacking := [kind for kind, lines in zip(kinds, found, strict=True) if lines is None]:
+        raise FileNotFoundError(f"{folder} has no file of {', '.join(lacking)}")
+    return union_all(found)
 
 
 def stage_extract(lines: DataFrame, extract: Extract, dialect: CsvDialect = PLAIN_CSV) -> DataFrame:
     """The records of one kind of extract, under its field names and with their origin."""
     records = _records(lines.where(F.col("kind") == extract.kind))
-    return bind_fields(records, dialect.split(F.col("line_text")), extract.names, dialect, ORIGIN)
+    return bind_fields(records, dialect.split(F.col("line_text")), extract.names, ORIGIN)
 
 
 def stage_all_extracts(lines: DataFrame, dialect: CsvDialect = PLAIN_CSV) -> DataFrame:
@@ -44,15 +69,11 @@ def stage_all_extracts(lines: DataFrame, dialect: CsvDialect = PLAIN_CSV) -> Dat
     fields = F.slice(dialect.split(F.col("line_text")), 1, width)
     names = [f"f{number}" for number in range(1, max(widths.values()) + 1)]
     records = _records(lines.where(F.col("kind").isin(*widths)))
-    return bind_fields(records, fields, names, dialect, [*ORIGIN, "kind"])
+    return bind_fields(records, fields, names, [*ORIGIN, "kind"])
 
 
 def bind_fields(
-    records: DataFrame,
-    fields: Column,
-    names: Sequence[str],
-    dialect: CsvDialect,
-    keep: Sequence[str] = (),
+    records: DataFrame, fields: Column, names: Sequence[str], keep: Sequence[str] = ()
 ) -> DataFrame:
     """Name an array of fields by position. Missing and empty ones are null; extra ones are cut."""
     values = (f"nullif(get(fields, {index}), '') AS {name}" for index, name in enumerate(names))

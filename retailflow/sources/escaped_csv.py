@@ -1,8 +1,4 @@
-"""CSV files with escapes, a null marker and line breaks inside quoted fields.
-
-Spark's ``multiLine`` option reads each such file in one task. Here files are read in splits like
-any text, and the lines of a record are put together again by counting quotes.
-"""
+"""CSV files with escapes, a null marker and line breaks inside quoted fields."""
 
 from __future__ import annotations
 
@@ -11,9 +7,10 @@ from pyspark.sql import functions as F
 
 from retailflow.functions.cleaning import clean_text, is_blank, strip_cr
 from retailflow.functions.csv_fields import BACKSLASH_CSV, CsvDialect
-from retailflow.operators.ordered import max_before, over_groups, running_sum
 from retailflow.schema import Table
 from retailflow.sources.csv_extracts import bind_fields
+from retailflow.sources.csv_records import whole_records
+from retailflow.sources.filesystem import Location
 from retailflow.sources.text_lines import read_lines
 
 # The low 33 bits of ``monotonically_increasing_id`` count the rows of a partition.
@@ -24,8 +21,11 @@ def write_escaped_csv(rows: DataFrame, folder: str, dialect: CsvDialect = BACKSL
     """Write text columns as UTF-8 files, one per partition, each with a header line."""
     record = dialect.encode(F.col(name) for name in rows.columns)
     opens_file = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION) == 0
-    header = F.when(opens_file, ",".join(rows.columns))
-    rows.select(F.concat_ws("\n", header, record)).write.option("maxRecordsPerFile", 0).text(folder)
+    header = ",".join(rows.columns)
+    lines = rows.select(F.concat_ws("\n", F.when(opens_file, header), record))
+    lines.write.option("maxRecordsPerFile", 0).text(folder)
+    if rows.isEmpty():
+        Location(rows.sparkSession, f"{folder}/header.csv").create_text(f"{header}\n")
 
 
 def read_escaped_csv(
@@ -36,28 +36,8 @@ def read_escaped_csv(
     Each file's first line is its header. Quotes must only enclose fields or be escaped: where a
     record ends cannot be known otherwise.
     """
-    records = _whole_records(read_lines(spark, folder).where("line_no > 1"), dialect)
-    record = strip_cr(F.col("record"))
+    records = whole_records(read_lines(spark, folder), dialect).where("line_no > 1")
+    record = strip_cr(F.col("line_text"))
     names = list(table.columns)
-    staged = bind_fields(records.where(~is_blank(record)), dialect.split(record), names, dialect)
+    staged = bind_fields(records.where(~is_blank(record)), dialect.split(record), names)
     return staged.withColumns({name: clean_text(F.col(name)) for name in names})
-
-
-def _whole_records(lines: DataFrame, dialect: CsvDialect) -> DataFrame:
-    """Join lines into records.
-
-    A line with an odd number of quotes opens or closes a field that spans lines. After an odd
-    number of such lines, a line therefore continues the record that the last of them began.
-    """
-    line_no, toggles = F.col("line_no"), F.col("toggles")
-    scanned = over_groups(
-        lines.withColumn("toggles", dialect.count_quotes(F.col("line_text")) % 2),
-        ["file_name"],
-        [line_no],
-        toggles_so_far=running_sum(toggles),
-        last_toggle=max_before(F.when(toggles == 1, line_no)),
-    )
-    continues = (F.col("toggles_so_far") - toggles) % 2 == 1
-    first_line = F.when(continues, F.col("last_toggle")).otherwise(line_no)
-    in_order = F.sort_array(F.collect_list(F.struct(line_no, "line_text")))["line_text"]
-    return scanned.groupBy("file_name", first_line).agg(F.concat_ws("\n", in_order).alias("record"))

@@ -9,15 +9,15 @@ from retailflow.operators.joins import join_parent
 from retailflow.workspace import materialize
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_name``, ``line_no`` (from 1) and ``line_text`` of every file in a folder.
+def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
+    """``file_name``, ``line_no`` (from 1) and ``line_text`` of the given files and folders.
 
     Lines end at line feeds only. A large file is read in splits by many tasks; a line's number is
     its place in its split plus the lengths of the splits before.
     """
     # Stored first, so that both uses below see the same splits and the same positions.
     scanned = materialize(
-        spark.read.text(folder, lineSep="\n").select(
+        spark.read.text(list(paths), lineSep="\n").select(
             "_metadata.file_path",
             "_metadata.file_name",
             "_metadata.file_block_start",

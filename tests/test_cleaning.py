@@ -56,7 +56,8 @@ FAULTS = {
 }
 COERCIONS = {
     Domain.TEXT: {"Texas": "Texa", "TX": "TX"},
-    Domain.ID: {"12ab": "12", "+5": "5", "-1": None, "x": None, str(2**63): None, "007": "007"},
+    Domain.ID: {"+5": "5", "6.0": "6", "007": "007"}
+    | dict.fromkeys(["12ab", "1.2E+7", "-1", "x", str(2**63)]),
     Domain.ZIP: {"02134-1234": "2134", "123456": "99999", "-4": "0", "none": "0"},
     Domain.COUNT: {
         "3.5": "4",

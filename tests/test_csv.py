@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from retailflow.functions.csv_fields import BACKSLASH_CSV, PLAIN_CSV, CsvDialect
 from retailflow.schema import UNIT_EXTRACT, Table
 from retailflow.sources.csv_extracts import read_extract_lines, stage_extract
+from retailflow.sources.csv_records import UnbalancedQuoteError, whole_records
 from retailflow.sources.escaped_csv import read_escaped_csv, write_escaped_csv
 from retailflow.sources.text_lines import read_lines
 from tests.building import table_frame
@@ -51,7 +52,7 @@ def test_a_delivery_must_have_every_kind_of_file(spark, tmp_path):
         read_extract_lines(spark, str(tmp_path))
 
 
-def test_no_malformed_line_stops_or_shifts_the_read(spark, tmp_path):
+def test_no_malformed_line_stops_or_shifts_the_read(spark, tmp_path, caplog):
     malformed = ['"open,1', 'a"b,2', "," * 30_000, '"' * 20_001]
     lines = ["7,7", *malformed, "\uffff,3", " \r", "4", '"5","6"\r']
     (tmp_path / "OrderLines_01.csv").write_bytes("\n".join(lines).encode())
@@ -61,6 +62,7 @@ def test_no_malformed_line_stops_or_shifts_the_read(spark, tmp_path):
     staged = stage_extract(read_extract_lines(spark, str(tmp_path)), UNIT_EXTRACT)
     fields = {row.line_no: (row.oid, row.pid) for row in staged.collect()}
     assert sorted(fields) == [2, 3, 4, 5, 6, 8, 9]
+    assert "OrderLines_01.csv has an unbalanced quote" in caplog.text
     assert [fields[number] for number in (4, 6, 8, 9)] == [
         (None, None),
         ("\uffff", "3"),
@@ -84,3 +86,16 @@ def test_written_files_have_one_header_and_a_bare_null_marker(spark, tmp_path):
     write_escaped_csv(rows, str(tmp_path / "files"))
     (file,) = (tmp_path / "files").glob("part-*")
     assert file.read_text().splitlines() == ["a,b", r'\N,"\\N"', r'"a\"b",""']
+
+
+@pytest.mark.parametrize(
+    ("records", "fault"),
+    [
+        ('1,"a\nb"\n2,"open\n3,c', "ends inside the quote opened on line 4"),
+        ('1,12" pan\n2,b\n3,9" lid', "has a stray quote on line 2"),
+    ],
+)
+def test_records_are_never_merged_by_an_unbalanced_quote(spark, tmp_path, records, fault):
+    (tmp_path / "products.csv").write_text(f"header\n{records}\n")
+    with pytest.raises(UnbalancedQuoteError, match=f"products.csv {fault}"):
+        whole_records(read_lines(spark, str(tmp_path)), PLAIN_CSV)

@@ -2,12 +2,23 @@
 
 from collections import Counter
 
-from retailflow.plans.loading import jobs
+from retailflow.plans.loading import deliveries, jobs
 from retailflow.plans.loading.screening import COERCED_VALUES
 from retailflow.plans.quality.constraints import table_violations
 from retailflow.plans.quality.jobs import check_domains
-from retailflow.schema import CUSTOMER_EXTRACT, EXTRACTS, ORDER_EXTRACT, TYPED_TABLES
+from retailflow.schema import (
+    CUSTOMER_EXTRACT,
+    EXTRACTS,
+    ORDER_EXTRACT,
+    ORDER_LINES,
+    ORDERS,
+    PRODUCTS,
+    TYPED_TABLES,
+)
+from retailflow.session import in_parallel
+from retailflow.sources.dataset import Dataset
 from retailflow.sources.inputs import Inputs
+from tests.building import table_frame, write_inputs
 from tests.comparison import rows_of
 
 
@@ -39,6 +50,46 @@ def test_coercion_repairs_exactly_the_values_that_do_not_fit(spark, awkward_dir,
         assert stored.read(extract.quarantine).where("outcome = 'bad_value'").isEmpty()
 
 
+def test_coercion_loads_every_row_that_quarantine_mode_loads(spark, sample_dir, dataset, tmp_path):
+    lenient = Dataset(spark, str(tmp_path / "lenient"))
+    in_parallel(
+        spark,
+        lambda: jobs.rebuild_with_quarantine(spark, sample_dir("sf0.1"), dataset.root.path),
+        lambda: jobs.rebuild_with_coercion(spark, sample_dir("sf0.1"), lenient.root.path),
+    )
+    for table in TYPED_TABLES:
+        assert dataset.current().read(table).exceptAll(lenient.current().read(table)).isEmpty()
+    assert lenient.current().read(ORDERS).count() > dataset.current().read(ORDERS).count()
+
+
+def test_a_coerced_row_never_displaces_a_sound_one(spark, dataset, tmp_path):
+    places = [("1", "Salem", "MA"), ("2", "Waco", "Texas"), ("+3", "Salem", "MA")]
+    data_dir = write_inputs(
+        tmp_path / "in",
+        raw_customers=[(n, "Al", "Ng", *place, "1970", *[None] * 4) for n, *place in places],
+        raw_products=[("1", "Mug", "4", "1"), ("1.2E+7", "Lid", "2", "1"), ("1", "Pan", "x", "1")],
+        raw_orders=[("7", "1", None, None)],
+        raw_orderlines=[("7", "1"), ("7", "1.2E+7")],
+    )
+    jobs.rebuild_with_coercion(spark, data_dir, dataset.root.path)
+    stored = dataset.current()
+    assert sorted(stored.read(PRODUCTS).collect()) == [(1, "Mug", 4, 1), (2, "Lid", 2, 1)]
+    assert stored.read(ORDER_LINES).collect() == [(7, 1, 1)]
+    refused = stored.read(CUSTOMER_EXTRACT.quarantine).select("id", "outcome")
+    assert refused.collect() == [("2", "zip_conflict")]
+
+
+def test_quarantines_add_up_over_deliveries_and_a_rerun_adds_nothing(spark, dataset):
+    draft = dataset.draft()
+    draft.create(ORDERS)
+    for ids in ["1", "x"], ["2", "y"], ["x", "1"]:
+        raw = table_frame(spark, ORDER_EXTRACT.staged, [(each, None, None, None) for each in ids])
+        deliveries.append_orders(draft, raw, spark.range(1))
+    refused = draft.read(deliveries.refusals(ORDER_EXTRACT)).collect()
+    assert sorted(row.oid for row in refused) == ["x", "y"]
+    assert len({row.delivery for row in refused}) == 2
+
+
 def test_orders_are_appended_once_and_the_rest_quarantined(spark, awkward_dir, dataset):
     first = jobs.append_orders(spark, awkward_dir, dataset.root.path)
     quarantine = dataset.current().read(ORDER_EXTRACT.quarantine)
