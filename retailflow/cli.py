@@ -18,7 +18,7 @@ from retailflow.plans.quality.constraints import table_violations
 from retailflow.schema import LINE_CHANGES, PRODUCT_UPDATES, TYPED_TABLES
 from retailflow.session import build_session
 from retailflow.sources.dataset import Dataset
-from retailflow.streaming.maintenance import follow_feeds
+from retailflow.streaming.maintenance import follow_and_record
 from retailflow.streaming.runner import UNTIL_CAUGHT_UP, read_inbox
 
 SHOWN_ROWS = 50
@@ -34,14 +34,14 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def rebuild(arguments: argparse.Namespace) -> bool:
     """Replace a dataset's tables by those of a folder of CSV extracts."""
-    spark, dialect = build_session(), CsvDialect(arguments.escape, arguments.null_marker)
+    dialect, multiline = CsvDialect(arguments.escape, arguments.null_marker), arguments.multiline
+    source = build_session(), arguments.extracts, arguments.root, dialect
     if arguments.on_fault == "stop":
-        report = strict.rebuild_from_folder(spark, arguments.extracts, arguments.root, dialect)
+        report = strict.rebuild_from_folder(*source, multiline=multiline)
         _show(report.table_sizes if report.published else report.violations)
         return not report.published
-    published = screening.rebuild_from_folder(
-        spark, arguments.extracts, arguments.root, dialect, coerce=arguments.on_fault == "coerce"
-    )
+    coerce = arguments.on_fault == "coerce"
+    published = screening.rebuild_from_folder(*source, coerce=coerce, multiline=multiline)
     _show(screening.outcome_counts(published))
     return False
 
@@ -69,11 +69,11 @@ def lookup(arguments: argparse.Namespace) -> None:
 
 def follow(arguments: argparse.Namespace) -> None:
     """Keep lines, products, stored report and price history current from two folders of feeds."""
-    dataset = _dataset(arguments)
-    follow_feeds(
+    dataset, files = _dataset(arguments), arguments.files_per_batch
+    follow_and_record(
         dataset,
-        read_inbox(dataset.spark, arguments.line_changes, LINE_CHANGES),
-        read_inbox(dataset.spark, arguments.product_updates, PRODUCT_UPDATES),
+        read_inbox(dataset.spark, arguments.line_changes, LINE_CHANGES, files),
+        read_inbox(dataset.spark, arguments.product_updates, PRODUCT_UPDATES, files),
         {"processingTime": arguments.every} if arguments.every else UNTIL_CAUGHT_UP,
     ).awaitTermination()
 
@@ -113,14 +113,22 @@ def _parser() -> argparse.ArgumentParser:
     loading.add_argument("--on-fault", choices=("stop", "quarantine", "coerce"), default="stop")
     loading.add_argument("--escape", default=QUOTE, help="the character before a quote in a field")
     loading.add_argument("--null-marker", default="", help="the unquoted text that means null")
+    loading.add_argument(
+        "--multiline",
+        action=argparse.BooleanOptionalAction,
+        default=True,
+        help="let quoted fields hold line breaks",
+    )
     add(check, "root")
     add(report, "root")
     add(lookup, "root").add_argument("product_ids", type=int, nargs="+")
-    add(follow, "root", "line_changes", "product_updates").add_argument(
+    following = add(follow, "root", "line_changes", "product_updates")
+    following.add_argument("--files-per-batch", type=int, help="work off a backlog in such batches")
+    following.add_argument(
         "--every", help='keep running, with a batch at this interval, such as "1 minute"'
     )
     add(export, "root", "folder").add_argument(
-        "--page-size", type=int, help="cut each document's outer array into pages of this length"
+        "--page-size", type=int, help="cut each document into pages of this many entries"
     )
     running = add(run)
     running.add_argument("job", choices=all_jobs(), metavar="job")

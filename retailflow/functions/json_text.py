@@ -22,10 +22,11 @@ def json_object(**fields: Column | str) -> Column:
     return F.to_json(record(**fields), {"ignoreNullFields": "false"})
 
 
-def with_array(parent: Column, name: str) -> Column:
+def with_array(parent: Column, name: str, elements: Column | None = None) -> Column:
     """Add an array as the last key of a JSON object whose last value is not itself an object.
 
-    ``name`` is both the key and the column with the comma-separated elements; null gives ``[]``.
+    The comma-separated ``elements`` default to the column ``name``; null gives ``[]``.
     """
     unclosed = F.rtrim(parent, F.lit("}"))
-    return F.concat(unclosed, F.lit(f',"{name}":['), text_or_empty(name), F.lit("]}"))
+    listed = text_or_empty(name if elements is None else elements)
+    return F.concat(unclosed, F.lit(f',"{name}":['), listed, F.lit("]}"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -12,8 +12,20 @@ from retailflow.operators.joins import lookup_join
 from retailflow.operators.ordered import over_groups, row_number
 from retailflow.workspace import materialize
 
-# Children are first joined in runs that each cover 2 ** RUN_BITS consecutive ids.
-RUN_BITS = 13
+# A parent with more children than this has them sorted and joined in runs of this many.
+RUN_ROWS = 8192
+# Spark's limit on a row is 2 GB; this leaves room for the parent's own columns.
+MAX_VALUE_BYTES = 2_000_000_000
+
+
+@dataclass(frozen=True)
+class Level:
+    """Rows between a parent and its children, each known by an integer ``id`` and a ``head`` text."""
+
+    id: str
+    head: Column
+    enclose: Callable[[Column, Column], Column]
+    """The row's whole text, from its head and the joined texts below it."""
 
 
 @dataclass(frozen=True)
@@ -28,11 +40,14 @@ class Children:
     key: str
     order_by: str
     text: Column
+    census: DataFrame | None = None
+    """A table that is cheap to count and has a row, with ``key``, for at least every child."""
     separator: str = ","
     distinct: bool = False
     """Whether a child that occurs several times is listed only once."""
-    few_per_parent: bool = False
-    """What ``few_per_key`` has found, if it was asked."""
+    within: Sequence[Level] = ()
+    """For pages: the levels that group the children, outermost first. Their columns are part of
+    ``rows``, where one with nothing below it is a row whose lower ids are null."""
 
 
 def nest(parents: DataFrame, name: str, children: Children, **sums: Column) -> DataFrame:
@@ -40,53 +55,90 @@ def nest(parents: DataFrame, name: str, children: Children, **sums: Column) -> D
 
     ``sums`` are further values to add up over the children in the same pass.
 
-    A parent's children are rendered, sorted and joined in runs of neighbouring ids, by many tasks;
-    the one task that has to produce the parent's row only strings the finished runs together. Spark
-    limits that row to 2 GB. Where a parent can outgrow this, use ``nest_in_pages``.
+    An ordinary parent's children are shuffled once. The ``census``, if there is one, is counted at
+    once to find the crowded parents. Their children are sorted and joined in runs by many tasks,
+    and the task that has to produce the parent's row only strings the runs together. A parent whose
+    text cannot fit a row is refused by name, and a crowded one before any of it is gathered. Use
+    ``nest_in_pages`` for those.
     """
-    key, separator = children.key, children.separator
-    pieces = _elements(children, **sums)
-    if children.distinct or not children.few_per_parent:
-        placed = pieces.withColumn("_run", F.shiftright("_place", RUN_BITS))
-        runs = _join_texts(placed, [key, "_run"], separator, sums, children.distinct)
-        pieces = runs.withColumnRenamed("_run", "_place")
-    lists = _join_texts(pieces, [key], separator, sums).withColumnRenamed("_text", name)
-    return parents.join(lists, key, "left")
-
-
-def few_per_key(rows: DataFrame, key: str) -> bool:
-    """Whether no key has more rows than a run holds. Counting is far cheaper than making runs."""
-    return rows.groupBy(key).count().where(F.col("count") > 1 << RUN_BITS).isEmpty()
+    key, separator, elements = children.key, children.separator, _elements(children, **sums)
+
+    def listed(owners: DataFrame, pieces: DataFrame, how: str, distinct: bool) -> DataFrame:
+        # Collecting before the shuffle saves bytes only if it drops repeats.
+        pieces = pieces if distinct else pieces.repartition(key)
+        lists = _join_texts(pieces, [key], separator, sums, distinct)
+        return owners.join(lists.withColumnRenamed("_text", name), key, how)
+
+    crowded = _crowded_keys(children)
+    if crowded is None:
+        return listed(parents, elements, "left", children.distinct)
+    many = _stored(lookup_join(elements, crowded, key, "left_semi"), children.distinct)
+    sizes = many.groupBy(key).agg(_joined_bytes(separator).alias("bytes"))
+    if oversized := sizes.where(F.col("bytes") > MAX_VALUE_BYTES).select(_refusal(key)).first():
+        raise ValueError(oversized[0])
+    runs = _join_texts(_paged(many, key, ["_place"], RUN_ROWS), [key, "page"], separator, sums)
+    others = (rows.join(crowded, key, "left_anti") for rows in (parents, elements))
+    return listed(*others, "left", children.distinct).unionByName(
+        listed(parents, runs.withColumnRenamed("page", "_place"), "inner", False)
+    )
 
 
 def nest_in_pages(parents: DataFrame, name: str, children: Children, page_size: int) -> DataFrame:
     """Like ``nest``, with one row per ``page`` of children, so that no row grows with the data.
 
     Pages are numbered from 1 to ``page_count`` and only the last may be short. A parent without
-    children has one page.
+    children has one page. A row of a level is repeated on each page that has children of it.
     """
     if page_size < 1:
         raise ValueError("page_size must be at least 1")
+    key, levels, separator = children.key, children.within, children.separator
+    ids = [level.id for level in levels]
+    heads = {f"_head{depth}": level.head for depth, level in enumerate(levels)}
+    elements = _elements(children, **{each: F.col(each) for each in ids}, **heads)
+    elements = _stored(elements, children.distinct)
+
+    def joined(pieces: DataFrame, depth: int) -> DataFrame:
+        present = pieces.withColumn("_text", F.when(F.isnotnull("_place"), F.col("_text")))
+        return _join_texts(present, [key, "page", *ids[:depth], *list(heads)[:depth]], separator)
+
+    pieces = _paged(elements, key, [*ids, "_place"], page_size)
+    for depth, level in reversed(list(enumerate(levels))):
+        text = level.enclose(F.col(f"_head{depth}"), F.col("_text"))
+        pieces = joined(pieces, depth + 1).withColumns({"_place": F.col(level.id), "_text": text})
+    pages = joined(pieces, 0).withColumnRenamed("_text", name)
+
+    counts = elements.groupBy(key).agg(_page_of(F.count("*"), page_size).alias("page_count"))
+    counted = parents.join(counts, key, "left")
+    only_page = {"page": F.lit(1), "page_count": F.lit(1)}
+    childless = counted.where(F.col("page_count").isNull()).withColumns(only_page)
+    return lookup_join(pages, counted, key).unionByName(childless, allowMissingColumns=True)
 
-    def page_of(number: Column) -> Column:
-        return F.ceil(number / page_size).cast("int")
 
-    key, elements = children.key, _elements(children)
-    elements = materialize(elements.distinct() if children.distinct else elements)
-    numbered = over_groups(elements, [key], ["_place"], _number=row_number())
-    paged = numbered.withColumn("page", page_of(F.col("_number")))
-    pages = _join_texts(paged, [key, "page"], children.separator).withColumnRenamed("_text", name)
+def _crowded_keys(children: Children) -> DataFrame | None:
+    if children.census is None:
+        return None
+    counts = children.census.groupBy(children.key).agg(F.count(children.key).alias("count"))
+    crowded = counts.where(F.col("count") > RUN_ROWS).drop("count")
+    return None if crowded.isEmpty() else materialize(crowded)
 
-    counts = elements.groupBy(key).agg(page_of(F.count("*")).alias("page_count"))
-    heads = parents.join(counts, key, "left")
-    only_page = {"page": F.lit(1), "page_count": F.lit(1)}
-    childless = heads.where(F.col("page_count").isNull()).withColumns(only_page)
-    return lookup_join(pages, heads, key).unionByName(childless, allowMissingColumns=True)
+
+def _elements(children: Children, **more: Column) -> DataFrame:
+    elements = children.rows.select(children.key, children.order_by, children.text, *more.values())
+    return elements.toDF(children.key, "_place", "_text", *more)
 
 
-def _elements(children: Children, **sums: Column) -> DataFrame:
-    elements = children.rows.select(children.key, children.order_by, children.text, *sums.values())
-    return elements.toDF(children.key, "_place", "_text", *sums)
+def _stored(elements: DataFrame, distinct: bool) -> DataFrame:
+    return materialize(elements.distinct() if distinct else elements)
+
+
+def _paged(elements: DataFrame, key: str, order_by: Sequence[str], size: int) -> DataFrame:
+    """The elements with their ``page``, and those of each page in one task."""
+    numbered = over_groups(elements, [key], order_by, page=row_number())
+    return numbered.withColumn("page", _page_of(F.col("page"), size)).repartition(key, "page")
+
+
+def _page_of(number: Column, size: int) -> Column:
+    return F.ceil(number / size).cast("int")
 
 
 def _join_texts(
@@ -96,9 +148,17 @@ def _join_texts(
     sums: Iterable[str] = (),
     distinct: bool = False,
 ) -> DataFrame:
-    # Collecting before the shuffle saves bytes only if it drops repeats.
-    grouped = (pieces if distinct else pieces.repartition(*keys)).groupBy(*keys)
     collect = F.collect_set if distinct else F.collect_list
     in_order = F.sort_array(collect(F.expr("struct(_place, _text)")))["_text"]
-    totals = (F.sum(each).alias(each) for each in sums)
-    return grouped.agg(F.array_join(in_order, separator).alias("_text"), *totals)
+    refused = F.when(_joined_bytes(separator) > MAX_VALUE_BYTES, F.raise_error(_refusal(keys[0])))
+    text = refused.otherwise(F.array_join(in_order, separator)).alias("_text")
+    return pieces.groupBy(*keys).agg(text, *(F.sum(each).alias(each) for each in sums))
+
+
+def _joined_bytes(separator: str) -> Column:
+    return F.sum(F.octet_length("_text") + len(separator.encode()))
+
+
+def _refusal(key: str) -> Column:
+    message = f"the children of {key} %s do not fit one value; write them in pages"
+    return F.format_string(message, F.col(key).cast("string"))

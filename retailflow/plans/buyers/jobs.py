@@ -64,7 +64,7 @@ def rebuild_and_report(spark: SparkSession, data_dir: str, root: str | None = No
     write_screened(draft, inputs.delivery())
     report.store_report(draft)
     published = draft.publish()
-    report.register_buyers_view(published.shop)
+    report.keep_view_live(published.dataset)
     return published.read(BUYERS_REPORT)
 
 
@@ -96,6 +96,6 @@ def dataset_with_report(inputs: Inputs, root: str | None) -> Dataset:
 
 def _report_after(inputs: Inputs, root: str | None, op: str) -> DataFrame:
     draft = dataset_with_report(inputs, root).draft()
-    changed_lines = apply_feeds(draft, inputs.read(LINE_CHANGES).where(F.col("op") == op))
-    refreshed = changed_lines.select("product_id").distinct()
+    applied = apply_feeds(draft, inputs.read(LINE_CHANGES).where(F.col("op") == op))
+    refreshed = applied.lines.select("product_id").distinct()
     return flag_matches(draft.publish().read(BUYERS_REPORT), "productID", refreshed, "refreshed")

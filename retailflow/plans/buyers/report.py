@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +16,8 @@ from retailflow.plans.changes.lines import net_line_changes
 from retailflow.plans.changes.products import products_before_and_after
 from retailflow.schema import CUSTOMERS, ORDER_LINES, ORDERS, PRODUCTS, Table
 from retailflow.shop import Shop
-from retailflow.sources.dataset import Draft, Snapshot
-from retailflow.workspace import materialize
+from retailflow.sources.dataset import Dataset, Draft, Snapshot, hash_buckets
+from retailflow.workspace import materialize, temporary_tables
 
 BUYERS_REPORT = Table(
     "product_buyers",
@@ -25,7 +26,6 @@ BUYERS_REPORT = Table(
 )
 REPORT_SOURCES = (PRODUCTS, ORDER_LINES, ORDERS, CUSTOMERS)
 BUYER_SEPARATOR = ", "
-MIN_BUCKETS = 16
 
 
 def buyers_report(shop: Shop) -> DataFrame:
@@ -43,16 +43,33 @@ def buyers_report_pages(shop: Shop, page_size: int) -> DataFrame:
 
 
 def register_buyers_view(shop: Shop, name: str = BUYERS_REPORT.name) -> DataFrame:
-    """Name the live report, in product order, as a view that replaces any earlier one."""
+    """Name the report of these tables, in product order, as a view that replaces any earlier one."""
     report = buyers_report(shop).orderBy("productID")
     report.createOrReplaceTempView(name)
     return report
 
 
+def live_report(snapshot: Snapshot) -> DataFrame:
+    """The report of a version's tables as a plan alone: nothing is read until it is queried."""
+    shop = snapshot.shop
+    return _report_rows(nest(shop.products, "customers", replace(_buyers(shop), census=None)))
+
+
+def keep_view_live(dataset: Dataset, name: str = BUYERS_REPORT.name) -> None:
+    """Name the report as a view of the current version, and of each one published from now on."""
+
+    def register(snapshot: Snapshot) -> None:
+        live_report(snapshot).orderBy("productID").createOrReplaceTempView(name)
+
+    register(dataset.current())
+    dataset.listeners.append(register)
+
+
 def store_report(draft: Draft, buckets: int | None = None) -> None:
     """Store the report of the draft's tables in hash buckets of ``productID``, for ``look_up``."""
-    buckets = buckets or max(MIN_BUCKETS, draft.spark.sparkContext.defaultParallelism)
-    draft.replace(BUYERS_REPORT, buyers_report(draft.shop), f"pmod(xxhash64(productID), {buckets})")
+    layout = hash_buckets(draft.spark, "productID", buckets)
+    with temporary_tables(draft.spark):
+        draft.replace(BUYERS_REPORT, buyers_report(draft.shop), layout)
 
 
 def look_up(snapshot: Snapshot, product_ids: Collection[int]) -> DataFrame:
@@ -64,14 +81,21 @@ def refresh_report(draft: Draft, changed_lines: DataFrame) -> None:
     """Recompute the stored buyers of the products whose lines have changed.
 
     A list is rebuilt from the remaining lines rather than edited, because a buyer may have the
-    product in another order too. Product names stay as stored.
+    product in another order too. Product names stay as stored. Each table is narrowed to the keys
+    that the one before it names, so only the touched products' rows are ever joined.
     """
-    touched = changed_lines.select("product_id").distinct()
-    shop = draft.shop
-    stored = draft.read(BUYERS_REPORT).toDF("product_id", "name", "customers").drop("customers")
-    narrowed = shop.replace(
-        products=stored.join(touched, "product_id", "left_semi"),
-        order_lines=lookup_join(shop.lines, touched, "product_id", "left_semi"),
+    touched = changed_lines.select("product_id")
+    if not (changes := touched.count()):
+        return
+    stored = draft.matching(BUYERS_REPORT, touched.toDF("productID"), changes)
+    lines = materialize(draft.matching(ORDER_LINES, touched, changes).drop("quantity"))
+    count = lines.count()
+    orders = draft.matching(ORDERS, lines.selectExpr("order_id AS id"), count)
+    narrowed = Shop.of(
+        products=stored.selectExpr("productID AS id", "productName AS name"),
+        order_lines=lines,
+        orders=orders,
+        customers=draft.matching(CUSTOMERS, orders.selectExpr("customer_id AS id"), count),
     )
     draft.upsert(BUYERS_REPORT, buyers_report(narrowed))
 
@@ -97,7 +121,9 @@ def stale_rows(shop: Shop, changes: DataFrame, updates: DataFrame) -> DataFrame:
 
 def _buyers(shop: Shop) -> Children:
     bought, label = shop.replace(customers=_listed_customers(shop)).purchases, F.col("label")
-    return Children(bought, "product_id", "customer_id", label, BUYER_SEPARATOR, distinct=True)
+    return Children(
+        bought, "product_id", "customer_id", label, shop.lines, BUYER_SEPARATOR, distinct=True
+    )
 
 
 def _listed_customers(shop: Shop) -> DataFrame:

@@ -8,7 +8,6 @@ from retailflow.plans.changes import lines, products
 from retailflow.plans.changes.upkeep import apply_feeds
 from retailflow.schema import LINE_CHANGES, ORDER_LINES, ORDERS, PRODUCT_UPDATES, PRODUCTS
 from retailflow.sources.inputs import Inputs
-from retailflow.workspace import materialize
 
 
 def merge_line_changes(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -31,7 +30,7 @@ def validate_line_changes(spark: SparkSession, data_dir: str, root: str | None =
     """Tell for each line change whether it would be applied, and quarantine the others."""
     inputs = Inputs(spark, data_dir)
     draft = inputs.dataset(root, ORDER_LINES, ORDERS, PRODUCTS).draft()
-    judged = materialize(lines.judge_line_changes(draft.shop, inputs.read(LINE_CHANGES)))
-    draft.replace(lines.REFUSED_LINE_CHANGES, judged.where("verdict <> 'applied'"))
+    judged = lines.judge_line_changes(draft.shop, inputs.read(LINE_CHANGES))
+    judged = lines.record_verdicts(draft, judged)
     draft.publish()
     return judged.select("seq", "op", "order_id", "product_id", "verdict")

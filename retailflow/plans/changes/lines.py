@@ -7,6 +7,8 @@ first insert after its last delete, which two aggregations find without replayin
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,17 +16,20 @@ from retailflow.operators.integrity import flag_matches
 from retailflow.operators.joins import lookup_join
 from retailflow.operators.merge import REMOVED, unseen
 from retailflow.operators.ordered import over_groups, previous
-from retailflow.schema import LINE_CHANGES, ORDER_LINES, Table
+from retailflow.schema import LINE_CHANGES, ORDER_LINES, ORDERS, PRODUCTS, Table
 from retailflow.session import in_parallel
 from retailflow.shop import Shop
-from retailflow.sources.dataset import Draft
+from retailflow.sources.dataset import Draft, range_buckets
 from retailflow.workspace import materialize
 
 INSERT, DELETE = "insert", "delete"
 
 # ``inserted_seq`` is the change that added a line; it is null for lines that came with the load.
 TRACKED_LINES = ORDER_LINES.extended(inserted_seq="bigint")
-LINE_CHANGE_LOG = Table("line_change_log", LINE_CHANGES.columns, LINE_CHANGES.key)
+# ``met_loaded`` tells that a change's line was still as loaded when the change arrived.
+LINE_CHANGE_LOG = Table(
+    "line_change_log", {**LINE_CHANGES.columns, "met_loaded": "boolean"}, (*ORDER_LINES.key, "seq")
+)
 REFUSED_LINE_CHANGES = Table(
     "quarantine_line_changes", {**LINE_CHANGES.columns, "verdict": "string"}, LINE_CHANGES.key
 )
@@ -64,21 +69,50 @@ def merge_line_changes(draft: Draft, changes: DataFrame) -> DataFrame:
     """Apply changes to the stored order lines, and return the lines written or removed.
 
     All changes are also logged. The lines that a batch touches are settled from their whole log,
-    so it does not matter whether a change comes late, again, or in which batch.
+    so it does not matter whether a change comes late, again, or in which batch. If the dataset
+    holds ``REFUSED_LINE_CHANGES``, so are their verdicts: a late change can cause or lift a refusal.
     """
+    draft.create(LINE_CHANGE_LOG, range_buckets(draft.spark, "order_id"))
+    matching = partial(draft.matching, at_most=changes.count())
+    logged, lines, orders, products = in_parallel(
+        draft.spark,
+        lambda: matching(LINE_CHANGE_LOG, changes.select(_LINE)),
+        lambda: matching(TRACKED_LINES, changes.select(_LINE)),
+        lambda: matching(ORDERS, changes.selectExpr("order_id AS id")),
+        lambda: matching(PRODUCTS, changes.selectExpr("product_id AS id")),
+    )
+    shop = Shop.of(order_lines=lines, orders=orders, products=products)
     usable = changes.where(F.col("op").isin(INSERT, DELETE)).dropna(subset=_LINE)
-    logged = draft.read_or_empty(LINE_CHANGE_LOG)
-    touched = usable.select(_LINE).distinct()
-    history = usable.unionByName(lookup_join(logged, touched, _LINE, "left_semi"))
-    shop = draft.shop.replace(order_lines=draft.read(TRACKED_LINES))
-    patch, _ = in_parallel(
+    earlier = logged.drop("met_loaded")
+    still_loaded = lines.where("inserted_seq IS NULL").selectExpr(*_LINE, "true AS met_loaded")
+    fresh = lookup_join(unseen(usable, logged, ["seq"]), still_loaded, _LINE, "left")
+
+    def settle_verdicts() -> None:
+        if REFUSED_LINE_CHANGES in draft:
+            loaded = logged.where("met_loaded").select(still_loaded.columns).union(still_loaded)
+            at_first = shop.replace(order_lines=loaded.distinct())
+            record_verdicts(draft, judge_line_changes(at_first, changes.unionByName(earlier)))
+
+    patch, *_ = in_parallel(
         draft.spark,
-        lambda: draft.upsert(TRACKED_LINES, net_line_changes(shop, history)),
-        lambda: draft.append(LINE_CHANGE_LOG, unseen(usable, logged, ["seq"])),
+        lambda: draft.upsert(TRACKED_LINES, net_line_changes(shop, usable.unionByName(earlier))),
+        lambda: draft.append(LINE_CHANGE_LOG, fresh),
+        settle_verdicts,
     )
     return patch
 
 
+def record_verdicts(draft: Draft, judged: DataFrame) -> DataFrame:
+    """Bring the quarantine in line with these verdicts, and return them. Other changes stay in it."""
+    judged = materialize(judged)
+    draft.create(REFUSED_LINE_CHANGES, range_buckets(draft.spark, "seq"))
+    stored = draft.matching(REFUSED_LINE_CHANGES, judged.select("seq"))
+    compared = judged.join(stored.selectExpr("seq", "verdict AS earlier"), "seq", "left")
+    revised = compared.where("verdict <> coalesce(earlier, 'applied')")
+    draft.upsert(REFUSED_LINE_CHANGES, revised.withColumn(REMOVED, F.col("verdict") == "applied"))
+    return judged
+
+
 def judge_line_changes(shop: Shop, changes: DataFrame) -> DataFrame:
     """Every change once, with its ``verdict``: ``applied``, or the first reason why it is not.
 

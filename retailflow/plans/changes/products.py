@@ -7,32 +7,51 @@ from pyspark.sql import functions as F
 
 from retailflow.operators.joins import lookup_join
 from retailflow.operators.merge import latest_per_key
-from retailflow.schema import PRODUCTS
+from retailflow.schema import PRODUCT_UPDATES, PRODUCTS, Table
+from retailflow.session import in_parallel
 from retailflow.shop import Shop
-from retailflow.sources.dataset import Draft, Snapshot
+from retailflow.sources.dataset import Draft, range_buckets
 
 # The last update that a product has taken and their number; both are null before the first.
 TRACKED_PRODUCTS = PRODUCTS.extended(last_seq="bigint", update_count="bigint")
+# Every update of an existing product that has arrived, which tells a late one from a repeat.
+SEEN_UPDATES = Table("seen_product_updates", {"seq": "bigint"}, PRODUCT_UPDATES.key)
+LATE_UPDATES = Table(
+    "quarantine_product_updates",
+    {**PRODUCT_UPDATES.columns, "last_seq": "bigint", "reason": "string"},
+    PRODUCT_UPDATES.key,
+)
+IS_PENDING = "last_seq IS NULL OR seq > last_seq"
 
 # The column of an update that sets each column of a product.
 _SET_BY = {"name": "name", "currentPrice": "price", "availableQuantity": "stock"}
 
 
-def tracked_shop(snapshot: Snapshot) -> Shop:
-    """The typed tables, with products that know which updates they have taken."""
-    return snapshot.shop.replace(products=snapshot.read(TRACKED_PRODUCTS))
+def known_updates(products: DataFrame, updates: DataFrame) -> DataFrame:
+    """Once each, the updates of existing products.
+
+    Every row also has what its product had before the updates: ``old_name``, ``currentPrice``,
+    ``last_seq`` and ``update_count``.
+    """
+    before = TRACKED_PRODUCTS.conform(products).selectExpr(
+        "id AS product_id", "name AS old_name", "currentPrice", "last_seq", "update_count"
+    )
+    return lookup_join(updates.dropDuplicates(["seq"]), before, "product_id")
 
 
-def pending_updates(shop: Shop, updates: DataFrame) -> DataFrame:
-    """Once each, the updates of existing products that are newer than the last one these took.
+def quarantine_late_updates(draft: Draft, known: DataFrame) -> None:
+    """Set aside the updates that first arrive after their product has taken a later one.
 
-    Every row also has its product's ``currentPrice`` and ``update_count`` before the updates.
+    The product is right without them, but the price history cannot take them in any more.
     """
-    products = TRACKED_PRODUCTS.conform(shop.read(PRODUCTS)).select(
-        F.col("id").alias("product_id"), "currentPrice", "last_seq", "update_count"
+    draft.create(SEEN_UPDATES, range_buckets(draft.spark, "seq"))
+    unseen = known.join(draft.matching(SEEN_UPDATES, known.select("seq")), "seq", "left_anti")
+    late = unseen.where("seq < last_seq").withColumn("reason", F.lit("arrived_after_later_update"))
+    in_parallel(
+        draft.spark,
+        lambda: draft.append(LATE_UPDATES, late),
+        lambda: draft.append(SEEN_UPDATES, unseen),
     )
-    known = lookup_join(updates.dropDuplicates(["seq"]), products, "product_id")
-    return known.where("last_seq IS NULL OR seq > last_seq").drop("last_seq")
 
 
 def products_before_and_after(shop: Shop, updates: DataFrame) -> DataFrame:
@@ -48,22 +67,13 @@ def products_before_and_after(shop: Shop, updates: DataFrame) -> DataFrame:
     return shop.products.join(latest, "product_id", "left").withColumns(after).drop("seq")
 
 
-def merge_product_updates(draft: Draft, updates: DataFrame) -> DataFrame:
-    """Apply updates to the stored products, and return the products that took any."""
-    merged = (
-        pending_updates(tracked_shop(draft), updates)
-        .groupBy(F.col("product_id").alias("id"))
-        .agg(
-            *(F.max_by(source, "seq").alias(name) for name, source in _SET_BY.items()),
-            F.max("seq").alias("last_seq"),
-            (F.count("*") + F.coalesce(F.max("update_count"), F.lit(0))).alias("update_count"),
-        )
+def updated_products(pending: DataFrame) -> DataFrame:
+    """The products that take pending updates, as they end up, and if ``repriced`` or ``renamed``."""
+    latest = {name: F.max_by(source, "seq") for name, source in _SET_BY.items()}
+    return pending.groupBy(F.col("product_id").alias("id")).agg(
+        *(value.alias(name) for name, value in latest.items()),
+        F.max("seq").alias("last_seq"),
+        (F.count("*") + F.coalesce(F.max("update_count"), F.lit(0))).alias("update_count"),
+        F.max_by(F.expr("NOT price <=> currentPrice"), "seq").alias("repriced"),
+        F.max_by(F.expr("NOT name <=> old_name"), "seq").alias("renamed"),
     )
-    return draft.upsert(TRACKED_PRODUCTS, merged)
-
-
-def repriced(before: Shop, updated: DataFrame) -> DataFrame:
-    """The ``product_id`` of those updated products whose price is not what it was before."""
-    after = updated.selectExpr("id AS product_id", "currentPrice AS new_price")
-    compared = after.join(before.products, "product_id")
-    return compared.where("NOT currentPrice <=> new_price").select("product_id")

@@ -3,30 +3,41 @@
 from __future__ import annotations
 
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from retailflow.plans.buyers.report import BUYERS_REPORT, refresh_report
-from retailflow.plans.changes.lines import merge_line_changes
-from retailflow.plans.changes.products import merge_product_updates, repriced, tracked_shop
+from retailflow.plans.changes import products
+from retailflow.plans.changes.lines import TRACKED_LINES, merge_line_changes
+from retailflow.plans.changes.products import TRACKED_PRODUCTS
+from retailflow.plans.documents.refresh import CUSTOMER_COLLECTION, refresh_collection
 from retailflow.plans.pricing.history import log_price_changes
 from retailflow.plans.sales.totals import ORDER_TOTALS, refresh_totals
-from retailflow.schema import ORDER_LINES, PRICE_HISTORY, PRODUCTS
+from retailflow.schema import CUSTOMERS, ORDER_LINES, ORDERS, PRICE_HISTORY
 from retailflow.session import in_parallel
-from retailflow.sources.dataset import Draft
-from retailflow.workspace import temporary_tables
+from retailflow.sources.dataset import Draft, hash_buckets, range_buckets
+from retailflow.workspace import materialize, temporary_tables
+
+
+class Applied(NamedTuple):
+    """The order lines and the stored customer documents that a batch changed."""
+
+    lines: DataFrame
+    documents: DataFrame
 
 
 def apply_feeds(
     draft: Draft, line_changes: DataFrame | None = None, product_updates: DataFrame | None = None
-) -> DataFrame:
-    """Apply a batch of either feed or both, and return the order lines that it changed.
+) -> Applied:
+    """Apply a batch of either feed or both.
 
-    Whichever of the price history, the buyers report and the order totals the dataset holds are
-    brought up to date in the same draft. Applying a batch again changes nothing. Line changes may
-    come in any order; batches of product updates must follow ``seq`` for the history to be whole.
+    Whichever of the price history, the buyers report, the order totals, the customer documents and
+    the quarantine of line changes the dataset holds are brought up to date in the same draft.
+    Applying a batch again changes nothing. Line changes may come in any order; a product update
+    that comes in a later batch than its successor is quarantined.
     """
-    spark, before = draft.spark, tracked_shop(draft)
+    spark = draft.spark
 
     def change_lines() -> DataFrame:
         if line_changes is None:
@@ -36,16 +47,44 @@ def apply_feeds(
             refresh_report(draft, changed)
         return changed
 
-    def update_products() -> DataFrame:
-        if product_updates is None:
-            return PRODUCTS.empty(spark)
-        return merge_product_updates(draft, product_updates)
-
-    steps = [change_lines, update_products]
-    if product_updates is not None and PRICE_HISTORY in draft:
-        steps.append(partial(log_price_changes, draft, before, product_updates))
     with temporary_tables(spark):
-        changed_lines, updated_products, *_ = in_parallel(spark, *steps)
+        lines, updated = in_parallel(spark, change_lines, partial(_update, draft, product_updates))
         if ORDER_TOTALS in draft:
-            refresh_totals(draft, changed_lines, repriced(before, updated_products))
-    return changed_lines
+            refresh_totals(draft, lines, updated.where("repriced"))
+        if CUSTOMER_COLLECTION not in draft:
+            return Applied(lines, CUSTOMER_COLLECTION.empty(spark))
+        shown_differently = updated.where("repriced OR renamed")
+        return Applied(lines, refresh_collection(draft, lines, shown_differently))
+
+
+def partition_for_changes(draft: Draft) -> None:
+    """Lay the typed tables out by the keys that changes name, so a batch opens few of their files.
+
+    This rewrites a table the first time, and does nothing after that.
+    """
+    spark = draft.spark
+    layouts = [
+        (TRACKED_LINES, hash_buckets(spark, "product_id")),
+        (TRACKED_PRODUCTS, hash_buckets(spark, "id")),
+        (ORDERS, range_buckets(spark, "id")),
+        (CUSTOMERS, range_buckets(spark, "id")),
+    ]
+    in_parallel(spark, *(partial(draft.create, *each) for each in layouts if each[0] in draft))
+
+
+def _update(draft: Draft, updates: DataFrame | None) -> DataFrame:
+    """Apply product updates, and return the products that took any."""
+    if updates is None:
+        return TRACKED_PRODUCTS.extended(repriced="boolean", renamed="boolean").empty(draft.spark)
+    named = draft.matching(TRACKED_PRODUCTS, updates.selectExpr("product_id AS id"))
+    known = materialize(products.known_updates(named, updates))
+    pending = known.where(products.IS_PENDING)
+    updated = products.updated_products(pending)
+    steps = [
+        partial(draft.upsert, TRACKED_PRODUCTS, updated),
+        partial(products.quarantine_late_updates, draft, known),
+    ]
+    if PRICE_HISTORY in draft:
+        steps.append(partial(log_price_changes, draft, pending))
+    in_parallel(draft.spark, *steps)
+    return updated

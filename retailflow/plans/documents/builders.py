@@ -7,7 +7,7 @@ ascend by id and are ``[]`` when empty; null values are written out.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,10 +15,43 @@ from pyspark.sql import functions as F
 from retailflow.functions.formatting import format_zip, full_name, locality_line, street_line
 from retailflow.functions.json_text import json_object, record, with_array
 from retailflow.functions.money import line_amount
-from retailflow.operators.nesting import Children, few_per_key, nest, nest_in_pages
+from retailflow.operators.joins import with_children
+from retailflow.operators.nesting import Children, Level, nest, nest_in_pages
 from retailflow.shop import Shop
 
 
+@dataclass(frozen=True)
+class Branch:
+    """An array of objects, each of which may end in the array of an ``inner`` branch."""
+
+    name: str
+    objects: Children
+    inner: Branch | None = None
+    sums: Mapping[str, Column] = field(default_factory=dict)
+    """Columns that the objects show, each added up over their inner objects."""
+
+    def whole(self) -> Children:
+        """The objects, each with all that lies below it."""
+        objects, inner = self.objects, self.inner
+        if inner is None:
+            return objects
+        rows = nest(objects.rows, inner.name, inner.whole(), **self.sums)
+        return replace(objects, rows=rows, text=with_array(objects.text, inner.name))
+
+    def leaves(self) -> Children:
+        """One row for each object, at any depth, that has none below it."""
+        objects, inner = self.objects, self.inner
+        if inner is None:
+            return objects
+        rows, key, below = objects.rows, objects.order_by, inner.leaves()
+        if self.sums:
+            totals = (F.sum(value).alias(name) for name, value in self.sums.items())
+            rows = rows.join(inner.objects.rows.groupBy(key).agg(*totals), key, "left")
+        level = Level(key, objects.text, lambda head, listed: with_array(head, inner.name, listed))
+        rows = with_children(rows, below.rows, key)
+        return replace(below, rows=rows, key=objects.key, within=(level, *below.within))
+
+
 @dataclass(frozen=True)
 class Outline:
     """The top level of a collection: one document per root row, ending in one array."""
@@ -26,7 +59,7 @@ class Outline:
     roots: DataFrame
     head: Mapping[str, Column | str]
     """The keys before the array and their values; the first identifies the document."""
-    entries: Children
+    entries: Branch
 
 
 @dataclass(frozen=True)
@@ -42,15 +75,16 @@ class Collection:
     def documents(self, shop: Shop) -> DataFrame:
         """One row per document: its key, and its JSON text in ``doc``."""
         outline = self.outline(shop)
-        return self._render(nest(outline.roots, self.array, outline.entries), outline.head)
+        return self._render(nest(outline.roots, self.array, outline.entries.whole()), outline.head)
 
     def pages(self, shop: Shop, page_size: int) -> DataFrame:
-        """The documents with their outer array cut into pages of at most ``page_size`` entries.
+        """The documents cut into pages of at most ``page_size`` objects with none below them.
 
-        Every page repeats its document's other keys, and adds ``page`` and ``page_count``.
+        Every page repeats the other keys of its document, and of any customer or order that it
+        continues. It adds ``page`` and ``page_count``.
         """
         outline = self.outline(shop)
-        pages = nest_in_pages(outline.roots, self.array, outline.entries, page_size)
+        pages = nest_in_pages(outline.roots, self.array, outline.entries.leaves(), page_size)
         return self._render(pages, outline.head, "page", "page_count")
 
     def nested(self, shop: Shop) -> DataFrame:
@@ -65,27 +99,27 @@ class Collection:
         return rows.select(identifier[1], *paging, document).toDF(self.key, *paging, "doc")
 
 
-def _orders_with_items(shop: Shop, item: Column, **sums: Column) -> DataFrame:
-    short_orders = few_per_key(shop.lines, "order_id")
-    items = Children(shop.items, "order_id", "product_id", item, few_per_parent=short_orders)
-    return nest(shop.orders, "items", items, **sums)
+def _orders_with_items(shop: Shop, order: Column, item: Column, **sums: Column) -> Branch:
+    orders = Children(shop.orders, "customer_id", "order_id", order, shop.orders)
+    items = Children(shop.items, "order_id", "product_id", item, shop.lines)
+    return Branch("orders", orders, Branch("items", items), sums)
 
 
 def _products_with_customers(shop: Shop) -> Outline:
     """Every product, with one entry per line whose order has a customer, so buyers can repeat."""
     entry = json_object(CustomerID="customer_id", CustomerName=full_name())
     purchases = shop.replace(customers=shop.customers.withColumn("entry", entry)).purchases
+    buyers = Children(purchases, "product_id", "customer_id", F.col("entry"), shop.lines)
     return Outline(
         shop.products,
         {"ProductID": "product_id", "currentPrice": "currentPrice", "productName": "name"},
-        Children(purchases, "product_id", "customer_id", F.col("entry")),
+        Branch("customers", buyers),
     )
 
 
 def _customers_with_orders(shop: Shop) -> Outline:
     """Every customer with a known zip, with printed address, orders, their totals and items."""
     item = json_object(ProductID="product_id", Quantity="quantity", ProductName="name")
-    orders = _orders_with_items(shop, item, order_total=line_amount())
     order = json_object(
         order_id="order_id",
         order_total="order_total",
@@ -102,27 +136,25 @@ def _customers_with_orders(shop: Shop) -> Outline:
             "email": "email",
             "birthdate": "birthdate",
         },
-        Children(orders, "customer_id", "order_id", with_array(order, "items")),
+        _orders_with_items(shop, order, item, order_total=line_amount()),
     )
 
 
 def _zips_with_customers(shop: Shop) -> Outline:
     """Every zip, with its customers, their orders and the orders' items."""
     item = json_object(product_id="product_id", product_name="name", quantity="quantity")
-    orders = _orders_with_items(shop, item)
     order = json_object(order_id="order_id", datePlaced="datePlaced", dateShipped="dateShipped")
-    history = Children(orders, "customer_id", "order_id", with_array(order, "items"))
-    customers = nest(shop.customers, "orders", history)
     customer = json_object(
         customer_id="customer_id",
         customer_name=full_name(),
         email="email",
         printed_address_1=street_line(),
     )
+    residents = Children(shop.customers, "zip", "customer_id", customer, shop.customers)
     return Outline(
         shop.cities,
         {"zip": format_zip(), "city": "city", "state": "state"},
-        Children(customers, "zip", "customer_id", with_array(customer, "orders")),
+        Branch("customers", residents, _orders_with_items(shop, order, item)),
     )
 
 
@@ -142,6 +174,7 @@ def _products_with_orders(shop: Shop) -> Outline:
         quantity="quantity",
         customer=customer,
     )
+    sales = shop.lines_of(shop.located_orders)
     return Outline(
         shop.products,
         {
@@ -150,7 +183,7 @@ def _products_with_orders(shop: Shop) -> Outline:
             "current_price": "currentPrice",
             "available_quantity": "availableQuantity",
         },
-        Children(shop.lines_of(shop.located_orders), "product_id", "order_id", order),
+        Branch("orders", Children(sales, "product_id", "order_id", order, shop.lines)),
     )
 
 

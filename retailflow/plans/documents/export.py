@@ -1,4 +1,4 @@
-"""Writing the collections, and bringing a written one up to date."""
+"""Writing the collections, and reading them back."""
 
 from __future__ import annotations
 
@@ -8,19 +8,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailflow.operators.joins import lookup_join, union_all
-from retailflow.operators.merge import overlay
-from retailflow.plans.changes.lines import net_line_changes
-from retailflow.plans.changes.products import products_before_and_after
-from retailflow.plans.documents.builders import COLLECTIONS, CUSTOMER_DOCUMENTS, Collection
-from retailflow.plans.sales.totals import orders_reached
-from retailflow.schema import ORDER_LINES, SHOP_TABLES
+from retailflow.operators.joins import union_all
+from retailflow.plans.documents.builders import COLLECTIONS, Collection
+from retailflow.schema import SHOP_TABLES
 from retailflow.session import in_parallel
-from retailflow.shop import Shop
-from retailflow.sources.dataset import Dataset
+from retailflow.sources.dataset import Dataset, Snapshot
 from retailflow.sources.filesystem import Location
 from retailflow.sources.json_lines import read_json_text, write_json_lines
-from retailflow.workspace import materialize
+from retailflow.workspace import temporary_tables
 
 # Records what an export folder is being filled from, so that a rerun continues from the same.
 SOURCE_FILE = "_source.json"
@@ -29,50 +24,47 @@ SOURCE_FILE = "_source.json"
 def export_dataset(
     spark: SparkSession, root: str, export_folder: str, page_size: int | None = None
 ) -> DataFrame:
-    """Write all four collections from one version of a dataset, and describe the written files.
+    """Do ``write_collections`` for the dataset at ``root``, and describe the written files."""
+    write_collections(Dataset(spark, root), export_folder, page_size)
+    return union_all(_describe(spark, export_folder, collection) for collection in COLLECTIONS)
+
+
+def is_begun(spark: SparkSession, export_folder: str) -> bool:
+    """Whether an export to this folder has chosen its version, be it finished or not."""
+    return (Location(spark, export_folder) / SOURCE_FILE).exists()
+
+
+def write_collections(
+    dataset: Dataset, export_folder: str, page_size: int | None = None
+) -> Snapshot:
+    """Write all four collections from one version of a dataset, and return that version.
 
     A rerun writes only the collections that are missing, from the version the first run chose.
     With ``page_size``, documents are written in pages.
     """
-    dataset, folder = Dataset(spark, root), Location(spark, export_folder)
+    spark, folder = dataset.spark, Location(dataset.spark, export_folder)
     request = {"dataset": dataset.root.absolute(), "page_size": page_size}
     source_file = folder / SOURCE_FILE
     if not source_file.exists():
         current = dataset.current()
         if not all(table in current for table in SHOP_TABLES):
-            raise LookupError(f"{root} does not hold all the typed tables")
+            raise LookupError(f"{dataset.root.path} does not hold all the typed tables")
         source_file.create_text(json.dumps({**request, "version": current.version}))
     source = json.loads(source_file.read_text())
     version = source.pop("version")
     if source != request:
         raise FileExistsError(f"{export_folder} holds another export: {source}")
-    shop = dataset.at(version).shop
+    snapshot = dataset.at(version)
+    shop = snapshot.shop
 
     def write(collection: Collection) -> None:
         if not (folder / collection.name).exists():
             rows = collection.pages(shop, page_size) if page_size else collection.documents(shop)
             write_json_lines(rows, f"{folder.path}/{collection.name}")
 
-    in_parallel(spark, *(partial(write, collection) for collection in COLLECTIONS))
-    return union_all(_describe(spark, folder.path, collection) for collection in COLLECTIONS)
-
-
-def refresh_customer_documents(
-    shop: Shop, changes: DataFrame, updates: DataFrame, old_folder: str, new_folder: str
-) -> DataFrame:
-    """Write the customer collection as it is after both feeds, and return the changed documents.
-
-    ``old_folder`` holds the collection of ``shop``. Only the customers that a change reaches are
-    rebuilt; all other documents are copied as text. If ``new_folder`` is complete already, from an
-    earlier run, it is left as it is.
-    """
-    spark = changes.sparkSession
-    rebuilt = materialize(CUSTOMER_DOCUMENTS.documents(_reached_part(shop, changes, updates)))
-    old = read_documents(spark, old_folder, customer_id="bigint")
-    if not Location(spark, new_folder).exists():
-        write_json_lines(overlay(old, rebuilt, ["customer_id"]), new_folder)
-    compared = rebuilt.join(old.withColumnRenamed("doc", "old_doc"), "customer_id", "left")
-    return compared.where(~F.col("doc").eqNullSafe(F.col("old_doc"))).drop("old_doc")
+    with temporary_tables(spark):
+        in_parallel(spark, *(partial(write, collection) for collection in COLLECTIONS))
+    return snapshot
 
 
 def read_documents(spark: SparkSession, folder: str, **leading: str) -> DataFrame:
@@ -89,26 +81,6 @@ def read_documents(spark: SparkSession, folder: str, **leading: str) -> DataFram
     return read_json_text(spark, folder).select(*columns, "doc")
 
 
-def _reached_part(shop: Shop, changes: DataFrame, updates: DataFrame) -> Shop:
-    """The tables after both feeds, narrowed to the customers whose documents may have changed."""
-    changed_lines, products = in_parallel(
-        changes.sparkSession,
-        lambda: materialize(net_line_changes(shop, changes)),
-        lambda: materialize(products_before_and_after(shop, updates)),
-    )
-    shown_differently = products.where("NOT (name <=> new_name AND currentPrice <=> new_price)")
-    reached = orders_reached(shop, changed_lines, shown_differently)
-    customers = shop.orders.join(reached, "order_id").select("customer_id").distinct()
-    orders = materialize(lookup_join(shop.orders, customers, "customer_id", "left_semi"))
-    lines = overlay(shop.lines, changed_lines, ORDER_LINES.key)
-    return shop.replace(
-        customers=shop.customers.join(orders.select("customer_id").distinct(), "customer_id"),
-        orders=orders,
-        order_lines=lines.join(orders, "order_id", "left_semi"),
-        products=products.selectExpr("product_id", "new_name AS name", "new_price AS currentPrice"),
-    )
-
-
 def _describe(spark: SparkSession, export_folder: str, collection: Collection) -> DataFrame:
     outer_array = F.from_json("doc", f"{collection.array} array<struct<>>", {"mode": "FAILFAST"})
     sizes = read_json_text(spark, f"{export_folder}/{collection.name}").select(

@@ -4,21 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from retailflow.plans.documents import audit, export
+from retailflow.plans.changes.upkeep import apply_feeds
+from retailflow.plans.documents import audit, export, full_run, refresh
 from retailflow.plans.documents.builders import (
     CUSTOMER_DOCUMENTS,
     PRODUCT_DOCUMENTS,
     PRODUCT_ORDER_DOCUMENTS,
     REGION_DOCUMENTS,
 )
-from retailflow.schema import LINE_CHANGES, PRODUCT_UPDATES, SHOP_TABLES
-from retailflow.sources.filesystem import Location
+from retailflow.schema import CSV_LINES, LINE_CHANGES, PRODUCT_UPDATES, SHOP_TABLES
 from retailflow.sources.inputs import Inputs
 from retailflow.sources.json_lines import write_json_lines
 from retailflow.workspace import new_folder
 
-ORDERS_PER_PAGE = 250
-CUSTOMERS_PER_PAGE = 100
+PAGE_SIZE = 250
 
 
 def export_product_documents(
@@ -49,20 +48,31 @@ def export_product_order_documents(
     return _export(PRODUCT_ORDER_DOCUMENTS.documents(Inputs(spark, data_dir).shop), folder)
 
 
+def export_product_pages(
+    spark: SparkSession, data_dir: str, folder: str | None = None, page_size: int = PAGE_SIZE
+) -> DataFrame:
+    """Export the product documents in pages, so that no best seller outgrows a document."""
+    return _export(PRODUCT_DOCUMENTS.pages(Inputs(spark, data_dir).shop, page_size), folder)
+
+
+def export_customer_pages(
+    spark: SparkSession, data_dir: str, folder: str | None = None, page_size: int = PAGE_SIZE
+) -> DataFrame:
+    """Export the customer documents in pages of items, so that no large account outgrows one."""
+    return _export(CUSTOMER_DOCUMENTS.pages(Inputs(spark, data_dir).shop, page_size), folder)
+
+
 def export_product_order_pages(
-    spark: SparkSession, data_dir: str, folder: str | None = None, page_size: int = ORDERS_PER_PAGE
+    spark: SparkSession, data_dir: str, folder: str | None = None, page_size: int = PAGE_SIZE
 ) -> DataFrame:
     """Export the product order documents in pages, so that no best seller outgrows a document."""
     return _export(PRODUCT_ORDER_DOCUMENTS.pages(Inputs(spark, data_dir).shop, page_size), folder)
 
 
 def export_region_pages(
-    spark: SparkSession,
-    data_dir: str,
-    folder: str | None = None,
-    page_size: int = CUSTOMERS_PER_PAGE,
+    spark: SparkSession, data_dir: str, folder: str | None = None, page_size: int = PAGE_SIZE
 ) -> DataFrame:
-    """Export the region documents in pages of customers, since zips do not multiply with sales."""
+    """Export the region documents in pages of items, since zips do not multiply with sales."""
     return _export(REGION_DOCUMENTS.pages(Inputs(spark, data_dir).shop, page_size), folder)
 
 
@@ -75,19 +85,32 @@ def export_all_collections(
     return export.export_dataset(spark, dataset.root.path, folder)
 
 
+def rebuild_and_export(
+    spark: SparkSession, data_dir: str, folder: str | None = None, root: str | None = None
+) -> DataFrame:
+    """Go from a CSV delivery to the typed tables, the stored buyers report and all collections.
+
+    The delivery is the table of its lines; ``full_run.run_from_folder`` takes the files instead.
+    """
+    inputs, folder = Inputs(spark, data_dir), folder or new_folder(spark, "export")
+    return full_run.run_from_lines(inputs.read(CSV_LINES), inputs.dataset(root), folder)
+
+
 def refresh_customer_documents(
-    spark: SparkSession, data_dir: str, folder: str | None = None
+    spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
-    """Bring the customer documents up to date after both feeds, and return the changed ones.
+    """Bring the stored customer documents up to date after both feeds; return the changed ones.
 
-    The collection in ``<folder>/cust``, exported first if need be, becomes ``cust_refreshed``.
+    They are a table of the dataset at ``root``, stored first if need be, and are published together
+    with the lines and products that they show.
     """
     inputs = Inputs(spark, data_dir)
-    old = f"{folder or new_folder(spark, 'export')}/{CUSTOMER_DOCUMENTS.name}"
-    if not Location(spark, old).exists():
-        write_json_lines(CUSTOMER_DOCUMENTS.documents(inputs.shop), old)
-    feeds = inputs.read(LINE_CHANGES), inputs.read(PRODUCT_UPDATES)
-    return export.refresh_customer_documents(inputs.shop, *feeds, old, f"{old}_refreshed")
+    draft = inputs.dataset(root, *SHOP_TABLES).draft()
+    if refresh.CUSTOMER_COLLECTION not in draft:
+        refresh.store_collection(draft)
+    applied = apply_feeds(draft, inputs.read(LINE_CHANGES), inputs.read(PRODUCT_UPDATES))
+    draft.publish()
+    return applied.documents
 
 
 def read_back_customer_documents(

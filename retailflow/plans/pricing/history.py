@@ -7,10 +7,9 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retailflow.operators.identifiers import id_after
 from retailflow.operators.ordered import following, over_groups, previous, row_number
-from retailflow.plans.changes.products import pending_updates
-from retailflow.schema import PRICE_HISTORY, Table
+from retailflow.plans.changes.products import known_updates
+from retailflow.schema import PRICE_HISTORY, PRODUCTS, Table
 from retailflow.shop import Shop
 from retailflow.sources.dataset import Draft
 from retailflow.workspace import materialize
@@ -26,34 +25,36 @@ PRICE_PERIODS = Table(
     },
     ("product_id", "period_no"),
 )
+# The mark that spares a batch from searching the whole log for its last id.
+LAST_ID = "price_history:last_id"
+
+_IS_CHANGE = "oldPrice <> newPrice"
 
 
 def price_steps(shop: Shop, updates: DataFrame) -> DataFrame:
-    """Every pending update with the price before it (``oldPrice``) and after it (``newPrice``)."""
-    new_price = F.col("price").alias("newPrice")
-    pending = materialize(
-        pending_updates(shop, updates).select("product_id", "seq", "ts", new_price, "currentPrice")
-    )
-    old_price = previous(F.col("newPrice"), first=F.col("currentPrice"))
-    return over_groups(pending, ["product_id"], ["seq"], oldPrice=old_price).drop("currentPrice")
+    """Every update with the price before it (``oldPrice``) and after it (``newPrice``)."""
+    known = known_updates(shop.read(PRODUCTS), updates)
+    return _steps(materialize(known.select("product_id", "seq", "ts", "price", "currentPrice")))
 
 
 def price_changes(shop: Shop, updates: DataFrame) -> DataFrame:
     """The steps from one price to another. Steps to or from no price at all are not changes."""
-    return price_steps(shop, updates).where(F.col("oldPrice") != F.col("newPrice"))
+    return price_steps(shop, updates).where(_IS_CHANGE)
 
 
-def log_price_changes(draft: Draft, before: Shop, updates: DataFrame) -> None:
-    """Append to the price history the changes that updates make to the products of ``before``.
+def log_price_changes(draft: Draft, pending: DataFrame) -> None:
+    """Append to the price history the changes in the ``known_updates`` that are still to be taken.
 
     The new rows continue the log's ids in ``seq`` order, and get the current time if their update
-    has none. Updates that a product has already taken are skipped, so none is logged twice.
+    has none.
     """
-    changes = materialize(price_changes(before, updates))
+    if LAST_ID not in draft.marks:
+        draft.marks[LAST_ID] = draft.read(PRICE_HISTORY).agg(F.max("id")).first()[0] or 0
+    changes = materialize(_steps(pending).where(_IS_CHANGE))
     numbered = over_groups(changes, [], ["seq"], id=row_number())
     now = F.lit(f"{datetime.now(timezone.utc):%Y-%m-%d %H:%M:%S}").cast("timestamp_ntz")
-    next_id = id_after(draft.read(PRICE_HISTORY), "id", F.col("id"))
-    draft.append(PRICE_HISTORY, numbered.withColumns({"id": next_id, "ts": F.coalesce("ts", now)}))
+    completed = {"id": F.col("id") + draft.marks[LAST_ID], "ts": F.coalesce("ts", now)}
+    draft.marks[LAST_ID] += draft.append(PRICE_HISTORY, numbered.withColumns(completed)).count()
 
 
 def price_periods(shop: Shop, updates: DataFrame) -> DataFrame:
@@ -76,3 +77,9 @@ def price_periods(shop: Shop, updates: DataFrame) -> DataFrame:
         valid_to=following(F.col("valid_from")),
     )
     return PRICE_PERIODS.conform(periods)
+
+
+def _steps(known: DataFrame) -> DataFrame:
+    prices = known.selectExpr("product_id", "seq", "ts", "price AS newPrice", "currentPrice")
+    old_price = previous(F.col("newPrice"), first=F.col("currentPrice"))
+    return over_groups(prices, ["product_id"], ["seq"], oldPrice=old_price).drop("currentPrice")

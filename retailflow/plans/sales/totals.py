@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailflow.functions.money import line_amount, total
-from retailflow.operators.joins import lookup_join
-from retailflow.schema import Table
+from retailflow.schema import ORDER_LINES, ORDERS, PRODUCTS, Table
 from retailflow.shop import Shop
-from retailflow.sources.dataset import Draft
+from retailflow.sources.dataset import Draft, Snapshot
 from retailflow.workspace import materialize
 
 ORDER_TOTALS = Table(
@@ -36,17 +35,19 @@ def order_totals(shop: Shop) -> DataFrame:
 
 def refresh_totals(draft: Draft, changed_lines: DataFrame, repriced: DataFrame) -> None:
     """Recompute the stored totals of the orders with a changed line or a repriced product."""
-    shop = draft.shop
-    reached = orders_reached(shop, changed_lines, repriced)
-    narrowed = shop.replace(
-        orders=shop.orders.join(reached, "order_id", "left_semi"),
-        order_lines=lookup_join(shop.lines, reached, "order_id", "left_semi"),
-    )
-    draft.upsert(ORDER_TOTALS, order_totals(narrowed))
+    reached = orders_reached(draft, changed_lines, repriced)
+    draft.upsert(ORDER_TOTALS, order_totals(with_items(draft, reached)))
+
+
+def orders_reached(snapshot: Snapshot, changed_lines: DataFrame, products: DataFrame) -> DataFrame:
+    """The orders that have a changed line, or a line of one of these products."""
+    by_product = snapshot.matching(ORDER_LINES, products.selectExpr("id AS product_id"))
+    ids = materialize(changed_lines.select("order_id").union(by_product.select("order_id")))
+    return materialize(snapshot.matching(ORDERS, ids.toDF("id")).withColumnRenamed("id", "order_id"))
 
 
-def orders_reached(shop: Shop, changed_lines: DataFrame, changed_products: DataFrame) -> DataFrame:
-    """The distinct ``order_id`` of changed lines and of the lines of changed products."""
-    by_product = lookup_join(shop.lines, changed_products, "product_id", "left_semi")
-    reached = changed_lines.select("order_id").union(by_product.select("order_id"))
-    return materialize(reached.distinct())
+def with_items(snapshot: Snapshot, orders: DataFrame) -> Shop:
+    """The shop narrowed to these orders, their lines and the products on these."""
+    lines = materialize(snapshot.matching(ORDER_LINES, orders.select("order_id")))
+    products = snapshot.matching(PRODUCTS, lines.selectExpr("product_id AS id"))
+    return snapshot.shop.replace(orders=orders, order_lines=lines, products=products)

@@ -8,10 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from retailflow.operators.integrity import any_null, flag_matches
 from retailflow.operators.merge import add_to_totals, unseen
+from retailflow.plans.changes.lines import TRACKED_LINES
 from retailflow.plans.loading.tables import count_units, typed_rows, with_original
 from retailflow.schema import ORDER_EXTRACT, ORDER_LINES, ORDERS, UNIT_EXTRACT, Extract, Table
 from retailflow.session import in_parallel
-from retailflow.sources.dataset import Dataset, Draft
+from retailflow.sources.dataset import Dataset, Draft, range_buckets
 from retailflow.streaming.runner import UNTIL_CAUGHT_UP, Trigger, keep_current
 from retailflow.workspace import materialize
 
@@ -28,7 +29,8 @@ def ingest_units(
 
     def add_units(draft: Draft, units: DataFrame) -> None:
         arrived = materialize(count_units(typed_rows(units, UNIT_EXTRACT)))
-        stored = draft.read_or_empty(ORDER_LINES)
+        draft.create(TRACKED_LINES, range_buckets(draft.spark, "order_id"))
+        stored = draft.matching(ORDER_LINES, arrived.select(*ORDER_LINES.key))
         draft.upsert(ORDER_LINES, add_to_totals(arrived, stored, ORDER_LINES.key))
 
     def apply_batch(draft: Draft, units: DataFrame) -> None:
@@ -55,7 +57,9 @@ def ingest_orders(
 
     def apply_batch(draft: Draft, orders: DataFrame) -> None:
         keyed = typed_rows(orders, ORDER_EXTRACT).dropna(subset=["id"])
-        fresh = unseen(keyed, draft.read_or_empty(ARRIVED_ORDERS), ARRIVED_ORDERS.key)
+        draft.create(ARRIVED_ORDERS, range_buckets(draft.spark, "id"))
+        earlier = draft.matching(ARRIVED_ORDERS, keyed.select("id"))
+        fresh = unseen(keyed, earlier, ARRIVED_ORDERS.key)
         flagged = flag_matches(fresh, "customer_id", customer_ids, "known")
         is_orphan = F.col("customer_id").isNotNull() & ~F.col("known")
         in_parallel(

@@ -10,10 +10,13 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from retailflow.operators.joins import union_all
 from retailflow.plans.buyers.jobs import dataset_with_report
-from retailflow.plans.buyers.report import BUYERS_REPORT
+from retailflow.plans.buyers.report import BUYERS_REPORT, keep_view_live, live_report
+from retailflow.plans.changes.lines import REFUSED_LINE_CHANGES
 from retailflow.plans.loading.tables import typed_rows
 from retailflow.plans.sales.totals import ORDER_TOTALS, order_totals
 from retailflow.schema import (
@@ -31,11 +34,34 @@ from retailflow.schema import (
 from retailflow.sources.dataset import Dataset, Snapshot
 from retailflow.sources.inputs import Inputs
 from retailflow.streaming import ingest
-from retailflow.streaming.maintenance import LINE_ACTIVITY, follow_feeds, maintain_line_activity
+from retailflow.streaming.maintenance import (
+    LINE_ACTIVITY,
+    follow_and_record,
+    follow_feeds,
+    maintain_line_activity,
+)
 from retailflow.streaming.replay import ARRIVAL_ORDER, SEQ_ORDER, Archive, replay
 from retailflow.workspace import materialize
 
 DELIVERIES = 3
+# Rows of the report, of the price history and of the quarantine, side by side.
+FOLLOWED_STATE = Table(
+    "followed_state",
+    {
+        "record_kind": "string",
+        "product_id": "bigint",
+        "seq": "bigint",
+        "stored_name": "string",
+        "live_name": "string",
+        "customers": "string",
+        "log_id": "bigint",
+        "oldPrice": "decimal(6,2)",
+        "newPrice": "decimal(6,2)",
+        "ts": "timestamp_ntz",
+        "order_id": "bigint",
+        "verdict": "string",
+    },
+)
 
 
 def buyers_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -59,6 +85,32 @@ def price_history_stream(spark: SparkSession, data_dir: str, root: str | None =
     return _replay(inputs, dataset, follow_updates, SEQ_ORDER, PRODUCT_UPDATES).read(PRICE_HISTORY)
 
 
+def report_and_history_stream(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
+    """Follow both feeds: keep report, view and price history current, and quarantine refusals.
+
+    Returns the rows of all three tables, told apart by ``record_kind``.
+    """
+    inputs = Inputs(spark, data_dir)
+    dataset = dataset_with_report(inputs, root)
+    keep_view_live(dataset)
+    feeds = (LINE_CHANGES, ARRIVAL_ORDER), (PRODUCT_UPDATES, SEQ_ORDER)
+    archives = [Archive(feed, inputs.read(feed), order) for feed, order in feeds]
+    replay(dataset, archives, follow_and_record, DELIVERIES)
+
+    final = dataset.current()
+    stored = final.read(BUYERS_REPORT).toDF("product_id", "stored_name", "customers")
+    live = live_report(final).selectExpr("productID AS product_id", "productName AS live_name")
+    records = {
+        "report": stored.join(live, "product_id"),
+        "price": final.read(PRICE_HISTORY).withColumnRenamed("id", "log_id"),
+        "refused": final.read(REFUSED_LINE_CHANGES),
+    }
+    kinds = (rows.withColumn("record_kind", F.lit(kind)) for kind, rows in records.items())
+    return union_all(map(FOLLOWED_STATE.conform, kinds))
+
+
 def order_totals_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Keep every order's total current from two streams, line changes and product updates."""
     inputs = Inputs(spark, data_dir)

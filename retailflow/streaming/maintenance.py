@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from retailflow.operators.merge import add_to_totals, unseen
-from retailflow.plans.changes.lines import DELETE, INSERT
-from retailflow.plans.changes.upkeep import apply_feeds
-from retailflow.schema import LINE_CHANGES, PRODUCT_UPDATES, Table
-from retailflow.sources.dataset import Dataset, Draft
+from retailflow.plans.changes.lines import DELETE, INSERT, REFUSED_LINE_CHANGES
+from retailflow.plans.changes.upkeep import apply_feeds, partition_for_changes
+from retailflow.schema import LINE_CHANGES, PRICE_HISTORY, PRODUCT_UPDATES, Table
+from retailflow.sources.dataset import Dataset, Draft, hash_buckets, range_buckets
 from retailflow.streaming.runner import UNTIL_CAUGHT_UP, Trigger, keep_current
 
 COUNTED_CHANGES = Table("counted_line_changes", LINE_CHANGES.columns, LINE_CHANGES.key)
@@ -58,10 +58,27 @@ def follow_feeds(
 
         apply_feeds(draft, **{table.name: rows_of(table) for table, _ in feeds})
 
+    prepared = dataset.draft()
+    partition_for_changes(prepared)
+    prepared.publish()
     name = "_and_".join(table.name for table, _ in feeds)
     return keep_current(dataset, name, merged, apply_batch, trigger)
 
 
+def follow_and_record(
+    dataset: Dataset,
+    line_changes: DataFrame,
+    product_updates: DataFrame,
+    trigger: Trigger = UNTIL_CAUGHT_UP,
+) -> StreamingQuery:
+    """Follow both feeds, and keep a price history and a quarantine of refused line changes."""
+    draft = dataset.draft()
+    draft.create(PRICE_HISTORY)
+    draft.create(REFUSED_LINE_CHANGES)
+    draft.publish()
+    return follow_feeds(dataset, line_changes, product_updates, trigger)
+
+
 def maintain_line_activity(
     dataset: Dataset, line_changes: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
@@ -71,9 +88,10 @@ def maintain_line_activity(
 
 def _count_activity(draft: Draft, batch: DataFrame) -> None:
     countable = batch.where(F.col("op").isin(INSERT, DELETE)).dropna(subset=["product_id"])
-    fresh = draft.append(
-        COUNTED_CHANGES, unseen(countable, draft.read_or_empty(COUNTED_CHANGES), ["seq"])
-    )
+    draft.create(COUNTED_CHANGES, range_buckets(draft.spark, "seq"))
+    draft.create(LINE_ACTIVITY, hash_buckets(draft.spark, "CAST(hour_start AS date)"))
+    counted = draft.matching(COUNTED_CHANGES, countable.select("seq"))
+    fresh = draft.append(COUNTED_CHANGES, unseen(countable, counted, ["seq"]))
     is_insert, ts = F.col("op") == INSERT, F.col("ts")
     # ``date_trunc`` would go through the session's time zone, and so through its clock changes.
     hour = F.make_timestamp_ntz(F.year(ts), F.month(ts), F.day(ts), F.hour(ts), F.lit(0), F.lit(0))
@@ -82,5 +100,5 @@ def _count_activity(draft: Draft, batch: DataFrame) -> None:
         F.count_if(~is_insert).alias("delete_count"),
         F.coalesce(F.sum(F.when(is_insert, F.col("quantity"))), F.lit(0)).alias("inserted_units"),
     )
-    stored = draft.read_or_empty(LINE_ACTIVITY)
+    stored = draft.matching(LINE_ACTIVITY, counts.select(*LINE_ACTIVITY.key))
     draft.upsert(LINE_ACTIVITY, add_to_totals(counts, stored, LINE_ACTIVITY.key))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,11 +39,19 @@ def keep_current(
     A batch's number is published together with its tables. After a stop Spark may deliver the last
     batch again, and that number tells whether it has been applied. The checkpoint lies under the
     dataset's root, so starting a query of the same ``name`` resumes it.
+
+    The numbers mean something only with that checkpoint. If it is lost or set back, the query fails,
+    since it could neither skip a batch nor apply it safely.
     """
+    checkpoint = dataset.root / f"checkpoints/{name}"
 
     def handle(batch: DataFrame, batch_no: int) -> None:
         draft = dataset.draft()
-        if batch_no <= draft.marks.get(name, -1):
+        query_id = json.loads((checkpoint / "metadata").read_text())["id"]
+        last_batch = draft.marks.get(name, -1)
+        if draft.marks.setdefault(f"{name}:query", query_id) != query_id or batch_no < last_batch:
+            raise RuntimeError(f"{checkpoint.path} is not the checkpoint of batch {last_batch}")
+        if batch_no == last_batch:
             return
         with temporary_tables(dataset.spark):
             apply_batch(draft, batch)
@@ -51,7 +60,7 @@ def keep_current(
 
     return (
         stream.writeStream.foreachBatch(handle)
-        .option("checkpointLocation", f"{dataset.root.path}/checkpoints/{name}")
+        .option("checkpointLocation", checkpoint.path)
         .trigger(**trigger)
         .start()
     )

@@ -34,6 +34,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample_dir() -> Callable[[str], str]:
     """The folder of sample tables at a scale such as ``sf0.001``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder of sample tables")
     return lambda scale: os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 

@@ -12,8 +12,9 @@ from retailflow.plans.buyers.jobs import (
     buyers_after_insert,
     dataset_with_report,
 )
-from retailflow.plans.buyers.report import BUYERS_REPORT
+from retailflow.plans.buyers.report import BUYERS_REPORT, keep_view_live
 from retailflow.plans.changes import jobs, lines
+from retailflow.plans.changes.products import LATE_UPDATES
 from retailflow.plans.changes.upkeep import apply_feeds
 from retailflow.plans.pricing.jobs import price_history
 from retailflow.plans.sales.totals import ORDER_TOTALS, order_totals
@@ -27,7 +28,7 @@ from retailflow.schema import (
 )
 from retailflow.sources.inputs import Inputs
 from tests.building import table_frame, write_inputs
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, rows_of
 
 NOON = datetime(2025, 1, 1, 12)
 
@@ -67,15 +68,18 @@ def test_verdicts_match_a_replay(spark, histories):
 
 
 @pytest.mark.parametrize("batches", [[{0, 1, 2, 3}], [{3}, {0, 2}, {1, 3}], [{1}, {2, 3}, {0}]])
-def test_lines_match_a_replay_however_the_changes_arrive(spark, histories, tmp_path, batches):
-    folder, changes, _, final_lines = histories
+def test_lines_and_verdicts_match_a_replay_in_any_batches(spark, histories, tmp_path, batches):
+    folder, changes, applied, final_lines = histories
     dataset = Inputs(spark, folder).dataset(str(tmp_path), ORDERS, PRODUCTS, ORDER_LINES)
     for steps in batches:
         draft = dataset.draft()
+        draft.create(lines.REFUSED_LINE_CHANGES)
         batch = [change for change in changes if change[0] // 1000 in steps]
         lines.merge_line_changes(draft, table_frame(spark, LINE_CHANGES, batch))
         draft.publish()
     assert sorted(dataset.current().read(lines.TRACKED_LINES).collect()) == final_lines
+    refused = dataset.current().read(lines.REFUSED_LINE_CHANGES).collect()
+    assert sorted(row.seq for row in refused) == [seq for seq, *_ in changes if seq not in applied]
 
 
 def test_overlapping_batches_keep_every_derived_table_current(spark, awkward_dir, tmp_path):
@@ -104,6 +108,30 @@ def test_an_update_without_a_time_is_logged_at_the_current_time(spark, dataset):
     assert timedelta(0) <= datetime.now(timezone.utc) - logged_at < timedelta(minutes=10)
 
 
+def test_a_late_update_is_quarantined_once_and_a_repeat_is_not(spark, dataset):
+    draft = dataset.draft()
+    draft.replace(PRODUCTS, table_frame(spark, PRODUCTS, [(1, "Mug", Decimal(9), 0)]))
+    draft.create(PRICE_HISTORY)
+    for batch in [1, 3], [1, 2, 4], [2, 3]:
+        updates = [(seq, 1, "Mug", Decimal(seq), 0, NOON) for seq in batch]
+        apply_feeds(draft, product_updates=table_frame(spark, PRODUCT_UPDATES, updates))
+    late = draft.read(LATE_UPDATES).select("seq", "price", "last_seq", "reason")
+    assert late.collect() == [(2, 2, 3, "arrived_after_later_update")]
+    log = draft.read(PRICE_HISTORY).select("id", "oldPrice", "newPrice")
+    assert sorted(log.collect()) == [(1, 9, 1), (2, 1, 3), (3, 3, 4)]
+
+
+def test_the_view_follows_what_is_published(spark, awkward_dir, tmp_path):
+    dataset = dataset_with_report(Inputs(spark, awkward_dir), str(tmp_path))
+    keep_view_live(dataset, "live_buyers")
+    before, draft = rows_of(spark.table("live_buyers")), dataset.draft()
+    inserts = [(order, "insert", order, 29, 1, NOON) for order in range(251, 260)]
+    apply_feeds(draft, table_frame(spark, LINE_CHANGES, inserts))
+    assert rows_of(spark.table("live_buyers")) == before
+    stored = draft.publish().read(BUYERS_REPORT)
+    assert rows_of(spark.table("live_buyers")) == rows_of(stored) != before
+
+
 def test_refused_changes_are_quarantined(spark, awkward_dir, dataset):
     verdicts = jobs.validate_line_changes(spark, awkward_dir, dataset.root.path).collect()
     refused = dataset.current().read(lines.REFUSED_LINE_CHANGES).collect()

@@ -7,14 +7,19 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from retailflow.catalog import all_jobs
 from retailflow.equivalent_sql import equivalent_sql
+from retailflow.operators import nesting
 from retailflow.plans.documents import audit, export, jobs
 from retailflow.plans.documents.builders import COLLECTIONS, CUSTOMER_DOCUMENTS
+from retailflow.plans.documents.refresh import CUSTOMER_COLLECTION
 from retailflow.plans.sales import facts
 from retailflow.schema import CUSTOMERS, ORDER_LINES, SHOP_TABLES
 from retailflow.sources.inputs import Inputs
 from retailflow.sources.json_lines import write_json_lines
-from tests.comparison import assert_matches_sql, rows_of
+from tests.awkward import awkward_tables
+from tests.building import write_inputs
+from tests.comparison import assert_matches_sql, rows_of, run_sql
 
 
 def test_an_existing_collection_is_not_overwritten(spark, tmp_path):
@@ -63,15 +68,44 @@ def test_a_stopped_export_is_finished_from_the_same_version(
         export.export_dataset(*arguments, page_size=10)
 
 
-def test_a_refresh_swaps_in_the_changed_documents_and_can_be_repeated(spark, awkward_dir, tmp_path):
-    def collection(name):
-        return export.read_documents(spark, str(tmp_path / name), customer_id="bigint").collect()
+def test_two_refreshes_in_a_row_equal_a_full_export_and_a_rerun_changes_nothing(
+    spark, awkward_dir, dataset, tmp_path
+):
+    tables = awkward_tables()
+    early = {feed: tables[feed][:60] for feed in ("line_changes", "product_updates")}
+    for data_dir in write_inputs(tmp_path / "early", **tables | early), awkward_dir:
+        assert not jobs.refresh_customer_documents(spark, data_dir, dataset.root.path).isEmpty()
+    old, changed = (
+        dict(run_sql(equivalent_sql(name), awkward_dir))
+        for name in ("export_customer_documents", "refresh_customer_documents")
+    )
+    stored = dataset.current()
+    assert sorted(stored.read(CUSTOMER_COLLECTION).collect()) == sorted((old | changed).items())
+    assert jobs.refresh_customer_documents(spark, awkward_dir, dataset.root.path).isEmpty()
+    assert dataset.current().version == stored.version
+
+
+@pytest.mark.parametrize("name", ["product_buyers", "export_customer_documents"])
+def test_crowded_parents_give_the_same_results(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(nesting, "RUN_ROWS", 2)
+    assert_matches_sql(all_jobs()[name](spark, awkward_dir), equivalent_sql(name), awkward_dir)
+
+
+def inner_array(entry: dict) -> list | None:
+    *_, last = entry.values()
+    return last if isinstance(last, list) else None
+
+
+def count_leaves(entries: list[dict]) -> int:
+    return sum(count_leaves(inner_array(entry) or []) or 1 for entry in entries)
+
 
-    for _ in range(2):
-        changed = dict(jobs.refresh_customer_documents(spark, awkward_dir, str(tmp_path)).collect())
-        old = dict(collection("cust"))
-        assert 0 < len(changed) < len(old)
-        assert sorted(collection("cust_refreshed")) == sorted((old | changed).items())
+def continue_with(entries: list[dict], more: list[dict]) -> None:
+    """Add a page's entries; its first may go on where the last so far broke off."""
+    if entries and inner_array(more[0]) is not None:
+        if list(entries[-1].values())[:-1] == list(more[0].values())[:-1]:
+            continue_with(inner_array(entries[-1]), inner_array(more.pop(0)))
+    entries += more
 
 
 @pytest.mark.parametrize("collection", COLLECTIONS, ids=lambda each: each.name)
@@ -87,8 +121,8 @@ def test_pages_and_nested_rows_hold_the_same_as_whole_documents(spark, awkward_d
     for page in parsed(collection.pages(shop, 7).orderBy("page")):
         del page["page"], page["page_count"]
         document = rejoined.setdefault(next(iter(page.values())), {**page, collection.array: []})
-        assert len(page[collection.array]) <= 7
-        document[collection.array] += page[collection.array]
+        assert count_leaves(page[collection.array]) <= 7
+        continue_with(document[collection.array], page[collection.array])
     assert rejoined == whole
 
 

@@ -1,12 +1,14 @@
 """Joins and nesting under skew."""
 
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
+from retailflow.operators import nesting
 from retailflow.operators.joins import join_parent, lookup_join, tiled_join
-from retailflow.operators.nesting import RUN_BITS, Children, few_per_key, nest, nest_in_pages
+from retailflow.operators.nesting import Children, nest, nest_in_pages
 from tests.building import frame
 from tests.comparison import final_plan, largest_task_share, rows_of
 
@@ -45,11 +47,12 @@ def test_tiled_join_spreads_a_crowded_key_and_loses_no_match(spark, configure):
 
 
 @pytest.fixture
-def family(spark):
-    ids = [-(2**40), -1, 0, 2, 2, 10, *range(1 << RUN_BITS, 40 << RUN_BITS, 3000), 2**62]
+def family(spark, monkeypatch):
+    monkeypatch.setattr(nesting, "RUN_ROWS", 20)
+    ids = [-(2**40), -1, 0, 2, 2, 10, *range(2**55, 2**62, 2**55), 2**62]
     rows = frame(spark, [(1, each) for each in reversed(ids)] + [(3, 5)], key="int", id="bigint")
     parents = frame(spark, [(1,), (2,)], key="int")
-    return ids, parents, Children(rows, "key", "id", F.col("id").cast("string"))
+    return ids, parents, Children(rows, "key", "id", F.col("id").cast("string"), rows)
 
 
 def test_children_are_nested_in_numeric_order_across_runs(family):
@@ -66,7 +69,20 @@ def test_pages_hold_every_child_once(family):
     assert rows_of(nested) == Counter([*expected, (2, 1, 1, None)])
 
 
-def test_few_per_key_notices_one_large_group(spark):
-    rows = spark.range((1 << RUN_BITS) + 1).withColumn("same", F.lit(0))
-    assert few_per_key(rows, "id")
-    assert not few_per_key(rows, "same")
+def test_only_a_crowded_parent_is_cut_and_its_runs_follow_counts(spark, family, monkeypatch):
+    ids, parents, children = family
+    paged, cut = nesting._paged, []
+    monkeypatch.setattr(nesting, "_paged", lambda *given: cut.append(paged(*given)) or cut[-1])
+    nested = nest(parents.union(frame(spark, [(3,)], key="int")), "ids", children)
+    assert (3, "5") in nested.collect()
+    run_sizes = Counter((1, place // 20 + 1) for place in range(len(ids)))
+    assert rows_of(cut[0].select("key", "page")) == run_sizes
+
+
+def test_a_parent_that_cannot_fit_is_refused_by_name(family, monkeypatch):
+    _, parents, children = family
+    monkeypatch.setattr(nesting, "MAX_VALUE_BYTES", 1000)
+    with pytest.raises(ValueError, match="children of key 1 do not fit"):
+        nest(parents, "ids", children)
+    with pytest.raises(Exception, match="children of key 1 do not fit"):
+        nest(parents, "ids", replace(children, census=None)).collect()

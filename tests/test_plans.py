@@ -7,9 +7,10 @@ import pytest
 
 from retailflow.catalog import all_jobs
 from retailflow.plans.buyers.jobs import dataset_with_report
-from retailflow.plans.buyers.report import BUYERS_REPORT, look_up
-from retailflow.plans.changes.upkeep import apply_feeds
-from retailflow.schema import LINE_CHANGES
+from retailflow.plans.buyers.report import BUYERS_REPORT, look_up, store_report
+from retailflow.plans.changes.upkeep import apply_feeds, partition_for_changes
+from retailflow.schema import CUSTOMERS, LINE_CHANGES, ORDER_LINES, ORDERS, PRODUCTS
+from retailflow.sources.dataset import Snapshot
 from retailflow.sources.inputs import Inputs
 from tests.building import table_frame
 from tests.comparison import final_plan
@@ -27,7 +28,7 @@ def planned(frame) -> str:
         ("profile_extracts", 2),
         ("approx_hot_products", 2),
         ("order_totals", 4),
-        ("product_buyers", 8),
+        ("product_buyers", 7),
     ],
 )
 def test_shuffles_when_nothing_can_be_broadcast(spark, configure, awkward_dir, name, shuffles):
@@ -59,3 +60,32 @@ def test_lookups_and_refreshes_touch_only_their_products(spark, awkward_dir, tmp
     apply_feeds(draft, table_frame(spark, LINE_CHANGES, [insert]))
     written = set(draft.read(BUYERS_REPORT).inputFiles()) - stored_files
     assert [row.productID for row in spark.read.parquet(*written).collect()] == [29]
+
+
+def shuffled_bytes(spark) -> int:
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+
+def test_one_changed_line_shuffles_and_opens_little_of_a_large_shop(
+    spark, dataset, configure, monkeypatch
+):
+    many, draft = spark.range(0, 2_000_000, 10), dataset.draft()
+    draft.replace(CUSTOMERS, many.selectExpr("id", "'Al' AS firstName", "'Ng' AS lastName"))
+    draft.replace(ORDERS, many.selectExpr("id", "id AS customer_id"))
+    draft.replace(ORDER_LINES, many.selectExpr("id AS order_id", "id DIV 20 AS product_id"))
+    draft.replace(PRODUCTS, spark.range(100_000))
+    partition_for_changes(draft)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    start = shuffled_bytes(spark)
+    store_report(draft)
+    built = shuffled_bytes(spark)
+
+    opened, scan = set(), Snapshot._scan
+    monkeypatch.setattr(Snapshot, "_scan", lambda *given: opened.update(given[2]) or scan(*given))
+    apply_feeds(draft, table_frame(spark, LINE_CHANGES, [(1, "insert", 50, 0, 1, None)]))
+    assert shuffled_bytes(spark) - built < 5_000 < (built - start) / 1000
+    # One of the sixteen folders of each of five tables, and the three that the batch wrote.
+    assert len(opened) == 8
+    assert look_up(draft, [0]).first().customers == "0 Al Ng, 10 Al Ng, 50 Al Ng"

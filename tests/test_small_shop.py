@@ -14,6 +14,7 @@ import pytest
 from retailflow.cli import main
 from retailflow.plans.buyers.report import BUYERS_REPORT, register_buyers_view
 from retailflow.plans.documents.builders import COLLECTIONS
+from retailflow.plans.documents.full_run import run_from_folder
 from retailflow.plans.loading.strict import rebuild_from_folder
 from retailflow.schema import (
     CITIES,
@@ -172,6 +173,33 @@ def test_crlf_files_and_ids_in_line_order(spark, dataset, tmp_path):
     assert str(customers[0].birthdate) == "1990-03-07"
 
 
+@pytest.mark.parametrize("mode", ["stop", "quarantine", "coerce"])
+def test_a_quoted_line_break_stays_inside_its_record(dataset, tmp_path, mode):
+    record = '50,Al,Ng,Boston,MA,02134,"1 Elm St\n",,al@example.org,1990-01-01'
+    extracts = extracts_with(tmp_path / "in", customers=[record])
+    assert main(["rebuild", extracts, dataset.root.path, "--on-fault", mode]) == 0
+    [added] = dataset.current().read(CUSTOMERS).where("id > 10").collect()
+    assert (added.id, added.address1, added.email) == (50, "1 Elm St\n", "al@example.org")
+
+
+def test_the_whole_run_and_its_rerun_and_a_faulty_delivery(spark, dataset, tmp_path):
+    def run(extracts, export):
+        return sorted(run_from_folder(spark, extracts, dataset.root.path, str(export)).collect())
+
+    written = run(str(SMALL_SHOP / "extracts"), tmp_path / "export")
+    for collection in COLLECTIONS:
+        expected = (SMALL_SHOP / f"expected/{collection.name}.jsonl").read_text().splitlines()
+        own = [row.content for row in written if row.output_name == collection.name]
+        assert sorted(own) == sorted(expected)
+    assert [row.root_id for row in written if row.output_name == "custom1"] == [2134, 73301]
+    view = spark.table("product_buyers").selectExpr("'report'", "productID", "customers")
+    assert written[-4:] == view.collect() and written[-2] == ("report", 3, "10 Ben Cho")
+
+    assert run(str(SMALL_SHOP / "extracts"), tmp_path / "export") == written
+    assert run(extracts_with(tmp_path / "in", **FAULTY_LINES), tmp_path / "next") == []
+    assert dataset.current().version == 1 and not (tmp_path / "next").exists()
+
+
 def test_listing_and_running_jobs(spark, awkward_dir, tmp_path, capsys):
     main(["jobs"])
     assert "order_totals " in capsys.readouterr().out

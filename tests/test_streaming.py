@@ -1,14 +1,24 @@
 """Streams stop at the worst moments and still count every row once."""
 
+import shutil
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from retailflow.equivalent_sql import equivalent_sql
-from retailflow.sources.dataset import Draft
+from retailflow.schema import ORDER_LINES, UNIT_EXTRACT
+from retailflow.sources.dataset import Dataset, Draft
 from retailflow.streaming import jobs
+from retailflow.streaming.ingest import ingest_units
+from retailflow.streaming.runner import read_inbox
+from tests.building import write_parquet
 from tests.comparison import assert_matches_sql
 
 
+def last_batches(snapshot) -> list[int]:
+    return [value for name, value in snapshot.marks.items() if ":" not in name]
+
+
 @pytest.mark.parametrize(
     ("job", "statement", "after_publishing"),
     [
@@ -27,7 +37,7 @@ def test_resuming_after_a_stop_in_the_second_batch(
     publish = Draft.publish
 
     def stop_in_second_batch(draft):
-        if 1 not in draft.marks.values():
+        if last_batches(draft) != [1]:
             return publish(draft)
         if after_publishing:
             publish(draft)
@@ -37,8 +47,24 @@ def test_resuming_after_a_stop_in_the_second_batch(
         patch.setattr(Draft, "publish", stop_in_second_batch)
         with pytest.raises(StreamingQueryException, match="stopped for the test"):
             job(spark, awkward_dir, dataset.root.path)
-    assert list(dataset.current().marks.values()) == [int(after_publishing)]
+    assert last_batches(dataset.current()) == [int(after_publishing)]
 
     result = job(spark, awkward_dir, dataset.root.path)
-    assert list(dataset.current().marks.values()) == [jobs.DELIVERIES - 1]
+    assert last_batches(dataset.current()) == [jobs.DELIVERIES - 1]
     assert_matches_sql(result, equivalent_sql(statement), awkward_dir)
+
+
+def test_a_lost_checkpoint_fails_the_query_instead_of_skipping_rows(spark, dataset, tmp_path):
+    def deliver(name, target):
+        write_parquet(tmp_path / "inbox" / name, UNIT_EXTRACT.staged, [("1", "2")])
+        units = read_inbox(spark, str(tmp_path / "inbox"), UNIT_EXTRACT.staged)
+        ingest_units(target, units).awaitTermination()
+
+    deliver("first.parquet", dataset)
+    without_checkpoints = shutil.ignore_patterns("checkpoints")
+    shutil.copytree(dataset.root.path, tmp_path / "copy", ignore=without_checkpoints)
+    copy = Dataset(spark, str(tmp_path / "copy"))
+    for _ in range(2):
+        with pytest.raises(StreamingQueryException, match="is not the checkpoint"):
+            deliver("second.parquet", copy)
+    assert copy.current().read(ORDER_LINES).collect() == [(1, 2, 1)]
