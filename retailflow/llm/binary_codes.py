@@ -53,7 +53,7 @@ class Hasher:
 class SubstringTables:
     """Multi-index hashing (Norouzi, Punjani and Fleet, CVPR 2012).
 
-    Codes are split into substrings of about log2(n) bits, and each substring has a table of buckets.
+    Codes are split into substrings of about log2(n) bits, and each has a table of buckets.
     """
 
     def __init__(self, codes: np.ndarray, bits: int):

@@ -49,7 +49,7 @@ def encode_documents(
 def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     """Per row of ``doc_id`` and ``ids`` the ``decoded`` text, special tokens included.
 
-    A null array is an empty one. Null and negative ids, and those the vocabulary lacks, are skipped.
+    A null array is an empty one. Null ids, and those that the vocabulary lacks, are skipped.
     """
     encoder = encoded.sparkSession.sparkContext.broadcast(Encoder(tokenizer_file))
     return map_rows(

@@ -61,7 +61,7 @@ def deduplicate_lines(docs: DataFrame, rule: LineRule) -> DataFrame:
 def drop_repeated_lines(docs: DataFrame, rule: LineRule) -> DataFrame:
     """Every row with all its columns; ``text``, and ``n_chars`` if present, follow the edit.
 
-    A row that loses no line is unchanged, a null text included. One that loses all has an empty text.
+    A row that loses no line is unchanged, a null text included. One that loses all is left empty.
     """
     doc = F.col("doc").withField("text", F.col("text"))
     if "n_chars" in docs.columns:

@@ -47,7 +47,7 @@ class HammingIndex:
         sample_rows: int = 4096,
         probe_rows: int = 256,
     ) -> HammingIndex:
-        """Index every row, and choose the smallest radius that finds ``recall`` of ``k`` neighbours.
+        """Index every row, and choose the least radius that finds ``recall`` of ``k`` nearest.
 
         The rotation is learned from at most ``sample_rows`` rows. For the radius, at most
         ``probe_rows`` rows are compared with all rows. Both samples are drawn by hash.

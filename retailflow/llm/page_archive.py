@@ -31,8 +31,8 @@ def page_chunks(
     Among equal payloads of at least ``min_revisit_bytes``, the page with the largest id is the
     response and the others are revisits of it. Only such pages are shuffled.
 
-    A null html is an empty payload, a null url is ``about:blank``, and a null id is smaller than any
-    other. Rows that tie for the largest id are all responses. A repeated row repeats its record.
+    A null html is an empty payload, a null url is ``about:blank``, and a null id is the smallest.
+    Rows that tie for the largest id are all responses. A repeated row repeats its record.
     """
     payload = doc_text("html").cast("binary")
     rows = pages.select(

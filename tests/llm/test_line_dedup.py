@@ -17,7 +17,7 @@ from tests.llm.corpus import FOOTER, ODD_ROWS, docs_frame, prose
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 # Lines at the limits: 39 and 40 code points, four and five documents, and a letter beyond A-Z.
 BORDERLINE = [
-    (20 + n, "\n".join(["é" * 39, "é" * 40, "b" * 40 * (n < 4), "b" * 40 * (n < 4), "Éé"[n % 2] * 50]))
+    (20 + n, "\n".join(["é" * 39, "é" * 40, *["b" * 40] * 2 * (n < 4), "Éé"[n % 2] * 50]))
     for n in range(5)
 ]
 
@@ -31,7 +31,9 @@ def plainly_deduplicated(rows, first) -> list[tuple]:
         for line in (text or "").split("\n"):
             holders[key(line)].add(identifier)
     keepers = {
-        line: first(ids - {None}) for line, ids in holders.items() if len(line) >= 40 and len(ids) >= 5
+        line: first(ids - {None})
+        for line, ids in holders.items()
+        if len(line) >= 40 and len(ids) >= 5
     }
     found = []
     for identifier, text in rows:

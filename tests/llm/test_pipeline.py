@@ -36,7 +36,8 @@ def test_every_decision_reaches_the_packed_sequences(spark, tmp_path):
 def test_stages_pass_on_the_columns_of_odd_documents(spark, odd_docs):
     # Bytes that are not UTF-8, made up for the test.
     broken = F.concat("text", F.lit(b"\xff").cast("string"))
-    docs = odd_docs.withColumn("text", F.when(F.col("doc_id") == 12, broken).otherwise(F.col("text")))
+    text = F.when(F.col("doc_id") == 12, broken).otherwise(F.col("text"))
+    docs = odd_docs.withColumn("text", text)
     for _, stage in corpus_pipeline.STAGES[:-1]:
         docs = materialize(stage(spark, docs, ""))
         assert docs.dtypes == odd_docs.dtypes
