@@ -48,7 +48,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each is stored in the shared folder for the next to read."""
+    """Apply the stages to ``documents``. Each result is stored for the next stage to read."""
     docs, spent = read_table(spark, sf_dir), []
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
