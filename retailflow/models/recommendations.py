@@ -43,7 +43,7 @@ class Recommender:
 
     @classmethod
     def train(cls, bought: DataFrame, folder: str, neighbours: int = NEIGHBOURS) -> Recommender:
-        """Learn each product's best promotable ``neighbours``, and store the model in ``folder``."""
+        """Learn each product's best promotable ``neighbours``; store the model in ``folder``."""
         members = bought.selectExpr("order_id AS basket", "product_id AS item")
 
         def learn_partners() -> DataFrame:

@@ -20,7 +20,7 @@ MAX_VALUE_BYTES = 2_000_000_000
 
 @dataclass(frozen=True)
 class Level:
-    """Rows between a parent and its children, each known by an integer ``id`` and a ``head`` text."""
+    """Rows between a parent and its children, each with an integer ``id`` and a ``head`` text."""
 
     id: str
     head: Column

@@ -43,7 +43,7 @@ def buyers_report_pages(shop: Shop, page_size: int) -> DataFrame:
 
 
 def register_buyers_view(shop: Shop, name: str = BUYERS_REPORT.name) -> DataFrame:
-    """Name the report of these tables, in product order, as a view that replaces any earlier one."""
+    """Name the report of these tables, in product order, as a view in place of any earlier one."""
     report = buyers_report(shop).orderBy("productID")
     report.createOrReplaceTempView(name)
     return report

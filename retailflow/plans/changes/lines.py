@@ -70,7 +70,7 @@ def merge_line_changes(draft: Draft, changes: DataFrame) -> DataFrame:
 
     All changes are also logged. The lines that a batch touches are settled from their whole log,
     so it does not matter whether a change comes late, again, or in which batch. If the dataset
-    holds ``REFUSED_LINE_CHANGES``, so are their verdicts: a late change can cause or lift a refusal.
+    holds ``REFUSED_LINE_CHANGES``, so are the verdicts: a late change can cause or lift a refusal.
     """
     draft.create(LINE_CHANGE_LOG, range_buckets(draft.spark, "order_id"))
     matching = partial(draft.matching, at_most=changes.count())
@@ -103,7 +103,7 @@ def merge_line_changes(draft: Draft, changes: DataFrame) -> DataFrame:
 
 
 def record_verdicts(draft: Draft, judged: DataFrame) -> DataFrame:
-    """Bring the quarantine in line with these verdicts, and return them. Other changes stay in it."""
+    """Bring the quarantine in line with these verdicts, and return them. Its other rows stay."""
     judged = materialize(judged)
     draft.create(REFUSED_LINE_CHANGES, range_buckets(draft.spark, "seq"))
     stored = draft.matching(REFUSED_LINE_CHANGES, judged.select("seq"))

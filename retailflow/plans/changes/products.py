@@ -68,7 +68,7 @@ def products_before_and_after(shop: Shop, updates: DataFrame) -> DataFrame:
 
 
 def updated_products(pending: DataFrame) -> DataFrame:
-    """The products that take pending updates, as they end up, and if ``repriced`` or ``renamed``."""
+    """The products after their pending updates, flagged if ``repriced`` or ``renamed``."""
     latest = {name: F.max_by(source, "seq") for name, source in _SET_BY.items()}
     return pending.groupBy(F.col("product_id").alias("id")).agg(
         *(value.alias(name) for name, value in latest.items()),

@@ -23,7 +23,7 @@ def store_collection(draft: Draft) -> None:
 
 
 def refresh_collection(draft: Draft, changed_lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Rebuild the documents that hold a changed line or product; store and return those that differ."""
+    """Rebuild the documents with a changed line or product; store and return any that differ."""
     reached = orders_reached(draft, changed_lines, products)
     customer_ids = materialize(reached.select("customer_id").distinct())
     count = customer_ids.count()

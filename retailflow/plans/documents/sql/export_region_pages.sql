@@ -1,8 +1,8 @@
 -- Each zip's customers, 250 items, empty orders or customers without orders to a page.
 -- uses: customer_leaves
 WITH placed AS (
-    SELECT *, (row_number() OVER (PARTITION BY zip ORDER BY customer_id, order_id, product_id) + 249)
-        // 250 AS page
+    SELECT *, row_number() OVER (PARTITION BY zip ORDER BY customer_id, order_id, product_id) AS n,
+        (n + 249) // 250 AS page
     FROM customer_leaves
 ), parts AS (
     SELECT zip, page, customer_id, customer_name, email, printed_address_1,
@@ -11,12 +11,12 @@ WITH placed AS (
             ORDER BY product_id) FILTER (product_id IS NOT NULL), []) AS items
     FROM placed GROUP BY ALL
 ), histories AS (
-    SELECT zip, page AS number, customer_id, customer_name, email, printed_address_1, coalesce(list({
+    SELECT zip, page AS sheet, customer_id, customer_name, email, printed_address_1, coalesce(list({
         'order_id': order_id, 'datePlaced': dateplaced, 'dateShipped': dateshipped, 'items': items
     } ORDER BY order_id) FILTER (order_id IS NOT NULL), []) AS history
     FROM parts GROUP BY ALL
 ), paged AS (
-    SELECT zip, city, state, coalesce(number, 1)::INTEGER AS page, coalesce(list({
+    SELECT zip, city, state, coalesce(sheet, 1)::INTEGER AS page, coalesce(list({
         'customer_id': customer_id, 'customer_name': customer_name, 'email': email,
         'printed_address_1': printed_address_1, 'orders': history
     } ORDER BY customer_id) FILTER (customer_id IS NOT NULL), []) AS listed

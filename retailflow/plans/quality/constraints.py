@@ -125,7 +125,7 @@ def foreign_key_violations(delivery: Delivery, shop: Shop, product_updates: Data
 def table_violations(
     tables: Sequence[Table], read: Callable[[Table], DataFrame], unique: Sequence[Table] = ()
 ) -> DataFrame:
-    """The broken references among typed tables, and the repeated keys of those not known ``unique``.
+    """The broken references among typed tables, and repeated keys unless known to be ``unique``.
 
     Each row has a ``problem``, its ``location``, the offending ``value`` and its ``row_count``.
     """

@@ -43,7 +43,8 @@ def orders_reached(snapshot: Snapshot, changed_lines: DataFrame, products: DataF
     """The orders that have a changed line, or a line of one of these products."""
     by_product = snapshot.matching(ORDER_LINES, products.selectExpr("id AS product_id"))
     ids = materialize(changed_lines.select("order_id").union(by_product.select("order_id")))
-    return materialize(snapshot.matching(ORDERS, ids.toDF("id")).withColumnRenamed("id", "order_id"))
+    orders = snapshot.matching(ORDERS, ids.toDF("id"))
+    return materialize(orders.withColumnRenamed("id", "order_id"))
 
 
 def with_items(snapshot: Snapshot, orders: DataFrame) -> Shop:

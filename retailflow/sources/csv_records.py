@@ -27,7 +27,8 @@ def whole_records(lines: DataFrame, dialect: CsvDialect) -> DataFrame:
     """Rows of ``read_lines`` with each record as one, under the number of its first line.
 
     Only the files that hold a record of several lines are shuffled. Rather than merge records that
-    may be separate, it raises ``UnbalancedQuoteError`` if a file ends inside a quote or has a stray one.
+    may be separate, it raises ``UnbalancedQuoteError`` if a file ends inside a quote or has a stray
+    one.
     """
     line_no, toggles = F.col("line_no"), F.col("toggles")
     lines = lines.withColumn("toggles", has_odd_quotes(dialect).cast("int"))
@@ -40,7 +41,7 @@ def whole_records(lines: DataFrame, dialect: CsvDialect) -> DataFrame:
         return lines.drop("toggles")
     _refuse(files.where("count % 2 = 1"), "ends inside the quote opened on")
 
-    # After an odd number of toggling lines, a line continues the field that the last of them opened.
+    # After an odd number of toggling lines, a line continues the field that the last one opened.
     scanned = over_groups(
         lines.join(files, "file_name", "left_semi"),
         ["file_name"],

@@ -44,7 +44,7 @@ _PARTITION = "partition"
 
 
 def hash_buckets(spark: SparkSession, column: str, buckets: int | None = None) -> str:
-    """A ``partition_by`` that spreads a column's values evenly, by default over a folder per core."""
+    """A ``partition_by`` that spreads a column's values evenly; by default a folder per core."""
     buckets = buckets or max(MIN_BUCKETS, spark.sparkContext.defaultParallelism)
     return f"pmod(xxhash64({column}), {buckets})"
 

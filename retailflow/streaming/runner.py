@@ -40,8 +40,8 @@ def keep_current(
     batch again, and that number tells whether it has been applied. The checkpoint lies under the
     dataset's root, so starting a query of the same ``name`` resumes it.
 
-    The numbers mean something only with that checkpoint. If it is lost or set back, the query fails,
-    since it could neither skip a batch nor apply it safely.
+    The numbers mean something only with that checkpoint. If it is lost or set back, the query
+    fails, since it could neither skip a batch nor apply it safely.
     """
     checkpoint = dataset.root / f"checkpoints/{name}"
 
