@@ -286,7 +286,10 @@ class Draft(Snapshot):
         except FileExistsError:
             self._written = written
             raise
-        return Snapshot(self.dataset, self.version, dict(self._tables), dict(self.marks))
+        published = Snapshot(self.dataset, self.version, dict(self._tables), dict(self.marks))
+        for listener in self.dataset.listeners:
+            listener(published)
+        return published
 
     def discard(self) -> None:
         """Remove the folders that this draft wrote and has not published."""
