@@ -218,8 +218,9 @@ def _given_ids(judged: DataFrame) -> DataFrame:
 def _writes(draft: Draft, extract: Extract, judged: DataFrame) -> list[Callable[[], None]]:
     def write_loaded() -> None:
         # Rejected rows use up their numbers too, so that ids do not depend on other rows' outcomes.
-        details = row_text(clean_text(F.col(f"original.{name}")) for name in extract.names[1:])
-        order = [details, F.xxhash64("original")]
+        # For the same reason, rows whose id was coerced away come last.
+        given_id, *details = (clean_text(F.col(f"original.{name}")) for name in extract.names)
+        order = [given_id.isNotNull(), row_text(details), F.xxhash64("original")]
         numbered = assign_ids(judged, "id", order, missing=F.col("is_generated"))
         draft.replace(extract.target, numbered.where(_SOUND))
 
