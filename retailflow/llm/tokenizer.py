@@ -34,20 +34,29 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
 
 
 class WordMemo(dict, Generic[T]):
-    """Remembers what ``compute`` gave for short words, in some 150 MB; starts anew when full."""
+    """Remembers what ``compute`` gave for short words, in some 150 MB.
+
+    When full it has the common words. It starts anew only after missing as many words again.
+    """
 
     ENTRIES = 1_000_000
     LONGEST_WORD = 32
 
     def __init__(self, compute: Callable[[str], T]):
         self._compute = compute
+        self._turned_away = 0
 
     def __missing__(self, word: str) -> T:
         value = self._compute(word)
-        if len(word) <= self.LONGEST_WORD:
-            if len(self) >= self.ENTRIES:
-                self.clear()
+        if len(word) > self.LONGEST_WORD:
+            return value
+        if len(self) < self.ENTRIES:
             self[word] = value
+        elif self._turned_away < self.ENTRIES:
+            self._turned_away += 1
+        else:
+            self._turned_away = 0
+            self.clear()
         return value
 
 
@@ -65,8 +74,8 @@ class Encoder:
         self._tokenizer.no_padding()
         self._by_words = _splits_after_words(self._tokenizer)
         self._spelling = _plain_spelling(self._tokenizer) if self._by_words else None
-        largest_id = max(end_id, *self._tokenizer.get_vocab().values())
-        self.dtype = np.dtype("<u2" if largest_id < 1 << 16 else "<u4")
+        self._id_limit = max(self._tokenizer.get_vocab().values()) + 1
+        self.dtype = np.dtype("<u2" if max(end_id + 1, self._id_limit) <= 1 << 16 else "<u4")
         self.end = np.array([end_id], self.dtype).tobytes()
 
     def encode(self, text: str) -> bytes:
@@ -85,17 +94,24 @@ class Encoder:
 
     @cached_property
     def _words(self) -> WordMemo[bytes]:
-        tokenize, spelling, dtype = self._tokenizer.model.tokenize, self._spelling, self.dtype
+        if not (spelling := self._spelling):
+            return WordMemo(self._encode_at_once)
+        # Normalizing and splitting a word take the library far longer than its model's merges do.
+        tokenize, space = self._tokenizer.model.tokenize, " ".translate(spelling)
+        unchanged = "".join(letter for letter in _LETTERS if letter.translate(spelling) == letter)
+        is_spelled_as_it_is = re.compile(f" ?[{unchanged}]+").fullmatch
+        packed = [each.to_bytes(self.dtype.itemsize, "little") for each in range(self._id_limit)]
 
         def encode_word(word: str) -> bytes:
-            plain = spelling and _PLAIN_WORD.fullmatch(word)
-            if not plain:
+            if is_spelled_as_it_is(word):
+                spelled = word.replace(" ", space)
+            elif not (plain := _PLAIN_WORD.fullmatch(word)):
                 return self._encode_at_once(word)
-            if plain[2] != word:
+            elif plain[2] == word:
+                spelled = word.translate(spelling)
+            else:
                 return b"".join([memo[part] for part in plain.groups() if part])
-            # Normalizing and splitting a word take the library far longer than its merges do.
-            tokens = tokenize(word.translate(spelling))
-            return np.array([token.id for token in tokens], dtype).tobytes()
+            return b"".join([packed[token.id] for token in tokenize(spelled)])
 
         memo = WordMemo(encode_word)
         return memo
