@@ -12,8 +12,9 @@ from retailflow.operators.joins import lookup_join
 from retailflow.operators.ordered import over_groups, row_number
 from retailflow.workspace import materialize
 
-# A parent with more children than this has them sorted and joined in runs of this many.
-RUN_ROWS = 8192
+# A parent with more children than this has them sorted and joined in runs of this many,
+# which at some 200 bytes each is a small task's work.
+RUN_ROWS = 65_536
 # Spark's limit on a row is 2 GB; this leaves room for the parent's own columns.
 MAX_VALUE_BYTES = 2_000_000_000
 
