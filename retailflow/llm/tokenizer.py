@@ -78,6 +78,11 @@ class Encoder:
         self.dtype = np.dtype("<u2" if max(end_id + 1, self._id_limit) <= 1 << 16 else "<u4")
         self.end = np.array([end_id], self.dtype).tobytes()
 
+    def __getstate__(self) -> dict:
+        """What is sent to tasks; each process remembers words for itself."""
+        caches = "_words", "_tokens"
+        return {name: value for name, value in vars(self).items() if name not in caches}
+
     def encode(self, text: str) -> bytes:
         if not self._by_words:
             return self._encode_at_once(text)
