@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import os
 import re
 import string
@@ -43,6 +44,8 @@ class WordMemo(dict, Generic[T]):
     LONGEST_WORD = 32
 
     def __init__(self, compute: Callable[[str], T]):
+        # A reused worker holds the memos of earlier jobs in reference cycles until it collects.
+        gc.collect()
         self._compute = compute
         self._turned_away = 0
 
