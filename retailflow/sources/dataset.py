@@ -17,6 +17,7 @@ import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +42,7 @@ RANGE_BITS = 16
 Marks = dict[str, int | str]
 
 _PARTITION = "partition"
+_UNPARTITIONED = "all"
 
 
 def hash_buckets(spark: SparkSession, column: str, buckets: int | None = None) -> str:
@@ -66,6 +68,23 @@ class _Folders:
     patches: list[str] = field(default_factory=list)
     partition_by: str | None = None
 
+    def is_partitioned_on(self, columns: Collection[str]) -> bool:
+        return any(word in columns for word in re.findall(r"\w+", self.partition_by or ""))
+
+    def patch_groups(self) -> list[list[str]]:
+        """The folders of each patch, oldest first. A merged patch may have one per partition."""
+        return [list(folders) for _, folders in groupby(self.patches, _parent)]
+
+    def only(self, partitions: Collection[str], key: Collection[str]) -> _Folders:
+        """The folders that decide what these partitions hold."""
+        parts = [part for part in self.parts if _partition_of(part) in partitions]
+        if not self.is_partitioned_on(key):
+            # Any patch may move a row into these partitions or out of them.
+            return replace(self, parts=parts)
+        wanted = {*partitions, _UNPARTITIONED}
+        patches = [patch for patch in self.patches if _partition_of(patch) in wanted]
+        return replace(self, parts=parts, patches=patches)
+
 
 class Dataset:
     """All versions of the tables under one root folder.
@@ -126,7 +145,7 @@ class Snapshot:
         return Shop(Snapshot(self.dataset, self.version, dict(self._tables), {}).read)
 
     def read(self, table: Table) -> DataFrame:
-        return self._patched(table, self._folders(table).parts)
+        return self._patched(table, self._folders(table))
 
     def read_or_empty(self, table: Table) -> DataFrame:
         """Like ``read``, for a table that the first write to it creates."""
@@ -138,11 +157,10 @@ class Snapshot:
         ``column`` is the one the table is partitioned on. Only the partitions of these values are
         opened, and within them only the row groups whose range of values fits.
         """
-        parts = self._folders(table).parts
-        if self._folders(table).partition_by:
-            wanted = self._partitions_of(table, column, values)
-            parts = [part for part in parts if part.endswith(wanted)]
-        return self._patched(table, parts).where(_is_among(column, values))
+        folders = self._folders(table)
+        if folders.partition_by:
+            folders = folders.only(self._partitions_of(table, column, values), table.key)
+        return self._patched(table, folders).where(_is_among(column, values))
 
     def matching(self, table: Table, keys: DataFrame, at_most: int | None = None) -> DataFrame:
         """The rows that agree with a row of ``keys``, whose columns are some of the table's key.
@@ -153,25 +171,23 @@ class Snapshot:
         folders = self._tables.get(table.name, _Folders())
         if not folders.parts and not folders.patches:
             return table.empty(self.spark)
-        parts = folders.parts
-        if set(re.findall(r"\w+", folders.partition_by or "")) & set(keys.columns):
+        if folders.is_partitioned_on(keys.columns):
             sizes = dict(keys.groupBy(_partition_name(folders.partition_by)).count().collect())
-            parts = [part for part in parts if part.rpartition("=")[2] in sizes]
-            at_most = sum(sizes.values())
+            folders, at_most = folders.only(sizes, table.key), sum(sizes.values())
         elif at_most is None:
             at_most = keys.count()
-        return self._patched(table, parts, lambda rows: having_keys(rows, keys, at_most))
+        return self._patched(table, folders, lambda rows: having_keys(rows, keys, at_most))
 
     def _folders(self, table: Table) -> _Folders:
         if table not in self:
             raise LookupError(f"{self.dataset.root.path} has no table {table.name}")
         return self._tables[table.name]
 
-    def _partitions_of(self, table: Table, column: str, values: Collection) -> tuple[str, ...]:
+    def _partitions_of(self, table: Table, column: str, values: Collection) -> set[str]:
         given = F.array(*map(F.lit, values)).cast(f"array<{table.columns[column]}>")
         rows = one_row(self.spark).select(F.explode(given).alias(column))
         names = rows.select(_partition_name(self._folders(table).partition_by)).collect()
-        return tuple(f"/{_PARTITION}={name}" for (name,) in names)
+        return {name for (name,) in names}
 
     def _scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
         if not folders:
@@ -180,14 +196,16 @@ class Snapshot:
         paths = [f"{root}/{each}" if each.startswith("tables/") else each for each in folders]
         return self.spark.read.schema(table.ddl).parquet(*paths)
 
-    def _patched(self, table: Table, parts: Sequence[str], narrow: Callable = _whole) -> DataFrame:
-        stored = narrow(self._scan(table, parts))
-        if not self._folders(table).patches:
+    def _patched(self, table: Table, folders: _Folders, narrow: Callable = _whole) -> DataFrame:
+        stored = narrow(self._scan(table, folders.parts))
+        if not folders.patches:
             return stored
-        return overlay(stored, self._merged_patches(table, narrow), table.key)
+        return overlay(stored, self._merged_patches(table, folders, narrow), table.key)
 
-    def _merged_patches(self, table: Table, narrow: Callable = _whole) -> DataFrame:
-        patches = [self._scan(_patch_of(table), [each]) for each in self._folders(table).patches]
+    def _merged_patches(
+        self, table: Table, folders: _Folders, narrow: Callable = _whole
+    ) -> DataFrame:
+        patches = [self._scan(_patch_of(table), each) for each in folders.patch_groups()]
         if len(patches) == 1:
             return narrow(patches[0])
         numbered = (rows.withColumn("_patch", F.lit(number)) for number, rows in enumerate(patches))
@@ -239,7 +257,7 @@ class Draft(Snapshot):
         if column not in table.columns or folders.patches:
             raise ValueError(f"{table.name} cannot be replaced one partition at a time")
         outdated = self._partitions_of(table, column, values)
-        kept = [part for part in folders.parts if not part.endswith(outdated)]
+        kept = [part for part in folders.parts if _partition_of(part) not in outdated]
         written = self._write(table, rows.where(_is_among(column, values)), column)
         self._tables[table.name] = replace(folders, parts=kept + written)
 
@@ -262,7 +280,7 @@ class Draft(Snapshot):
             rows = rows.withColumn(REMOVED, F.lit(False))
         patch = self._write(_patch_of(table), rows)
         self._tables[table.name] = replace(folders, patches=folders.patches + patch)
-        if len(folders.patches + patch) > MAX_PATCHES:
+        if len(self._folders(table).patch_groups()) > MAX_PATCHES:
             self._merge_patches(table)
         return self._scan(_patch_of(table), patch)
 
@@ -306,7 +324,7 @@ class Draft(Snapshot):
         added = self._write(table, rows, folders.partition_by, suffix)
         parts = folders.parts + added
         peers = [part for part in parts if f"{suffix}/{_PARTITION}=" in part]
-        if len({part.rpartition("/")[0] for part in peers}) < MAX_APPENDS:
+        if len(set(map(_parent, peers))) < MAX_APPENDS:
             self._tables[table.name] = replace(folders, parts=parts)
         else:
             self._tables[table.name] = replace(folders, parts=sorted(set(parts) - set(peers)))
@@ -314,8 +332,10 @@ class Draft(Snapshot):
         return added
 
     def _merge_patches(self, table: Table) -> None:
+        """Make all patches one. It grows with the table, so it is partitioned like the table."""
         folders = self._folders(table)
-        merged = self._write(_patch_of(table), self._merged_patches(table))
+        layout = folders.partition_by if folders.is_partitioned_on(table.key) else None
+        merged = self._write(_patch_of(table), self._merged_patches(table, folders), layout)
         self._tables[table.name] = replace(folders, patches=merged)
         patched, stored = (self._scan(table, each).count() for each in (merged, folders.parts))
         if patched > stored * MAX_PATCHED_SHARE:
@@ -345,7 +365,17 @@ def _patch_of(table: Table) -> Table:
 
 
 def _partition_name(partition_by: str | None) -> Column:
-    return F.expr(f"coalesce(CAST({partition_by} AS string), 'none')" if partition_by else "'all'")
+    if not partition_by:
+        return F.lit(_UNPARTITIONED)
+    return F.expr(f"coalesce(CAST({partition_by} AS string), 'none')")
+
+
+def _partition_of(folder: str) -> str:
+    return folder.rpartition("=")[2]
+
+
+def _parent(folder: str) -> str:
+    return folder.rpartition("/")[0]
 
 
 def _is_among(column: str, values: Collection) -> Column:

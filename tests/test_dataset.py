@@ -123,6 +123,32 @@ def test_matching_opens_few_files_and_sees_patches(spark, dataset):
     assert len([name for name in found.inputFiles() if "=all/" not in name]) == 1
 
 
+def test_only_the_needed_partitions_of_merged_patches_are_opened(spark, dataset, monkeypatch):
+    monkeypatch.setattr(dataset_module, "MAX_PATCHES", 2)
+    draft = dataset.draft()
+    draft.replace(NOTES, spark.range(1000), "id % 10")
+    for note in "first", "second", "third":
+        draft.upsert(NOTES, spark.range(50).selectExpr("id", f"'{note}' note", "id = 23 removed"))
+    draft.upsert(NOTES, notes(spark, (33, "last")).coalesce(1))
+    stored, ids = draft.publish(), [13, 23, 33, 53]
+    keys = frame(spark, [(each,) for each in ids], id="bigint")
+    for found in stored.matching(NOTES, keys), stored.lookup(NOTES, "id", ids):
+        assert sorted(found.collect()) == [(13, "third"), (33, "last"), (53, None)]
+        opened = sorted(Path(name).parent.name for name in found.inputFiles())
+        assert opened == ["partition=3", "partition=3", "partition=all"]
+    counts = stored.read(NOTES).groupBy("note").count()
+    assert dict(counts.collect()) == {"third": 48, "last": 1, None: 950}
+
+
+def test_a_merged_patch_can_move_a_row_to_another_partition(spark, dataset, monkeypatch):
+    monkeypatch.setattr(dataset_module, "MAX_PATCHES", 1)
+    draft = dataset.draft()
+    draft.replace(NOTES, spark.range(20).selectExpr("id", "string(id) AS note"), "note")
+    draft.upsert(NOTES, notes(spark, (1, "2")))
+    draft.upsert(NOTES, notes(spark, (3, "1")))
+    assert draft.lookup(NOTES, "note", ["1"]).collect() == [(3, "1")]
+
+
 def test_the_folders_of_many_appends_stay_few(spark, dataset, monkeypatch):
     monkeypatch.setattr(dataset_module, "MAX_APPENDS", 3)
     draft, folders = dataset.draft(), []
