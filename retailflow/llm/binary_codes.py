@@ -71,15 +71,15 @@ class SubstringTables:
         The substrings' own radii, each plus one, add up to more than ``radius``. So by the
         pigeonhole principle such a code lies in a probed bucket of at least one table.
         """
-        found = []
+        probed = np.zeros(len(self._codes), bool)
         for number, (low, width, positions, ends, sizes) in enumerate(self._tables):
             own_radius = (radius - number) // len(self._tables)
             buckets = _flips(width, own_radius) ^ (code >> low & (1 << width) - 1)
             counts = sizes[buckets]
             places = np.repeat(ends[buckets] - counts.cumsum(), counts) + np.arange(counts.sum())
-            probed = positions[places]
-            found.append(probed[np.bitwise_count(self._codes[probed] ^ np.uint64(code)) <= radius])
-        return np.unique(np.concatenate(found))
+            probed[positions.take(places)] = True
+        found = np.flatnonzero(probed)
+        return found[np.bitwise_count(self._codes.take(found) ^ np.uint64(code)) <= radius]
 
 
 @cache

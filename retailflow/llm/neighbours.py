@@ -121,10 +121,13 @@ def _search_tile(
 ) -> pa.Table:
     """Each query's best ``k`` ids in one shard: within ``radius``, or without one among all."""
     ids, vectors, norms, codes = _columns(shard.sort_by("vec_id"), hasher.dimension)
+    directions = (vectors / norms[:, None]).astype(np.float32)
+    # This many rows hold ``k`` ids, even if all rows that repeat an id are among them.
+    enough = k + len(ids) - len(np.unique(ids))
     tables, matches = SubstringTables(codes, hasher.bits), []
     for query_id, query, norm, code in zip(*_columns(block, hasher.dimension)):
         near = np.arange(len(ids)) if radius is None else tables.within(int(code), radius)
-        near = near[ids[near] != query_id]
+        near = _contenders(near[ids[near] != query_id], directions, query / norm, enough)
         # Unlike a matrix product, this sums every row in the same order: equal vectors tie.
         scores = (vectors[near] * query).sum(axis=1) / (norms[near] * norm)
         best = {}
@@ -138,6 +141,20 @@ def _search_tile(
     return pa.table({name: found[name].copy() for name in _MATCH.names})
 
 
+def _contenders(
+    rows: np.ndarray, directions: np.ndarray, query: np.ndarray, count: int
+) -> np.ndarray:
+    """Those of ``rows`` that may be among the ``count`` nearest to a query of length one.
+
+    Cosines in single precision decide, with a margin for their worst rounding, so none is lost.
+    """
+    if len(rows) <= count:
+        return rows
+    rough = directions.take(rows, axis=0) @ query.astype(np.float32)
+    margin = 2 * (len(query) + 2) * np.finfo(np.float32).eps
+    return rows[rough >= np.partition(rough, -count)[-count] - margin]
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     doubles = F.col("embedding").cast("array<double>")
     squares = F.aggregate(doubles, F.lit(0.0), lambda total, value: total + value * value)

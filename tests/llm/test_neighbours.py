@@ -85,3 +85,15 @@ def test_unusable_rows_take_no_part_and_a_lonely_query_widens_its_radius(spark):
     queries = vectors.union(vectors_frame(spark, [(50, [-3, -1, 0])]))
     expected = {1: [2, 3, 4], 2: [1, 3, 4], 3: [1, 2, 4], 4: [1, 2, 3], 50: [1, 2, 3, 4]}
     assert ranked(index.search(queries, 5).collect()) == expected
+
+
+def test_ranks_follow_cosines_that_single_precision_cannot_tell_apart(spark):
+    draw = np.random.default_rng(3)
+    query, centre = draw.normal(size=(2, 32))
+    points = centre + draw.normal(0, 1e-8, (400, 32))
+    best = np.argsort(-points @ query / np.linalg.norm(points, axis=1))[:3].tolist()
+    # The nearest item's many rows must not take the places of the next two.
+    ids = [*range(400), *[best[0]] * 100]
+    vectors = spark.createDataFrame(pa.table({"vec_id": ids, "embedding": points[ids].tolist()}))
+    queries = spark.createDataFrame(pa.table({"vec_id": [-1], "embedding": [query.tolist()]}))
+    assert ranked(HammingIndex.build(vectors, k=3).search(queries, 3).collect()) == {-1: best}
