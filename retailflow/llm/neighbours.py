@@ -13,11 +13,11 @@ from math import ceil, inf
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from retailflow.llm.binary_codes import Hasher, SubstringTables
-from retailflow.llm.tasks import ship_package
+from retailflow.llm.tasks import deal_groups, ship_package
 from retailflow.operators.ordered import first_per_group
 from retailflow.workspace import materialize
 
@@ -98,13 +98,15 @@ class HammingIndex:
         cores = self.rows.sparkSession.sparkContext.defaultParallelism
         shards, blocks = max(cores, ceil(self.size / block_rows)), max(1, ceil(count / block_rows))
 
-        def tiles(rows: DataFrame, own: str, parts: int, other: str, others: int) -> DataFrame:
+        def tiles(rows: DataFrame, own: str, parts: int, other: str, others: int) -> GroupedData:
             every = F.explode(F.sequence(F.lit(0), F.lit(others - 1))).alias(other)
             one = F.pmod("draw", F.lit(parts)).cast("int").alias(own)
-            return rows.select("vec_id", "embedding", "code", one, every)
+            copies = rows.select("vec_id", "embedding", "code", one, every)
+            numbered = copies.withColumn("tile", F.col("block") * shards + F.col("shard"))
+            return deal_groups(numbered.drop(own, other), "tile", shards * blocks).groupBy("tile")
 
-        indexed = tiles(self.rows, "shard", shards, "block", blocks).groupBy("shard", "block")
-        asking = tiles(queries, "block", blocks, "shard", shards).groupBy("shard", "block")
+        indexed = tiles(self.rows, "shard", shards, "block", blocks)
+        asking = tiles(queries, "block", blocks, "shard", shards)
         matches = indexed.cogroup(asking).applyInArrow(
             lambda shard, block: _search_tile(shard, block, hasher, k, radius),
             "query_id bigint, vec_id bigint, score double, hamming int",

@@ -13,12 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailflow.llm.corpus import doc_id, doc_text
-from retailflow.llm.tasks import flat_map, map_partitions
+from retailflow.llm.tasks import deal_groups, flat_map, map_partitions
 from retailflow.llm.tokenizer import Encoder
 
 ID_TYPE = np.dtype("<u4")
-# A shuffle cannot feed millions of tasks. Beyond this many, each packs several pools in turn.
-MAX_TASKS = 1 << 16
 
 _PIECE = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 
@@ -106,7 +104,7 @@ def pack_documents(
     ordered = (
         flat_map(docs.select(doc_id(), doc_text()), cut, _PIECE)
         .select(pool, "*")
-        .repartitionById(min(pools, MAX_TASKS), "pool")
+        .transform(deal_groups, "pool", pools)
         .sortWithinPartitions("pool", F.desc("length"), "doc_id", "start", "doc_tokens", "ids")
     )
     return map_partitions(ordered, place, f"{_PIECE}, sequence_id bigint, offset bigint")

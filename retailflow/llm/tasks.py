@@ -21,6 +21,8 @@ from retailflow.sources.filesystem import Location
 from retailflow.workspace import new_folder
 
 BATCH_BYTES = 2 << 20
+# A shuffle cannot feed millions of tasks.
+MAX_TASKS = 1 << 16
 
 _shipped: WeakSet[SparkContext] = WeakSet()
 _shipping = threading.Lock()
@@ -42,6 +44,14 @@ def ship_package(spark: SparkSession) -> None:
         _shipped.add(spark.sparkContext)
 
 
+def deal_groups(rows: DataFrame, number: str, groups: int) -> DataFrame:
+    """Give each group, numbered from 0, a task of its own; beyond ``MAX_TASKS`` they share evenly.
+
+    Hashing so few keys would give some tasks several groups and others none.
+    """
+    return rows.repartitionById(min(groups, MAX_TASKS), number)
+
+
 def map_partitions(
     rows: DataFrame, transform: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str
 ) -> DataFrame:

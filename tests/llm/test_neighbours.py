@@ -8,6 +8,7 @@ import pytest
 from retailflow.llm import jobs, neighbours
 from retailflow.llm.binary_codes import Hasher, SubstringTables
 from retailflow.llm.neighbours import HammingIndex
+from tests.comparison import final_plan
 from tests.llm.corpus import with_clashing_columns
 
 
@@ -97,3 +98,10 @@ def test_ranks_follow_cosines_that_single_precision_cannot_tell_apart(spark):
     vectors = spark.createDataFrame(pa.table({"vec_id": ids, "embedding": points[ids].tolist()}))
     queries = spark.createDataFrame(pa.table({"vec_id": [-1], "embedding": [query.tolist()]}))
     assert ranked(HammingIndex.build(vectors, k=3).search(queries, 3).collect()) == {-1: best}
+
+
+def test_tiles_are_shuffled_once_by_their_number(spark, small_dir):
+    vectors = jobs.read_table(spark, small_dir, "embeddings")
+    plan = final_plan(HammingIndex.build(vectors, k=3).search_exactly(vectors, 3)).lower()
+    assert plan.count("exchange shufflepartitionidpassthrough") == 2
+    assert "hashpartitioning(tile" not in plan

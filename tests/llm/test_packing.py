@@ -3,7 +3,7 @@ from collections import Counter, defaultdict
 from hypothesis import given
 from hypothesis import strategies as st
 
-from retailflow.llm import jobs, packing
+from retailflow.llm import jobs, tasks
 from retailflow.llm.packing import BestFit, pack_documents, padded_sequences
 from retailflow.llm.tokenizer import vocabulary_path
 from tests.comparison import rows_of
@@ -78,7 +78,7 @@ def test_pools_that_share_a_task_are_packed_as_if_alone(spark, odd_docs, monkeyp
         return pack_documents(odd_docs, vocabulary_path(jobs.BYTE_BPE), window=100, docs_per_pool=4)
 
     alone = pack()
-    monkeypatch.setattr(packing, "MAX_TASKS", 2)
+    monkeypatch.setattr(tasks, "MAX_TASKS", 2)
     sharing = pack()
     assert (alone.rdd.getNumPartitions(), sharing.rdd.getNumPartitions()) == (6, 2)
     assert rows_of(sharing) == rows_of(alone)
