@@ -7,23 +7,26 @@ that share an id are one item, which scores by its best row and is never its own
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass, replace
 from math import ceil, inf
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from retailflow.llm.binary_codes import Hasher, SubstringTables
 from retailflow.llm.tasks import deal_groups, ship_package
 from retailflow.operators.ordered import first_per_group
+from retailflow.sources.filesystem import Location
 from retailflow.workspace import materialize
 
 # Numbers in one shard of the index, or one block of queries: 32 MB as doubles.
 NUMBERS_PER_BLOCK = 1 << 22
 
+_ROWS, _DESCRIPTION = "rows.parquet", "index.json"
 _MATCH = np.dtype([("query_id", "i8"), ("vec_id", "i8"), ("score", "f8"), ("hamming", "i4")])
 
 
@@ -66,6 +69,27 @@ class HammingIndex:
         radius = int(distances[ceil(recall * len(distances)) - 1])
         return replace(index, radius=radius, measured_recall=float(np.mean(distances <= radius)))
 
+    def save(self, folder: str) -> None:
+        """Store the index in a new folder. It can be loaded only once it is complete."""
+        target = Location(self.rows.sparkSession, folder)
+        self.rows.write.parquet((target / _ROWS).path)
+        description = {
+            "size": self.size,
+            "hasher": {name: array.tolist() for name, array in vars(self.hasher).items()},
+            "radius": self.radius,
+            "measured_recall": self.measured_recall,
+        }
+        (target / _DESCRIPTION).create_text(json.dumps(description))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> HammingIndex:
+        """The index that ``save`` stored, to search without learning or coding anything again."""
+        source = Location(spark, folder)
+        description = json.loads((source / _DESCRIPTION).read_text())
+        arrays = {name: np.array(values) for name, values in description.pop("hasher").items()}
+        rows = spark.read.parquet((source / _ROWS).path)
+        return cls(rows, hasher=Hasher(**arrays), **description)
+
     def search(self, queries: DataFrame, k: int) -> DataFrame:
         """Each query's ``k`` nearest among all rows within the radius; all other rows, if fewer.
 

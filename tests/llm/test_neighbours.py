@@ -105,3 +105,12 @@ def test_tiles_are_shuffled_once_by_their_number(spark, small_dir):
     plan = final_plan(HammingIndex.build(vectors, k=3).search_exactly(vectors, 3)).lower()
     assert plan.count("exchange shufflepartitionidpassthrough") == 2
     assert "hashpartitioning(tile" not in plan
+
+
+def test_a_stored_index_answers_as_the_one_that_was_built(spark, small_dir, tmp_path):
+    vectors, folder = jobs.read_table(spark, small_dir, "embeddings"), str(tmp_path / "index")
+    built = HammingIndex.build(vectors, k=3)
+    built.save(folder)
+    loaded = HammingIndex.load(spark, folder)
+    assert (loaded.size, loaded.radius) == (built.size, built.radius)
+    assert sorted(loaded.search(vectors, 3).collect()) == sorted(built.search(vectors, 3).collect())
