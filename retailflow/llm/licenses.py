@@ -6,6 +6,7 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from fractions import Fraction
+from functools import cached_property
 from itertools import islice
 from math import ceil, floor
 from typing import NamedTuple
@@ -16,6 +17,7 @@ from xxhash import xxh3_64_intdigest
 
 from retailflow.llm.corpus import doc_id, doc_text
 from retailflow.llm.license_texts import Template
+from retailflow.llm.slabs import slabs
 from retailflow.llm.tasks import flat_map
 from retailflow.llm.window_bands import Target, WindowBands
 
@@ -23,6 +25,7 @@ from retailflow.llm.window_bands import Target, WindowBands
 MAX_TEMPLATE_WORDS = 500_000
 
 _WORD = re.compile(r"[^\W_]+")
+_GAP = re.compile(r"[\W_]")
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -36,6 +39,27 @@ class Match(NamedTuple):
     template: Template
 
 
+class _Words:
+    """The words of a text as their ``hashes``, and as one string with a space after each."""
+
+    def __init__(self, text: str):
+        spelled, hashes = [], []
+        for words in map(words_of, slabs(text, _GAP)):
+            spelled.append(b" ".join([*words, b""]))
+            hashes.append(np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words)))
+        self._spelled, self.hashes = b"".join(spelled), np.concatenate(hashes)
+
+    def __len__(self) -> int:
+        return len(self.hashes)
+
+    def shingle(self, at: int, width: int) -> bytes:
+        return self._spelled[self._ends[at - 1] + 1 if at else 0 : self._ends[at + width - 1]]
+
+    @cached_property
+    def _ends(self) -> np.ndarray:
+        return np.flatnonzero(np.frombuffer(self._spelled, np.uint8) == ord(" "))
+
+
 class LicenseScanner:
     """Retrieves templates by MinHash bands of a text's windows, and verifies them word by word.
 
@@ -56,7 +80,7 @@ class LicenseScanner:
     ):
         if not 0 < containment <= 1 or not 0 < miss_probability < 1:
             raise ValueError("containment and miss_probability must lie between 0 and 1")
-        texts = [words_of(template.text) for template in templates]
+        texts = [_Words(template.text) for template in templates]
         if not all(texts) or sum(map(len, texts)) > MAX_TEMPLATE_WORDS:
             raise ValueError(f"templates need a word each, and at most {MAX_TEMPLATE_WORDS} in all")
         share = Fraction(str(containment))
@@ -64,8 +88,8 @@ class LicenseScanner:
         self._targets: dict[int, dict[int, Target]] = defaultdict(dict)
         for number, words in enumerate(texts):
             width = min(shingle_words, len(words))
-            hashes = _shingle_hashes(_word_hashes(words), width)
-            self._shingles.append({tuple(words[at : at + width]) for at in range(len(hashes))})
+            hashes = _shingle_hashes(words.hashes, width)
+            self._shingles.append({words.shingle(at, width) for at in range(len(hashes))})
             needed, reach = ceil(share * len(self._shingles[-1])), floor(len(hashes) / share)
             self._targets[width][number] = Target(np.unique(hashes), needed, reach)
         self._indexes = {
@@ -75,20 +99,17 @@ class LicenseScanner:
 
     def matches(self, text: str) -> list[Match]:
         """For every template that the text matches its best passage, or the first of equals."""
-        words, found = words_of(text), []
-        word_hashes = _word_hashes(words)
+        words, found = _Words(text), []
         for width, index in self._indexes.items():
-            hashes = _shingle_hashes(word_hashes, width)
+            hashes = _shingle_hashes(words.hashes, width)
             candidates = sorted(index.candidates(hashes))
             found += filter(None, (self._verify(each, width, words, hashes) for each in candidates))
         return found
 
-    def _verify(
-        self, number: int, width: int, words: list[bytes], hashes: np.ndarray
-    ) -> Match | None:
+    def _verify(self, number: int, width: int, words: _Words, hashes: np.ndarray) -> Match | None:
         target, shingles = self._targets[width][number], self._shingles[number]
         places = np.flatnonzero(np.isin(hashes, target.hashes)).tolist()
-        hits = [(at, hit) for at in places if (hit := tuple(words[at : at + width])) in shingles]
+        hits = [(at, hit) for at in places if (hit := words.shingle(at, width)) in shingles]
         inside, stop, best = Counter(), 0, None
         for start, shingle in hits:
             while stop < len(hits) and hits[stop][0] < start + target.reach:
@@ -138,10 +159,6 @@ def _outdoes(one: Match, other: Match) -> bool:
     return overlaps and (one.containment, one.shared) > (other.containment, other.shared)
 
 
-def _word_hashes(words: list[bytes]) -> np.ndarray:
-    return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
-
-
 def _shingle_hashes(word_hashes: np.ndarray, width: int) -> np.ndarray:
     hashes = np.zeros(max(0, len(word_hashes) - width + 1), np.uint64)
     for place in range(width):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable, Iterator
 from itertools import islice, repeat
 
 import numpy as np
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from retailflow.llm.corpus import attach, doc_id, doc_text, row_key, whole_row
+from retailflow.llm.slabs import slabs
 from retailflow.llm.tasks import map_rows
 from retailflow.llm.trie_join import spanning_links
 from retailflow.operators.components import connected_components
@@ -18,8 +21,8 @@ from retailflow.operators.ordered import first_per_group
 from retailflow.workspace import materialize
 
 SEED = 42
-# Hashes whose bits are counted at once; the counts fit 16 bits.
-_BLOCK = 1 << 14
+
+_WHITE_SPACE = re.compile(rb"\s")
 
 
 def simhash(text: bytes, shingle_words: int) -> int:
@@ -28,14 +31,13 @@ def simhash(text: bytes, shingle_words: int) -> int:
     Words are split at ASCII white space, with A-Z lower-cased, and a shingle counts as often as it
     occurs. A text of too few words is one shingle, and one without words has the fingerprint 0.
     """
-    words = text.lower().split()
-    columns = (islice(words, start, None) for start in range(min(shingle_words, len(words))))
-    hashes = np.fromiter(map(xxh64_intdigest, map(b" ".join, zip(*columns)), repeat(SEED)), "<u8")
-    votes = np.zeros(64, np.int64)
-    for start in range(0, len(hashes), _BLOCK):
-        bits = np.unpackbits(hashes[start : start + _BLOCK].view(np.uint8))
-        votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
-    return int.from_bytes(np.packbits(2 * votes > len(hashes)).tobytes(), "little", signed=True)
+    votes, voters = np.zeros(64, np.int64), 0
+    for shingles in _shingles(text, shingle_words):
+        hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(SEED)), "<u8")
+        bits = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64)
+        votes += bits.sum(axis=0, dtype=np.min_scalar_type(len(hashes)))
+        voters += len(hashes)
+    return int.from_bytes(np.packbits(2 * votes > voters).tobytes(), "little", signed=True)
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, distance: int = 2) -> DataFrame:
@@ -71,6 +73,18 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, distance: int
     return judged.where("stays IS NULL").select("doc").union(chosen.select("doc")).select("doc.*")
 
 
+def _shingles(text: bytes, width: int) -> Iterator[Iterable[bytes]]:
+    """The shingles that end in each slab of the text."""
+    words, has_enough = [], False
+    for slab in slabs(text, _WHITE_SPACE):
+        words = words[max(0, len(words) - width + 1) :] + slab.lower().split()
+        if len(words) >= width:
+            has_enough = True
+            yield map(b" ".join, zip(*(islice(words, start, None) for start in range(width))))
+    if words and not has_enough:
+        yield [b" ".join(words)]
+
+
 def _groups(docs: DataFrame, shingle_words: int, distance: int) -> DataFrame:
     """Every row's fingerprint and, unless it is alone, its group's ``first`` row and ``size``."""
     if shingle_words < 1:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import deque
 from collections.abc import Iterable
 from functools import cached_property
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
 from retailflow.llm.corpus import doc_id, doc_text
+from retailflow.llm.slabs import slabs
 from retailflow.llm.tasks import map_rows
 from retailflow.llm.tokenizer import WordMemo
 
@@ -20,6 +22,7 @@ CONTINUATION = "##"
 # A word is a punctuation mark or ASCII symbol, or a run of other characters.
 _MARKS = r"\p{P}!-/:-@\[-`{-~"
 _WORD = regex.compile(f"[^{_MARKS}]+|[{_MARKS}]")
+_WHITE_SPACE = re.compile(r"\s")
 _WORD_START, _WORD_REST = 0, 1
 
 
@@ -79,7 +82,8 @@ class PieceCounter:
 
     def count_text(self, text: str) -> tuple[int, ...]:
         """The words, tokens and unknown words of a text. An unknown word is one token."""
-        return tuple(map(sum, zip((0, 0, 0), *map(self._runs.__getitem__, text.split()))))
+        counts_of = self._runs.__getitem__
+        return _added(_added(map(counts_of, slab.split())) for slab in slabs(text, _WHITE_SPACE))
 
     def _insert(self, piece: str) -> int:
         continues = piece.startswith(CONTINUATION) and piece != CONTINUATION
@@ -120,3 +124,7 @@ def count_tokens(docs: DataFrame, pieces: Iterable[str]) -> DataFrame:
         lambda identifier, text: (identifier, *counter.value.count_text(text)),
         "doc_id bigint, n_words bigint, n_tokens bigint, n_unknown bigint",
     )
+
+
+def _added(counts: Iterable[tuple[int, ...]]) -> tuple[int, ...]:
+    return tuple(map(sum, zip((0, 0, 0), *counts)))

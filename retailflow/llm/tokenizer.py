@@ -14,6 +14,8 @@ from typing import Generic, TypeVar
 import numpy as np
 from tokenizers import Tokenizer
 
+from retailflow.llm.slabs import slabs
+
 T = TypeVar("T")
 
 # The characters with the Unicode property White_Space.
@@ -23,6 +25,7 @@ WHITE_SPACE = (
 )
 # A word with the white space before it, or the white space that ends a text.
 _WORD = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
+_WORD_END = re.compile(f"(?<=[^{WHITE_SPACE}])[{WHITE_SPACE}]")
 # Most words are Latin-1 letters after a space or line feed, up to the end or a mark or digit.
 _LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
 _MARKS = string.punctuation + string.digits
@@ -89,7 +92,8 @@ class Encoder:
     def encode(self, text: str) -> bytes:
         if not self._by_words:
             return self._encode_at_once(text)
-        return b"".join(map(self._words.__getitem__, _WORD.findall(text)))
+        ids_of, parts = self._words.__getitem__, slabs(text, _WORD_END)
+        return b"".join([b"".join(map(ids_of, _WORD.findall(part))) for part in parts])
 
     def decode(self, ids: list[int]) -> str:
         """The library's text for the ids, special tokens included; unknown ids are left out."""
