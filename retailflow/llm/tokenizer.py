@@ -30,6 +30,8 @@ _WORD_END = re.compile(f"(?<=[^{WHITE_SPACE}])[{WHITE_SPACE}]")
 _LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
 _MARKS = string.punctuation + string.digits
 _PLAIN_WORD = re.compile(f"(\n(?! ))?( ?[{_LETTERS}]+)([{re.escape(_MARKS)}].*)?")
+# Like ``_WORD``, with the marks after a plain word apart: "end" and "end." are remembered once.
+_WORD_PART = re.compile(f" [{_LETTERS}]+(?![^{re.escape(_MARKS)}{WHITE_SPACE}])|{_WORD.pattern}")
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -38,12 +40,13 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
 
 
 class WordMemo(dict, Generic[T]):
-    """Remembers what ``compute`` gave for short words, in some 150 MB.
+    """Remembers what ``compute`` gave for short words, in some 90 MB.
 
     When full it has the common words. It starts anew only after missing as many words again.
     """
 
-    ENTRIES = 1_000_000
+    # A dictionary doubles its table just above this size.
+    ENTRIES = 699_000
     LONGEST_WORD = 32
 
     def __init__(self, compute: Callable[[str], T]):
@@ -80,6 +83,7 @@ class Encoder:
         self._tokenizer.no_padding()
         self._by_words = _splits_after_words(self._tokenizer)
         self._spelling = _plain_spelling(self._tokenizer) if self._by_words else None
+        self._split = (_WORD_PART if self._spelling else _WORD).findall
         self._id_limit = max(self._tokenizer.get_vocab().values()) + 1
         self.dtype = np.dtype("<u2" if max(end_id + 1, self._id_limit) <= 1 << 16 else "<u4")
         self.end = np.array([end_id], self.dtype).tobytes()
@@ -93,7 +97,7 @@ class Encoder:
         if not self._by_words:
             return self._encode_at_once(text)
         ids_of, parts = self._words.__getitem__, slabs(text, _WORD_END)
-        return b"".join([b"".join(map(ids_of, _WORD.findall(part))) for part in parts])
+        return b"".join([b"".join(map(ids_of, self._split(part))) for part in parts])
 
     def decode(self, ids: list[int]) -> str:
         """The library's text for the ids, special tokens included; unknown ids are left out."""
