@@ -30,6 +30,7 @@ _CONV_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
 _BASE32_DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 _GZIP_MAGIC = b"\x1f\x8b"
 _FIELD = r"(?i)\n{}:[ \t]*([^\r\n]*[^\r\n \t])"
+_WRITTEN = ["record_id", "chunk_no", "warc_head", "http_head", "data", "is_last"]
 _CHUNK = (
     "record_id string, chunk_no bigint, warc_head string, http_head binary, data binary, "
     "is_last boolean, bytes_so_far bigint, sha1_so_far string"
@@ -41,8 +42,9 @@ def write_warc(
 ) -> None:
     """Write a table of chunks as ``.warc.gz`` files in a new folder, one gzip member per record.
 
-    A record's rows must follow each other in one partition, as ``read_warc`` and ``page_chunks``
-    give them; the job fails if they do not, or if they differ from the record's declared length.
+    A record's rows must follow each other in one partition, as ``read_warc``, ``page_chunks`` and
+    ``in_record_order`` give them. The job fails if they do not, or if they differ from the record's
+    declared length.
     """
 
     def fill(out: BinaryIO, rows: Iterator[tuple]) -> tuple:
@@ -57,10 +59,22 @@ def write_warc(
                 break
         return records, out.tell()
 
-    rows = chunks.select("record_id", "chunk_no", "warc_head", "http_head", "data", "is_last")
+    rows = chunks.select(_WRITTEN)
     write_files(rows, folder, ".warc.gz", fill, "n_records bigint, n_bytes bigint")
 
 
+def in_record_order(chunks: DataFrame) -> DataFrame:
+    """Bring each record's chunks together for ``write_warc``, after they were stored or joined.
+
+    Spark sorts them and may spill, so a record can be larger than a task's memory. A record that
+    occurs several times is kept once. Records of several chunks need heads of their own.
+    """
+    # The head also spreads records that lack an id, or share one.
+    record = "record_id", "warc_head"
+    once = chunks.select(_WRITTEN).distinct()
+    return once.repartition(*record).sortWithinPartitions(*record, "chunk_no")
+
+
 def read_warc(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """Stream a folder's archives, plain or gzipped, as chunks of at most ``chunk_bytes``.
 

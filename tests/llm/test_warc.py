@@ -11,8 +11,14 @@ from pyspark.errors import PythonException
 
 from retailflow.equivalent_sql import equivalent_sql
 from retailflow.llm import jobs
-from retailflow.llm.page_archive import page_chunks
-from retailflow.llm.warc import read_warc, record_summaries, stream_chunks, write_warc
+from retailflow.llm.page_archive import page_chunks, page_records
+from retailflow.llm.warc import (
+    in_record_order,
+    read_warc,
+    record_summaries,
+    stream_chunks,
+    write_warc,
+)
 from tests.comparison import assert_matches_sql, rows_of
 from tests.llm.corpus import prose, with_clashing_columns
 
@@ -106,6 +112,16 @@ def test_foreign_archives_are_read_checked_and_copied(spark, tmp_path):
         write_warc(chunks.where("chunk_no <> 1"), str(tmp_path / "gaps"))
 
 
+def test_a_stored_table_of_scattered_chunks_becomes_archives_again(spark, tmp_path):
+    chunks = page_chunks(pages_frame(spark, PAGES), datetime.now(timezone.utc), chunk_bytes=300)
+    chunks.repartition(7, "chunk_no").write.parquet(str(tmp_path / "chunks"))
+    write_warc(in_record_order(spark.read.parquet(str(tmp_path / "chunks"))), str(tmp_path / "out"))
+    records = page_records(read_warc(spark, str(tmp_path / "out")))
+    assert rows_of(records.select("page_id", "payload_digest", "intact")) == {
+        (page_id, sha1((html or "").encode()).hexdigest(), True): 1 for page_id, _, html in PAGES
+    }
+
+
 @pytest.mark.parametrize("cut", [3, 30, -8])
 def test_an_archive_that_is_cut_short_is_refused(cut):
     with pytest.raises((ValueError, EOFError)):
