@@ -15,6 +15,7 @@ from retailflow.operators.nesting import Children, nest, nest_in_pages
 from retailflow.plans.changes.lines import net_line_changes
 from retailflow.plans.changes.products import products_before_and_after
 from retailflow.schema import CUSTOMERS, ORDER_LINES, ORDERS, PRODUCTS, Table
+from retailflow.session import in_parallel
 from retailflow.shop import Shop
 from retailflow.sources.dataset import Dataset, Draft, Snapshot, hash_buckets
 from retailflow.workspace import materialize, temporary_tables
@@ -87,8 +88,11 @@ def refresh_report(draft: Draft, changed_lines: DataFrame) -> None:
     touched = changed_lines.select("product_id")
     if not (changes := touched.count()):
         return
-    stored = draft.matching(BUYERS_REPORT, touched.toDF("productID"), changes)
-    lines = materialize(draft.matching(ORDER_LINES, touched, changes).drop("quantity"))
+    stored, lines = in_parallel(
+        draft.spark,
+        lambda: draft.matching(BUYERS_REPORT, touched.toDF("productID"), changes),
+        lambda: materialize(draft.matching(ORDER_LINES, touched, changes).drop("quantity")),
+    )
     count = lines.count()
     orders = draft.matching(ORDERS, lines.selectExpr("order_id AS id"), count)
     narrowed = Shop.of(
