@@ -19,13 +19,15 @@ from retailflow.operators.ordered import over_groups, previous
 from retailflow.schema import LINE_CHANGES, ORDER_LINES, ORDERS, PRODUCTS, Table
 from retailflow.session import in_parallel
 from retailflow.shop import Shop
-from retailflow.sources.dataset import Draft, range_buckets
+from retailflow.sources.dataset import Draft, Snapshot, range_buckets
 from retailflow.workspace import materialize
 
 INSERT, DELETE = "insert", "delete"
 
 # ``inserted_seq`` is the change that added a line; it is null for lines that came with the load.
 TRACKED_LINES = ORDER_LINES.extended(inserted_seq="bigint")
+# Changes find lines by product and totals find them by order; one layout cannot serve both.
+LINES_BY_ORDER = Table("order_lines_by_order", ORDER_LINES.columns, ORDER_LINES.key)
 # ``met_loaded`` tells that a change's line was still as loaded when the change arrived.
 LINE_CHANGE_LOG = Table(
     "line_change_log", {**LINE_CHANGES.columns, "met_loaded": "boolean"}, (*ORDER_LINES.key, "seq")
@@ -95,13 +97,32 @@ def merge_line_changes(draft: Draft, changes: DataFrame) -> DataFrame:
 
     patch, *_ = in_parallel(
         draft.spark,
-        lambda: draft.upsert(TRACKED_LINES, net_line_changes(shop, usable.unionByName(earlier))),
+        lambda: upsert_lines(draft, net_line_changes(shop, usable.unionByName(earlier))),
         lambda: draft.append(LINE_CHANGE_LOG, fresh),
         settle_verdicts,
     )
     return patch
 
 
+def upsert_lines(draft: Draft, rows: DataFrame) -> DataFrame:
+    """``Draft.upsert`` for the order lines, and for their copy by order if the dataset has one."""
+    patch = draft.upsert(TRACKED_LINES, rows)
+    if LINES_BY_ORDER in draft:
+        draft.upsert(LINES_BY_ORDER, patch)
+    return patch
+
+
+def copy_lines_by_order(draft: Draft) -> None:
+    """Store the order lines a second time, laid out for ``lines_of_orders``."""
+    draft.replace(LINES_BY_ORDER, draft.read(ORDER_LINES), range_buckets(draft.spark, "order_id"))
+
+
+def lines_of_orders(snapshot: Snapshot, orders: DataFrame) -> DataFrame:
+    """The lines of these orders. With a copy by order, only their partitions are opened."""
+    table = LINES_BY_ORDER if LINES_BY_ORDER in snapshot else ORDER_LINES
+    return snapshot.matching(table, orders.select("order_id"))
+
+
 def record_verdicts(draft: Draft, judged: DataFrame) -> DataFrame:
     """Bring the quarantine in line with these verdicts, and return them. Its other rows stay."""
     judged = materialize(judged)

@@ -9,7 +9,12 @@ from pyspark.sql import DataFrame
 
 from retailflow.plans.buyers.report import BUYERS_REPORT, refresh_report
 from retailflow.plans.changes import products
-from retailflow.plans.changes.lines import TRACKED_LINES, merge_line_changes
+from retailflow.plans.changes.lines import (
+    LINES_BY_ORDER,
+    TRACKED_LINES,
+    copy_lines_by_order,
+    merge_line_changes,
+)
 from retailflow.plans.changes.products import TRACKED_PRODUCTS
 from retailflow.plans.documents.refresh import CUSTOMER_COLLECTION, refresh_collection
 from retailflow.plans.pricing.history import log_price_changes
@@ -60,7 +65,8 @@ def apply_feeds(
 def partition_for_changes(draft: Draft) -> None:
     """Lay the typed tables out by the keys that changes name, so a batch opens few of their files.
 
-    This rewrites a table the first time, and does nothing after that.
+    This rewrites a table the first time, and does nothing after that. Stored totals or customer
+    documents are rebuilt from whole orders, so for them the lines are also copied by order.
     """
     spark = draft.spark
     layouts = [
@@ -68,8 +74,12 @@ def partition_for_changes(draft: Draft) -> None:
         (TRACKED_PRODUCTS, hash_buckets(spark, "id")),
         (ORDERS, range_buckets(spark, "id")),
         (CUSTOMERS, range_buckets(spark, "id")),
+        (CUSTOMER_COLLECTION, range_buckets(spark, "customer_id")),
     ]
-    in_parallel(spark, *(partial(draft.create, *each) for each in layouts if each[0] in draft))
+    steps = [partial(draft.create, table, layout) for table, layout in layouts if table in draft]
+    if (ORDER_TOTALS in draft or CUSTOMER_COLLECTION in draft) and LINES_BY_ORDER not in draft:
+        steps.append(partial(copy_lines_by_order, draft))
+    in_parallel(spark, *steps)
 
 
 def _update(draft: Draft, updates: DataFrame | None) -> DataFrame:

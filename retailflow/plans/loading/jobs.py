@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from retailflow.functions.csv_fields import BACKSLASH_CSV, PLAIN_CSV, CsvDialect
 from retailflow.functions.formatting import format_zip, row_text
 from retailflow.operators.joins import union_all
+from retailflow.plans.changes.lines import LINES_BY_ORDER, copy_lines_by_order
 from retailflow.plans.loading import deliveries, screening, strict, tables
 from retailflow.schema import (
     CITIES,
@@ -178,4 +179,6 @@ def _store(
 ) -> DataFrame:
     draft = Inputs(spark, data_dir).dataset(root).draft()
     draft.replace(table, rows)
+    if table == ORDER_LINES and LINES_BY_ORDER in draft:
+        copy_lines_by_order(draft)
     return draft.publish().read(table)

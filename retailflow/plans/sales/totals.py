@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailflow.functions.money import line_amount, total
+from retailflow.plans.changes.lines import lines_of_orders
 from retailflow.schema import ORDER_LINES, ORDERS, PRODUCTS, Table
 from retailflow.shop import Shop
 from retailflow.sources.dataset import Draft, Snapshot
@@ -49,6 +50,6 @@ def orders_reached(snapshot: Snapshot, changed_lines: DataFrame, products: DataF
 
 def with_items(snapshot: Snapshot, orders: DataFrame) -> Shop:
     """The shop narrowed to these orders, their lines and the products on these."""
-    lines = materialize(snapshot.matching(ORDER_LINES, orders.select("order_id")))
+    lines = materialize(lines_of_orders(snapshot, orders))
     products = snapshot.matching(PRODUCTS, lines.selectExpr("product_id AS id"))
     return snapshot.shop.replace(orders=orders, order_lines=lines, products=products)

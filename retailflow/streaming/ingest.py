@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from retailflow.operators.integrity import any_null, flag_matches
 from retailflow.operators.merge import add_to_totals, unseen
-from retailflow.plans.changes.lines import TRACKED_LINES
+from retailflow.plans.changes.lines import TRACKED_LINES, upsert_lines
 from retailflow.plans.loading.tables import count_units, typed_rows, with_original
 from retailflow.schema import ORDER_EXTRACT, ORDER_LINES, ORDERS, UNIT_EXTRACT, Extract, Table
 from retailflow.session import in_parallel
@@ -31,7 +31,7 @@ def ingest_units(
         arrived = materialize(count_units(typed_rows(units, UNIT_EXTRACT)))
         draft.create(TRACKED_LINES, range_buckets(draft.spark, "order_id"))
         stored = draft.matching(ORDER_LINES, arrived.select(*ORDER_LINES.key))
-        draft.upsert(ORDER_LINES, add_to_totals(arrived, stored, ORDER_LINES.key))
+        upsert_lines(draft, add_to_totals(arrived, stored, ORDER_LINES.key))
 
     def apply_batch(draft: Draft, units: DataFrame) -> None:
         in_parallel(

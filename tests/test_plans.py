@@ -2,6 +2,7 @@
 
 import re
 from datetime import datetime
+from decimal import Decimal
 
 import pytest
 
@@ -9,7 +10,15 @@ from retailflow.catalog import all_jobs
 from retailflow.plans.buyers.jobs import dataset_with_report
 from retailflow.plans.buyers.report import BUYERS_REPORT, look_up, store_report
 from retailflow.plans.changes.upkeep import apply_feeds, partition_for_changes
-from retailflow.schema import CUSTOMERS, LINE_CHANGES, ORDER_LINES, ORDERS, PRODUCTS
+from retailflow.plans.sales.totals import ORDER_TOTALS, order_totals
+from retailflow.schema import (
+    CUSTOMERS,
+    LINE_CHANGES,
+    ORDER_LINES,
+    ORDERS,
+    PRODUCT_UPDATES,
+    PRODUCTS,
+)
 from retailflow.sources.dataset import Snapshot
 from retailflow.sources.inputs import Inputs
 from tests.building import table_frame
@@ -68,6 +77,12 @@ def shuffled_bytes(spark) -> int:
     return context.statusStore().executorList(True).head().totalShuffleWrite()
 
 
+def watch_opened_folders(monkeypatch) -> set[str]:
+    opened, scan = set(), Snapshot._scan
+    monkeypatch.setattr(Snapshot, "_scan", lambda *given: opened.update(given[2]) or scan(*given))
+    return opened
+
+
 def test_one_changed_line_shuffles_and_opens_little_of_a_large_shop(
     spark, dataset, configure, monkeypatch
 ):
@@ -82,10 +97,31 @@ def test_one_changed_line_shuffles_and_opens_little_of_a_large_shop(
     store_report(draft)
     built = shuffled_bytes(spark)
 
-    opened, scan = set(), Snapshot._scan
-    monkeypatch.setattr(Snapshot, "_scan", lambda *given: opened.update(given[2]) or scan(*given))
+    opened = watch_opened_folders(monkeypatch)
     apply_feeds(draft, table_frame(spark, LINE_CHANGES, [(1, "insert", 50, 0, 1, None)]))
     assert shuffled_bytes(spark) - built < 5_000 < (built - start) / 1000
     # One of the sixteen folders of each of five tables, and the three that the batch wrote.
     assert len(opened) == 8
     assert look_up(draft, [0]).first().customers == "0 Al Ng, 10 Al Ng, 50 Al Ng"
+
+
+def test_totals_follow_a_line_and_a_price_without_scanning_the_lines(spark, dataset, monkeypatch):
+    many, draft = spark.range(0, 4_000_000, 1000), dataset.draft()
+    products = "explode(array(id DIV 1000, id DIV 1000 + 1)) AS product_id"
+    draft.replace(ORDERS, many)
+    draft.replace(ORDER_LINES, many.selectExpr("id AS order_id", products, "1 AS quantity"))
+    draft.replace(PRODUCTS, spark.range(4001).selectExpr("id", "2 AS currentPrice"))
+    draft.replace(ORDER_TOTALS, order_totals(draft.shop))
+    partition_for_changes(draft)
+    laid_out = {part for name in draft._tables for part in draft._tables[name].parts}
+
+    opened = watch_opened_folders(monkeypatch)
+    apply_feeds(
+        draft,
+        table_frame(spark, LINE_CHANGES, [(1, "insert", 5000, 0, 3, None)]),
+        table_frame(spark, PRODUCT_UPDATES, [(1, 0, "Mug", Decimal(10), 0, None)]),
+    )
+    # One folder of the lines by product, and one of the lines by order.
+    assert sum("order_lines" in folder for folder in opened & laid_out) == 2
+    moved = draft.read(ORDER_TOTALS).where("order_total <> 4")
+    assert sorted(moved.collect()) == [(0, 2, 12), (5000, 3, 34)]

@@ -6,12 +6,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from retailflow.equivalent_sql import equivalent_sql
+from retailflow.plans.changes.lines import LINES_BY_ORDER, copy_lines_by_order
+from retailflow.plans.loading.jobs import load_order_lines
 from retailflow.schema import ORDER_LINES, UNIT_EXTRACT
 from retailflow.sources.dataset import Dataset, Draft
 from retailflow.streaming import jobs
 from retailflow.streaming.ingest import ingest_units
 from retailflow.streaming.runner import read_inbox
-from tests.building import write_parquet
+from tests.building import write_inputs, write_parquet
 from tests.comparison import assert_matches_sql
 
 
@@ -68,3 +70,17 @@ def test_a_lost_checkpoint_fails_the_query_instead_of_skipping_rows(spark, datas
         with pytest.raises(StreamingQueryException, match="is not the checkpoint"):
             deliver("second.parquet", copy)
     assert copy.current().read(ORDER_LINES).collect() == [(1, 2, 1)]
+
+
+def test_the_copy_by_order_follows_a_reload_and_arriving_units(spark, dataset, tmp_path):
+    draft = dataset.draft()
+    draft.create(ORDER_LINES)
+    copy_lines_by_order(draft)
+    draft.publish()
+    inputs = write_inputs(tmp_path / "inputs", raw_orderlines=[("1", "2"), ("3", "4")])
+    load_order_lines(spark, inputs, dataset.root.path)
+    write_parquet(tmp_path / "inbox" / "units.parquet", UNIT_EXTRACT.staged, [("1", "2")])
+    units = read_inbox(spark, str(tmp_path / "inbox"), UNIT_EXTRACT.staged)
+    ingest_units(dataset, units).awaitTermination()
+    for table in ORDER_LINES, LINES_BY_ORDER:
+        assert sorted(dataset.current().read(table).collect()) == [(1, 2, 2), (3, 4, 1)]
