@@ -39,7 +39,7 @@ def encode_documents(
         parts = (known.get(chunk_digest(chunk)) or own.encode(chunk) for chunk in chunked.chunks())
         packed = chunked.join(parts, own.encode, own.dtype.itemsize)
         ids = np.frombuffer(packed, own.dtype).astype(np.int32)
-        return identifier, ids, own.decode(ids.tolist()) if with_decoded else None
+        return identifier, ids, own.decode(ids) if with_decoded else None
 
     supplied = attach(texts, offers, "holder").select("doc_id", "text", "offered")
     encoded = map_rows(supplied, encode, "doc_id bigint, ids array<int>, decoded string")

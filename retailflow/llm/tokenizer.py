@@ -12,6 +12,8 @@ from itertools import accumulate, product
 from typing import Generic, TypeVar
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from retailflow.llm.slabs import slabs
@@ -99,11 +101,14 @@ class Encoder:
         ids_of, parts = self._words.__getitem__, slabs(text, _WORD_END)
         return b"".join([b"".join(map(ids_of, self._split(part))) for part in parts])
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: list[int] | np.ndarray) -> str:
         """The library's text for the ids, special tokens included; unknown ids are left out."""
-        if self._tokenizer.decoder is None:
-            return " ".join(filter(None, map(self._tokens.get, ids)))
-        return self._tokenizer.decode(ids, skip_special_tokens=False)
+        ids = np.asarray(ids, np.int64)
+        if self._tokenizer.decoder is not None:
+            return self._tokenizer.decode(ids.tolist(), skip_special_tokens=False)
+        tokens = self._tokens.take(ids[ids < self._id_limit])
+        one_list = pa.ListArray.from_arrays(np.array([0, len(tokens)], np.int32), tokens)
+        return pc.binary_join(one_list, pa.scalar("", pa.string()))[0].as_py()[1:]
 
     def _encode_at_once(self, text: str) -> bytes:
         return np.array(_ids(self._tokenizer, text), self.dtype).tobytes()
@@ -133,8 +138,10 @@ class Encoder:
         return memo
 
     @cached_property
-    def _tokens(self) -> dict[int, str]:
-        return {number: token for token, number in self._tokenizer.get_vocab().items()}
+    def _tokens(self) -> pa.StringArray:
+        """Each id's token after a space, which is all that a tokenizer without a decoder adds."""
+        tokens = map(self._tokenizer.id_to_token, range(self._id_limit))
+        return pa.array([f" {token}" if token else "" for token in tokens], pa.string())
 
 
 def _splits_after_words(tokenizer: Tokenizer) -> bool:

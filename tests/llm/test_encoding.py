@@ -47,6 +47,12 @@ def test_remembered_words_and_repaired_chunks_give_the_library_ids(name, text, m
     assert encoder.decode(list(expected)) == library_tokenizer(name).decode(expected, False)
 
 
+@pytest.mark.parametrize("ids", [[], [60_000], [0], [60_000, 5, 49_407, 49_408, 320]])
+def test_decoding_leaves_out_unknown_ids_as_the_library_does(ids):
+    expected = library_tokenizer(jobs.WORD_BPE).decode(ids, skip_special_tokens=False)
+    assert encoder_of(jobs.WORD_BPE).decode(ids) == expected
+
+
 def test_repair_is_exact_for_a_tokenizer_that_does_not_treat_words_apart(tmp_path):
     tokenizer = Tokenizer.from_file(vocabulary_path(jobs.BYTE_BPE))
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True, use_regex=False)
