@@ -80,7 +80,8 @@ def follow(arguments: argparse.Namespace) -> None:
 
 def export(arguments: argparse.Namespace) -> None:
     """Write the four JSON collections of a dataset."""
-    _show(export_dataset(build_session(), arguments.root, arguments.folder, arguments.page_size))
+    request = arguments.root, arguments.folder, arguments.page_size
+    _show(export_dataset(build_session(), *request, compression=arguments.compression))
 
 
 def run(arguments: argparse.Namespace) -> None:
@@ -127,9 +128,11 @@ def _parser() -> argparse.ArgumentParser:
     following.add_argument(
         "--every", help='keep running, with a batch at this interval, such as "1 minute"'
     )
-    add(export, "root", "folder").add_argument(
+    exporting = add(export, "root", "folder")
+    exporting.add_argument(
         "--page-size", type=int, help="cut each document into pages of this many entries"
     )
+    exporting.add_argument("--compression", default="none", help="the files' codec, such as gzip")
     running = add(run)
     running.add_argument("job", choices=all_jobs(), metavar="job")
     running.add_argument("data_dir")

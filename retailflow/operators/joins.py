@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailflow.session import task_count
@@ -14,6 +14,10 @@ from retailflow.workspace import materialize
 ROWS_PER_TILE = 512
 # Rows of a few numbers each: some 30 MB.
 MAX_BROADCAST_ROWS = 500_000
+# A filter of keys has that many words of 64 bits at most. With 32 keys to a word it lets about
+# half of all other keys pass, which no longer pays.
+BITS_PER_KEY = 3
+MAX_KEYS_PER_WORD = 32
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -47,10 +51,11 @@ def lookup_join(
 
     Adaptive execution splits a skewed partition only if both sides were shuffled for this very join
     and nothing after it relies on that shuffle. An aggregation on the same key, before or after the
-    join, breaks that. Joining on the key and its hash gives the join a shuffle of its own.
+    join, breaks that. Joining on the key and a bit of its hash gives the join a shuffle of its own;
+    the whole hash would add eight bytes to every row that no compression removes.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    route = f"xxhash64({', '.join(keys)}) AS _route"
+    route = f"xxhash64({', '.join(keys)}) & 1 AS _route"
     rows, table = rows.selectExpr("*", route), table.selectExpr("*", route)
     if how == "inner":
         return join_parent(rows, table, *keys, "_route").drop("_route")
@@ -65,10 +70,34 @@ def counted_join(rows: DataFrame, table: DataFrame, key: str, table_rows: int) -
 
 
 def having_keys(rows: DataFrame, keys: DataFrame, at_most: int) -> DataFrame:
-    """The rows that agree with one of ``at_most`` keys. If these are few, no row is shuffled."""
+    """The rows that agree with one of ``at_most`` keys.
+
+    If these are few, no row is shuffled; otherwise only those that ``sift`` lets pass.
+    """
+    sifted = sift(rows, keys, at_most)
+    if at_most <= MAX_BROADCAST_ROWS:
+        return sifted
+    return lookup_join(sifted, keys.distinct(), keys.columns, "left_semi").select(rows.columns)
+
+
+def lacking_keys(rows: DataFrame, keys: DataFrame, at_most: int) -> DataFrame:
+    """The rows that ``having_keys`` leaves out. They may be read twice, to shuffle as few."""
+    if at_most <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(keys), keys.columns, "left_anti").select(rows.columns)
+    cleared = lookup_join(sift(rows, keys, at_most), keys, keys.columns, "left_anti")
+    if not _fit_a_filter(at_most):
+        return cleared.select(rows.columns)
+    return _filter_join(rows, keys, "left_anti").unionByName(cleared)
+
+
+def sift(rows: DataFrame, keys: DataFrame, at_most: int) -> DataFrame:
+    """Every row that agrees with one of ``at_most`` keys, found without shuffling any row.
+
+    If the keys are too many to broadcast, other rows pass too: the more keys, the more of them.
+    """
     if at_most <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(keys), keys.columns, "left_semi").select(rows.columns)
-    return lookup_join(rows, keys.distinct(), keys.columns, "left_semi").select(rows.columns)
+    return _filter_join(rows, keys, "left_semi") if _fit_a_filter(at_most) else rows
 
 
 def with_children(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
@@ -96,3 +125,27 @@ def tiled_join(
     dealt = left.join(crowded, keys, "left").withColumn("_tile", one_tile).drop("_tiles")
     copied = right.join(crowded, keys, "left").withColumn("_tile", every_tile).drop("_tiles")
     return dealt.repartition(tasks, *keys, "_tile").join(copied, [*keys, "_tile"]).drop("_tile")
+
+
+def _fit_a_filter(key_count: int) -> bool:
+    return key_count <= MAX_BROADCAST_ROWS * MAX_KEYS_PER_WORD
+
+
+def _filter_join(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join to a broadcast Bloom filter of the keys."""
+    # Equal values hash alike only if they are of one type.
+    typed = keys.select(
+        *(F.col(name).try_cast(rows.schema[name].dataType).alias(name) for name in keys.columns)
+    )
+    digest = F.xxhash64(*keys.columns)
+    word, bits = F.pmod(digest, F.lit(MAX_BROADCAST_ROWS)), _bits_of(digest)
+    words = typed.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(words), passes, how)
+
+
+def _bits_of(digest: Column) -> Column:
+    places = (F.shiftright(digest, 58 - 6 * each).bitwiseAND(63) for each in range(BITS_PER_KEY))
+    one = F.lit(1).cast("bigint")
+    bits = (F.call_function("shiftleft", one, place.cast("int")) for place in places)
+    return reduce(lambda left, right: left.bitwiseOR(right), bits)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,6 +49,8 @@ class Children:
     within: Sequence[Level] = ()
     """For pages: the levels that group the children, outermost first. Their columns are part of
     ``rows``, where one with nothing below it is a row whose lower ids are null."""
+    rows_of: Callable[[DataFrame], DataFrame] | None = None
+    """The children that stem from a part of the ``census``, if they cost less than ``rows``."""
 
 
 def nest(parents: DataFrame, name: str, children: Children, **sums: Column) -> DataFrame:
@@ -73,7 +75,7 @@ def nest(parents: DataFrame, name: str, children: Children, **sums: Column) -> D
     crowded = _crowded_keys(children)
     if crowded is None:
         return listed(parents, elements, "left", children.distinct)
-    many = _stored(lookup_join(elements, crowded, key, "left_semi"), children.distinct)
+    many = _stored(_elements(_only_of(children, crowded), **sums), children.distinct)
     sizes = many.groupBy(key).agg(_joined_bytes(separator).alias("bytes"))
     if oversized := sizes.where(F.col("bytes") > MAX_VALUE_BYTES).select(_refusal(key)).first():
         raise ValueError(oversized[0])
@@ -123,6 +125,14 @@ def _crowded_keys(children: Children) -> DataFrame | None:
     return None if crowded.isEmpty() else materialize(crowded)
 
 
+def _only_of(children: Children, parents: DataFrame) -> Children:
+    if children.rows_of is None:
+        rows = lookup_join(children.rows, parents, children.key, "left_semi")
+    else:
+        rows = children.rows_of(lookup_join(children.census, parents, children.key, "left_semi"))
+    return replace(children, rows=rows)
+
+
 def _elements(children: Children, **more: Column) -> DataFrame:
     elements = children.rows.select(children.key, children.order_by, children.text, *more.values())
     return elements.toDF(children.key, "_place", "_text", *more)

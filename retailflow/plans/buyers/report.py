@@ -95,11 +95,12 @@ def refresh_report(draft: Draft, changed_lines: DataFrame) -> None:
     )
     count = lines.count()
     orders = draft.matching(ORDERS, lines.selectExpr("order_id AS id"), count)
+    orders = materialize(orders.select("id", "customer_id"))
     narrowed = Shop.of(
         products=stored.selectExpr("productID AS id", "productName AS name"),
         order_lines=lines,
         orders=orders,
-        customers=draft.matching(CUSTOMERS, orders.selectExpr("customer_id AS id"), count),
+        customers=draft.covering(CUSTOMERS, orders.selectExpr("customer_id AS id"), count),
     )
     draft.upsert(BUYERS_REPORT, buyers_report(narrowed))
 
@@ -124,9 +125,16 @@ def stale_rows(shop: Shop, changes: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def _buyers(shop: Shop) -> Children:
-    bought, label = shop.replace(customers=_listed_customers(shop)).purchases, F.col("label")
+    listed = shop.replace(customers=_listed_customers(shop))
     return Children(
-        bought, "product_id", "customer_id", label, shop.lines, BUYER_SEPARATOR, distinct=True
+        listed.purchases,
+        "product_id",
+        "customer_id",
+        F.col("label"),
+        shop.lines,
+        BUYER_SEPARATOR,
+        distinct=True,
+        rows_of=lambda lines: listed.with_only(lines).purchases,
     )
 
 

@@ -76,12 +76,17 @@ def merge_line_changes(draft: Draft, changes: DataFrame) -> DataFrame:
     """
     draft.create(LINE_CHANGE_LOG, range_buckets(draft.spark, "order_id"))
     matching = partial(draft.matching, at_most=changes.count())
+
+    def named_ids(table: Table, column: str) -> DataFrame:
+        return matching(table, changes.selectExpr(f"{column} AS id")).select("id")
+
+    # Stored, since every step below reads them and each search passes over a large table.
     logged, lines, orders, products = in_parallel(
         draft.spark,
-        lambda: matching(LINE_CHANGE_LOG, changes.select(_LINE)),
-        lambda: matching(TRACKED_LINES, changes.select(_LINE)),
-        lambda: matching(ORDERS, changes.selectExpr("order_id AS id")),
-        lambda: matching(PRODUCTS, changes.selectExpr("product_id AS id")),
+        lambda: materialize(matching(LINE_CHANGE_LOG, changes.select(_LINE))),
+        lambda: materialize(matching(TRACKED_LINES, changes.select(_LINE))),
+        lambda: materialize(named_ids(ORDERS, "order_id")),
+        lambda: materialize(named_ids(PRODUCTS, "product_id")),
     )
     shop = Shop.of(order_lines=lines, orders=orders, products=products)
     usable = changes.where(F.col("op").isin(INSERT, DELETE)).dropna(subset=_LINE)

@@ -105,11 +105,20 @@ def _orders_with_items(shop: Shop, order: Column, item: Column, **sums: Column)
     return Branch("orders", orders, Branch("items", items), sums)
 
 
+def _per_product(
+    shop: Shop, sales: Callable[[Shop], DataFrame], order_by: str, text: Column
+) -> Children:
+    def sales_of(lines: DataFrame) -> DataFrame:
+        return sales(shop.with_only(lines))
+
+    return Children(sales(shop), "product_id", order_by, text, shop.lines, rows_of=sales_of)
+
+
 def _products_with_customers(shop: Shop) -> Outline:
     """Every product, with one entry per line whose order has a customer, so buyers can repeat."""
     entry = json_object(CustomerID="customer_id", CustomerName=full_name())
-    purchases = shop.replace(customers=shop.customers.withColumn("entry", entry)).purchases
-    buyers = Children(purchases, "product_id", "customer_id", F.col("entry"), shop.lines)
+    named = shop.replace(customers=shop.customers.withColumn("entry", entry))
+    buyers = _per_product(named, lambda part: part.purchases, "customer_id", F.col("entry"))
     return Outline(
         shop.products,
         {"ProductID": "product_id", "currentPrice": "currentPrice", "productName": "name"},
@@ -174,7 +183,7 @@ def _products_with_orders(shop: Shop) -> Outline:
         quantity="quantity",
         customer=customer,
     )
-    sales = shop.lines_of(shop.located_orders)
+    sales = _per_product(shop, lambda part: part.lines_of(part.located_orders), "order_id", order)
     return Outline(
         shop.products,
         {
@@ -183,7 +192,7 @@ def _products_with_orders(shop: Shop) -> Outline:
             "current_price": "currentPrice",
             "available_quantity": "availableQuantity",
         },
-        Branch("orders", Children(sales, "product_id", "order_id", order, shop.lines)),
+        Branch("orders", sales),
     )
 
 

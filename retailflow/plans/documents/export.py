@@ -22,10 +22,10 @@ SOURCE_FILE = "_source.json"
 
 
 def export_dataset(
-    spark: SparkSession, root: str, export_folder: str, page_size: int | None = None
+    spark: SparkSession, root: str, export_folder: str, page_size: int | None = None, **options: str
 ) -> DataFrame:
     """Do ``write_collections`` for the dataset at ``root``, and describe the written files."""
-    write_collections(Dataset(spark, root), export_folder, page_size)
+    write_collections(Dataset(spark, root), export_folder, page_size, **options)
     return union_all(_describe(spark, export_folder, collection) for collection in COLLECTIONS)
 
 
@@ -35,12 +35,12 @@ def is_begun(spark: SparkSession, export_folder: str) -> bool:
 
 
 def write_collections(
-    dataset: Dataset, export_folder: str, page_size: int | None = None
+    dataset: Dataset, export_folder: str, page_size: int | None = None, **options: str
 ) -> Snapshot:
     """Write all four collections from one version of a dataset, and return that version.
 
     A rerun writes only the collections that are missing, from the version the first run chose.
-    With ``page_size``, documents are written in pages.
+    With ``page_size``, documents are written in pages. ``options`` go to ``write_json_lines``.
     """
     spark, folder = dataset.spark, Location(dataset.spark, export_folder)
     request = {"dataset": dataset.root.absolute(), "page_size": page_size}
@@ -60,7 +60,7 @@ def write_collections(
     def write(collection: Collection) -> None:
         if not (folder / collection.name).exists():
             rows = collection.pages(shop, page_size) if page_size else collection.documents(shop)
-            write_json_lines(rows, f"{folder.path}/{collection.name}")
+            write_json_lines(rows, f"{folder.path}/{collection.name}", **options)
 
     with temporary_tables(spark):
         in_parallel(spark, *(partial(write, collection) for collection in COLLECTIONS))

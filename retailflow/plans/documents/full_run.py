@@ -37,12 +37,17 @@ def run_from_folder(
 
 
 def run_from_lines(
-    lines: DataFrame, dataset: Dataset, export_folder: str, dialect: CsvDialect = PLAIN_CSV
+    lines: DataFrame,
+    dataset: Dataset,
+    export_folder: str,
+    dialect: CsvDialect = PLAIN_CSV,
+    **options: str,
 ) -> DataFrame:
     """Publish tables and report together, export that version, and return all that was written.
 
     A delivery that breaks a constraint changes nothing and gives no rows. Each delivery needs an
     export folder of its own: a run on one that was begun before only completes that export.
+    ``options`` go to ``write_collections``.
     """
     spark = dataset.spark
     if is_begun(spark, export_folder):
@@ -51,7 +56,7 @@ def run_from_lines(
         logger.error("nothing was published; see the violations in %s/reports", dataset.root.path)
         return OUTPUTS.empty(spark)
     keep_view_live(dataset)
-    report = write_collections(dataset, export_folder).read(BUYERS_REPORT)
+    report = write_collections(dataset, export_folder, **options).read(BUYERS_REPORT)
     outputs = {"report": report.select("productID", "customers")} | {
         each.name: read_documents(spark, f"{export_folder}/{each.name}", root_id="bigint")
         for each in COLLECTIONS

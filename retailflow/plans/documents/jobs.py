@@ -18,6 +18,8 @@ from retailflow.sources.json_lines import write_json_lines
 from retailflow.workspace import new_folder
 
 PAGE_SIZE = 250
+# The four collections spell every order line out four times, so as text they dwarf their tables.
+FULL_EXPORT_COMPRESSION = "gzip"
 
 
 def export_product_documents(
@@ -77,23 +79,32 @@ def export_region_pages(
 
 
 def export_all_collections(
-    spark: SparkSession, data_dir: str, folder: str | None = None, root: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    root: str | None = None,
+    compression: str = FULL_EXPORT_COMPRESSION,
 ) -> DataFrame:
     """Export all four collections from one version of the tables, and describe the files."""
     folder = folder or new_folder(spark, "export")
     dataset = Inputs(spark, data_dir).dataset(root or f"{folder}/_dataset", *SHOP_TABLES)
-    return export.export_dataset(spark, dataset.root.path, folder)
+    return export.export_dataset(spark, dataset.root.path, folder, compression=compression)
 
 
 def rebuild_and_export(
-    spark: SparkSession, data_dir: str, folder: str | None = None, root: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    root: str | None = None,
+    compression: str = FULL_EXPORT_COMPRESSION,
 ) -> DataFrame:
     """Go from a CSV delivery to the typed tables, the stored buyers report and all collections.
 
     The delivery is the table of its lines; ``full_run.run_from_folder`` takes the files instead.
     """
     inputs, folder = Inputs(spark, data_dir), folder or new_folder(spark, "export")
-    return full_run.run_from_lines(inputs.read(CSV_LINES), inputs.dataset(root), folder)
+    lines, dataset = inputs.read(CSV_LINES), inputs.dataset(root)
+    return full_run.run_from_lines(lines, dataset, folder, compression=compression)
 
 
 def refresh_customer_documents(

@@ -24,7 +24,7 @@ def store_collection(draft: Draft) -> None:
 
 def refresh_collection(draft: Draft, changed_lines: DataFrame, products: DataFrame) -> DataFrame:
     """Rebuild the documents with a changed line or product; store and return any that differ."""
-    reached = orders_reached(draft, changed_lines, products)
+    reached = orders_reached(draft, changed_lines, products, "customer_id")
     customer_ids = materialize(reached.select("customer_id").distinct())
     count = customer_ids.count()
     orders = materialize(having_keys(draft.shop.orders, customer_ids, count))

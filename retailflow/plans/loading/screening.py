@@ -27,7 +27,7 @@ from retailflow.functions.csv_fields import PLAIN_CSV, CsvDialect
 from retailflow.functions.formatting import row_text
 from retailflow.operators.identifiers import assign_ids
 from retailflow.operators.integrity import any_null, flag_matches
-from retailflow.operators.joins import lookup_join
+from retailflow.operators.joins import MAX_BROADCAST_ROWS, having_keys, lookup_join
 from retailflow.plans.loading import tables
 from retailflow.plans.quality.constraints import describe_value, per_extract
 from retailflow.schema import (
@@ -43,7 +43,7 @@ from retailflow.schema import (
     Extract,
     Table,
 )
-from retailflow.session import in_parallel
+from retailflow.session import in_parallel, task_count
 from retailflow.sources.csv_extracts import read_extract_lines, stage_extract
 from retailflow.sources.dataset import Dataset, Draft, Snapshot
 from retailflow.workspace import materialize, temporary_tables
@@ -53,6 +53,9 @@ COERCED_VALUES = Table(
     dict.fromkeys(("source_table", "column_name", "bad_value", "problem", "coerced_to"), "string"),
 )
 
+# Counting this many units is a small task's work, even if no two are alike.
+UNITS_PER_TASK = 500_000
+
 _SOUND = "outcome IS NULL"
 
 
@@ -212,7 +215,9 @@ def _reject(flagged: DataFrame, condition: str, outcome: str) -> DataFrame:
 
 
 def _given_ids(judged: DataFrame) -> DataFrame:
-    return judged.where(_SOUND).select("id").dropna()
+    ids = judged.where(_SOUND).select("id").dropna()
+    # Spark would go by their share of the files, a small fraction of their size in a hash table.
+    return ids.hint("merge") if ids.count() > MAX_BROADCAST_ROWS else ids
 
 
 def _writes(draft: Draft, extract: Extract, judged: DataFrame) -> list[Callable[[], None]]:
@@ -234,25 +239,30 @@ def _writes(draft: Draft, extract: Extract, judged: DataFrame) -> list[Callable[
 def _unit_writes(
     draft: Draft, texts: DataFrame, order_ids: DataFrame, product_ids: DataFrame
 ) -> list[Callable[[], None]]:
-    """Units are by far the largest extract, so they are read twice rather than stored first."""
+    """Units are by far the largest extract, so references are checked on the lines they make up."""
+    key = list(UNIT_EXTRACT.target.key)
     incomplete = reduce(or_, (clean_field(field).isNull() for field in UNIT_EXTRACT.fields))
-    units = tables.typed_rows(texts.withColumn("incomplete", incomplete), UNIT_EXTRACT)
+    typed = tables.typed_rows(texts.withColumn("incomplete", incomplete), UNIT_EXTRACT)
+    units = materialize(typed.select(*key, "original", "incomplete"))
 
-    def with_parents(rows: DataFrame) -> DataFrame:
-        flagged = flag_matches(rows, "order_id", order_ids, "has_order")
-        return flag_matches(flagged, "product_id", product_ids, "has_product")
+    # Spread first: counting before the shuffle would keep the keys of a whole split in memory.
+    tasks = max(task_count(draft.spark), units.count() // UNITS_PER_TASK + 1)
+    lines = tables.count_units(units.select(key).repartition(tasks, *key))
+    lines = flag_matches(lines, "order_id", order_ids, "has_order")
+    lines = materialize(flag_matches(lines, "product_id", product_ids, "has_product"))
+    has_parents = F.col("has_order") & F.col("has_product")
 
     def write_loaded() -> None:
-        lines = tables.count_units(units)
-        draft.replace(UNIT_EXTRACT.target, with_parents(lines).where("has_order AND has_product"))
+        draft.replace(UNIT_EXTRACT.target, lines.where(has_parents))
 
     def write_rejected() -> None:
         outcome = (
             F.when(F.col("incomplete"), "incomplete")
-            .when(any_null(UNIT_EXTRACT.target.key), "bad_value")
+            .when(any_null(key), "bad_value")
             .otherwise("orphan")
         )
-        rejected = with_parents(units).where("NOT (has_order AND has_product)")
+        orphans = lines.where(~has_parents).select(key)
+        rejected = units.where(any_null(key)).union(having_keys(units, orphans, orphans.count()))
         judged = rejected.select("original.*", outcome.alias("outcome"))
         draft.replace(UNIT_EXTRACT.quarantine, judged)
 

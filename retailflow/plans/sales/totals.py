@@ -40,16 +40,18 @@ def refresh_totals(draft: Draft, changed_lines: DataFrame, repriced: DataFrame)
     draft.upsert(ORDER_TOTALS, order_totals(with_items(draft, reached)))
 
 
-def orders_reached(snapshot: Snapshot, changed_lines: DataFrame, products: DataFrame) -> DataFrame:
-    """The orders that have a changed line, or a line of one of these products."""
+def orders_reached(
+    snapshot: Snapshot, changed_lines: DataFrame, products: DataFrame, *columns: str
+) -> DataFrame:
+    """``order_id`` and ``columns`` of the orders with a changed line or one of these products."""
     by_product = snapshot.matching(ORDER_LINES, products.selectExpr("id AS product_id"))
-    ids = materialize(changed_lines.select("order_id").union(by_product.select("order_id")))
-    orders = snapshot.matching(ORDERS, ids.toDF("id"))
-    return materialize(orders.withColumnRenamed("id", "order_id"))
+    ids = changed_lines.select("order_id").union(by_product.select("order_id"))
+    orders = snapshot.matching(ORDERS, materialize(ids.distinct()).toDF("id"))
+    return materialize(orders.selectExpr("id AS order_id", *columns))
 
 
 def with_items(snapshot: Snapshot, orders: DataFrame) -> Shop:
-    """The shop narrowed to these orders, their lines and the products on these."""
+    """The shop narrowed to these orders, their lines and at least the products on these."""
     lines = materialize(lines_of_orders(snapshot, orders))
-    products = snapshot.matching(PRODUCTS, lines.selectExpr("product_id AS id"))
+    products = snapshot.covering(PRODUCTS, lines.selectExpr("product_id AS id"))
     return snapshot.shop.replace(orders=orders, order_lines=lines, products=products)

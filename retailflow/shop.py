@@ -7,8 +7,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retailflow.operators.joins import join_parent
+from retailflow.operators.joins import join_parent, sift
 from retailflow.schema import CITIES, CUSTOMERS, ORDER_LINES, ORDERS, PRODUCTS, Table
+from retailflow.workspace import materialize
 
 
 class Shop:
@@ -32,6 +33,12 @@ class Shop:
         """This shop with some tables swapped for others of the same layout."""
         return Shop(lambda table: tables[table.name] if table.name in tables else self.read(table))
 
+    def with_only(self, lines: DataFrame) -> Shop:
+        """This shop with only these lines, and without most of the orders that have none."""
+        lines = materialize(lines)
+        orders = sift(self.orders, lines.select("order_id"), lines.count())
+        return self.replace(order_lines=lines, orders=orders.withColumnRenamed("order_id", "id"))
+
     def read(self, table: Table) -> DataFrame:
         """A table under its stored column names."""
         if table.name not in self._opened:

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailflow.functions.csv_fields import CsvDialect
-from retailflow.operators.ordered import max_before, over_groups, running_sum
+from retailflow.operators.joins import lacking_keys, sift
+from retailflow.operators.ordered import max_before, over_groups, row_number
 from retailflow.workspace import materialize
 
 
@@ -26,37 +27,36 @@ def has_odd_quotes(dialect: CsvDialect) -> Column:
 def whole_records(lines: DataFrame, dialect: CsvDialect) -> DataFrame:
     """Rows of ``read_lines`` with each record as one, under the number of its first line.
 
-    Only the files that hold a record of several lines are shuffled. Rather than merge records that
+    Only the lines of records that have several need to be shuffled. Rather than merge records that
     may be separate, it raises ``UnbalancedQuoteError`` if a file ends inside a quote or has a stray
     one.
     """
-    line_no, toggles = F.col("line_no"), F.col("toggles")
-    lines = lines.withColumn("toggles", has_odd_quotes(dialect).cast("int"))
-    files = materialize(
-        lines.where(toggles == 1)
-        .groupBy("file_name")
-        .agg(F.count("*").alias("count"), F.max(line_no).alias("line_no"))
-    )
-    if files.isEmpty():
-        return lines.drop("toggles")
+    toggles = materialize(lines.where(has_odd_quotes(dialect)).select("file_name", "line_no"))
+    if toggles.isEmpty():
+        return lines
+    last = F.max("line_no").alias("line_no")
+    files = toggles.groupBy("file_name").agg(F.count("*").alias("count"), last)
     _refuse(files.where("count % 2 = 1"), "ends inside the quote opened on")
 
-    # After an odd number of toggling lines, a line continues the field that the last one opened.
-    scanned = over_groups(
-        lines.join(files, "file_name", "left_semi"),
-        ["file_name"],
-        [line_no],
-        toggles_so_far=running_sum(toggles),
-        last_toggle=max_before(F.when(toggles == 1, line_no)),
-    )
-    continues = (F.col("toggles_so_far") - toggles) % 2 == 1
-    first_line = F.when(continues, F.col("last_toggle")).otherwise(line_no).alias("line_no")
-    in_order = F.sort_array(F.collect_list(F.struct(line_no, "line_text")))["line_text"]
+    spanned = materialize(_spanned_lines(toggles))
+    places, count = spanned.drop("first_line"), spanned.count()
+    pieces = sift(lines, places, count).join(spanned, places.columns)
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
     text = F.concat_ws("\n", in_order).alias("line_text")
-    records = materialize(scanned.groupBy("file_name", first_line).agg(text))
-    joined = records.where(F.col("line_text").contains("\n"))
-    _refuse(joined.where(~dialect.is_well_formed(F.col("line_text"))), "has a stray quote on")
-    return lines.join(files, "file_name", "left_anti").drop("toggles").unionByName(records)
+    records = pieces.groupBy("file_name", "first_line").agg(text)
+    records = materialize(records.withColumnRenamed("first_line", "line_no"))
+    _refuse(records.where(~dialect.is_well_formed(F.col("line_text"))), "has a stray quote on")
+    return lacking_keys(lines, places, count).unionByName(records)
+
+
+def _spanned_lines(toggles: DataFrame) -> DataFrame:
+    """Each line of the records that have several, with its record's ``first_line``."""
+    # Every second toggling line of a file ends the record that the one before it began.
+    numbered = over_groups(
+        toggles, ["file_name"], ["line_no"], number=row_number(), first_line=max_before("line_no")
+    )
+    line_no = F.explode(F.sequence("first_line", "line_no")).alias("line_no")
+    return numbered.where("number % 2 = 0").select("file_name", line_no, "first_line")
 
 
 def _refuse(faults: DataFrame, problem: str) -> None:

@@ -17,12 +17,13 @@ import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from functools import partial
 from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailflow.operators.joins import having_keys, union_all
+from retailflow.operators.joins import having_keys, lacking_keys, sift, union_all
 from retailflow.operators.merge import REMOVED, latest_per_key, overlay
 from retailflow.schema import Table
 from retailflow.session import one_row
@@ -168,6 +169,15 @@ class Snapshot:
         If the table is partitioned on one of them, only the partitions of these keys are opened.
         ``at_most`` bounds their number, and spares counting them. A missing table has no rows.
         """
+        return self._narrowed(table, keys, at_most, having_keys)
+
+    def covering(self, table: Table, keys: DataFrame, at_most: int | None = None) -> DataFrame:
+        """Like ``matching``, for a join on these keys: other rows stay if that spares a shuffle."""
+        return self._narrowed(table, keys, at_most, sift)
+
+    def _narrowed(
+        self, table: Table, keys: DataFrame, at_most: int | None, choose: Callable
+    ) -> DataFrame:
         folders = self._tables.get(table.name, _Folders())
         if not folders.parts and not folders.patches:
             return table.empty(self.spark)
@@ -176,7 +186,14 @@ class Snapshot:
             folders, at_most = folders.only(sizes, table.key), sum(sizes.values())
         elif at_most is None:
             at_most = keys.count()
-        return self._patched(table, folders, lambda rows: having_keys(rows, keys, at_most))
+        narrow = partial(choose, keys=keys, at_most=at_most)
+        stored = narrow(self._scan(table, folders.parts))
+        if not folders.patches:
+            return stored
+        # Counted, so that the stored rows which no patch names need not be shuffled to learn that.
+        patched = self._scan(table, folders.patches).select(*table.key)
+        latest = self._merged_patches(table, folders, narrow).where(f"NOT {REMOVED}")
+        return lacking_keys(stored, patched, patched.count()).union(latest.select(stored.columns))
 
     def _folders(self, table: Table) -> _Folders:
         if table not in self:
@@ -196,11 +213,11 @@ class Snapshot:
         paths = [f"{root}/{each}" if each.startswith("tables/") else each for each in folders]
         return self.spark.read.schema(table.ddl).parquet(*paths)
 
-    def _patched(self, table: Table, folders: _Folders, narrow: Callable = _whole) -> DataFrame:
-        stored = narrow(self._scan(table, folders.parts))
+    def _patched(self, table: Table, folders: _Folders) -> DataFrame:
+        stored = self._scan(table, folders.parts)
         if not folders.patches:
             return stored
-        return overlay(stored, self._merged_patches(table, folders, narrow), table.key)
+        return overlay(stored, self._merged_patches(table, folders), table.key)
 
     def _merged_patches(
         self, table: Table, folders: _Folders, narrow: Callable = _whole

@@ -7,18 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from retailflow.sources.filesystem import Location
 
 
-def write_json_lines(documents: DataFrame, folder: str) -> None:
+def write_json_lines(documents: DataFrame, folder: str, compression: str = "none") -> None:
     """Write the ``doc`` column as a new collection. Raises ``FileExistsError`` if it exists.
 
     The files are written under a hidden name and get theirs only when complete, so a run that
-    stops leaves nothing a reader could mistake for the collection.
+    stops leaves nothing a reader could mistake for the collection. ``compression`` names a codec of
+    Spark's text files, such as ``gzip``; the readers below tell it from the files' names.
     """
     target = Location(documents.sparkSession, folder)
     if target.exists():
         raise FileExistsError(folder)
     pending = target.hidden_sibling()
     try:
-        documents.select("doc").write.text(pending.path)
+        documents.select("doc").write.text(pending.path, compression=compression)
         pending.move_to(target)
     finally:
         pending.remove()

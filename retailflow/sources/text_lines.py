@@ -33,5 +33,6 @@ def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
         .select(*split, (F.sum("lines").over(so_far) - F.col("last_position")).alias("shift"))
     )
     line_no = F.col("position") + F.col("shift")
-    shifted = join_parent(scanned, shifts, *split)
+    # One row per split. Joining by a shuffle would move every line, each time the lines are read.
+    shifted = join_parent(scanned, F.broadcast(materialize(shifts)), *split)
     return shifted.select("file_name", line_no.alias("line_no"), "line_text")

@@ -1,5 +1,6 @@
 """Exports never overwrite, never look complete too early, and can be finished by a rerun."""
 
+import gzip
 import json
 from datetime import date
 from decimal import Decimal
@@ -68,6 +69,28 @@ def test_a_stopped_export_is_finished_from_the_same_version(
         export.export_dataset(*arguments, page_size=10)
 
 
+def test_the_full_export_holds_the_same_lines_in_a_fraction_of_the_bytes(
+    spark, awkward_dir, tmp_path
+):
+    summary = jobs.export_all_collections(spark, awkward_dir, str(tmp_path / "small")).collect()
+    stored = sum(file.stat().st_size for file in tmp_path.glob("small/*/part-*"))
+    assert stored < sum(row.json_bytes for row in summary) / 3
+
+    jobs.export_all_collections(spark, awkward_dir, str(tmp_path / "plain"), compression="none")
+    for name in (collection.name for collection in COLLECTIONS):
+        small, plain = (
+            b"".join(file.read_bytes() for file in tmp_path.glob(f"{kind}/{name}/part-*"))
+            for kind in ("small", "plain")
+        )
+        assert sorted(gzip.decompress(small).splitlines()) == sorted(plain.splitlines())
+
+
+@pytest.mark.parametrize("name", ["export_product_documents", "export_product_order_documents"])
+def test_best_sellers_are_listed_whole_from_their_own_orders(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(nesting, "RUN_ROWS", 20)
+    assert_matches_sql(all_jobs()[name](spark, awkward_dir), equivalent_sql(name), awkward_dir)
+
+
 def test_two_refreshes_in_a_row_equal_a_full_export_and_a_rerun_changes_nothing(
     spark, awkward_dir, dataset, tmp_path
 ):

@@ -6,7 +6,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from retailflow.operators import nesting
+from retailflow.operators import joins, nesting
 from retailflow.operators.joins import join_parent, lookup_join, tiled_join
 from retailflow.operators.nesting import Children, nest, nest_in_pages
 from tests.building import frame
@@ -37,6 +37,18 @@ def test_a_hot_key_is_split_between_two_aggregations_on_it(spark, configure, how
     assert "skew=true" in final_plan(summed)
 
 
+@pytest.mark.parametrize("broadcast_rows", [1000, 20, 1])
+def test_rows_are_divided_exactly_by_any_number_of_keys(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_rows)
+    ids, wanted = [None, 3, 4, *range(-300, 300)], range(-300, 300, 3)
+    rows = frame(spark, [("a", each) for each in ids], note="string", id="bigint")
+    keys = frame(spark, [(each,) for each in [None, 3, *wanted]], id="int")
+    named = Counter(("a", each) for each in ids if each in wanted)
+    assert rows_of(joins.having_keys(rows, keys, 202)) == named
+    assert rows_of(joins.lacking_keys(rows, keys, 202)) == rows_of(rows) - named
+    assert named <= rows_of(joins.sift(rows, keys, 202)) <= rows_of(rows)
+
+
 def test_tiled_join_spreads_a_crowded_key_and_loses_no_match(spark, configure):
     configure(AS_IF_LARGE)
     left = spark.range(300).selectExpr("if(id < 250, 0, id) AS key", "id AS a")

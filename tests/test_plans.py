@@ -7,8 +7,10 @@ from decimal import Decimal
 import pytest
 
 from retailflow.catalog import all_jobs
+from retailflow.operators import joins
 from retailflow.plans.buyers.jobs import dataset_with_report
 from retailflow.plans.buyers.report import BUYERS_REPORT, look_up, store_report
+from retailflow.plans.changes.lines import REFUSED_LINE_CHANGES
 from retailflow.plans.changes.upkeep import apply_feeds, partition_for_changes
 from retailflow.plans.sales.totals import ORDER_TOTALS, order_totals
 from retailflow.schema import (
@@ -125,3 +127,47 @@ def test_totals_follow_a_line_and_a_price_without_scanning_the_lines(spark, data
     assert sum("order_lines" in folder for folder in opened & laid_out) == 2
     moved = draft.read(ORDER_TOTALS).where("order_total <> 4")
     assert sorted(moved.collect()) == [(0, 2, 12), (5000, 3, 34)]
+
+
+@pytest.fixture
+def large_shop(spark, dataset, configure, monkeypatch):
+    """A draft with two orders per product, beside which 100 keys are the most to broadcast."""
+    many, draft = spark.range(200_000), dataset.draft()
+    lines = many.selectExpr("id AS order_id", "id DIV 2 AS product_id", "1 AS quantity")
+    draft.replace(CUSTOMERS, many.selectExpr("id", "'Al' AS firstName", "'Ng' AS lastName"))
+    draft.replace(ORDERS, many.selectExpr("id", "id AS customer_id"))
+    draft.replace(ORDER_LINES, lines)
+    draft.replace(PRODUCTS, spark.range(100_000).selectExpr("id", "2 AS currentPrice"))
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 100)
+    return draft
+
+
+def inserts_into(spark, orders):
+    """Changes that add to each order the product of the same id."""
+    return table_frame(spark, LINE_CHANGES, [(n, "insert", n, n, 1, None) for n in orders])
+
+
+def test_batches_too_large_to_broadcast_shuffle_little_of_a_large_shop(spark, large_shop):
+    large_shop.create(REFUSED_LINE_CHANGES)
+    start = shuffled_bytes(spark)
+    store_report(large_shop)
+    built = shuffled_bytes(spark)
+    for orders in range(150), range(150, 300):
+        apply_feeds(large_shop, inserts_into(spark, orders))
+    assert shuffled_bytes(spark) - built < (built - start) / 5
+    assert look_up(large_shop, [200]).first().customers == "200 Al Ng, 400 Al Ng, 401 Al Ng"
+    refused = large_shop.read(REFUSED_LINE_CHANGES).select("seq", "verdict")
+    assert refused.collect() == [(0, "duplicate")]
+
+
+def test_totals_follow_many_lines_and_prices_without_shuffling_the_others(spark, large_shop):
+    start = shuffled_bytes(spark)
+    large_shop.replace(ORDER_TOTALS, order_totals(large_shop.shop))
+    built = shuffled_bytes(spark)
+    updates = [(n, n, "Mug", Decimal(10), 0, None) for n in range(1000, 1150)]
+    inserts = inserts_into(spark, range(1, 151))
+    apply_feeds(large_shop, inserts, table_frame(spark, PRODUCT_UPDATES, updates))
+    assert shuffled_bytes(spark) - built < (built - start) / 5
+    totals = large_shop.read(ORDER_TOTALS).groupBy("order_total").count()
+    assert dict(totals.collect()) == {2: 199_550, 4: 150, 10: 300}
