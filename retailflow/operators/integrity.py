@@ -7,7 +7,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retailflow.operators.joins import lookup_join
+from retailflow.operators.joins import id_bitmap, lookup_join
 
 
 def any_null(names: Iterable[str]) -> Column:
@@ -45,3 +45,11 @@ def flag_matches(rows: DataFrame, column: str, values: DataFrame, flag: str) ->
     """Add ``flag``: whether ``column`` holds one of ``values``, a single column without repeats."""
     known = values.toDF(column).withColumn(flag, F.lit(True))
     return lookup_join(rows, known, column, "left").fillna({flag: False})
+
+
+def flag_ids(rows: DataFrame, column: str, ids: DataFrame, flag: str) -> DataFrame:
+    """``flag_matches`` for stored ids. If they fit an ``id_bitmap``, no row is shuffled."""
+    bitmap = id_bitmap(rows, ids.toDF(column))
+    if bitmap is None:
+        return flag_matches(rows, column, ids, flag)
+    return rows.join(*bitmap, "left").select(*rows.columns, F.isnotnull("_word").alias(flag))

@@ -7,6 +7,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from retailflow.session import task_count
 from retailflow.workspace import materialize
@@ -72,18 +73,21 @@ def counted_join(rows: DataFrame, table: DataFrame, key: str, table_rows: int) -
 def having_keys(rows: DataFrame, keys: DataFrame, at_most: int) -> DataFrame:
     """The rows that agree with one of ``at_most`` keys.
 
-    If these are few, no row is shuffled; otherwise only those that ``sift`` lets pass.
+    If these are few or fit an ``id_bitmap``, no row is shuffled; otherwise only those that ``sift``
+    lets pass.
     """
-    sifted = sift(rows, keys, at_most)
-    if at_most <= MAX_BROADCAST_ROWS:
-        return sifted
+    if (found := _join_in_place(rows, keys, at_most, "left_semi")) is not None:
+        return found
+    keys = _typed_like(rows, keys)
+    sifted = _filter_join(rows, keys, "left_semi") if _fit_a_filter(at_most) else rows
     return lookup_join(sifted, keys.distinct(), keys.columns, "left_semi").select(rows.columns)
 
 
 def lacking_keys(rows: DataFrame, keys: DataFrame, at_most: int) -> DataFrame:
     """The rows that ``having_keys`` leaves out. They may be read twice, to shuffle as few."""
-    if at_most <= MAX_BROADCAST_ROWS:
-        return rows.join(F.broadcast(keys), keys.columns, "left_anti").select(rows.columns)
+    if (others := _join_in_place(rows, keys, at_most, "left_anti")) is not None:
+        return others
+    keys = _typed_like(rows, keys)
     cleared = lookup_join(sift(rows, keys, at_most), keys, keys.columns, "left_anti")
     if not _fit_a_filter(at_most):
         return cleared.select(rows.columns)
@@ -93,13 +97,31 @@ def lacking_keys(rows: DataFrame, keys: DataFrame, at_most: int) -> DataFrame:
 def sift(rows: DataFrame, keys: DataFrame, at_most: int) -> DataFrame:
     """Every row that agrees with one of ``at_most`` keys, found without shuffling any row.
 
-    If the keys are too many to broadcast, other rows pass too: the more keys, the more of them.
+    If the keys are too many to broadcast even as an ``id_bitmap``, other rows pass too: the more
+    keys, the more of them.
     """
-    if at_most <= MAX_BROADCAST_ROWS:
-        return rows.join(F.broadcast(keys), keys.columns, "left_semi").select(rows.columns)
+    if (found := _join_in_place(rows, keys, at_most, "left_semi")) is not None:
+        return found
     return _filter_join(rows, keys, "left_semi") if _fit_a_filter(at_most) else rows
 
 
+def id_bitmap(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, Column] | None:
+    """A column of integer ids as an exact bitmap to broadcast, and the condition to join it by.
+
+    Sixty-four neighbouring ids share one row, ``_word`` and ``_bits``, and empty words take none.
+    Looks at the keys at once, and gives ``None`` if they are no such ids or need too many words.
+    """
+    name, *more = keys.columns
+    types = (each.schema[name].dataType for each in (rows, keys))
+    if more or not all(isinstance(each, IntegralType) for each in types):
+        return None
+    word, bit = F.expr(f"shiftright({name}, 6)"), F.expr(f"shiftleft(1L, int({name} & 63))")
+    if keys.agg(F.approx_count_distinct(word)).first()[0] > MAX_BROADCAST_ROWS:
+        return None
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    return F.broadcast(words), (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+
+
 def with_children(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
     """Left join of parents to their children. Spark cannot split a plain one on a hot parent."""
     childless = parents.join(children.select(key).distinct(), key, "left_anti")
@@ -127,17 +149,28 @@ def tiled_join(
     return dealt.repartition(tasks, *keys, "_tile").join(copied, [*keys, "_tile"]).drop("_tile")
 
 
+def _join_in_place(rows: DataFrame, keys: DataFrame, at_most: int, how: str) -> DataFrame | None:
+    """An exact semi or anti join that shuffles no row, if the keys can be broadcast in any form."""
+    if at_most <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(keys), keys.columns, how).select(rows.columns)
+    bitmap = id_bitmap(rows, keys)
+    return rows.join(*bitmap, how) if bitmap else None
+
+
 def _fit_a_filter(key_count: int) -> bool:
     return key_count <= MAX_BROADCAST_ROWS * MAX_KEYS_PER_WORD
 
 
-def _filter_join(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    """A semi or anti join to a broadcast Bloom filter of the keys."""
+def _typed_like(rows: DataFrame, keys: DataFrame) -> DataFrame:
     # Equal values hash alike only if they are of one type.
-    typed = keys.select(
+    return keys.select(
         *(F.col(name).try_cast(rows.schema[name].dataType).alias(name) for name in keys.columns)
     )
-    digest = F.xxhash64(*keys.columns)
+
+
+def _filter_join(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join to a broadcast Bloom filter of the keys."""
+    typed, digest = _typed_like(rows, keys), F.xxhash64(*keys.columns)
     word, bits = F.pmod(digest, F.lit(MAX_BROADCAST_ROWS)), _bits_of(digest)
     words = typed.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)

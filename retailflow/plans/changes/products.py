@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retailflow.operators.joins import lookup_join
+from retailflow.operators.joins import lacking_keys, lookup_join
 from retailflow.operators.merge import latest_per_key
 from retailflow.schema import PRODUCT_UPDATES, PRODUCTS, Table
 from retailflow.session import in_parallel
 from retailflow.shop import Shop
 from retailflow.sources.dataset import Draft, range_buckets
+from retailflow.workspace import materialize
 
 # The last update that a product has taken and their number; both are null before the first.
 TRACKED_PRODUCTS = PRODUCTS.extended(last_seq="bigint", update_count="bigint")
@@ -45,7 +46,8 @@ def quarantine_late_updates(draft: Draft, known: DataFrame) -> None:
     The product is right without them, but the price history cannot take them in any more.
     """
     draft.create(SEEN_UPDATES, range_buckets(draft.spark, "seq"))
-    unseen = known.join(draft.matching(SEEN_UPDATES, known.select("seq")), "seq", "left_anti")
+    repeats = materialize(draft.matching(SEEN_UPDATES, known.select("seq")))
+    unseen = lacking_keys(known, repeats, repeats.count())
     late = unseen.where("seq < last_seq").withColumn("reason", F.lit("arrived_after_later_update"))
     in_parallel(
         draft.spark,

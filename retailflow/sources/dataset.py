@@ -39,6 +39,8 @@ MAX_APPENDS = 8
 MIN_BUCKETS = 16
 # Ids that share all but their lowest bits were given out at about the same time.
 RANGE_BITS = 16
+# Partitions and patches stay on disk for the versions that list them, so they are packed tightly.
+COMPRESSION = "zstd"
 
 Marks = dict[str, int | str]
 
@@ -148,6 +150,16 @@ class Snapshot:
     def read(self, table: Table) -> DataFrame:
         return self._patched(table, self._folders(table))
 
+    def read_in_place(self, table: Table) -> DataFrame:
+        """Like ``read``, but looks at the patches' keys at once, to shuffle few rows or none."""
+        folders = self._folders(table)
+        layers, later = [], []
+        for patch in reversed(folders.patch_groups()):
+            kept = self._scan(_patch_of(table), patch).where(f"NOT {REMOVED}").drop(REMOVED)
+            layers.append(self._unpatched(table, kept, later))
+            later = later + patch
+        return union_all([self._unpatched(table, self._scan(table, folders.parts), later), *layers])
+
     def read_or_empty(self, table: Table) -> DataFrame:
         """Like ``read``, for a table that the first write to it creates."""
         return self.read(table) if table in self else table.empty(self.spark)
@@ -190,10 +202,15 @@ class Snapshot:
         stored = narrow(self._scan(table, folders.parts))
         if not folders.patches:
             return stored
-        # Counted, so that the stored rows which no patch names need not be shuffled to learn that.
-        patched = self._scan(table, folders.patches).select(*table.key)
         latest = self._merged_patches(table, folders, narrow).where(f"NOT {REMOVED}")
-        return lacking_keys(stored, patched, patched.count()).union(latest.select(stored.columns))
+        return self._unpatched(table, stored, folders.patches).union(latest.select(stored.columns))
+
+    def _unpatched(self, table: Table, rows: DataFrame, patches: Sequence[str]) -> DataFrame:
+        if not patches:
+            return rows
+        # Counted, so that the rows which no patch names need not be shuffled to learn that.
+        patched = self._scan(table, patches).select(*table.key)
+        return lacking_keys(rows, patched, patched.count())
 
     def _folders(self, table: Table) -> _Folders:
         if table not in self:
@@ -368,7 +385,7 @@ class Draft(Snapshot):
             rows = rows.hint("rebalance", _PARTITION).sortWithinPartitions(_PARTITION, *table.key)
         folder = self._new_folder(table, suffix)
         target = self.dataset.root / folder
-        rows.write.parquet(target.path, partitionBy=_PARTITION)
+        rows.write.parquet(target.path, partitionBy=_PARTITION, compression=COMPRESSION)
         return [f"{folder}/{name}" for name in target.names()]
 
     def _new_folder(self, table: Table, suffix: str = "") -> str:

@@ -100,12 +100,12 @@ def report_and_history_stream(
     replay(dataset, archives, follow_and_record, DELIVERIES)
 
     final = dataset.current()
-    stored = final.read(BUYERS_REPORT).toDF("product_id", "stored_name", "customers")
+    stored = final.read_in_place(BUYERS_REPORT).toDF("product_id", "stored_name", "customers")
     live = live_report(final).selectExpr("productID AS product_id", "productName AS live_name")
     records = {
         "report": stored.join(live, "product_id"),
         "price": final.read(PRICE_HISTORY).withColumnRenamed("id", "log_id"),
-        "refused": final.read(REFUSED_LINE_CHANGES),
+        "refused": final.read_in_place(REFUSED_LINE_CHANGES),
     }
     kinds = (rows.withColumn("record_kind", F.lit(kind)) for kind, rows in records.items())
     return union_all(map(FOLLOWED_STATE.conform, kinds))
