@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailflow.functions.money import line_amount, total
+from retailflow.operators import joins
 from retailflow.plans.changes.lines import lines_of_orders
 from retailflow.schema import ORDER_LINES, ORDERS, PRODUCTS, Table
 from retailflow.shop import Shop
@@ -36,8 +37,12 @@ def order_totals(shop: Shop) -> DataFrame:
 
 def refresh_totals(draft: Draft, changed_lines: DataFrame, repriced: DataFrame) -> None:
     """Recompute the stored totals of the orders with a changed line or a repriced product."""
-    reached = orders_reached(draft, changed_lines, repriced)
-    draft.upsert(ORDER_TOTALS, order_totals(with_items(draft, reached)))
+    shop = with_items(draft, orders_reached(draft, changed_lines, repriced))
+    # Spark cannot tell the size of a patched table, and would shuffle the lines to meet any.
+    prices = materialize(shop.read(PRODUCTS).select("id", "currentPrice"))
+    if prices.count() <= joins.MAX_BROADCAST_ROWS:
+        prices = F.broadcast(prices)
+    draft.upsert(ORDER_TOTALS, order_totals(shop.replace(products=prices)))
 
 
 def orders_reached(
@@ -46,7 +51,7 @@ def orders_reached(
     """``order_id`` and ``columns`` of the orders with a changed line or one of these products."""
     by_product = snapshot.matching(ORDER_LINES, products.selectExpr("id AS product_id"))
     ids = changed_lines.select("order_id").union(by_product.select("order_id"))
-    orders = snapshot.matching(ORDERS, materialize(ids.distinct()).toDF("id"))
+    orders = snapshot.matching(ORDERS, materialize(ids).toDF("id"))
     return materialize(orders.selectExpr("id AS order_id", *columns))
 
 

@@ -120,7 +120,7 @@ def order_totals_stream(spark: SparkSession, data_dir: str, root: str | None = N
         draft.replace(ORDER_TOTALS, order_totals(draft.shop))
         draft.publish()
     feeds = LINE_CHANGES, PRODUCT_UPDATES
-    return _replay(inputs, dataset, follow_feeds, SEQ_ORDER, *feeds).read(ORDER_TOTALS)
+    return _replay(inputs, dataset, follow_feeds, SEQ_ORDER, *feeds).read_in_place(ORDER_TOTALS)
 
 
 def line_activity_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
