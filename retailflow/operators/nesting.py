@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,8 @@ from retailflow.workspace import materialize
 # A parent with more children than this has them sorted and joined in runs of this many,
 # which at some 200 bytes each is a small task's work.
 RUN_ROWS = 65_536
+# A task sorts and joins the texts of about this many objects, so that they stay in memory.
+OBJECTS_PER_TASK = 200_000
 # Spark's limit on a row is 2 GB; this leaves room for the parent's own columns.
 MAX_VALUE_BYTES = 2_000_000_000
 
@@ -51,6 +54,13 @@ class Children:
     ``rows``, where one with nothing below it is a row whose lower ids are null."""
     rows_of: Callable[[DataFrame], DataFrame] | None = None
     """The children that stem from a part of the ``census``, if they cost less than ``rows``."""
+    descendants: int = 0
+    """How many objects are nested in the children's texts already."""
+
+    @cached_property
+    def object_count(self) -> int:
+        """The children by the ``census``, if there is one, and their descendants."""
+        return self.descendants + (0 if self.census is None else self.census.count())
 
 
 def nest(parents: DataFrame, name: str, children: Children, **sums: Column) -> DataFrame:
@@ -64,25 +74,31 @@ def nest(parents: DataFrame, name: str, children: Children, **sums: Column) -> D
     text cannot fit a row is refused by name, and a crowded one before any of it is gathered. Use
     ``nest_in_pages`` for those.
     """
-    key, separator, elements = children.key, children.separator, _elements(children, **sums)
+    key, separator = children.key, children.separator
 
     def listed(owners: DataFrame, pieces: DataFrame, how: str, distinct: bool) -> DataFrame:
-        # Collecting before the shuffle saves bytes only if it drops repeats.
-        pieces = pieces if distinct else pieces.repartition(key)
         lists = _join_texts(pieces, [key], separator, sums, distinct)
         return owners.join(lists.withColumnRenamed("_text", name), key, how)
 
+    def ordinary(owners: DataFrame, rows: DataFrame) -> DataFrame:
+        # Columns are smaller than the text made of them, so that is rendered after the shuffle.
+        # Only repeats that no census bounds are worth collecting and dropping before it.
+        if not children.distinct or children.census is not None:
+            rows = _by_parent(rows, key, children.object_count)
+        elements = _elements(replace(children, rows=rows), **sums)
+        return listed(owners, elements, "left", children.distinct)
+
     crowded = _crowded_keys(children)
     if crowded is None:
-        return listed(parents, elements, "left", children.distinct)
+        return ordinary(parents, children.rows)
     many = _stored(_elements(_only_of(children, crowded), **sums), children.distinct)
     sizes = many.groupBy(key).agg(_joined_bytes(separator).alias("bytes"))
     if oversized := sizes.where(F.col("bytes") > MAX_VALUE_BYTES).select(_refusal(key)).first():
         raise ValueError(oversized[0])
     runs = _join_texts(_paged(many, key, ["_place"], RUN_ROWS), [key, "page"], separator, sums)
-    others = (rows.join(crowded, key, "left_anti") for rows in (parents, elements))
-    return listed(*others, "left", children.distinct).unionByName(
-        listed(parents, runs.withColumnRenamed("page", "_place"), "inner", False)
+    others = (rows.join(crowded, key, "left_anti") for rows in (parents, children.rows))
+    return ordinary(*others).unionByName(
+        listed(parents, runs.withColumnRenamed("page", "_place").repartition(key), "inner", False)
     )
 
 
@@ -125,6 +141,14 @@ def _crowded_keys(children: Children) -> DataFrame | None:
     return None if crowded.isEmpty() else materialize(crowded)
 
 
+def _by_parent(rows: DataFrame, key: str, objects: int) -> DataFrame:
+    """Spark would size these tasks by compressed bytes, a fraction of what their texts take."""
+    if objects <= OBJECTS_PER_TASK:
+        return rows.repartition(key)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, objects // OBJECTS_PER_TASK + 1), key)
+
+
 def _only_of(children: Children, parents: DataFrame) -> Children:
     if children.rows_of is None:
         rows = lookup_join(children.rows, parents, children.key, "left_semi")

@@ -35,8 +35,10 @@ class Branch:
         objects, inner = self.objects, self.inner
         if inner is None:
             return objects
-        rows = nest(objects.rows, inner.name, inner.whole(), **self.sums)
-        return replace(objects, rows=rows, text=with_array(objects.text, inner.name))
+        below = inner.whole()
+        rows = nest(objects.rows, inner.name, below, **self.sums)
+        text = with_array(objects.text, inner.name)
+        return replace(objects, rows=rows, text=text, descendants=below.object_count)
 
     def leaves(self) -> Children:
         """One row for each object, at any depth, that has none below it."""
