@@ -26,7 +26,7 @@ from retailflow.functions.coercion import coerce_field
 from retailflow.functions.csv_fields import PLAIN_CSV, CsvDialect
 from retailflow.functions.formatting import row_text
 from retailflow.operators.identifiers import assign_ids
-from retailflow.operators.integrity import any_null, flag_matches
+from retailflow.operators.integrity import any_null, flag_ids
 from retailflow.operators.joins import MAX_BROADCAST_ROWS, having_keys, lookup_join
 from retailflow.plans.loading import tables
 from retailflow.plans.quality.constraints import describe_value, per_extract
@@ -53,7 +53,7 @@ COERCED_VALUES = Table(
     dict.fromkeys(("source_table", "column_name", "bad_value", "problem", "coerced_to"), "string"),
 )
 
-# Counting this many units is a small task's work, even if no two are alike.
+# Counting this many units or ids is a small task's work, even if no two are alike.
 UNITS_PER_TASK = 500_000
 
 _SOUND = "outcome IS NULL"
@@ -87,7 +87,9 @@ def write_screened(draft: Draft, delivery: Delivery, *, coerce: bool = False) ->
 
     def screen(extract: Extract) -> DataFrame:
         rows = _judge_keys(materialize(_judge_values(texts[extract], extract)))
-        return materialize(_judge_zips(rows)) if extract is CUSTOMER_EXTRACT else rows
+        rows = _judge_zips(rows) if extract is CUSTOMER_EXTRACT else rows
+        # Orders are stored once their customers have been checked.
+        return rows if extract is ORDER_EXTRACT else materialize(rows)
 
     with temporary_tables(spark):
         texts = {extract: tables.with_original(raw, extract) for extract, raw in delivery.items()}
@@ -179,13 +181,17 @@ def _judge_values(texts: DataFrame, extract: Extract) -> DataFrame:
 
 
 def _judge_keys(rows: DataFrame) -> DataFrame:
-    repeated = (
-        rows.where(_SOUND)
+    claims = rows.where(_SOUND).select("id", "coerced").dropna(subset=["id"])
+    repeated = materialize(
+        _spread(claims, rows.count(), "id")
         .groupBy("id")
         .agg(F.count("id").alias("claims"), F.count_if(~F.col("coerced")).alias("found"))
         .where("claims > 1")
+        .drop("claims")
     )
-    flagged = lookup_join(rows, repeated.drop("claims"), "id", "left")
+    # Counted, so that whole rows are not shuffled and sorted for the sake of a few ids.
+    strategy = "merge" if repeated.count() > MAX_BROADCAST_ROWS else "broadcast"
+    flagged = lookup_join(rows, repeated.hint(strategy), "id", "left")
     return _reject(flagged, "if(coerced, found IS NOT NULL, found > 1)", "repeated_key")
 
 
@@ -205,7 +211,7 @@ def _judge_zips(customers: DataFrame) -> DataFrame:
 
 
 def _judge_customers_of(orders: DataFrame, customer_ids: DataFrame) -> DataFrame:
-    flagged = flag_matches(orders, "customer_id", customer_ids, "found")
+    flagged = _flag_parent(orders, orders.count(), "customer_id", customer_ids, "found")
     return _reject(flagged, "customer_id IS NOT NULL AND NOT found", "orphan")
 
 
@@ -215,9 +221,37 @@ def _reject(flagged: DataFrame, condition: str, outcome: str) -> DataFrame:
 
 
 def _given_ids(judged: DataFrame) -> DataFrame:
-    ids = judged.where(_SOUND).select("id").dropna()
-    # Spark would go by their share of the files, a small fraction of their size in a hash table.
-    return ids.hint("merge") if ids.count() > MAX_BROADCAST_ROWS else ids
+    return judged.where(_SOUND).select("id").dropna()
+
+
+def _spread(rows: DataFrame, at_most: int, *key: str) -> DataFrame:
+    """Rows dealt out by key and by their count, so that a task holds a bounded number of keys.
+
+    Spark sizes splits and shuffled partitions by compressed bytes, which can be millions of keys.
+    """
+    tasks = max(task_count(rows.sparkSession), at_most // UNITS_PER_TASK + 1)
+    return rows.repartition(tasks, *key)
+
+
+def _flag_parent(
+    rows: DataFrame, at_most: int, column: str, ids: DataFrame, flag: str
+) -> DataFrame:
+    """Add ``flag`` to ``at_most`` rows: whether ``column`` holds one of ``ids``.
+
+    No row is sorted or held: rows pass by a hash table of their task's share of the ids. Ids with
+    many rows on average are copied to several tasks, which spreads a best seller's lines.
+    """
+    count = ids.count()
+    if count <= MAX_BROADCAST_ROWS:
+        return flag_ids(rows, column, ids, flag)
+    copies = min(max(at_most // (2 * count), 1), task_count(rows.sparkSession))
+    every_copy = F.explode(F.sequence(F.lit(0), F.lit(copies - 1)))
+    copied = ids.toDF(column).withColumn(flag, F.lit(True)).withColumn("_copy", every_copy)
+    dealt = rows.withColumn("_copy", F.pmod(F.xxhash64(*rows.columns), F.lit(copies)).cast("int"))
+    key = [column, "_copy"]
+    dealt, copied = (_spread(each, max(at_most, count), *key) for each in (dealt, copied))
+    flagged = dealt.join(copied.hint("shuffle_hash"), key, "left")
+    return flagged.drop("_copy").fillna({flag: False})
 
 
 def _writes(draft: Draft, extract: Extract, judged: DataFrame) -> list[Callable[[], None]]:
@@ -245,11 +279,10 @@ def _unit_writes(
     typed = tables.typed_rows(texts.withColumn("incomplete", incomplete), UNIT_EXTRACT)
     units = materialize(typed.select(*key, "original", "incomplete"))
 
-    # Spread first: counting before the shuffle would keep the keys of a whole split in memory.
-    tasks = max(task_count(draft.spark), units.count() // UNITS_PER_TASK + 1)
-    lines = tables.count_units(units.select(key).repartition(tasks, *key))
-    lines = flag_matches(lines, "order_id", order_ids, "has_order")
-    lines = materialize(flag_matches(lines, "product_id", product_ids, "has_product"))
+    count = units.count()
+    lines = tables.count_units(_spread(units.select(key), count, *key))
+    lines = _flag_parent(lines, count, "order_id", order_ids, "has_order")
+    lines = materialize(_flag_parent(lines, count, "product_id", product_ids, "has_product"))
     has_parents = F.col("has_order") & F.col("has_product")
 
     def write_loaded() -> None:

@@ -46,3 +46,26 @@ def test_units_are_counted_in_bounded_tasks_without_broadcasting_many_ids(
     (plan,) = (planned(rows) for rows in stored if "has_order" in rows.columns)
     assert "Broadcast" not in plan
     assert ", 131), REPARTITION_BY_NUM" in plan
+
+
+def test_references_to_many_ids_are_checked_without_sorting_rows(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(screening, "MAX_BROADCAST_ROWS", 2)
+    ids = [str(number) for number in range(1, 6)]
+    folder = write_inputs(
+        tmp_path,
+        raw_customers=[(each, *[None] * 9) for each in ids[:4]],
+        raw_orders=[(each, each, None, None) for each in [*ids, "1"]],
+        raw_products=[(each, "Mug", None, None) for each in ids],
+        raw_orderlines=[(order, item) for order in ids for item in [*ids, "99"]],
+    )
+    stored, store = [], screening.materialize
+    monkeypatch.setattr(screening, "materialize", lambda rows: stored.append(rows) or store(rows))
+    counts = rebuild_with_quarantine(spark, folder).where("source_table LIKE 'raw_order%'")
+    assert sorted(counts.collect()) == [
+        ("raw_orderlines", "loaded", 15),
+        ("raw_orderlines", "orphan", 15),
+        ("raw_orders", "loaded", 3),
+        ("raw_orders", "orphan", 1),
+        ("raw_orders", "repeated_key", 2),
+    ]
+    assert not any("SortMergeJoin" in planned(rows) for rows in stored)
