@@ -22,9 +22,10 @@ def full_name(first: str = "firstName", last: str = "lastName") -> Column:
     return F.concat(first, F.lit(" "), last)
 
 
-def buyer_label(customer_id: str = "customer_id") -> Column:
-    """A customer's id and full name, as the buyers report lists them."""
-    return F.concat(F.col(customer_id).cast("string"), F.lit(" "), full_name())
+def buyer_label(customer_id: str = "customer_id", name: Column | None = None) -> Column:
+    """A customer's id and ``name``, by default the full one, as the buyers report lists them."""
+    name = full_name() if name is None else name
+    return F.concat(F.col(customer_id).cast("string"), F.lit(" "), name)
 
 
 def format_zip(zip_code: str = "zip") -> Column:

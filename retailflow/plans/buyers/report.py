@@ -8,8 +8,8 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retailflow.functions.formatting import buyer_label, text_or_empty
-from retailflow.operators.joins import lookup_join
+from retailflow.functions.formatting import buyer_label, full_name, text_or_empty
+from retailflow.operators.joins import join_parent, lookup_join
 from retailflow.operators.merge import REMOVED
 from retailflow.operators.nesting import Children, nest, nest_in_pages
 from retailflow.plans.changes.lines import net_line_changes
@@ -125,22 +125,25 @@ def stale_rows(shop: Shop, changes: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def _buyers(shop: Shop) -> Children:
-    listed = shop.replace(customers=_listed_customers(shop))
+    def purchases(part: Shop) -> DataFrame:
+        # Names join last and are labelled later still, so most shuffles carry only ids.
+        return join_parent(part.lines_of(part.orders), _listed_customers(part), "customer_id")
+
     return Children(
-        listed.purchases,
+        purchases(shop),
         "product_id",
         "customer_id",
-        F.col("label"),
+        buyer_label(name=F.col("buyer_name")),
         shop.lines,
         BUYER_SEPARATOR,
         distinct=True,
-        rows_of=lambda lines: listed.with_only(lines).purchases,
+        rows_of=lambda lines: purchases(shop.with_only(lines)),
     )
 
 
 def _listed_customers(shop: Shop) -> DataFrame:
     named = shop.customers.where("firstName IS NOT NULL AND lastName IS NOT NULL")
-    return named.select("customer_id", buyer_label().alias("label"))
+    return named.select("customer_id", full_name().alias("buyer_name"))
 
 
 def _report_rows(products: DataFrame, *paging: str) -> DataFrame:

@@ -68,7 +68,8 @@ def buyers_stream(spark: SparkSession, data_dir: str, root: str | None = None) -
     """Keep the stored buyers report current as line inserts and deletes arrive, late or again."""
     inputs = Inputs(spark, data_dir)
     dataset = dataset_with_report(inputs, root)
-    return _replay(inputs, dataset, follow_feeds, ARRIVAL_ORDER, LINE_CHANGES).read(BUYERS_REPORT)
+    final = _replay(inputs, dataset, follow_feeds, ARRIVAL_ORDER, LINE_CHANGES)
+    return final.read_in_place(BUYERS_REPORT)
 
 
 def price_history_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
